@@ -25,7 +25,7 @@ MIN_FIXED_WORDS = 2
 
 
 def error_message_templates(events: DataFrame, min_variants: int = 3) -> DataFrame:
-    """One row per error code and message template, most frequent first.
+    """One row per error code and message template, most frequent first, with its shortest message as an example.
 
     Codes that differ only in case are one code, and the errors without a message have a null template, so every failed
     call is counted exactly once.
@@ -37,7 +37,8 @@ def error_message_templates(events: DataFrame, min_variants: int = 3) -> DataFra
         events.where(is_set("error_code") | is_set("error_message"))
         .groupBy(F.lower("error_code").alias("family"), F.col("error_message").alias("example"))
         .agg(F.min("error_code").alias("error_code"), count_as("occurrences"), *seen_range())
-        .withColumns({"template": _mask_identifiers(F.col("example")), "distinct_messages": F.lit(1)})
+        .withColumn("template", _mask_identifiers(F.col("example")))
+        .withColumn("distinct_messages", is_set("example").cast("int"))
     )
     while True:
         templates = materialize(_merge_equal(messages), "templates")
@@ -63,7 +64,7 @@ def _merge_equal(messages: DataFrame) -> DataFrame:
         F.min("error_code").alias("error_code"),
         F.sum("occurrences").alias("occurrences"),
         F.sum("distinct_messages").alias("distinct_messages"),
-        F.min("example").alias("example"),
+        F.min(F.struct(F.length("example"), "example"))["example"].alias("example"),
         *merged_seen_range(),
     )
 

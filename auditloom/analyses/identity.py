@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.analyses.selection import after, named, recent
+from auditloom.analyses.selection import named, recent
 from auditloom.analyses.views import ENRICHED_COLUMNS, credential_analysis, events_enriched
 from auditloom.functions.classifiers import has_identity_type, is_role_assumption, outcome_flag
 from auditloom.functions.columns import first_match, is_set, is_true
 from auditloom.functions.measures import count_as, merged_seen_range, seen_range
 from auditloom.functions.text import contains_any, sorted_list, starts_with_any
 from auditloom.functions.times import seconds_between
+from auditloom.operators.pruning import after
 from auditloom.sources.tables import EVENT_KEY
 
 # The column that names the actor behind each way of authenticating.

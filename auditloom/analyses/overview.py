@@ -1,17 +1,18 @@
 """The shape of a log as a whole: how much happens, when, and who is behind it."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.analyses.selection import between, named
+from auditloom.analyses.selection import named
 from auditloom.functions.classifiers import actor_class, has_identity_type
 from auditloom.functions.columns import is_set
 from auditloom.functions.measures import count_as, merged_seen_range, percent, seen_range
 from auditloom.functions.text import sorted_list
-from auditloom.functions.times import instant, utc_date, utc_hour
+from auditloom.functions.times import utc_date, utc_hour
 from auditloom.operators.calendars import hourly_calendar
+from auditloom.operators.pruning import on_days
 from auditloom.operators.ranking import grand_total, top
 from auditloom.sources.tables import DAY
 
@@ -95,7 +96,7 @@ def actor_share(events: DataFrame) -> DataFrame:
 def calendar_activity(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Calls and writes in every hour of a period, silent hours included, beside the calendar's attributes."""
     activity = (
-        between(events, instant(first_day), instant(last_day + timedelta(days=1)))
+        on_days(events, first_day, last_day)
         .groupBy(utc_date("event_time").alias("calendar_date"), utc_hour("event_time").alias("hour_of_day"))
         .agg(count_as("calls"), F.count_if(~F.col("read_only")).alias("write_calls"))
     )

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.analyses.selection import named
-from auditloom.functions.columns import is_set
-from auditloom.functions.json_fields import json_keys, may_hold, with_json
+from auditloom.functions.columns import any_of, is_set
+from auditloom.functions.json_fields import json_has, json_keys, may_hold, with_json
 from auditloom.functions.measures import count_as, percent, seen_range
 from auditloom.functions.text import contains_any, is_service
 from auditloom.operators.ranking import top
 
+# The two parameters that can carry tags.
+TAG_KEYS = ("tagSpecificationSet", "tags")
 FIRST_LAUNCH_TAG = "tagSpecificationSet.items[0].tags[0]"
 
 # Words in the names of operations that return lists.
@@ -39,11 +41,11 @@ def tag_usage(events: DataFrame, limit: int = 15) -> DataFrame:
         "tag_key": "tags[0].key",
         "tag_value": "tags[0].value",
     }
-    candidates = named(events).where(may_hold("request_parameters", "tagSpecificationSet", "tags"))
+    candidates = named(events).where(may_hold("request_parameters", *TAG_KEYS))
     group = ["event_name", "event_source", *paths]
     counts = (
-        with_json(candidates, "request_parameters", specification="tagSpecificationSet", tags="tags", **paths)
-        .where(is_set("specification") | is_set("tags"))
+        with_json(candidates, "request_parameters", **{key: json_has(key) for key in TAG_KEYS}, **paths)
+        .where(any_of(F.col(key) for key in TAG_KEYS))
         .groupBy(group)
         .agg(count_as("calls"))
     )
@@ -74,18 +76,18 @@ def pagination_usage(events: DataFrame, threshold: int = 5) -> DataFrame:
     listings = with_json(
         events.where(is_listing),
         "request_parameters",
-        token="NextToken",
-        camel_token="nextToken",
-        page_size="MaxResults",
-        camel_page_size="maxResults",
+        token=json_has("NextToken"),
+        camel_token=json_has("nextToken"),
+        page_size=json_has("MaxResults"),
+        camel_page_size=json_has("maxResults"),
     )
     return (
         listings.groupBy("identity_arn")
         .agg(
             count_as("calls"),
-            F.count(F.coalesce("token", "camel_token")).alias("paged_calls"),
-            F.count(F.coalesce("page_size", "camel_page_size")).alias("limited_calls"),
-            percent(F.count("token"), F.count(F.lit(1))).alias("paged_pct"),
+            F.count_if(F.col("token") | F.col("camel_token")).alias("paged_calls"),
+            F.count_if(F.col("page_size") | F.col("camel_page_size")).alias("limited_calls"),
+            percent(F.count_if("token"), F.count(F.lit(1))).alias("paged_pct"),
         )
         .where(F.col("calls") > threshold)
         .orderBy("paged_pct", "identity_arn")

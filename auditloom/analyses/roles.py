@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.analyses.selection import named, newest
-from auditloom.functions.classifiers import is_role_assumption
+from auditloom.functions.classifiers import is_authorization_error, is_role_assumption
 from auditloom.functions.columns import is_set, is_true
 from auditloom.functions.json_fields import json_string, may_hold, with_json
-from auditloom.functions.measures import count_as, seen_range
-from auditloom.functions.text import equals_any
-from auditloom.operators.graphs import find_roots
+from auditloom.functions.measures import count_as, merged_seen_range, seen_range
+from auditloom.functions.text import equals_any, sorted_list
+from auditloom.operators.graphs import find_roots, shortest_paths
 from auditloom.operators.ranking import first_per_key
 from auditloom.operators.skew import join_on
 from auditloom.operators.timelines import Running, along_timelines
@@ -136,3 +136,32 @@ def role_chain_origins(events: DataFrame) -> DataFrame:
     traced = join_on(chains, origins, ["root"]).withColumnsRenamed({"node": "issued_key", "depth": "chain_depth"})
     issued = keys.select("issued_key", F.col("event_time").alias("issued_at"))
     return issued.join(traced.drop("root"), "issued_key", "left")
+
+
+def role_permission_usage(events: DataFrame) -> DataFrame:
+    """Per role and service, the operations that were allowed and denied: the draft of a least-privilege policy."""
+    is_denied = is_true(is_authorization_error())
+    allowed, denied = (F.collect_set(F.when(F.col("is_denied") == flag, F.col("event_name"))) for flag in (False, True))
+    return (
+        events.where(is_set("issuer_arn", "event_name"))
+        .groupBy(F.col("issuer_arn").alias("role_arn"), "event_source", "event_name", is_denied.alias("is_denied"))
+        .agg(count_as("calls"), *seen_range())
+        .groupBy("role_arn", "event_source")
+        .agg(
+            F.sum("calls").alias("calls"),
+            sorted_list(allowed, ",").alias("allowed_operations"),
+            sorted_list(denied, ",").alias("denied_operations"),
+            *merged_seen_range(),
+        )
+    )
+
+
+def role_escalation_paths(events: DataFrame) -> DataFrame:
+    """Every role that can be reached from within another, and the fewest assumptions it takes.
+
+    Each step was seen to succeed, but not necessarily in one chain, so this shows what a role's holder could do.
+    """
+    granted = events.where(is_role_assumption() & F.isnull("error_code") & is_set("issuer_arn"))
+    edges = with_json(granted, "request_parameters", target=json_string("roleArn"))
+    paths = shortest_paths(edges.withColumnRenamed("issuer_arn", "source"), [])
+    return paths.withColumnsRenamed({"source": "role_arn", "target": "reached_role_arn"})

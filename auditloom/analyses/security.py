@@ -145,7 +145,7 @@ def launch_policy_audit(
     network: str = OFFICE_NETWORK,
     time_zone: str = "UTC",
 ) -> DataFrame:
-    """Judge every machine launch by its type, the address it came from and its hour.
+    """Check every machine launch for its type, the address it came from and its hour.
 
     A launch that fails a test is a ``violation``, and ``reasons`` names the tests. One that passes all three on a
     working day is ``compliant``. The rest, with a field missing or made on a weekend, are ``undecided``.
@@ -182,7 +182,7 @@ def tls_client_profile(events: DataFrame) -> DataFrame:
         cipher=json_value("cipherSuite"),
     )
     parts = (F.coalesce(part, F.lit("unknown")) for part in ("version", "cipher"))
-    return connections.groupBy(F.when(F.size("keys") > 0, F.concat_ws(":", *parts)).alias("fingerprint")).agg(
+    return connections.groupBy(F.when(is_set("keys"), F.concat_ws(":", *parts)).alias("fingerprint")).agg(
         F.sum("calls").alias("calls"), F.count_distinct("identity_id").alias("callers")
     )
 
@@ -190,7 +190,7 @@ def tls_client_profile(events: DataFrame) -> DataFrame:
 def security_findings(events: DataFrame, probe_threshold: int = 5, time_zone: str = "UTC") -> DataFrame:
     """One row per event and audit that flags it, over the whole log.
 
-    Four audits judge an event by itself and share one scan. The fifth needs to know the address's other denials.
+    Four audits look at an event by itself and share one scan. The fifth needs to know the address's other denials.
     """
     audits = {
         "authorization_failure": is_authorization_error(),

@@ -5,10 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.times import instant, utc_date
+from auditloom.operators.pruning import after, within
 from auditloom.operators.ranking import top
 from auditloom.operators.skew import join_on
-from auditloom.sources.tables import DAY
 
 
 def named(events: DataFrame) -> DataFrame:
@@ -27,23 +26,11 @@ def in_requests_with(events: DataFrame, condition: Column) -> DataFrame:
     return join_on(traced, traced.where(condition).select("request_id").distinct(), ["request_id"])
 
 
-def after(events: DataFrame, moment: datetime) -> DataFrame:
-    """The events strictly after a moment. In a store, the folders of earlier days are not read."""
-    later = events.where(F.col("event_time") > instant(moment))
-    return later.where(F.col(DAY) >= utc_date(instant(moment))) if DAY in events.columns else later
-
-
 def recent(events: DataFrame, as_of: datetime, hours: float) -> DataFrame:
     """The events since ``hours`` before ``as_of``, including any that are stamped later than ``as_of``."""
     return after(events, as_of - timedelta(hours=hours))
 
 
-def between(events: DataFrame, start: Column, end: Column) -> DataFrame:
-    """The events from one constant time to another, bounds included. In a store, other days are not read."""
-    inside = events.where(F.col("event_time").between(start, end))
-    return inside.where(F.col(DAY).between(utc_date(start), utc_date(end))) if DAY in events.columns else inside
-
-
 def around_request(events: DataFrame, request_id: str | None, margin_seconds: int = 0) -> DataFrame:
     """The events, of any caller, from the time that one request ran; all events if no request is named.
 
@@ -52,10 +39,8 @@ def around_request(events: DataFrame, request_id: str | None, margin_seconds: in
     if request_id is None:
         return events
     moment, margin = F.unix_micros("event_time"), margin_seconds * 1_000_000
-    first, last = in_requests(events, request_id).agg(F.min(moment), F.max(moment)).first()
-    if first is None:
-        return events.limit(0)
-    return between(events, F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin)))
+    start, end = in_requests(events, request_id).agg(F.min(moment) - margin, F.max(moment) + margin).first()
+    return within(events, [] if start is None else [(start, end)])
 
 
 def newest(events: DataFrame, limit: int) -> DataFrame:

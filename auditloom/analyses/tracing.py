@@ -11,7 +11,7 @@ from auditloom.analyses.selection import around_request, in_requests, named, new
 from auditloom.functions import classifiers
 from auditloom.functions.columns import is_set
 from auditloom.functions.json_fields import with_json
-from auditloom.functions.measures import count_as, in_event_order
+from auditloom.functions.measures import count_as, in_event_order, percent
 from auditloom.functions.text import contains_any, is_service
 from auditloom.functions.times import millis_between, seconds_between
 from auditloom.operators.intervals import join_band
@@ -157,3 +157,23 @@ def resource_history(events: DataFrame, resources: DataFrame, resource_name: str
         "resource_name", "event_id", "event_time", "step", "event_name", "event_source", "identity_arn",
         "read_only", "error_code",
     )
+
+
+def request_bottlenecks(events: DataFrame) -> DataFrame:
+    """For each request that took any time, the step that it waited for longest; of equal waits, the earliest."""
+    longest_first = F.struct(-F.col("latency_ms"), "event_time", "event_id", "event_source", "event_name")
+    return (
+        step_latencies(events)
+        .where(F.col("latency_ms") > 0)
+        .groupBy("request_id")
+        .agg(
+            F.min(longest_first).alias("step"),
+            F.max("latency_ms").alias("wait_ms"),
+            F.sum("latency_ms").alias("duration_ms"),
+        )
+        .select(
+            "request_id", "step.event_id", "step.event_time", "step.event_source", "step.event_name",
+            "wait_ms", "duration_ms",
+            percent("wait_ms", "duration_ms").alias("wait_pct"),
+        )
+    )

@@ -4,6 +4,7 @@ Spark's parsers stop after the first value and so accept a document with junk be
 parsed as the first item of a list whose second item is a marker: only a whole document leaves the marker in place.
 """
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -12,47 +13,40 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.columns import ColumnOrName, any_of, as_column, evaluate_once
 
-_END_MARKER = '{"_end_of_document":true}'
+_END_MARKER = "_end_of_document"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 
 class JsonField(NamedTuple):
-    """A path such as ``tags[0].key``, and how to read it from a parsed document and a full path."""
+    """How to read a value from the members of a JSON object, and a text without which the object cannot hold it."""
 
-    path: str
-    read: Callable[[Column, str], Column]
-
-    @property
-    def top_key(self) -> str:
-        return self.path.split(".")[0].split("[")[0]
-
-
-def json_value(path: str, data_type: str = "string") -> JsonField:
-    """The value at a path as a declared type. It is null where it is absent, JSON null or of another shape."""
-    return JsonField(path, lambda document, at: F.try_variant_get(document, at, data_type))
+    read: Callable[[Column], Column]
+    telltale: str
 
 
 def json_text(path: str) -> JsonField:
-    """The value at a path as text: JSON null gives ``null``, and objects come compact, with sorted keys."""
-
-    def read(document: Column, at: str) -> Column:
-        return F.coalesce(F.try_variant_get(document, at, "string"), _as_json(document, at))
-
-    return JsonField(path, read)
+    """The value at a path such as ``tags[0].key``, as text. JSON null gives ``null``; objects have sorted keys."""
+    return _field(path, lambda value: F.coalesce(value.try_cast("string"), F.to_json(value)))
 
 
 def json_string(path: str) -> JsonField:
     """The value at a path if it is a JSON string, else null."""
+    return _field(path, lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
 
-    def read(document: Column, at: str) -> Column:
-        return F.when(_as_json(document, at).startswith('"'), F.try_variant_get(document, at, "string"))
 
-    return JsonField(path, read)
+def json_value(path: str, data_type: str = "string") -> JsonField:
+    """The value at a path as a declared type. It is null where it is absent, JSON null or of another shape."""
+    return _field(path, lambda value: value.try_cast(data_type))
+
+
+def json_has(path: str) -> JsonField:
+    """Whether there is a value at a path, be it JSON null."""
+    return _field(path, F.isnotnull)
 
 
 def json_keys() -> JsonField:
-    """The keys of the document, or null where it is no object."""
-    return JsonField("", lambda document, at: F.map_keys(F.try_variant_get(document, at, "map<string, variant>")))
+    """The keys of the object, or null where there are none."""
+    return JsonField(F.map_keys, telltale=":")
 
 
 def may_hold(column: ColumnOrName, *keys: str) -> Column:
@@ -61,43 +55,45 @@ def may_hold(column: ColumnOrName, *keys: str) -> Column:
 
 
 def with_json(rows: DataFrame, column: str, /, **fields: JsonField | str) -> DataFrame:
-    """Add one column per field of the JSON text in ``column``, parsing each document at most once.
+    """Add one column per field of the JSON object in ``column``, parsing each document at most once.
 
-    A plain path stands for ``json_text(path)``. All fields of an unreadable document are null.
+    A plain path stands for ``json_text(path)``. Text that is not wholly one JSON object holds no values.
     """
     wanted = {name: json_text(field) if isinstance(field, str) else field for name, field in fields.items()}
-    keys = sorted({field.top_key for field in wanted.values()})
-    parsed = F.when(may_hold(column, *keys), F.try_parse_json(_listed(column)))
-    document = F.col("_document")
-    is_whole = F.try_variant_get(document, "$[1]._end_of_document", "boolean")
-    values = {
-        name: F.when(is_whole, field.read(document, f"$[0].{field.path}" if field.path else "$[0]"))
-        for name, field in wanted.items()
-    }
-    return evaluate_once(rows, "_document", parsed).withColumns(values).drop("_document")
-
-
-def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    worth_parsing = may_hold(column, *sorted({field.telltale for field in wanted.values()}))
+    parsed = F.when(worth_parsing, F.try_parse_json(_listed(column)).try_cast("array<map<string, variant>>"))
+    members = F.when(F.map_contains_key(F.get("_parsed", 1), _END_MARKER), F.get("_parsed", 0))
+    values = {name: field.read(members) for name, field in wanted.items()}
+    return evaluate_once(rows, "_parsed", parsed).withColumns(values).drop("_parsed")
+
+
+def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, fields: str) -> DataFrame:
     """Add a struct column read from JSON text with declared ``fields``, such as ``"id string, tags variant"``.
 
     The struct is null unless the text is wholly one JSON object. A field of an unexpected shape is null on its own.
-    For many fields this is about twice as fast as ``with_json``.
+    Everything undeclared is skipped, which makes this the faster way to read large documents.
     """
     wrapped = F.concat(F.lit('{"_documents":'), _listed(text), F.lit("}"))
-    schema = f"_documents array<struct<{fields}, _end_of_document boolean>>, unread string"
+    schema = f"_documents array<struct<{fields}, {_END_MARKER} boolean>>, unread string"
     documents = F.col("_parsed._documents")
     # The parser complains alike about a field's shape and about bad syntax; only those rare rows are parsed again.
     is_readable = F.col("_parsed.unread").isNull() | F.try_parse_json(wrapped).isNotNull()
     return (
         evaluate_once(rows, "_parsed", F.from_json(wrapped, schema, _STRICT))
-        .withColumn(name, F.when(F.get(documents, 1)["_end_of_document"] & is_readable, F.get(documents, 0)))
+        .withColumn(name, F.when(F.get(documents, 1)[_END_MARKER] & is_readable, F.get(documents, 0)))
         .drop("_parsed")
     )
 
 
-def _listed(text: ColumnOrName) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
+def _field(path: str, convert: Callable[[Column], Column]) -> JsonField:
+    """The first key is looked up in a map because it is often absent, and a variant path that misses is slow."""
+    key, rest = re.fullmatch(r"([^.\[]+)(.*)", path).groups()
+
+    def read(members: Column) -> Column:
+        return convert(F.try_variant_get(members[key], f"${rest}", "variant") if rest else members[key])
 
+    return JsonField(read, telltale=key)
 
-def _as_json(document: Column, at: str) -> Column:
-    return F.to_json(F.try_variant_get(document, at, "variant"))
+
+def _listed(text: ColumnOrName) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARKER}":true}}]'))

@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 from auditloom.functions.columns import first_match
 from auditloom.functions.measures import count_as
 from auditloom.functions.times import days_ending, instant, utc_date
-from auditloom.ingest.envelopes import FAILED, PROCESSED, SKIPPED, accepted, check_envelopes, status_counts
+from auditloom.ingest.envelopes import (
+    FAILED,
+    PROCESSED,
+    SKIPPED,
+    accepted,
+    check_envelopes,
+    not_yet_stored,
+    status_counts,
+)
 from auditloom.ingest.loader import FLAT, Layout, LoadCounters, add_envelopes
 from auditloom.operators.calendars import day_range, listed_days
+from auditloom.operators.pruning import on_days, ranges_covering, within
 from auditloom.operators.ranking import first_per_key
-from auditloom.session import shuffle_partitions
+from auditloom.session import cached, shuffle_partitions
 from auditloom.sources.store import Store
 from auditloom.sources.tables import DAY, EVENT_KEY
 
@@ -100,17 +109,18 @@ def fetch_days(envelopes: DataFrame, days: Sequence[date], max_per_day: int | No
 def preview_days(fetched: DataFrame, stored_events: DataFrame, days: Sequence[date]) -> DataFrame:
     """Per ``fetch_date``: how many envelopes a load would process, skip and fail, and how many events it would add."""
     checked = check_envelopes(fetched).withColumn("fetch_date", utc_date("envelope_time"))
-    per_event = checked.groupBy("fetch_date", *EVENT_KEY).agg(count_as("envelopes"), *status_counts())
-    stored = stored_events.select(*EVENT_KEY, F.lit(True).alias("is_stored"))
-    per_day = (
-        per_event.join(stored, list(EVENT_KEY), "left")
-        .groupBy("fetch_date")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("envelopes", PROCESSED, SKIPPED, FAILED)),
-            F.count_if((F.col(PROCESSED) > 0) & F.isnull("is_stored")).alias("new_events"),
+    counts = ("envelopes", PROCESSED, SKIPPED, FAILED)
+    with cached(checked.groupBy("fetch_date", *EVENT_KEY).agg(count_as("envelopes"), *status_counts())) as per_event:
+        valid = per_event.where(F.col(PROCESSED) > 0)
+        new = not_yet_stored(valid, within(stored_events, ranges_covering(valid)))
+        preview = (
+            listed_days(fetched.sparkSession, days, "fetch_date")
+            .join(per_event.groupBy("fetch_date").agg(*(F.sum(n).alias(n) for n in counts)), "fetch_date", "left")
+            .join(new.groupBy("fetch_date").agg(count_as("new_events")), "fetch_date", "left")
+            .fillna(0)
         )
-    )
-    return listed_days(fetched.sparkSession, days, "fetch_date").join(per_day, "fetch_date", "left").fillna(0)
+        # One row per day: it is finished while the parsed envelopes are at hand, as nothing may be written.
+        return fetched.sparkSession.createDataFrame(preview.toArrow(), preview.schema)
 
 
 def reconcile(
@@ -122,17 +132,15 @@ def reconcile(
     after its load, and only a forced one will add them. An unlogged day is ``partial`` if it has stored events, else
     ``pending``.
     """
-    in_period = F.col(DAY).between(first_day, last_day)
-    delivered = accepted(check_envelopes(envelopes)).withColumn(DAY, utc_date("event_time"))
     stored_keys, delivered_keys = (
-        rows.where(in_period).select(DAY, *EVENT_KEY, F.lit(is_stored).alias("is_stored"))
-        for rows, is_stored in ((stored_events, True), (delivered, False))
+        on_days(rows, first_day, last_day).select(*EVENT_KEY, F.lit(is_stored).alias("is_stored"))
+        for rows, is_stored in ((stored_events, True), (accepted(check_envelopes(envelopes)), False))
     )
     per_day = (
         stored_keys.unionByName(delivered_keys)
-        .groupBy(DAY, *EVENT_KEY)
+        .groupBy(*EVENT_KEY)
         .agg(F.bool_or("is_stored").alias("is_stored"))
-        .groupBy(DAY)
+        .groupBy(utc_date("event_time").alias(DAY))
         .agg(F.count_if("is_stored").alias("stored_events"), F.count_if(~F.col("is_stored")).alias("missing_events"))
     )
     logged_days = _completed(ledger).select(F.col("ingested_date").alias(DAY), F.lit(True).alias("logged"))

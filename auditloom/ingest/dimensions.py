@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from auditloom.operators.ranking import first_per_key
 from auditloom.operators.skew import join_on
 from auditloom.session import shuffle_partitions
-from auditloom.sources.store import Load, Store
-from auditloom.sources.tables import IDENTITIES, ISSUERS, VALUES
+from auditloom.sources.store import Store
+from auditloom.sources.tables import IDENTITIES, ISSUERS, VALUES, Table
 from auditloom.sources.workspace import materialize
 
 # The fact column that points to each list of values. The list is named after the event attribute that it holds.
@@ -33,6 +33,10 @@ VALUE_ATTRIBUTES = {**{dimension: dimension for dimension in VALUE_POINTERS}, IN
 REQUIRED_POINTERS = ("event_name_id", "region_id")
 NO_VALUE_ID = -(2**63)
 
+# Older rows may point to ids that match nothing. Fresh ids start far beyond the reach of the counters that numbered
+# those rows, so that such a pointer does not come to mean an unrelated new row.
+FRESH_IDS_ABOVE = 2**50
+
 VALUE_KEY = ("dimension", "value_text")
 ISSUER_KEY = ("issuer_principal_id", "issuer_arn")
 ISSUER_ATTRIBUTES = (*ISSUER_KEY, "issuer_type", "issuer_name", "issuer_account")
@@ -43,37 +47,39 @@ _CALLER_KEY = (*_CREDENTIALS, "_origin")
 CALLER_ATTRIBUTES = (*_CREDENTIALS, *_ORIGIN, "user_name")
 
 
-def merge_values(load: Load, deliveries: DataFrame, dimensions: Iterable[str] = tuple(VALUE_ATTRIBUTES)) -> DataFrame:
-    """Add the deliveries' unseen values to their lists, and return the ``value_id`` of every value they offer."""
+def assign_value_ids(
+    store: Store, deliveries: DataFrame, dimensions: Iterable[str] = tuple(VALUE_ATTRIBUTES)
+) -> DataFrame:
+    """Each value that the deliveries offer to the given lists, with its ``value_id`` and ``is_new``."""
     offers = [
         F.struct(F.lit(dimension).alias("dimension"), F.col(VALUE_ATTRIBUTES[dimension]).alias("value_text"))
         for dimension in dimensions
     ]
     offered = deliveries.select(F.inline(F.array(*offers))).where(F.isnotnull("value_text")).distinct()
-    values = _get_or_create(offered, load.store.read(VALUES), VALUE_KEY, "value_id")
-    load.append(VALUES, values.where("is_new"))
-    return values.select(*VALUE_KEY, "value_id")
-
+    return _assign_ids(offered, store.read(VALUES), VALUE_KEY, "value_id")
 
-def merge_identities(load: Load, deliveries: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the deliveries' unseen callers, and return what ``with_identity_id`` needs to look up each of them.
 
-    ``values`` is the result of ``merge_values`` for the same deliveries, invokers included.
-    """
+def assign_identity_ids(store: Store, deliveries: DataFrame) -> DataFrame:
+    """Each caller of the deliveries as first seen among them, with its ``identity_id`` and ``is_new``."""
     sightings = _with_caller_key(deliveries.select("fetch_seq", *CALLER_ATTRIBUTES))
     offered = first_per_key(sightings, _CALLER_KEY, "fetch_seq")
-    callers = _get_or_create(offered, _stored_callers(load.store), _CALLER_KEY, "identity_id")
-    load.append(IDENTITIES, _with_value_id(callers.where("is_new"), values, INVOKER, "invoker_id"))
-    return callers.select(*_CALLER_KEY, "identity_id")
+    return _assign_ids(offered, _stored_callers(store), _CALLER_KEY, "identity_id")
 
 
-def merge_issuers(load: Load, deliveries: DataFrame) -> DataFrame:
-    """Add the deliveries' unseen issuing roles, and return the ``issuer_id`` of every role they offer."""
+def assign_issuer_ids(store: Store, deliveries: DataFrame) -> DataFrame:
+    """Each issuing role of the deliveries as first seen among them, with its ``issuer_id`` and ``is_new``."""
     sessions = deliveries.select("fetch_seq", *ISSUER_ATTRIBUTES).where(F.coalesce(*ISSUER_KEY).isNotNull())
-    offered = first_per_key(sessions, ISSUER_KEY, "fetch_seq")
-    issuers = _get_or_create(offered, load.store.read(ISSUERS), ISSUER_KEY, "issuer_id")
-    load.append(ISSUERS, issuers.where("is_new"))
-    return issuers.select(*ISSUER_KEY, "issuer_id")
+    return _assign_ids(first_per_key(sessions, ISSUER_KEY, "fetch_seq"), store.read(ISSUERS), ISSUER_KEY, "issuer_id")
+
+
+def unseen(assigned: DataFrame) -> DataFrame:
+    """The rows to append to a table, out of those that were assigned their ids."""
+    return assigned.where("is_new")
+
+
+def unseen_callers(callers: DataFrame, values: DataFrame) -> dict[Table, DataFrame]:
+    """The rows to append for new callers. They point to their invokers, so new values go with them."""
+    return {VALUES: unseen(values), IDENTITIES: _with_value_id(unseen(callers), values, INVOKER, "invoker_id")}
 
 
 def distinct_values(store: Store) -> DataFrame:
@@ -92,13 +98,14 @@ def distinct_issuers(store: Store) -> DataFrame:
 
 
 def with_identity_id(events: DataFrame, callers: DataFrame) -> DataFrame:
-    """Add each event's ``identity_id``, given the result of ``merge_identities``."""
-    return join_on(_with_caller_key(events), callers, _CALLER_KEY, "left").drop("_origin")
+    """Add each event's ``identity_id``, given the result of ``assign_identity_ids``."""
+    ids = callers.select(*_CALLER_KEY, "identity_id")
+    return join_on(_with_caller_key(events), ids, _CALLER_KEY, "left").drop("_origin")
 
 
 def as_facts(events: DataFrame, values: DataFrame, callers: DataFrame, issuers: DataFrame) -> DataFrame:
-    """Add to flat events every id that a fact holds, given the results of the three merges."""
-    facts = join_on(with_identity_id(events, callers), issuers, ISSUER_KEY, "left")
+    """Add to flat events every id that a fact holds, given those of their values, callers and issuers."""
+    facts = join_on(with_identity_id(events, callers), issuers.select(*ISSUER_KEY, "issuer_id"), ISSUER_KEY, "left")
     for dimension, pointer in VALUE_POINTERS.items():
         facts = _with_value_id(facts, values, dimension, pointer)
     return facts.withColumns({pointer: F.coalesce(pointer, F.lit(NO_VALUE_ID)) for pointer in REQUIRED_POINTERS})
@@ -118,14 +125,16 @@ def resolve_facts(facts: DataFrame, values: DataFrame, identities: DataFrame, is
     return events.withColumn("identity_known", F.isnotnull("identity_known"))
 
 
-def _get_or_create(offered: DataFrame, stored: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+def _assign_ids(offered: DataFrame, stored: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """Give each offered row, one per key, the lowest stored id of its key or else a fresh one, and ``is_new``.
 
     Fresh ids lie above all stored ones. Rows are spread over lanes that count in interleaved steps, so the ids are
     certain to be unique without a single task numbering them all.
     """
-    known = stored.groupBy(*keys).agg(F.min(id_column).alias("_stored_id"))
-    highest = F.coalesce(stored.agg(F.max(id_column)).scalar(), F.lit(0))
+    # Knowing the batch's true size lets Spark look a small one up without shuffling the stored table.
+    offered = materialize(offered, "offered")
+    known = join_on(stored, offered.select(*keys), keys).groupBy(*keys).agg(F.min(id_column).alias("_stored_id"))
+    highest = F.greatest(stored.agg(F.max(id_column)).scalar(), F.lit(FRESH_IDS_ABOVE))
     lanes = 4 * shuffle_partitions(offered.sparkSession)
     position = F.row_number().over(Window.partitionBy("_lane").orderBy(F.desc("is_new"), *keys)).cast("long") - 1
     rows = (
@@ -135,7 +144,7 @@ def _get_or_create(offered: DataFrame, stored: DataFrame, keys: Sequence[str], i
         .withColumn(id_column, F.coalesce("_stored_id", highest + F.col("_offset")))
         .drop("_stored_id", "_lane", "_offset")
     )
-    return materialize(rows, id_column)
+    return materialize(rows, "assigned")
 
 
 def _with_caller_key(callers: DataFrame) -> DataFrame:

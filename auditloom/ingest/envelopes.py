@@ -62,6 +62,7 @@ ISSUER_TEXTS = {
     "issuer_account": "accountId",
 }
 
+_RESOURCES_TYPE = "array<struct<ResourceType string, ResourceName string, type string, ARN string, accountId string>>"
 _SESSION_TYPE = (
     f"struct<sessionIssuer struct<{as_schema(typed('string', *ISSUER_TEXTS.values()))}>, "
     "attributes struct<mfaAuthenticated variant, creationDate string>>"
@@ -70,9 +71,8 @@ _SESSION_TYPE = (
 # The declared schema of a payload. Open-ended values, and flags where true and "true" differ, are variants.
 PAYLOAD_SCHEMA = {
     **typed("string", "eventTime", *PAYLOAD_TEXTS.values()),
-    **typed("variant", "managementEvent", *PAYLOAD_DOCUMENTS.values()),
+    **typed("variant", "managementEvent", "resources", *PAYLOAD_DOCUMENTS.values()),
     "userIdentity": f"struct<{as_schema(typed('string', *CALLER_TEXTS.values()))}, sessionContext {_SESSION_TYPE}>",
-    "resources": "array<variant>",
 }
 
 
@@ -158,9 +158,14 @@ def normalize(envelopes: DataFrame, attributes: Iterable[str] = EVENT_ATTRIBUTES
 
 
 def resource_rows(events: DataFrame) -> DataFrame:
-    """One row per entry in the ``resources`` of each event, numbered from 0."""
-    entries = events.select(*EVENT_KEY, F.posexplode("resources").alias("resource_index", "resource"))
-    return entries.select(*EVENT_KEY, "resource_index", "resource.*")
+    """One row per entry in the ``resources`` of each event, numbered from 0. Entries spell their keys in two ways."""
+    return events.select(*EVENT_KEY, F.posexplode("resources").alias("resource_index", "entry")).select(
+        *EVENT_KEY,
+        "resource_index",
+        F.coalesce(non_empty("entry.ResourceType"), "entry.type").alias("resource_type"),
+        F.coalesce(non_empty("entry.ResourceName"), "entry.ARN").alias("resource_name"),
+        F.col("entry.accountId").alias("account_id"),
+    )
 
 
 def _attributes() -> dict[str, _Attribute]:
@@ -177,7 +182,7 @@ def _attributes() -> dict[str, _Attribute]:
     }
     documents = {name: _as_document(body[key]) for name, key in PAYLOAD_DOCUMENTS.items()}
     documents["request_parameters"] = F.coalesce(documents["request_parameters"], F.lit("{}"))
-    all_instances = F.try_variant_get(body["requestParameters"], "$.includeAllInstances", "variant")
+    all_instances = body["requestParameters"].try_cast("struct<includeAllInstances variant>")["includeAllInstances"]
     return {
         **{name: _Attribute(F.col(name)) for name in ("event_name", "event_source", "user_name", "access_key_id")},
         "event_time_epoch": _Attribute(F.unix_seconds("envelope_time")),
@@ -200,24 +205,8 @@ def _as_document(value: Column) -> Column:
 
 
 def _all_resources(in_envelope: Column, in_payload: Column) -> Column:
-    """The envelope's resources and then the payload's, in one shape. The payload has two spellings for its keys."""
-
-    def resource(resource_type: Column, name: Column, account: Column) -> Column:
-        return F.struct(resource_type.alias("resource_type"), name.alias("resource_name"), account.alias("account_id"))
-
-    def from_envelope(entry: Column) -> Column:
-        no_account = F.lit(None).cast("string")
-        return resource(non_empty(entry["resource_type"]), non_empty(entry["resource_name"]), no_account)
-
-    def from_payload(entry: Column) -> Column:
-        def text(key: str) -> Column:
-            return F.try_variant_get(entry, f"$.{key}", "string")
-
-        return resource(
-            F.coalesce(non_empty(text("ResourceType")), text("type")),
-            F.coalesce(non_empty(text("ResourceName")), text("ARN")),
-            text("accountId"),
-        )
-
-    lists = (F.transform(in_envelope, from_envelope), F.transform(in_payload, from_payload))
+    """The envelope's resources and then the payload's, in the payload's shape. A missing list has no entries."""
+    absent = F.array().cast("array<string>")
+    widened = F.arrays_zip(in_envelope["resource_type"], in_envelope["resource_name"], absent, absent, absent)
+    lists = (widened.cast(_RESOURCES_TYPE), in_payload.try_cast(_RESOURCES_TYPE))
     return F.concat(*(F.coalesce(entries, F.array()) for entries in lists))

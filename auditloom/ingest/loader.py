@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.measures import count_as
 from auditloom.functions.text import non_empty
-from auditloom.functions.times import utc_date
 from auditloom.ingest import dimensions
 from auditloom.ingest.envelopes import (
     EVENT_ATTRIBUTES,
@@ -22,7 +21,8 @@ from auditloom.ingest.envelopes import (
     resource_rows,
     status_counts,
 )
-from auditloom.session import in_parallel
+from auditloom.operators.pruning import ranges_covering, within
+from auditloom.session import cached, in_parallel
 from auditloom.sources import tables
 from auditloom.sources.store import Load, Store
 from auditloom.sources.tables import DAY, EVENT_KEY, Table
@@ -30,12 +30,16 @@ from auditloom.sources.tables import DAY, EVENT_KEY, Table
 
 @dataclass(frozen=True)
 class Layout:
-    """One way to store events: its tables, and how new events get their ids from a load's valid deliveries."""
+    """One way to store events.
+
+    ``new_rows`` takes the store, a batch's valid deliveries and its new events, and returns the rows to append to the
+    events table and to the dimensions that it points to.
+    """
 
     events: Table
     resources: Table
     ledger: Table
-    link: Callable[[Load, DataFrame, DataFrame], DataFrame]
+    new_rows: Callable[[Store, DataFrame, DataFrame], dict[Table, DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -61,19 +65,31 @@ class LoadCounters:
         )
 
 
-def _link_flat(load: Load, deliveries: DataFrame, events: DataFrame) -> DataFrame:
-    invokers = dimensions.merge_values(load, deliveries, [dimensions.INVOKER])
-    return dimensions.with_identity_id(events, dimensions.merge_identities(load, deliveries, invokers))
+def _flat_rows(store: Store, deliveries: DataFrame, events: DataFrame) -> dict[Table, DataFrame]:
+    invokers, callers = in_parallel(
+        store.spark,
+        lambda: dimensions.assign_value_ids(store, deliveries, [dimensions.INVOKER]),
+        lambda: dimensions.assign_identity_ids(store, deliveries),
+    )
+    return {tables.EVENTS: dimensions.with_identity_id(events, callers), **dimensions.unseen_callers(callers, invokers)}
 
 
-def _link_star(load: Load, deliveries: DataFrame, events: DataFrame) -> DataFrame:
-    values = dimensions.merge_values(load, deliveries)
-    callers = dimensions.merge_identities(load, deliveries, values)
-    return dimensions.as_facts(events, values, callers, dimensions.merge_issuers(load, deliveries))
+def _star_rows(store: Store, deliveries: DataFrame, events: DataFrame) -> dict[Table, DataFrame]:
+    values, callers, issuers = in_parallel(
+        store.spark,
+        lambda: dimensions.assign_value_ids(store, deliveries),
+        lambda: dimensions.assign_identity_ids(store, deliveries),
+        lambda: dimensions.assign_issuer_ids(store, deliveries),
+    )
+    return {
+        tables.FACTS: dimensions.as_facts(events, values, callers, issuers),
+        tables.ISSUERS: dimensions.unseen(issuers),
+        **dimensions.unseen_callers(callers, values),
+    }
 
 
-FLAT = Layout(tables.EVENTS, tables.RESOURCES, tables.LEDGER, _link_flat)
-STAR = Layout(tables.FACTS, tables.FACT_RESOURCES, tables.FACT_LEDGER, _link_star)
+FLAT = Layout(tables.EVENTS, tables.RESOURCES, tables.LEDGER, _flat_rows)
+STAR = Layout(tables.FACTS, tables.FACT_RESOURCES, tables.FACT_LEDGER, _star_rows)
 
 
 def add_envelopes(
@@ -84,25 +100,17 @@ def add_envelopes(
     An event that the store holds is never written again, so adding the same envelopes twice changes nothing. The
     exception is ``replacing_days``: what the store held on them is given up, whether or not anything replaces it.
 
-    Payloads are parsed once, and only the stored days that the new events fall on are read.
+    Payloads are parsed once, and of the stored events only those around the times of the batch are read.
     """
     started = time.monotonic()
-    checked = check_envelopes(envelopes, [*EVENT_ATTRIBUTES, "resources"]).persist()
-    try:
-        counts, event_days = _take_stock(checked)
-        stored = load.store.read(layout.events).where(
-            F.unix_date(DAY).isin(event_days) & ~F.col(DAY).isin(list(replacing_days))
-        )
+    with cached(check_envelopes(envelopes, [*EVENT_ATTRIBUTES, "resources"])) as checked:
+        counts = _count_outcomes(checked)
         deliveries = accepted(checked)
-        events = not_yet_stored(first_deliveries(deliveries), stored)
-        in_parallel(
-            load.store.spark,
-            lambda: load.append(layout.events, layout.link(load, deliveries, events), replacing_days),
-            lambda: load.append(layout.resources, resource_rows(events), replacing_days),
-            lambda: load.append(tables.QUARANTINE, rejected(checked)),
-        )
-    finally:
-        checked.unpersist()
+        kept = load.store.read(layout.events).where(~F.col(DAY).isin(list(replacing_days)))
+        events = not_yet_stored(first_deliveries(deliveries), within(kept, ranges_covering(deliveries)))
+        rows = layout.new_rows(load.store, deliveries, events)
+        rows |= {layout.resources: resource_rows(events), tables.QUARANTINE: rejected(checked)}
+        load.append_all(rows, replacing_days)
     return LoadCounters(**counts, elapsed_seconds=time.monotonic() - started)
 
 
@@ -117,15 +125,7 @@ def events_with_resource_counts(store: Store) -> DataFrame:
     return store.read(tables.EVENTS).join(counts, list(EVENT_KEY), "left").fillna(0, ["resource_count"])
 
 
-def _take_stock(checked: DataFrame) -> tuple[dict[str, int], list[int]]:
-    """The counters of a batch, and the days of its valid events, counted from the epoch."""
-    is_valid = F.isnull("reason")
-    stock = checked.agg(
-        *status_counts(),
-        F.size(F.collect_set(F.when(is_valid, F.col("event_source")))).alias("services_seen"),
-        F.size(F.collect_set(F.when(is_valid, non_empty("error_code")))).alias("error_codes_seen"),
-        F.collect_set(F.when(is_valid, F.unix_date(utc_date("event_time")))).alias("days"),
-    )
-    counts = stock.first().asDict()
-    days = counts.pop("days")
-    return counts, days
+def _count_outcomes(checked: DataFrame) -> dict[str, int]:
+    seen = {"services_seen": F.col("event_source"), "error_codes_seen": non_empty("error_code")}
+    distinct = (F.size(F.collect_set(F.when(F.isnull("reason"), value))).alias(name) for name, value in seen.items())
+    return checked.agg(*status_counts(), *distinct).first().asDict()

@@ -78,8 +78,8 @@ def shortest_paths(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes that undirected edges between ``source`` and ``target`` connect.
 
-    In each pass every node merges into the one of its neighbours, itself included, that hashes lowest, and the graph
-    shrinks by a constant factor whatever its shape (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    In each pass every node merges into the node within two hops of it that hashes lowest. A star collapses at once, and
+    a graph of any other shape shrinks by a constant factor (local contraction; Łącki, Mirrokni and Włodarczyk, 2018).
 
     Returns:
         One row per ``node`` that is linked to another, with a ``label`` that only its component has.
@@ -89,7 +89,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_simple_edges(edges), "edges")
         if edges.isEmpty():
             break
-        merged = materialize(_lowest_neighbours(edges, seed), "merges")
+        merged = materialize(_lowest_within_two_hops(edges, seed), "merges")
         merges.append(merged)
         for end in ("source", "target"):
             edges = join_on(edges, merged.withColumnRenamed("node", end), [end]).drop(end)
@@ -105,11 +105,14 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return linked.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("source", "target")
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in ends]
-    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("label"))
+def _lowest_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
+    def lowest_offer(offers: DataFrame) -> DataFrame:
+        ranked = F.struct(F.xxhash64(F.lit(seed), "label"), "label")
+        return offers.groupBy("node").agg(F.min(ranked)["label"].alias("label"))
+
+    both_ways = edges.toDF("node", "neighbour").unionByName(edges.toDF("neighbour", "node"))
+    nearest = lowest_offer(both_ways.select("node", F.explode(F.array("node", "neighbour")).alias("label")))
+    return lowest_offer(join_on(both_ways, nearest.withColumnRenamed("node", "neighbour"), ["neighbour"]))
 
 
 def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:

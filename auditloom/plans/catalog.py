@@ -42,6 +42,6 @@ def cross_check_sql() -> dict[str, str]:
 
 
 def read_sql(name: str) -> str:
-    """The statement in ``sql/<name>.sql``, with each ``{{other}}`` replaced by the subquery ``sql/shared/other.sql``."""
+    """The statement in ``sql/<name>.sql``, each ``{{other}}`` replaced by the subquery ``sql/shared/other.sql``."""
     statement = (_SQL / f"{name}.sql").read_text("utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: "(\n" + read_sql(f"shared/{match[1]}") + ")", statement)

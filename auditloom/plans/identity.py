@@ -104,3 +104,13 @@ def credential_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_chain_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the caller at the start of the chain of assumptions behind each temporary key."""
     return roles.role_chain_origins(read_events(spark, data_dir))
+
+
+def role_permission_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the operations that each role really uses, and those it is denied, service by service."""
+    return roles.role_permission_usage(read_events(spark, data_dir))
+
+
+def role_escalation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every role that the holder of another can reach by assuming one role after the other."""
+    return roles.role_escalation_paths(read_events(spark, data_dir))

@@ -1,7 +1,7 @@
 """Jobs that validate raw input and load it. Each returns what it wrote, or counts of it, read back from the store."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.times import utc_date
-from auditloom.ingest import daily, dimensions, envelopes, loader
+from auditloom.ingest import daily, dimensions, envelopes, integrity, loader
 from auditloom.operators.calendars import listed_days
 from auditloom.plans.inputs import AS_OF, PERIOD_START, RUN_DATE, open_store, read_envelopes, read_events
+from auditloom.session import cached
 from auditloom.sources import pages, tables
 from auditloom.sources.store import read_table
 from auditloom.sources.tables import DAY, EVENT_KEY
@@ -92,6 +93,11 @@ def store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.store_totals(read_events(spark, data_dir))
 
 
+def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for every link between the stored tables, the rows that point to nothing."""
+    return integrity.check_links(open_store(spark, data_dir))
+
+
 def reconcile_ledger(
     spark: SparkSession, data_dir: str, first_day: date = PERIOD_START, last_day: date = RUN_DATE
 ) -> DataFrame:
@@ -103,8 +109,7 @@ def reconcile_ledger(
 def read_lookup_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Flatten exported lookup pages to typed envelopes, setting the unreadable pages aside in a table."""
     exported = read_table(spark, data_dir, tables.LOOKUP_PAGES)
-    with open_store(spark, store_dir).load() as load:
-        load.append(tables.UNREADABLE_PAGES, pages.unreadable_pages(exported))
+    pages.set_unreadable_aside(exported, open_store(spark, store_dir))
     return pages.page_envelopes(exported).select(
         "page_id", "entry_index", *pages.ENTRY_TEXTS, "payload",
         F.coalesce(F.array_size("resources"), F.lit(0)).cast("long").alias("resource_count"),
@@ -112,6 +117,16 @@ def read_lookup_pages(spark: SparkSession, data_dir: str, store_dir: str | None
     )
 
 
+def load_lookup_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load exported lookup pages into the store, and count per day the events and resources that were added."""
+    store, exported = open_store(spark, store_dir, data_dir), read_table(spark, data_dir, tables.LOOKUP_PAGES)
+    pages.set_unreadable_aside(exported, store)
+    with store.load() as load:
+        loader.add_envelopes(load, pages.page_envelopes(exported))
+    added = {"added_events": load.written(tables.EVENTS), "added_resources": load.written(tables.RESOURCES)}
+    return _rows_per_day(spark, {name: rows.withColumn(DAY, utc_date("event_time")) for name, rows in added.items()})
+
+
 def normalize_envelopes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write all valid envelopes as typed, deduplicated events, partitioned by day."""
     with open_store(spark, store_dir).load() as load:
@@ -151,8 +166,9 @@ def merge_value_dimensions(spark: SparkSession, data_dir: str, store_dir: str |
     """Give an id to every operation, service, region, agent, error code, type, category and invoker."""
     store = open_store(spark, store_dir, data_dir)
     before = store.read(tables.VALUES)
+    deliveries = _deliveries(spark, data_dir, *dimensions.VALUE_ATTRIBUTES.values())
     with store.load() as load:
-        dimensions.merge_values(load, _deliveries(spark, data_dir, *dimensions.VALUE_ATTRIBUTES.values()))
+        load.append(tables.VALUES, dimensions.unseen(dimensions.assign_value_ids(store, deliveries)))
     return _with_stored_id(dimensions.distinct_values(store), before, "value_id")
 
 
@@ -160,13 +176,9 @@ def merge_identities(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Add the envelopes' unseen callers to the identity table, and list every caller once."""
     store = open_store(spark, store_dir, data_dir)
     before = store.read(tables.IDENTITIES)
-    deliveries = _deliveries(spark, data_dir, *dimensions.CALLER_ATTRIBUTES).persist()
-    try:
-        with store.load() as load:
-            invokers = dimensions.merge_values(load, deliveries, [dimensions.INVOKER])
-            dimensions.merge_identities(load, deliveries, invokers)
-    finally:
-        deliveries.unpersist()
+    with cached(_deliveries(spark, data_dir, *dimensions.CALLER_ATTRIBUTES)) as deliveries, store.load() as load:
+        invokers = dimensions.assign_value_ids(store, deliveries, [dimensions.INVOKER])
+        load.append_all(dimensions.unseen_callers(dimensions.assign_identity_ids(store, deliveries), invokers))
     return _with_stored_id(dimensions.distinct_callers(store), before, "identity_id")
 
 
@@ -174,8 +186,9 @@ def merge_issuers(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Add the envelopes' unseen session-issuing roles to the issuer table, and list every role once."""
     store = open_store(spark, store_dir, data_dir)
     before = store.read(tables.ISSUERS)
+    deliveries = _deliveries(spark, data_dir, *dimensions.ISSUER_ATTRIBUTES)
     with store.load() as load:
-        dimensions.merge_issuers(load, _deliveries(spark, data_dir, *dimensions.ISSUER_ATTRIBUTES))
+        load.append(tables.ISSUERS, dimensions.unseen(dimensions.assign_issuer_ids(store, deliveries)))
     return _with_stored_id(dimensions.distinct_issuers(store), before, "issuer_id")
 
 
@@ -191,7 +204,7 @@ def _with_stored_id(merged: DataFrame, before: DataFrame, id_column: str) -> Dat
     return merged.select(*(name for name in merged.columns if name != id_column), stored_id, row_id)
 
 
-def _rows_per_day(spark: SparkSession, frames: Mapping[str, DataFrame], days: list[date]) -> DataFrame:
+def _rows_per_day(spark: SparkSession, frames: Mapping[str, DataFrame], days: Sequence[date] = ()) -> DataFrame:
     """Each frame's number of rows per day, under its name, for the given days and any other that has rows."""
     tagged = (rows.select(DAY, F.lit(name).alias("frame")) for name, rows in frames.items())
     calendar = listed_days(spark, days, DAY).withColumn("frame", F.lit(""))

@@ -44,7 +44,7 @@ def off_hours_writes(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def launch_policy_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Judge every machine launch against a policy on type, address and hours."""
+    """Check every machine launch against a policy on type, address and hours."""
     return security.launch_policy_audit(read_events(spark, data_dir), **options)
 
 

@@ -5,8 +5,9 @@ SELECT
     count(DISTINCT principal_id) AS principals,
     min(event_time) AS first_seen,
     max(event_time) AS last_seen,
-    array_to_string([pair[2] FOR pair IN list_sort(list(DISTINCT [kind, identity_type]) FILTER (kind IS NOT NULL))], ',')
-        AS identity_types
+    array_to_string(
+        [pair[2] FOR pair IN list_sort(list(DISTINCT [kind, identity_type]) FILTER (kind IS NOT NULL))], ','
+    ) AS identity_types
 FROM {{events}}
 WHERE source_ip IS NOT NULL
 GROUP BY source_ip

@@ -21,6 +21,11 @@ def step_latencies(spark: SparkSession, data_dir: str, request_id: str | None =
     return tracing.step_latencies(read_events(spark, data_dir), request_id)
 
 
+def request_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the step that each request waited for longest."""
+    return tracing.request_bottlenecks(read_events(spark, data_dir))
+
+
 def caller_context(spark: SparkSession, data_dir: str, request_id: str | None = None, **options) -> DataFrame:
     """Show what the caller did around the start of every failed request, or of one request."""
     return tracing.caller_context(read_events(spark, data_dir), request_id, **options)

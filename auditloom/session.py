@@ -7,13 +7,15 @@ from typing import TypeVar
 from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 SQL_DEFAULTS = {
     # A repeated JSON key keeps its last value instead of making the whole document unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # No result depends on the session's time zone; this only makes printed times agree with the log's.
+    "spark.sql.session.timeZone": "UTC",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A few callers dominate every audit log: split their join partitions sooner than Spark would.
@@ -39,7 +41,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("auditloom").config(
         map={
             "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
             # Recording the Python call site of each expression dominates the time it takes to build a wide plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
@@ -71,6 +72,18 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory, or on disk, for the length of a block. What a lost executor held is computed again."""
+    # Compression would cost a quarter of the time it takes to fill so short-lived a cache.
+    with using_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs at the same time. All have ended when this returns, or raises the first failure."""
     with ThreadPoolExecutor(len(jobs)) as pool:

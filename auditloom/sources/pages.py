@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.functions.json_fields import json_value, with_json
+from auditloom.functions.json_fields import json_value, with_json, with_json_object
 from auditloom.functions.times import parse_epoch, parse_instant
-from auditloom.sources.tables import ENVELOPES, LOOKUP_PAGES, as_schema, typed
+from auditloom.sources.store import Store
+from auditloom.sources.tables import ENVELOPES, LOOKUP_PAGES, UNREADABLE_PAGES, as_schema, typed
 
 PAYLOAD_KEY = "Payload"
 
@@ -43,7 +44,7 @@ def read_envelope_lines(spark: SparkSession, folder: str, payload_key: str = PAY
     columns = _envelope_columns(payload_key)
     columns["payload"] = F.when(F.isnull("entry"), F.col("value")).otherwise(columns["payload"])
     return (
-        with_json(lines, "value", entry=json_value("", _entry_type(payload_key)))
+        with_json_object(lines, "entry", "value", _entry_fields(payload_key))
         .withColumns({**columns, "fetch_seq": F.xxhash64("value")})
         .select(*ENVELOPES.columns)
     )
@@ -58,7 +59,7 @@ def page_envelopes(pages: DataFrame, payload_key: str = PAYLOAD_KEY) -> DataFram
     in_order = F.try_add(F.try_multiply("page_id", F.lit(SEQUENCE_NUMBERS_PER_PAGE)), "entry_index")
     fetch_seq = F.coalesce(in_order, F.xxhash64("page_id", "entry_index"))
     return (
-        with_json(pages, "body", entries=json_value("Events", f"array<{_entry_type(payload_key)}>"))
+        with_json(pages, "body", entries=json_value("Events", f"array<struct<{_entry_fields(payload_key)}>>"))
         .select("page_id", "fetched_at", F.posexplode_outer("entries").alias("entry_index", "entry"))
         .where(F.col("entry_index") >= 0)
         .withColumns({**_envelope_columns(payload_key), "fetch_seq": fetch_seq})
@@ -72,16 +73,22 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("entries")).select(*LOOKUP_PAGES.columns)
 
 
-def _entry_type(payload_key: str) -> str:
-    texts = typed("string", *ENTRY_TEXTS.values(), "EventTime", payload_key)
-    return f"struct<{as_schema(texts)}, Resources array<struct<ResourceType string, ResourceName string>>>"
+def set_unreadable_aside(pages: DataFrame, store: Store) -> None:
+    """Keep the unreadable pages in the store, so that they can be fetched again."""
+    with store.load() as load:
+        load.append(UNREADABLE_PAGES, unreadable_pages(pages))
+
+
+def _entry_fields(payload_key: str) -> str:
+    return as_schema({**typed("string", *ENTRY_TEXTS.values(), "EventTime", payload_key), "Resources": "variant"})
 
 
 def _envelope_columns(payload_key: str) -> dict[str, Column]:
     entry = F.col("entry")
+    resources = entry["Resources"].try_cast("array<struct<ResourceType string, ResourceName string>>")
     return {
         **{name: entry[key] for name, key in ENTRY_TEXTS.items()},
         "envelope_time": F.coalesce(parse_instant(entry["EventTime"]), parse_epoch(entry["EventTime"])),
-        "resources": entry["Resources"].cast(ENVELOPES.columns["resources"]),
+        "resources": resources.cast(ENVELOPES.columns["resources"]),
         "payload": entry[payload_key],
     }

@@ -12,28 +12,29 @@ appears in all of its tables at once. A record can also say that the load replac
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.times import utc_date
 from auditloom.operators.ranking import first_per_key
-from auditloom.session import configure
+from auditloom.session import configure, in_parallel
 from auditloom.sources.files import Files
 from auditloom.sources.tables import DAY, Table
 
 _RECORD_SCHEMA = (
-    "load_id string, history string, tables map<string, struct<replaces_all: boolean, replaces_days: array<string>>>"
+    "number bigint, load_id string, history string, "
+    "tables map<string, struct<replaces_all: boolean, replaces_days: array<string>>>"
 )
 _HISTORY_LOAD_ID = "0"
 
 
 class ConcurrentLoadError(RuntimeError):
-    """Another writer finished a load first. The losing load left no trace and can be run again."""
+    """Another load into the same tables finished first. The losing one changed nothing and can be run again."""
 
 
 class Store:
@@ -77,18 +78,22 @@ class Store:
 
     @contextmanager
     def load(self) -> Iterator["Load"]:
-        """Group writes so that they appear together when the block ends, or not at all if it fails."""
-        number = len(self._refresh()) + 1
-        load = Load(self, f"{number:08d}-{uuid.uuid4().hex[:8]}")
+        """Group writes so that they appear together when the block ends, or not at all if it fails.
+
+        Loads into different tables can run side by side. Of two that write the same table, the later to end fails.
+        """
+        seen = len(self._refresh())
+        load = Load(self, f"{seen + 1:08d}-{uuid.uuid4().hex[:8]}")
         yield load
-        if not load.changes:
-            return
         record = {"load_id": load.load_id, "history": self._history, "tables": load.changes}
-        try:
-            self._files.write_new(f"{self.root}/loads", f"{number:08d}.json", json.dumps(record))
-        except FileExistsError as error:
-            raise ConcurrentLoadError(f"another load finished in {self.root} while this one ran") from error
-        self._records.append(record)
+        while load.changes:
+            if any(other["tables"].keys() & load.changes.keys() for other in self._refresh()[seen:]):
+                raise ConcurrentLoadError(f"another load changed the same tables of {self.root} while this one ran")
+            record["number"] = len(self._records) + 1
+            with suppress(FileExistsError):
+                self._files.write_new(f"{self.root}/loads", f"{record['number']:08d}.json", json.dumps(record))
+                self._records = [*self._records[: record["number"] - 1], record]
+                return
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one load with evenly sized files, so that reads stay fast after many small loads."""
@@ -96,17 +101,15 @@ class Store:
             load.replace(table, self.read(table).hint("rebalance", *([DAY] if table.day_of else [])))
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders of replaced and abandoned loads, for a retention policy to clear. A running load is not listed."""
-        live = {f"load_id={load_id}" for load_id in self._live_loads(table)}
-        running = f"load_id={len(self._records) + 1:08d}"
-        folder = f"{self.root}/{table.name}"
-        names = [name for name in self._files.names(folder) if name.startswith("load_id=")]
-        return [f"{folder}/{name}" for name in names if name not in live and name < running]
+        """Folders of replaced and abandoned loads, for a retention policy to clear. No running load is among them."""
+        folder, live = f"{self.root}/{table.name}", [f"load_id={load_id}" for load_id in self._live_loads(table)]
+        overtaken = (name for name in self._files.names(folder) if "load_id=" < name < max(live, default=""))
+        return [f"{folder}/{name}" for name in overtaken if name not in live]
 
     def _refresh(self) -> list[dict]:
         if self._files.exists(f"{self.root}/loads/{len(self._records) + 1:08d}.json"):
-            records = self.spark.read.schema(_RECORD_SCHEMA).json(f"{self.root}/loads", mode="FAILFAST").collect()
-            self._records = [record.asDict(recursive=True) for record in sorted(records, key=lambda r: r.load_id)]
+            rows = self.spark.read.schema(_RECORD_SCHEMA).json(f"{self.root}/loads", mode="FAILFAST").collect()
+            self._records = [row.asDict(recursive=True) for row in sorted(rows, key=lambda row: row.number)]
             self._history = self._history or self._records[-1]["history"]
         return self._records
 
@@ -146,12 +149,10 @@ class Load:
         self.changes: dict[str, dict] = {}
 
     def append(self, table: Table, rows: DataFrame, replacing_days: Collection[date] = ()) -> DataFrame:
-        """Add rows to a table, in place of all that it held on ``replacing_days``, and return them as written.
+        """Add rows to a table and return them as written. In a table with an upsert key, they must differ in that key.
 
-        In a table with an upsert key, the rows must differ in that key.
+        If the table is partitioned by day, the rows take the place of all that it held on ``replacing_days``.
         """
-        if replacing_days and not table.day_of:
-            raise ValueError(f"{table.name} is not partitioned by day")
         rows = rows.select(*table.columns)
         if table.day_of:
             writer = _with_day(rows, table).sortWithinPartitions(DAY, table.day_of).write.partitionBy(DAY)
@@ -161,9 +162,14 @@ class Load:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
             writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
         writer.parquet(self._folder(table))
-        self.changes[table.name] = {"replaces_all": False, "replaces_days": sorted(map(str, replacing_days))}
+        days = sorted(map(str, replacing_days)) if table.day_of else []
+        self.changes[table.name] = {"replaces_all": False, "replaces_days": days}
         return self.written(table)
 
+    def append_all(self, rows: Mapping[Table, DataFrame], replacing_days: Collection[date] = ()) -> None:
+        """``append`` to several tables at the same time."""
+        in_parallel(self.store.spark, *(partial(self.append, *entry, replacing_days) for entry in rows.items()))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows in place of the whole table, and return them as written."""
         written = self.append(table, rows)

@@ -191,3 +191,5 @@ MISSING_AFTER_CREATE = Table(
     },
     upsert_key=("create_event_id", "created_at", "failure_event_id", "failed_at"),
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -1,7 +1,7 @@
 """Streams over raw envelopes.
 
 A repeat can arrive any time after its event, so no watermark could bound what has to be remembered. What is known is
-therefore kept in tables that are partitioned by day rather than in streaming state, and a batch reads only the days
+therefore kept in tables that are partitioned by day rather than in streaming state, and a batch reads only the times
 its events fall on. Envelopes are expected in order of ``fetch_seq`` from one batch to the next.
 """
 
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditloom.functions.measures import count_as
-from auditloom.functions.times import hour_start, utc_date
+from auditloom.functions.times import hour_start
 from auditloom.ingest.envelopes import normalize, not_yet_stored
 from auditloom.ingest.loader import FLAT, Layout, add_envelopes
-from auditloom.session import in_parallel
+from auditloom.operators.pruning import ranges_covering, within
+from auditloom.session import cached
 from auditloom.sources.store import Load, Store
-from auditloom.sources.tables import COUNTED_EVENTS, DAY, HOURLY_ACTIVITY
+from auditloom.sources.tables import COUNTED_EVENTS, HOURLY_ACTIVITY
 from auditloom.streaming.feeds import start_loading
 
 
@@ -37,10 +38,8 @@ def start_hourly_activity(envelopes: DataFrame, store: Store, *, interval: str |
 def add_hourly_activity(load: Load, envelopes: DataFrame) -> None:
     """Add the events that were not counted before to the calls, writes and errors of their own hour and service."""
     hour, measures = list(HOURLY_ACTIVITY.upsert_key), ("calls", "write_calls", "errors")
-    events = normalize(envelopes, ["event_source", "read_only", "error_code"]).persist()
-    try:
-        days = events.agg(F.collect_set(F.unix_date(utc_date("event_time")))).first()[0]
-        new = not_yet_stored(events, load.store.read(COUNTED_EVENTS).where(F.unix_date(DAY).isin(days)))
+    with cached(normalize(envelopes, ["event_source", "read_only", "error_code"])) as events:
+        new = not_yet_stored(events, within(load.store.read(COUNTED_EVENTS), ranges_covering(events)))
         added = new.groupBy(hour_start("event_time").alias("hour_start"), "event_source").agg(
             count_as("calls"),
             F.count_if(~F.col("read_only")).alias("write_calls"),
@@ -50,10 +49,4 @@ def add_hourly_activity(load: Load, envelopes: DataFrame) -> None:
         totals = added.join(before, hour, "left").withColumns(
             {name: F.col(name) + F.coalesce(F.col("before")[name], F.lit(0)) for name in measures}
         )
-        in_parallel(
-            load.store.spark,
-            lambda: load.append(COUNTED_EVENTS, new),
-            lambda: load.append(HOURLY_ACTIVITY, totals),
-        )
-    finally:
-        events.unpersist()
+        load.append_all({COUNTED_EVENTS: new, HOURLY_ACTIVITY: totals})

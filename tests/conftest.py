@@ -6,8 +6,7 @@ import pytest
 from auditloom import Store, build_session
 from auditloom.operators.skew import MIN_HOT_ROWS_SETTING
 from auditloom.session import using_settings
-
-pytest.register_assert_rewrite("tests.support")
+from tests.messy_data import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +39,20 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("messy")
+    write_tables(spark, folder, seed=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(spark, folder, seed=1, size=0)
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
