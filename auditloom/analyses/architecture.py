@@ -14,7 +14,7 @@ from auditloom.functions.times import millis_between, seconds_between
 from auditloom.operators.graphs import connected_components, shortest_paths
 from auditloom.operators.intervals import join_band
 from auditloom.operators.ranking import top
-from auditloom.operators.skew import join_on
+from auditloom.operators.skew import find_hot_keys, salted_join
 from auditloom.operators.timelines import Running, along_timelines
 from auditloom.sources.tables import EVENT_KEY
 from auditloom.sources.workspace import materialize
@@ -32,12 +32,13 @@ def gateway_entry_points(events: DataFrame, limit: int = 5) -> DataFrame:
 
 def architecture_map(events: DataFrame) -> DataFrame:
     """Each account's hops from one service to the next within gateway requests, with errors, roles and time spent."""
+    hot = find_hot_keys(in_requests(events), ["request_id"])
     steps = along_timelines(
-        in_requests_with(named(events), is_gateway_call()),
+        in_requests_with(named(events), is_gateway_call(), hot),
         ["request_id"],
         ties=["event_id"],
         include_current=False,
-        sized_by=in_requests(events),
+        hot=hot,
         previous=Running(F.max, in_event_order("event_source")),
     )
     elapsed = millis_between("previous.event_time", "event_time")
@@ -156,7 +157,7 @@ def iac_deployments(
     # A nested stack's trigger is itself a call that the service makes, but it does not follow itself.
     alone_in_service = is_follower & (F.col("calls_by_service")[F.col("event_source")] == 1)
     return (
-        join_on(triggers, aftermath, [ACCOUNT, "event_time"])
+        triggers.join(aftermath, [ACCOUNT, "event_time"])
         .select(
             "event_id", "event_time", ACCOUNT, "event_name", "identity_arn",
             (F.col("calls") - is_follower.cast("long")).alias("follow_calls"),
@@ -179,8 +180,8 @@ def resource_components(resources: DataFrame) -> DataFrame:
         .agg(F.min("resource_name").alias("hub"), F.max("resource_name").alias("other"))
         .where(F.col("hub") != F.col("other"))
     )
-    edges = join_on(mentions, hubs, EVENT_KEY).select("hub", "resource_name").toDF("source", "target")
-    labels = connected_components(edges).toDF("resource_name", "label")
+    edges = salted_join(mentions, hubs, EVENT_KEY, salt_by=["resource_name"]).select("hub", "resource_name")
+    labels = connected_components(edges.toDF("source", "target")).toDF("resource_name", "label")
     members = materialize(
         mentions.select("resource_name")
         .distinct()
@@ -189,4 +190,4 @@ def resource_components(resources: DataFrame) -> DataFrame:
         "components",
     )
     components = members.groupBy("label").agg(F.min("resource_name").alias("component"), count_as("component_size"))
-    return join_on(members, components, ["label"]).select("resource_name", "component", "component_size")
+    return salted_join(members, components, ["label"], salt_by=["resource_name"]).drop("label")

@@ -12,8 +12,9 @@ from auditloom.analyses.selection import named
 from auditloom.functions.columns import is_set
 from auditloom.functions.measures import count_as
 from auditloom.functions.times import in_business_hours, instant
-from auditloom.operators.skew import join_on
+from auditloom.operators.skew import find_hot_keys, salted_join
 from auditloom.session import in_parallel
+from auditloom.sources.tables import EVENT_KEY
 from auditloom.sources.workspace import materialize
 
 
@@ -29,20 +30,24 @@ def unusual_call_scores(events: DataFrame, trained_before: datetime) -> DataFram
     calls = named(events).select("event_id", "event_time", actor.alias("actor"), *operation)
     is_training = F.col("event_time") < instant(trained_before)
 
-    habits = materialize(calls.where(is_training).groupBy("actor", *operation).agg(count_as("together")), "habits")
+    habit = ["actor", *operation]
+    tallies = (F.count_if(is_training).alias("together"), F.bool_or(~is_training).alias("is_scored"))
+    habits = materialize(calls.groupBy(habit).agg(*tallies), "habits")
     by_actor = habits.groupBy("actor").agg(F.sum("together").alias("by_actor"))
     by_operation = habits.groupBy(operation).agg(F.sum("together").alias("by_anyone"))
-    smoothed_total = F.coalesce(by_operation.agg(F.sum(F.col("by_anyone") + 1)).scalar(), F.lit(0)) + 1
+    trained = by_operation.where(F.col("by_anyone") > 0)
+    smoothed_total = F.coalesce(trained.agg(F.sum(F.col("by_anyone") + 1)).scalar(), F.lit(0)) + 1
 
-    scored = calls.where(~is_training)
-    for counts, keys in ((habits, ["actor", *operation]), (by_actor, ["actor"]), (by_operation, operation)):
-        scored = join_on(scored, counts, keys, "left")
+    # Scores are worked out per habit, so the calls themselves are joined only once.
+    counts = salted_join(habits.where("is_scored"), by_actor, ["actor"], salt_by=operation)
+    counts = salted_join(counts, by_operation, operation, salt_by=["actor"], hot=find_hot_keys(habits, operation))
     prior = (F.col("by_anyone") + 1) / smoothed_total
-    return scored.fillna(0, ["together", "by_actor", "by_anyone"]).select(
-        *calls.columns,
+    scores = counts.select(
+        *habit,
         F.log2((F.col("by_actor") + 1) / (F.col("together") + prior)).alias("surprise"),
         (F.col("together") == 0).alias("first_use"),
     )
+    return salted_join(calls.where(~is_training), scores, habit, salt_by=EVENT_KEY)
 
 
 def caller_profiles(events: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.columns import evaluate_once, is_set
 from auditloom.functions.measures import count_as, merged_seen_range, seen_range
-from auditloom.operators.skew import join_on
-from auditloom.sources.workspace import materialize
+from auditloom.operators.skew import salted_join
+from auditloom.sources.workspace import Scratch, materialize
 
 MASK = "<*>"
 
@@ -40,13 +40,15 @@ def error_message_templates(events: DataFrame, min_variants: int = 3) -> DataFra
         .withColumn("template", _mask_identifiers(F.col("example")))
         .withColumn("distinct_messages", is_set("example").cast("int"))
     )
-    while True:
-        templates = materialize(_merge_equal(messages), "templates")
-        variables = materialize(_find_variables(templates, min_variants), "template-variables")
-        if variables.isEmpty():
-            break
-        messages = templates.join(variables, _template_id() == F.col("template_id"), "left")
-        messages = messages.withColumn("template", _mask_word(F.col("template"), F.col("position")))
+    with Scratch(events.sparkSession, "templates") as scratch:
+        while True:
+            templates = scratch.materialize(_merge_equal(messages))
+            variables = scratch.materialize(_find_variables(templates, min_variants))
+            if variables.isEmpty():
+                break
+            messages = templates.join(variables, _template_id() == F.col("template_id"), "left")
+            messages = messages.withColumn("template", _mask_word(F.col("template"), F.col("position")))
+        templates = materialize(templates, "templates")
     return templates.select(
         "error_code", "template", "occurrences", "distinct_messages", "example", "first_seen", "last_seen"
     ).orderBy(F.desc("occurrences"), "error_code", "template")
@@ -94,7 +96,7 @@ def _find_variables(templates: DataFrame, min_variants: int) -> DataFrame:
         .where((F.col("variants") >= min_variants) | F.col("known_to_vary"))
     )
     return (
-        join_on(places.where(~F.col("is_mask")), variable_contexts, ["context"])
+        salted_join(places.where(~F.col("is_mask")), variable_contexts, ["context"], salt_by=["template_id"])
         .groupBy("template_id")
         .agg(F.max(F.struct("variants", "position"))["position"].alias("position"))
     )

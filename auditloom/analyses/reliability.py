@@ -11,6 +11,7 @@ from auditloom.functions.text import contains_any, sorted_list, starts_with_any
 from auditloom.functions.times import SECONDS_PER_HOUR, seconds_between
 from auditloom.operators.intervals import join_band
 from auditloom.operators.ranking import first_per_key
+from auditloom.operators.skew import find_hot_keys
 from auditloom.operators.timelines import Running, along_timelines
 
 # Words in error codes, and in error messages, that say a call may work if it is tried again.
@@ -105,12 +106,13 @@ def successful_retries(events: DataFrame) -> DataFrame:
     Each throttled call looks ahead to its request's next success; those that share the first one are its attempts.
     """
     is_throttled, is_success = contains_any("error_code", "Throttl"), F.isnull("error_code")
+    hot = find_hot_keys(in_requests(events), ["request_id"])
     attempts = along_timelines(
-        in_requests_with(events.where(is_throttled | is_success), is_throttled),
+        in_requests_with(events.where(is_throttled | is_success), is_throttled, hot),
         ["request_id"],
         ties=[~is_success],
         backwards=True,
-        sized_by=in_requests(events),
+        hot=hot,
         succeeded_at=Running(F.min, F.when(is_success, F.col("event_time"))),
     )
     waits = (

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.analyses.selection import named, newest
-from auditloom.functions.classifiers import is_authorization_error, is_role_assumption
+from auditloom.functions.classifiers import is_authorization_error, is_permission_change, is_role_assumption
 from auditloom.functions.columns import is_set, is_true
 from auditloom.functions.json_fields import json_string, may_hold, with_json
 from auditloom.functions.measures import count_as, merged_seen_range, seen_range
 from auditloom.functions.text import equals_any, sorted_list
-from auditloom.operators.graphs import find_roots, shortest_paths
+from auditloom.operators.graphs import find_roots, nearest_goals
 from auditloom.operators.ranking import first_per_key
-from auditloom.operators.skew import join_on
+from auditloom.operators.skew import find_hot_keys, salted_join
 from auditloom.operators.timelines import Running, along_timelines
 from auditloom.sources.workspace import materialize
 
@@ -107,7 +107,7 @@ def credential_lineage(events: DataFrame) -> DataFrame:
         ["issued_key"],
         ties=[is_assumption],
         backwards=True,
-        sized_by=uses,
+        hot=find_hot_keys(uses, ["issued_key"]),
         **{name: Running(F.sum, F.coalesce(name, F.lit(0))) for name in counts},
         first_call=Running(F.min, called_at),
         last_call=Running(F.max, called_at),
@@ -133,9 +133,9 @@ def role_chain_origins(events: DataFrame) -> DataFrame:
         F.col("identity_arn").alias("origin_arn"),
         F.col("event_time").alias("origin_time"),
     )
-    traced = join_on(chains, origins, ["root"]).withColumnsRenamed({"node": "issued_key", "depth": "chain_depth"})
+    traced = salted_join(chains, origins, ["root"], salt_by=["node"]).drop("root")
     issued = keys.select("issued_key", F.col("event_time").alias("issued_at"))
-    return issued.join(traced.drop("root"), "issued_key", "left")
+    return issued.join(traced.withColumnsRenamed({"node": "issued_key", "depth": "chain_depth"}), "issued_key", "left")
 
 
 def role_permission_usage(events: DataFrame) -> DataFrame:
@@ -157,11 +157,12 @@ def role_permission_usage(events: DataFrame) -> DataFrame:
 
 
 def role_escalation_paths(events: DataFrame) -> DataFrame:
-    """Every role that can be reached from within another, and the fewest assumptions it takes.
+    """Each role from which a chain of assumptions leads to a role that changes permissions, and the shortest way there.
 
-    Each step was seen to succeed, but not necessarily in one chain, so this shows what a role's holder could do.
+    Every step was seen to succeed, though not necessarily in one chain, so this shows what a role's holder could do.
     """
-    granted = events.where(is_role_assumption() & F.isnull("error_code") & is_set("issuer_arn"))
-    edges = with_json(granted, "request_parameters", target=json_string("roleArn"))
-    paths = shortest_paths(edges.withColumnRenamed("issuer_arn", "source"), [])
-    return paths.withColumnsRenamed({"source": "role_arn", "target": "reached_role_arn"})
+    in_role = events.where(F.isnull("error_code") & is_set("issuer_arn")).withColumnRenamed("issuer_arn", "source")
+    assumptions = with_json(in_role.where(is_role_assumption()), "request_parameters", target=json_string("roleArn"))
+    privileged = in_role.where(is_permission_change()).select(F.col("source").alias("node"))
+    paths = nearest_goals(assumptions, privileged).where(F.col("hops") > 0)
+    return paths.withColumnsRenamed({"node": "role_arn", "goal": "privileged_role_arn", "next": "next_role_arn"})

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from auditloom.analyses.parameters import FIRST_LAUNCH_TAG
 from auditloom.analyses.selection import named, newest
 from auditloom.functions import times
-from auditloom.functions.classifiers import has_identity_type, is_access_denied, is_authorization_error
+from auditloom.functions.classifiers import (
+    has_identity_type,
+    is_access_denied,
+    is_authorization_error,
+    is_permission_change,
+)
 from auditloom.functions.columns import all_of, first_match, is_set
 from auditloom.functions.json_fields import json_keys, json_value, with_json
 from auditloom.functions.measures import count_as, merged_seen_range, seen_range
-from auditloom.functions.text import contains_any, equals_any, non_empty, sorted_list
+from auditloom.functions.text import equals_any, non_empty, sorted_list
 from auditloom.operators.ranking import top
-from auditloom.operators.skew import join_on
-from auditloom.sources.tables import FINDINGS
-
-# An operation changes permissions if its name holds one of these verbs and one of these objects.
-PERMISSION_VERBS = ("Create", "Delete", "Put", "Attach", "Detach")
-PERMISSION_OBJECTS = ("Role", "Policy", "User", "Group", "AccessKey")
+from auditloom.operators.skew import salted_join
+from auditloom.sources.tables import EVENT_KEY, FINDINGS
 
 # The default launch policy: the machine types allowed, and how the office network's addresses begin.
 ALLOWED_INSTANCE_TYPES = ("t3.micro", "t3.small")
@@ -33,12 +34,7 @@ def is_cross_account() -> Column:
 
 def is_sensitive_without_mfa() -> Column:
     """True where a user changes permissions without a second factor."""
-    return (
-        ~F.col("mfa_authenticated")
-        & has_identity_type("IAMUser")
-        & contains_any("event_name", *PERMISSION_VERBS)
-        & contains_any("event_name", *PERMISSION_OBJECTS)
-    )
+    return ~F.col("mfa_authenticated") & has_identity_type("IAMUser") & is_permission_change()
 
 
 def is_off_hours_write(time_zone: str = "UTC") -> Column:
@@ -203,8 +199,8 @@ def security_findings(events: DataFrame, probe_threshold: int = 5, time_zone: st
 
     denied = named(events).where(is_access_denied())
     probing = denied.groupBy("source_ip").agg(count_as("failures")).where(F.col("failures") > probe_threshold)
-    by_address = join_on(denied, probing, ["source_ip"], "left_semi").withColumn("finding", F.lit("probing_address"))
-    return by_event.unionByName(by_address).select(*FINDINGS.columns)
+    by_address = salted_join(denied, probing, ["source_ip"], "left_semi", salt_by=EVENT_KEY)
+    return by_event.unionByName(by_address.withColumn("finding", F.lit("probing_address"))).select(*FINDINGS.columns)
 
 
 def _clock_columns(time_zone: str) -> dict[str, Column]:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from auditloom.operators.pruning import after, within
 from auditloom.operators.ranking import top
-from auditloom.operators.skew import join_on
+from auditloom.operators.skew import HotKeys, salted_join
+from auditloom.sources.tables import EVENT_KEY
 
 
 def named(events: DataFrame) -> DataFrame:
@@ -20,10 +21,11 @@ def in_requests(events: DataFrame, request_id: str | None = None) -> DataFrame:
     return events.where(F.isnotnull("request_id") if request_id is None else F.col("request_id") == request_id)
 
 
-def in_requests_with(events: DataFrame, condition: Column) -> DataFrame:
-    """All events of the requests in which some event meets a condition."""
+def in_requests_with(events: DataFrame, condition: Column, hot: HotKeys | None = None) -> DataFrame:
+    """All events of the requests in which some event meets a condition. ``hot`` is as in ``salted_join``."""
     traced = in_requests(events)
-    return join_on(traced, traced.where(condition).select("request_id").distinct(), ["request_id"])
+    chosen = traced.where(condition).select("request_id").distinct()
+    return salted_join(traced, chosen, ["request_id"], salt_by=EVENT_KEY, hot=hot)
 
 
 def recent(events: DataFrame, as_of: datetime, hours: float) -> DataFrame:

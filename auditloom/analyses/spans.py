@@ -16,7 +16,8 @@ from auditloom.functions.columns import is_set
 from auditloom.functions.json_fields import with_json
 from auditloom.functions.times import millis_between
 from auditloom.operators.intervals import join_intervals
-from auditloom.operators.skew import join_on
+from auditloom.operators.skew import salted_join
+from auditloom.sources.tables import EVENT_KEY
 from auditloom.sources.workspace import materialize
 
 TARGET_PATHS = {"function_name": "functionName", "table_name": "tableName"}
@@ -33,7 +34,7 @@ def span_trace(events: DataFrame, request_id: str | None = None) -> DataFrame:
     )
     origins = calls.groupBy("span_request_id").agg(F.min("event_time").alias("origin"))
     offset = millis_between("origin", "event_time").alias("offset_ms")
-    return join_on(calls, origins, ["span_request_id"]).select(
+    return salted_join(calls, origins, ["span_request_id"], salt_by=EVENT_KEY).select(
         "span_request_id", "event_id", "event_time", offset, *details, "source_ip"
     )
 

@@ -16,6 +16,7 @@ from auditloom.functions.text import contains_any, is_service
 from auditloom.functions.times import millis_between, seconds_between
 from auditloom.operators.intervals import join_band
 from auditloom.operators.ranking import top
+from auditloom.operators.skew import find_hot_keys
 from auditloom.operators.timelines import Running, along_timelines, step_number
 from auditloom.sources.tables import EVENT_KEY
 
@@ -127,8 +128,7 @@ def failed_request_diagnosis(events: DataFrame) -> DataFrame:
         traced.where(is_set("error_code"))
         .groupBy("request_id")
         .agg(F.min(in_event_order("identity_id", *details)).alias("first"), count_as("errors"))
-        .join(traced.groupBy("request_id").agg(count_as("calls")), "request_id")
-        .select("request_id", "first.*", "calls", "errors")
+        .select("request_id", "first.*", "errors")
     )
     successes = events.where(F.isnull("error_code")).select("identity_id", "event_time")
     is_success = F.isnull("request_id")
@@ -136,10 +136,11 @@ def failed_request_diagnosis(events: DataFrame) -> DataFrame:
         failures.unionByName(successes, allowMissingColumns=True),
         ["identity_id"],
         ties=[is_success],
-        sized_by=events,
+        hot=find_hot_keys(events, ["identity_id"]),
         prior_successes=Running(F.sum, is_success.cast("long")),
     )
-    return timeline.where(~is_success).select(
+    sizes = traced.groupBy("request_id").agg(count_as("calls"))
+    return timeline.join(sizes, "request_id").select(
         "request_id",
         F.col("event_time").alias("failed_at"),
         *details,
@@ -153,7 +154,8 @@ def resource_history(events: DataFrame, resources: DataFrame, resource_name: str
     name = F.col("resource_name")
     mentions = resources.where(name.isNotNull() if resource_name is None else name == resource_name)
     touches = mentions.select(name, *EVENT_KEY).distinct().join(events, list(EVENT_KEY))
-    return along_timelines(touches, ["resource_name"], ties=["event_id"], sized_by=mentions, step=step_number()).select(
+    hot = find_hot_keys(mentions, ["resource_name"])
+    return along_timelines(touches, ["resource_name"], ties=["event_id"], hot=hot, step=step_number()).select(
         "resource_name", "event_id", "event_time", "step", "event_name", "event_source", "identity_arn",
         "read_only", "error_code",
     )

@@ -90,7 +90,7 @@ def _stream(args: argparse.Namespace) -> None:
 def _compact(args: argparse.Namespace) -> None:
     """Merge a table's loads into one, and list the folders that are no longer read."""
     store, table = Store(build_session(), args.store), tables.BY_NAME[args.table]
-    store.compact(table)
+    store.compact(table, args.days or None)
     print(*store.unused_folders(table), sep="\n")
 
 
@@ -175,4 +175,5 @@ def _parser() -> argparse.ArgumentParser:
     compact = command(_compact)
     compact.add_argument("store")
     compact.add_argument("table", choices=tables.BY_NAME, metavar="table")
+    compact.add_argument("days", nargs="*", type=date.fromisoformat, help="the days to rewrite; by default all")
     return parser

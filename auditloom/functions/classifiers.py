@@ -35,6 +35,10 @@ LATENCY_LIMITS = {"fast": 10, "normal": 100, "slow": 500}
 # Beginnings of the error codes that mean "not allowed".
 AUTHORIZATION_ERRORS = ("AccessDenied", "Unauthorized", "Forbidden")
 
+# An operation changes permissions if its name holds one of these verbs and one of these objects.
+PERMISSION_VERBS = ("Create", "Delete", "Put", "Attach", "Detach")
+PERMISSION_OBJECTS = ("Role", "Policy", "User", "Group", "AccessKey")
+
 UNKNOWN_CLIENT_LABEL_LENGTH = 50
 
 
@@ -53,6 +57,11 @@ def is_role_assumption() -> Column:
     return starts_with_any("event_name", "AssumeRole")
 
 
+def is_permission_change() -> Column:
+    """True for the operations that change who may do what."""
+    return contains_any("event_name", *PERMISSION_VERBS) & contains_any("event_name", *PERMISSION_OBJECTS)
+
+
 def is_gateway_call() -> Column:
     """True where a request enters an application through the API gateway."""
     return is_service("event_source", "apigateway") & contains_any("event_name", "Invoke", "Execute")

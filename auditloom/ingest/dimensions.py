@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from auditloom.operators.ranking import first_per_key
 from auditloom.operators.skew import join_on
 from auditloom.session import shuffle_partitions
-from auditloom.sources.store import Store
+from auditloom.sources.store import Load, Store
 from auditloom.sources.tables import IDENTITIES, ISSUERS, VALUES, Table
-from auditloom.sources.workspace import materialize
 
 # The fact column that points to each list of values. The list is named after the event attribute that it holds.
 VALUE_POINTERS = {
@@ -48,7 +47,7 @@ CALLER_ATTRIBUTES = (*_CREDENTIALS, *_ORIGIN, "user_name")
 
 
 def assign_value_ids(
-    store: Store, deliveries: DataFrame, dimensions: Iterable[str] = tuple(VALUE_ATTRIBUTES)
+    load: Load, deliveries: DataFrame, dimensions: Iterable[str] = tuple(VALUE_ATTRIBUTES)
 ) -> DataFrame:
     """Each value that the deliveries offer to the given lists, with its ``value_id`` and ``is_new``."""
     offers = [
@@ -56,20 +55,21 @@ def assign_value_ids(
         for dimension in dimensions
     ]
     offered = deliveries.select(F.inline(F.array(*offers))).where(F.isnotnull("value_text")).distinct()
-    return _assign_ids(offered, store.read(VALUES), VALUE_KEY, "value_id")
+    return _assign_ids(load, offered, load.store.read(VALUES), VALUE_KEY, "value_id")
 
 
-def assign_identity_ids(store: Store, deliveries: DataFrame) -> DataFrame:
+def assign_identity_ids(load: Load, deliveries: DataFrame) -> DataFrame:
     """Each caller of the deliveries as first seen among them, with its ``identity_id`` and ``is_new``."""
     sightings = _with_caller_key(deliveries.select("fetch_seq", *CALLER_ATTRIBUTES))
     offered = first_per_key(sightings, _CALLER_KEY, "fetch_seq")
-    return _assign_ids(offered, _stored_callers(store), _CALLER_KEY, "identity_id")
+    return _assign_ids(load, offered, _stored_callers(load.store), _CALLER_KEY, "identity_id")
 
 
-def assign_issuer_ids(store: Store, deliveries: DataFrame) -> DataFrame:
+def assign_issuer_ids(load: Load, deliveries: DataFrame) -> DataFrame:
     """Each issuing role of the deliveries as first seen among them, with its ``issuer_id`` and ``is_new``."""
     sessions = deliveries.select("fetch_seq", *ISSUER_ATTRIBUTES).where(F.coalesce(*ISSUER_KEY).isNotNull())
-    return _assign_ids(first_per_key(sessions, ISSUER_KEY, "fetch_seq"), store.read(ISSUERS), ISSUER_KEY, "issuer_id")
+    offered = first_per_key(sessions, ISSUER_KEY, "fetch_seq")
+    return _assign_ids(load, offered, load.store.read(ISSUERS), ISSUER_KEY, "issuer_id")
 
 
 def unseen(assigned: DataFrame) -> DataFrame:
@@ -125,14 +125,14 @@ def resolve_facts(facts: DataFrame, values: DataFrame, identities: DataFrame, is
     return events.withColumn("identity_known", F.isnotnull("identity_known"))
 
 
-def _assign_ids(offered: DataFrame, stored: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+def _assign_ids(load: Load, offered: DataFrame, stored: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """Give each offered row, one per key, the lowest stored id of its key or else a fresh one, and ``is_new``.
 
     Fresh ids lie above all stored ones. Rows are spread over lanes that count in interleaved steps, so the ids are
     certain to be unique without a single task numbering them all.
     """
     # Knowing the batch's true size lets Spark look a small one up without shuffling the stored table.
-    offered = materialize(offered, "offered")
+    offered = load.scratch.materialize(offered)
     known = join_on(stored, offered.select(*keys), keys).groupBy(*keys).agg(F.min(id_column).alias("_stored_id"))
     highest = F.greatest(stored.agg(F.max(id_column)).scalar(), F.lit(FRESH_IDS_ABOVE))
     lanes = 4 * shuffle_partitions(offered.sparkSession)
@@ -144,7 +144,7 @@ def _assign_ids(offered: DataFrame, stored: DataFrame, keys: Sequence[str], id_c
         .withColumn(id_column, F.coalesce("_stored_id", highest + F.col("_offset")))
         .drop("_stored_id", "_lane", "_offset")
     )
-    return materialize(rows, "assigned")
+    return load.scratch.materialize(rows)
 
 
 def _with_caller_key(callers: DataFrame) -> DataFrame:

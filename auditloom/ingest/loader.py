@@ -21,7 +21,7 @@ from auditloom.ingest.envelopes import (
     resource_rows,
     status_counts,
 )
-from auditloom.operators.pruning import ranges_covering, within
+from auditloom.operators.pruning import ranges_covering
 from auditloom.session import cached, in_parallel
 from auditloom.sources import tables
 from auditloom.sources.store import Load, Store
@@ -32,14 +32,14 @@ from auditloom.sources.tables import DAY, EVENT_KEY, Table
 class Layout:
     """One way to store events.
 
-    ``new_rows`` takes the store, a batch's valid deliveries and its new events, and returns the rows to append to the
+    ``new_rows`` takes a load, its batch's valid deliveries and its new events, and returns the rows to append to the
     events table and to the dimensions that it points to.
     """
 
     events: Table
     resources: Table
     ledger: Table
-    new_rows: Callable[[Store, DataFrame, DataFrame], dict[Table, DataFrame]]
+    new_rows: Callable[[Load, DataFrame, DataFrame], dict[Table, DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -65,21 +65,21 @@ class LoadCounters:
         )
 
 
-def _flat_rows(store: Store, deliveries: DataFrame, events: DataFrame) -> dict[Table, DataFrame]:
+def _flat_rows(load: Load, deliveries: DataFrame, events: DataFrame) -> dict[Table, DataFrame]:
     invokers, callers = in_parallel(
-        store.spark,
-        lambda: dimensions.assign_value_ids(store, deliveries, [dimensions.INVOKER]),
-        lambda: dimensions.assign_identity_ids(store, deliveries),
+        load.store.spark,
+        lambda: dimensions.assign_value_ids(load, deliveries, [dimensions.INVOKER]),
+        lambda: dimensions.assign_identity_ids(load, deliveries),
     )
     return {tables.EVENTS: dimensions.with_identity_id(events, callers), **dimensions.unseen_callers(callers, invokers)}
 
 
-def _star_rows(store: Store, deliveries: DataFrame, events: DataFrame) -> dict[Table, DataFrame]:
+def _star_rows(load: Load, deliveries: DataFrame, events: DataFrame) -> dict[Table, DataFrame]:
     values, callers, issuers = in_parallel(
-        store.spark,
-        lambda: dimensions.assign_value_ids(store, deliveries),
-        lambda: dimensions.assign_identity_ids(store, deliveries),
-        lambda: dimensions.assign_issuer_ids(store, deliveries),
+        load.store.spark,
+        lambda: dimensions.assign_value_ids(load, deliveries),
+        lambda: dimensions.assign_identity_ids(load, deliveries),
+        lambda: dimensions.assign_issuer_ids(load, deliveries),
     )
     return {
         tables.FACTS: dimensions.as_facts(events, values, callers, issuers),
@@ -106,9 +106,9 @@ def add_envelopes(
     with cached(check_envelopes(envelopes, [*EVENT_ATTRIBUTES, "resources"])) as checked:
         counts = _count_outcomes(checked)
         deliveries = accepted(checked)
-        kept = load.store.read(layout.events).where(~F.col(DAY).isin(list(replacing_days)))
-        events = not_yet_stored(first_deliveries(deliveries), within(kept, ranges_covering(deliveries)))
-        rows = layout.new_rows(load.store, deliveries, events)
+        stored = load.store.read(layout.events, ranges_covering(deliveries))
+        events = not_yet_stored(first_deliveries(deliveries), stored.where(~F.col(DAY).isin(list(replacing_days))))
+        rows = layout.new_rows(load, deliveries, events)
         rows |= {layout.resources: resource_rows(events), tables.QUARANTINE: rejected(checked)}
         load.append_all(rows, replacing_days)
     return LoadCounters(**counts, elapsed_seconds=time.monotonic() - started)

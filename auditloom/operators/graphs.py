@@ -1,23 +1,23 @@
 """Graph questions answered by repeated joins.
 
-Each algorithm needs a number of passes that grows with the logarithm of the longest path or the largest component, and
-runs until it is done. Every pass is written to the shared folder, so plans stay short and a lost executor costs at most
-one pass. No node's neighbours are ever gathered in one place.
+Each algorithm runs until it is done, with no limit on depth. Every pass is written to the shared folder, so plans stay
+short and a lost executor costs at most one pass. No node's neighbours are ever gathered in one place.
 """
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.operators.skew import join_on
-from auditloom.sources.workspace import materialize
+from auditloom.operators.skew import HotKeys, find_hot_keys, salted_join
+from auditloom.sources.workspace import Scratch, materialize
+
+ENDS = ("source", "target")
 
 
 def find_roots(links: DataFrame) -> DataFrame:
-    """Follow parent links to the top, by pointer doubling.
+    """Follow parent links to the top. Each pass doubles the distance that a node has covered.
 
     Args:
         links: one row per non-null ``node`` with its ``parent``. A node whose parent is null or unknown is a root.
@@ -27,28 +27,25 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     is_root = F.isnull("_known")
     known = links.select(F.col("node").alias("parent"), F.lit(True).alias("_known"))
-    pointers = join_on(links, known, ["parent"], "left").select(
+    pointers = salted_join(links, known, ["parent"], "left", salt_by=["node"]).select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
         F.when(is_root, 0).otherwise(1).cast("long").alias("distance"),
         is_root.alias("settled"),
     )
-    finished: list[DataFrame] = []
-    while True:
-        pointers = materialize(pointers, "ancestors")
-        outcomes = dict(pointers.groupBy("settled").count().collect())
-        everyone = reduce(DataFrame.unionByName, finished, pointers)
-        # The shallowest open node that has a root settles in every pass; if none did, only cycles are left.
-        if len(outcomes) < 2:
-            depth = (F.col("distance") + 1).cast("int")
-            return everyone.where("settled").select("node", F.col("ancestor").alias("root"), depth.alias("depth"))
-        finished.append(pointers.where("settled"))
-        onward = everyone.select(
-            F.col("node").alias("ancestor"), F.struct("ancestor", "distance", "settled").alias("next")
-        )
-        pointers = join_on(pointers.where("not settled"), onward, ["ancestor"]).select(
-            "node", "next.ancestor", (F.col("distance") + F.col("next.distance")).alias("distance"), "next.settled"
-        )
+    with Scratch(links.sparkSession, "ancestors") as scratch:
+        finished: list[DataFrame] = []
+        while True:
+            pointers = scratch.materialize(pointers)
+            everyone = reduce(DataFrame.unionByName, finished, pointers)
+            # The shallowest open node that has a root settles in every pass; if none did, only cycles are left.
+            all_or_none_settled = len(pointers.select("settled").distinct().collect()) < 2
+            if all_or_none_settled:
+                break
+            finished.append(pointers.where("settled"))
+            pointers = _jump(pointers.where("not settled"), everyone)
+        rooted = everyone.where("settled").select("node", "ancestor", (F.col("distance") + 1).cast("int"))
+        return materialize(rooted.toDF("node", "root", "depth"), "roots")
 
 
 def shortest_paths(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
@@ -57,65 +54,96 @@ def shortest_paths(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
     Edges with different ``graph_keys`` belong to different graphs. Once all distances up to ``n`` are known, each
     shortest path of up to ``2n`` hops is one of exactly ``n`` followed by a known one, so a pass doubles the reach.
     """
-    pair = [*graph_keys, "source", "target"]
+    pair, junction = [*graph_keys, *ENDS], [*graph_keys, "via"]
     is_loop = F.col("source") == F.col("target")
-    paths = longest = materialize(edges.where(~is_loop).select(*pair).distinct().withColumn("hops", F.lit(1)), "paths")
-    reach = 1
-    while not longest.isEmpty():
-        first_legs = longest.select(*graph_keys, "source", F.col("target").alias("via"))
-        candidates = (
-            first_legs.join(paths.withColumnRenamed("source", "via"), [*graph_keys, "via"])
-            .where(~is_loop)
-            .groupBy(pair)
-            .agg((F.min("hops") + reach).alias("hops"))
-        )
-        found = materialize(candidates.join(paths, pair, "left_anti"), "paths")
-        reach *= 2
-        paths, longest = paths.unionByName(found), found.where(F.col("hops") == reach)
-    return paths
+    with Scratch(edges.sparkSession, "paths") as scratch:
+        paths = scratch.materialize(edges.where(~is_loop).select(pair).distinct().withColumn("hops", F.lit(1)))
+        longest, reach = paths, 1
+        while not longest.isEmpty():
+            first_legs = longest.drop("hops").withColumnRenamed("target", "via")
+            candidates = (
+                salted_join(first_legs, paths.withColumnRenamed("source", "via"), junction, salt_by=["source"])
+                .where(~is_loop)
+                .groupBy(pair)
+                .agg((F.min("hops") + reach).alias("hops"))
+            )
+            found = scratch.materialize(candidates.join(paths, pair, "left_anti"))
+            reach *= 2
+            paths, longest = paths.unionByName(found), found.where(F.col("hops") == reach)
+        return materialize(paths, "paths")
+
+
+def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
+    """Search backwards from all ``goals``, a frame with a column ``node``, along edges from ``source`` to ``target``.
+
+    Returns:
+        One row per ``node`` that is or leads to a goal: the ``hops`` to the nearest one, that ``goal``, and the
+        ``next`` node on the way. Ties go to the least goal and then to the least next node.
+    """
+    start = goals.select("node", F.lit(0).alias("hops"), F.col("node").alias("goal"), F.col("node").alias("next"))
+    with Scratch(edges.sparkSession, "frontiers") as scratch:
+        edges = scratch.materialize(edges.select(*ENDS).dropna().distinct())
+        hubs = find_hot_keys(edges, ["target"])
+        reached = frontier = scratch.materialize(start.distinct())
+        while not frontier.isEmpty():
+            nearby = (
+                salted_join(edges, frontier.withColumnRenamed("node", "target"), ["target"], salt_by=ENDS, hot=hubs)
+                .groupBy(F.col("source").alias("node"))
+                .agg(F.min(F.struct("hops", "goal", "target")).alias("way"))
+                .join(reached.select("node", "hops"), "node", "left")
+            )
+            new = nearby.where(F.isnull("hops")).select("node", F.col("way.hops") + 1, "way.goal", "way.target")
+            frontier = scratch.materialize(new.toDF(*start.columns))
+            reached = reached.unionByName(frontier)
+        return materialize(reached, "nearest-goals")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes that undirected edges between ``source`` and ``target`` connect.
 
     In each pass every node merges into the node within two hops of it that hashes lowest. A star collapses at once, and
-    a graph of any other shape shrinks by a constant factor (local contraction; Łącki, Mirrokni and Włodarczyk, 2018).
+    a graph of any other shape shrinks by a constant factor (Łącki, Mirrokni and Włodarczyk, 2018).
 
     Returns:
         One row per ``node`` that is linked to another, with a ``label`` that only its component has.
     """
-    merges: list[DataFrame] = []
-    for seed in count():
-        edges = materialize(_simple_edges(edges), "edges")
-        if edges.isEmpty():
-            break
-        merged = materialize(_lowest_within_two_hops(edges, seed), "merges")
-        merges.append(merged)
-        for end in ("source", "target"):
-            edges = join_on(edges, merged.withColumnRenamed("node", end), [end]).drop(end)
-            edges = edges.withColumnRenamed("label", end)
-    if not merges:
-        return edges.toDF("node", "label")
-    return reduce(_follow_merge, reversed(merges))
-
-
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    ends = ("source", "target")
-    linked = edges.where(F.col("source") != F.col("target"))
-    return linked.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
-
-
-def _lowest_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
+    with Scratch(edges.sparkSession, "merges") as scratch:
+        merges: list[DataFrame] = []
+        while not (edges := scratch.materialize(_both_ways(edges))).isEmpty():
+            hubs = find_hot_keys(edges, ["target"])
+            merges.append(scratch.materialize(_lowest_within_two_hops(edges, hubs, seed=len(merges))))
+            edges = edges.where(F.col("source") < F.col("target"))
+            for end in ENDS:
+                edges = salted_join(edges, merges[-1].toDF(end, f"new_{end}"), [end], salt_by=ENDS, hot=hubs)
+            edges = edges.drop(*ENDS).toDF(*ENDS)
+        labels = reduce(_follow_merge, reversed(merges)) if merges else edges.toDF("node", "label")
+        return materialize(labels, "labels")
+
+
+def _jump(pointers: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Move each pointer on to where its ancestor points."""
+    onward = everyone.select(F.col("node").alias("ancestor"), F.struct("ancestor", "distance", "settled").alias("next"))
+    return salted_join(pointers, onward, ["ancestor"], salt_by=["node"]).select(
+        "node", "next.ancestor", (F.col("distance") + F.col("next.distance")).alias("distance"), "next.settled"
+    )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once in either direction."""
+    directions = (F.struct(F.col(one).alias("source"), F.col(two).alias("target")) for one, two in (ENDS, ENDS[::-1]))
+    return edges.where(F.col("source") != F.col("target")).select(F.inline(F.array(*directions))).distinct()
+
+
+def _lowest_within_two_hops(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     def lowest_offer(offers: DataFrame) -> DataFrame:
         ranked = F.struct(F.xxhash64(F.lit(seed), "label"), "label")
-        return offers.groupBy("node").agg(F.min(ranked)["label"].alias("label"))
+        return offers.groupBy(F.col("source").alias("node")).agg(F.min(ranked)["label"].alias("label"))
 
-    both_ways = edges.toDF("node", "neighbour").unionByName(edges.toDF("neighbour", "node"))
-    nearest = lowest_offer(both_ways.select("node", F.explode(F.array("node", "neighbour")).alias("label")))
-    return lowest_offer(join_on(both_ways, nearest.withColumnRenamed("node", "neighbour"), ["neighbour"]))
+    nearby = lowest_offer(edges.withColumn("label", F.explode(F.array(*ENDS))))
+    return lowest_offer(salted_join(edges, nearby.toDF("target", "label"), ["target"], salt_by=["source"], hot=hubs))
 
 
 def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Relabel the nodes of an earlier pass with the final labels of the nodes they merged into."""
-    final = later.select(F.col("node").alias("label"), F.col("label").alias("final"))
-    return join_on(earlier, final, ["label"], "left").select("node", F.coalesce("final", "label").alias("label"))
+    relabelled = salted_join(earlier, later.toDF("label", "final"), ["label"], "left", salt_by=["node"])
+    return relabelled.select("node", F.coalesce("final", "label").alias("label"))

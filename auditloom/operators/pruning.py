@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import any_of
-from auditloom.functions.times import SECONDS_PER_HOUR, instant, time_slot, utc_date
+from auditloom.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant, time_slot, utc_date
 from auditloom.sources.tables import DAY
 
 MAX_RANGES = 16
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 # A start and an end, both included, in microseconds since the epoch.
 Range = tuple[int, int]
@@ -40,6 +41,15 @@ def within(events: DataFrame, ranges: Sequence[Range]) -> DataFrame:
     )
 
 
+def touches_day(ranges: Sequence[Range], day: str) -> bool:
+    """Whether a range may reach into a UTC day, given as ISO text. Days outside Python's calendar always may."""
+    try:
+        number = (date.fromisoformat(day) - date(1970, 1, 1)).days
+    except ValueError:
+        return True
+    return any(start // MICROS_PER_DAY <= number <= end // MICROS_PER_DAY for start, end in ranges)
+
+
 def ranges_covering(events: DataFrame) -> list[Range]:
     """A few ranges that hold all times of the events, found by a job that returns one row per hour.
 

@@ -1,6 +1,8 @@
 """Finding hot keys, and joining in spite of them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +13,83 @@ from auditloom.session import shuffle_partitions
 MIN_HOT_ROWS_SETTING = "spark.auditloom.hotKey.minRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
 BUCKETS_PER_TASK = 16
+SALTS_PER_TASK = 8
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for every key with more rows than a task's fair share, or None if there is no such key.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hash buckets that hold hot keys, each with the number of parts to split it into. False if there are none.
+
+    Keys that share a bucket with a hot one are treated as hot too, which costs a little work and changes no result.
+    """
+
+    buckets: int
+    parts_by_bucket: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.parts_by_bucket)
+
+    def includes(self, keys: Sequence[str]) -> Column:
+        """True for the rows whose values in the key columns are hot."""
+        return _bucket(keys, self.buckets).isin(list(self.parts_by_bucket))
+
+    def parts(self, keys: Sequence[str]) -> Column:
+        """Into how many parts to split the key of a row; 1 unless it is hot."""
+        parts = F.map_from_arrays(F.lit(list(self.parts_by_bucket)), F.lit(list(self.parts_by_bucket.values())))
+        return F.when(self.includes(keys), parts[_bucket(keys, self.buckets)]).otherwise(1)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the keys that by themselves would give a task over half its fair share of the rows.
 
     This runs one pass over the key columns. Rows are counted per hash bucket rather than per key, so what is shuffled
-    and collected depends on the number of tasks and not on the data. The keys that share a bucket with a hot one meet
-    the condition too, which costs a little work and changes no result.
+    and collected depends on the number of tasks and not on the data. The outcome only decides how work is spread, so it
+    can be taken from a cheaper frame with much the same keys, such as the input of a join, and used more than once.
     """
     spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * BUCKETS_PER_TASK))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    fair_share = max(sum(sizes.values()) / tasks, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))))
-    hot = sorted(number for number, size in sizes.items() if size > fair_share)
-    return bucket.isin(hot) if hot else None
+    tasks, floor = shuffle_partitions(spark), int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    buckets = tasks * BUCKETS_PER_TASK
+    sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
+    fair_share = sum(sizes.values()) / tasks
+    hot = {bucket: size for bucket, size in sorted(sizes.items()) if size > max(fair_share / 2, floor)}
+    return HotKeys(buckets, {bucket: math.ceil(SALTS_PER_TASK * size / fair_share) for bucket, size in hot.items()})
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, with nulls matching each other, in a shape that lets Spark split a hot key across tasks.
-
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and nothing above the
-    join relies on its partitioning; an aggregate on the same key, before or after, quietly prevents it. The null-safe
-    comparison partitions by other expressions than any such neighbour, so the split is always possible. Whether a side
-    is small enough to broadcast is left to Spark, which checks its size.
-    """
+    """Join on ``keys``, with nulls matching each other. Spark broadcasts a side if it finds it small enough."""
     renamed = {key: f"_other_{key}" for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items())
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    salt_by: Sequence[str],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """``join_on`` for an inner or left join in which a few keys may hold many of the ``rows``.
+
+    A hot key's rows are dealt out to several tasks, each of which gets a copy of that key's rows in ``other``. The
+    copies add at most about half to the size of ``other``.
+
+    Args:
+        salt_by: columns that tell the rows of one key apart. A hash of them, unlike a random number, sends a row to the
+            same task when a lost stage is computed again.
+        hot: the hot keys of ``rows``, if they are known already.
+    """
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return join_on(rows, other, keys, how)
+    if rows.select(*keys).dtypes != other.select(*keys).dtypes:
+        raise TypeError("both sides' keys must have the same types, or they would hash to different buckets")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), hot.parts(keys)).cast("int"))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts(keys) - 1)))
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.columns import ColumnOrName
 from auditloom.functions.times import time_slot
-from auditloom.operators.skew import find_hot_keys
+from auditloom.operators.skew import HotKeys, find_hot_keys
 
 SLICE_SECONDS = 60
 
@@ -37,7 +37,7 @@ def along_timelines(
     ties: Sequence[ColumnOrName] = (),
     backwards: bool = False,
     include_current: bool = True,
-    sized_by: DataFrame | None = None,
+    hot: HotKeys | None = None,
     **results: Running,
 ) -> DataFrame:
     """Add one running aggregate per entry of ``results``, over each key's rows in order of ``event_time``.
@@ -47,10 +47,9 @@ def along_timelines(
         ties: the order in which rows with equal times are visited.
         backwards: visit the latest row first, so that the aggregates look ahead in time.
         include_current: whether a row counts towards its own result. With nothing to aggregate, the result is null.
-        sized_by: a frame that is cheaper to scan than ``rows`` and has much the same hot keys, such as the input of a
-            join. It affects only how the work is spread.
+        hot: the hot keys of ``rows``, if they are known already.
     """
-    hot = find_hot_keys(rows if sized_by is None else sized_by, keys)
+    hot = find_hot_keys(rows, keys) if hot is None else hot
     in_order = F.desc_nulls_first if backwards else F.asc_nulls_first
     timelines = rows.withColumns({name: running.value for name, running in results.items()})
 
@@ -60,13 +59,13 @@ def along_timelines(
 
     visit_order = [in_order("event_time"), *ties]
     last_row = Window.currentRow if include_current else -1
-    if hot is None:
+    if not hot:
         return accumulate(timelines, keys, visit_order, last_row)
 
-    slice_key = [*keys, "_slice"]
-    sliced = timelines.withColumn("_slice", F.when(hot, time_slot("event_time", SLICE_SECONDS)))
+    is_hot, slice_key = hot.includes(keys), [*keys, "_slice"]
+    sliced = timelines.withColumn("_slice", F.when(is_hot, time_slot("event_time", SLICE_SECONDS)))
     totals = [running.aggregate(name).alias(name) for name, running in results.items()]
-    seeds = accumulate(sliced.where(hot).groupBy(slice_key).agg(*totals), keys, [in_order("_slice")], -1)
+    seeds = accumulate(sliced.where(is_hot).groupBy(slice_key).agg(*totals), keys, [in_order("_slice")], -1)
     # Seeds have no time, which sorts them first in their slice and marks them for removal afterwards.
     seeded = sliced.unionByName(seeds, allowMissingColumns=True)
     return accumulate(seeded, slice_key, visit_order, last_row).where(F.isnotnull("event_time")).drop("_slice")

@@ -112,5 +112,5 @@ def role_permission_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_escalation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every role that the holder of another can reach by assuming one role after the other."""
+    """Find the roles whose holder can, by assuming one role after another, get to change permissions."""
     return roles.role_escalation_paths(read_events(spark, data_dir))

@@ -130,24 +130,24 @@ def load_lookup_pages(spark: SparkSession, data_dir: str, store_dir: str | None
 def normalize_envelopes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write all valid envelopes as typed, deduplicated events, partitioned by day."""
     with open_store(spark, store_dir).load() as load:
-        written = load.replace(tables.NORMALIZED_EVENTS, envelopes.normalize(read_envelopes(spark, data_dir)))
-    return written
+        load.replace(tables.NORMALIZED_EVENTS, envelopes.normalize(read_envelopes(spark, data_dir)))
+    return load.written(tables.NORMALIZED_EVENTS)
 
 
 def quarantine_envelopes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the invalid envelopes to the quarantine table, and list why each was rejected."""
     checked = envelopes.check_envelopes(read_envelopes(spark, data_dir))
     with open_store(spark, store_dir).load() as load:
-        written = load.append(tables.QUARANTINE, envelopes.rejected(checked))
-    return written.select("fetch_seq", "event_id", "status", "reason", "copies")
+        load.append(tables.QUARANTINE, envelopes.rejected(checked))
+    return load.written(tables.QUARANTINE).select("fetch_seq", "event_id", "status", "reason", "copies")
 
 
 def extract_event_resources(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the resources that each valid event names, partitioned by day."""
     events = envelopes.normalize(read_envelopes(spark, data_dir), ["resources"])
     with open_store(spark, store_dir).load() as load:
-        written = load.replace(tables.NORMALIZED_RESOURCES, envelopes.resource_rows(events))
-    return written
+        load.replace(tables.NORMALIZED_RESOURCES, envelopes.resource_rows(events))
+    return load.written(tables.NORMALIZED_RESOURCES)
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -168,7 +168,7 @@ def merge_value_dimensions(spark: SparkSession, data_dir: str, store_dir: str |
     before = store.read(tables.VALUES)
     deliveries = _deliveries(spark, data_dir, *dimensions.VALUE_ATTRIBUTES.values())
     with store.load() as load:
-        load.append(tables.VALUES, dimensions.unseen(dimensions.assign_value_ids(store, deliveries)))
+        load.append(tables.VALUES, dimensions.unseen(dimensions.assign_value_ids(load, deliveries)))
     return _with_stored_id(dimensions.distinct_values(store), before, "value_id")
 
 
@@ -177,8 +177,8 @@ def merge_identities(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = open_store(spark, store_dir, data_dir)
     before = store.read(tables.IDENTITIES)
     with cached(_deliveries(spark, data_dir, *dimensions.CALLER_ATTRIBUTES)) as deliveries, store.load() as load:
-        invokers = dimensions.assign_value_ids(store, deliveries, [dimensions.INVOKER])
-        load.append_all(dimensions.unseen_callers(dimensions.assign_identity_ids(store, deliveries), invokers))
+        invokers = dimensions.assign_value_ids(load, deliveries, [dimensions.INVOKER])
+        load.append_all(dimensions.unseen_callers(dimensions.assign_identity_ids(load, deliveries), invokers))
     return _with_stored_id(dimensions.distinct_callers(store), before, "identity_id")
 
 
@@ -188,7 +188,7 @@ def merge_issuers(spark: SparkSession, data_dir: str, store_dir: str | None = No
     before = store.read(tables.ISSUERS)
     deliveries = _deliveries(spark, data_dir, *dimensions.ISSUER_ATTRIBUTES)
     with store.load() as load:
-        load.append(tables.ISSUERS, dimensions.unseen(dimensions.assign_issuer_ids(store, deliveries)))
+        load.append(tables.ISSUERS, dimensions.unseen(dimensions.assign_issuer_ids(load, deliveries)))
     return _with_stored_id(dimensions.distinct_issuers(store), before, "issuer_id")
 
 

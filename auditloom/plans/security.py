@@ -68,5 +68,5 @@ def policy_violations(spark: SparkSession, data_dir: str, **options) -> DataFram
 def security_findings(spark: SparkSession, data_dir: str, store_dir: str | None = None, **options) -> DataFrame:
     """Run the audits over the whole log and write every finding to one table, in place of the last run's."""
     with open_store(spark, store_dir).load() as load:
-        written = load.replace(FINDINGS, security.security_findings(read_events(spark, data_dir), **options))
-    return written
+        load.replace(FINDINGS, security.security_findings(read_events(spark, data_dir), **options))
+    return load.written(FINDINGS)

@@ -1,14 +1,18 @@
-WITH RECURSIVE edges AS (
+WITH RECURSIVE in_role AS (FROM {{event_fields}} WHERE error_code IS NULL AND issuer_arn IS NOT NULL),
+edges AS (
     SELECT DISTINCT issuer_arn AS held, role_arn AS assumed
-    FROM {{event_fields}}
-    WHERE op ^@ 'assumerole' AND error_code IS NULL AND held IS NOT NULL AND json_type(params, '$.roleArn') = 'VARCHAR'
+    FROM in_role
+    WHERE op ^@ 'assumerole' AND json_type(params, '$.roleArn') = 'VARCHAR'
 ),
-paths(role_arn, reached_role_arn, hops) USING KEY (role_arn, reached_role_arn) AS (
-    SELECT *, 1 FROM edges
+paths(role_arn, hops, privileged_role_arn, next_role_arn) USING KEY (role_arn) AS (
+    SELECT DISTINCT issuer_arn, 0, issuer_arn, issuer_arn
+    FROM in_role
+    WHERE regexp_matches(op, 'create|delete|put|attach|detach')
+        AND regexp_matches(op, 'role|policy|user|group|accesskey')
     UNION ALL
-    SELECT DISTINCT paths.role_arn, assumed, hops + 1
-    FROM paths
-    JOIN edges ON held = reached_role_arn
-    ANTI JOIN recurring.paths AS known ON known.role_arn = paths.role_arn AND known.reached_role_arn = assumed
+    SELECT held, min(hops) + 1, min(privileged_role_arn), min([privileged_role_arn, assumed])[2]
+    FROM paths JOIN edges ON assumed = role_arn
+    WHERE held NOT IN (SELECT role_arn FROM recurring.paths)
+    GROUP BY held
 )
-SELECT * FROM paths WHERE role_arn <> reached_role_arn
+SELECT * FROM paths WHERE hops > 0

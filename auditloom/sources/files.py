@@ -1,9 +1,14 @@
 """The few folder operations that DataFrames lack, on whichever file system a path names."""
 
+import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but other file systems do not; this keeps one process's threads apart.
+_RENAMING = threading.Lock()
+
 
 class Files:
     """A session's view of its Hadoop-compatible file systems."""
@@ -14,38 +19,39 @@ class Files:
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def absolute(self, path: str) -> str:
         """The path with its scheme, so that it means the same from any working directory."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it is missing."""
-        system, location = self._locate(folder)
+    def names(self, folder: str, prefix: str = "") -> list[str]:
+        """The sorted names in a folder that begin with ``prefix``; none if the folder is missing."""
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+        names = (status.getPath().getName() for status in system.listStatus(location))
+        return sorted(name for name in names if name.startswith(prefix))
 
     def make_folder(self, path: str) -> None:
         """Make a folder and its parents, unless it is there already."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that must be free."""
-        system, location = self._locate(target)
-        if system.exists(location):
-            raise FileExistsError(target)
-        if not system.rename(self._path(source), location):
-            raise OSError(f"could not move {source} to {target}")
+        system, location = self.locate(target)
+        with _RENAMING:
+            if not system.exists(location) and system.rename(self._path(source), location):
+                return
+        raise FileExistsError(target) if system.exists(location) else OSError(f"could not move {source} to {target}")
 
     def write_new(self, folder: str, name: str, text: str) -> None:
         """Write a small file under a name that must be free. Readers see all of it or nothing."""
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        system, location = self._locate(draft)
+        system, location = self.locate(draft)
         stream = system.create(location, False)
         try:
             stream.write(bytearray(text, "utf-8"))
@@ -53,6 +59,7 @@ class Files:
             stream.close()
         self.move(draft, f"{folder}/{name}")
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path objects for a path."""
         location = self._path(path)
         return location.getFileSystem(self._settings), location

@@ -1,7 +1,7 @@
 """A folder of Parquet tables that loads only ever add to.
 
-Audit data is evidence, so no file is changed or removed once it is written. Every load writes its rows under a
-``load_id`` partition of its own and then adds one record to the ``loads`` control table::
+Audit data is evidence, so no file of a table is changed or removed once it is written. Every load writes its rows under
+a ``load_id`` partition of its own and then adds one record to the ``loads`` control table::
 
     <root>/audit_events/load_id=00000007-5f1c09aa/event_date=2026-04-29/part-....parquet
     <root>/loads/00000007.json
@@ -12,31 +12,43 @@ appears in all of its tables at once. A record can also say that the load replac
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.times import utc_date
+from auditloom.operators.pruning import Range, touches_day, within
 from auditloom.operators.ranking import first_per_key
 from auditloom.session import configure, in_parallel
 from auditloom.sources.files import Files
 from auditloom.sources.tables import DAY, Table
+from auditloom.sources.workspace import Scratch
 
 _RECORD_SCHEMA = (
     "number bigint, load_id string, history string, "
-    "tables map<string, struct<replaces_all: boolean, replaces_days: array<string>>>"
+    "tables map<string, struct<days: array<string>, replaces_days: array<string>, replaces_all: boolean>>"
 )
-_HISTORY_LOAD_ID = "0"
 
 
 class ConcurrentLoadError(RuntimeError):
     """Another load into the same tables finished first. The losing one changed nothing and can be run again."""
 
 
+@dataclass
+class _Contents:
+    """What a table consists of: the folders of loads, by day if it has days, and what is left of its history."""
+
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    has_history: bool = True
+    replaced_days: set[str] = field(default_factory=set)
+    latest_load: str = ""
+
+
 class Store:
     """The tables under ``root``.
 
@@ -48,33 +60,33 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
-        self._files = Files(spark)
-        self._history = self._files.absolute(str(history)) if history else None
+        self.files = Files(spark)
+        self._history = self.files.absolute(str(history)) if history else None
         self._records: list[dict] = []
 
     def has(self, table: Table) -> bool:
         """Whether the history or any finished load holds the table."""
-        return bool(self._live_loads(table)) or self._files.exists(self._history_path(table))
+        return bool(self._contents(table).latest_load) or self.files.exists(self._history_path(table))
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, ranges: Sequence[Range] | None = None) -> DataFrame:
         """The table as it is now; later loads do not change the returned rows. A table never written is empty.
 
         A table that is partitioned by day has the extra column ``event_date``, and filters on it skip whole folders.
+        Given ``ranges`` of time, only their rows are returned, and other days' folders are not even listed.
         """
-        loads = self._live_loads(table)
-        parts = [self._read_loads(table, loads)] if loads else []
-        if not any(change["replaces_all"] for change in loads.values()):
-            parts += self._read_history(table)
+        contents = self._contents(table)
+        days = [day for day in contents.folders if ranges is None or touches_day(ranges, day)]
+        folders = [folder for day in days for folder in contents.folders[day]]
+        parts = [self._read_loads(table, folders)] if folders else []
+        if contents.has_history and self.files.exists(self._history_path(table)):
+            parts.append(self._read_history(table, contents.replaced_days))
         if not parts:
             blank = [F.lit(None).cast(data_type).alias(name) for name, data_type in table.columns.items()]
             return _with_day(self.spark.range(1).select(blank).limit(0), table)
         rows = reduce(DataFrame.unionByName, parts)
-        replaced_by = {day: load_id for load_id, change in loads.items() for day in change["replaces_days"]}
-        if replaced_by:
-            rows = rows.where(_is_current(replaced_by))
-        if table.upsert_key and (len(loads) > 1 or len(parts) > 1):
+        if table.upsert_key and max(len(folders), len(parts)) > 1:
             rows = first_per_key(rows, table.upsert_key, F.desc("load_id"))
-        return rows.drop("load_id")
+        return (rows if ranges is None else within(rows, ranges)).drop("load_id")
 
     @contextmanager
     def load(self) -> Iterator["Load"]:
@@ -83,98 +95,111 @@ class Store:
         Loads into different tables can run side by side. Of two that write the same table, the later to end fails.
         """
         seen = len(self._refresh())
-        load = Load(self, f"{seen + 1:08d}-{uuid.uuid4().hex[:8]}")
-        yield load
+        with Scratch(self.spark, "load") as scratch:
+            load = Load(self, f"{seen + 1:08d}-{uuid.uuid4().hex[:8]}", scratch)
+            yield load
         record = {"load_id": load.load_id, "history": self._history, "tables": load.changes}
         while load.changes:
-            if any(other["tables"].keys() & load.changes.keys() for other in self._refresh()[seen:]):
+            records = self._refresh()
+            if any(other["tables"].keys() & load.changes.keys() for other in records[seen:]):
                 raise ConcurrentLoadError(f"another load changed the same tables of {self.root} while this one ran")
-            record["number"] = len(self._records) + 1
+            record["number"] = len(records) + 1
             with suppress(FileExistsError):
-                self._files.write_new(f"{self.root}/loads", f"{record['number']:08d}.json", json.dumps(record))
-                self._records = [*self._records[: record["number"] - 1], record]
+                self.files.write_new(f"{self.root}/loads", f"{record['number']:08d}.json", json.dumps(record))
+                self._records = [*records, record]
                 return
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one load with evenly sized files, so that reads stay fast after many small loads."""
+    def compact(self, table: Table, days: Collection[date] | None = None) -> None:
+        """Rewrite a table, or some of its days, as evenly sized files, so that reads stay fast after many loads."""
         with self.load() as load:
-            load.replace(table, self.read(table).hint("rebalance", *([DAY] if table.day_of else [])))
+            rows = self.read(table)
+            rows = rows.repartitionByRange(table.day_of) if table.day_of else rows.hint("rebalance")
+            if days is None:
+                load.replace(table, rows)
+            else:
+                load.append(table, rows.where(F.col(DAY).isin(list(days))), replacing_days=days)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced and abandoned loads, for a retention policy to clear. No running load is among them."""
-        folder, live = f"{self.root}/{table.name}", [f"load_id={load_id}" for load_id in self._live_loads(table)]
-        overtaken = (name for name in self._files.names(folder) if "load_id=" < name < max(live, default=""))
-        return [f"{folder}/{name}" for name in overtaken if name not in live]
+        contents, base = self._contents(table), f"{self.root}/{table.name}"
+        found = [f"{base}/{name}" for name in self.files.names(base, "load_id=") if name <= contents.latest_load]
+        if table.day_of:
+            found = [f"{folder}/{name}" for folder in found for name in self.files.names(folder, f"{DAY}=")]
+        return sorted(set(found).difference(*contents.folders.values()))
 
     def _refresh(self) -> list[dict]:
-        if self._files.exists(f"{self.root}/loads/{len(self._records) + 1:08d}.json"):
+        if self.files.exists(f"{self.root}/loads/{len(self._records) + 1:08d}.json"):
             rows = self.spark.read.schema(_RECORD_SCHEMA).json(f"{self.root}/loads", mode="FAILFAST").collect()
             self._records = [row.asDict(recursive=True) for row in sorted(rows, key=lambda row: row.number)]
             self._history = self._history or self._records[-1]["history"]
         return self._records
 
-    def _live_loads(self, table: Table) -> dict[str, dict]:
-        """What each load did to the table, oldest first, from the last load that replaced all of it."""
-        loads: dict[str, dict] = {}
+    def _contents(self, table: Table) -> _Contents:
+        contents = _Contents()
         for record in self._refresh():
-            if change := record["tables"].get(table.name):
-                if change["replaces_all"]:
-                    loads.clear()
-                loads[record["load_id"]] = change
-        return loads
+            if not (change := record["tables"].get(table.name)):
+                continue
+            if change["replaces_all"]:
+                contents = _Contents(has_history=False)
+            for day in change["replaces_days"]:
+                contents.folders.pop(day, None)
+                contents.replaced_days.add(day)
+            contents.latest_load = f"load_id={record['load_id']}"
+            folder = f"{self.root}/{table.name}/{contents.latest_load}"
+            for day in change["days"] if table.day_of else [""]:
+                contents.folders.setdefault(day, []).append(f"{folder}/{DAY}={day}" if day else folder)
+        return contents
 
     def _history_path(self, table: Table) -> str:
         return f"{self._history or self.root}/{table.name}.parquet"
 
-    def _read_history(self, table: Table) -> list[DataFrame]:
-        path = self._history_path(table)
-        if not self._files.exists(path):
-            return []
-        rows = self.spark.read.schema(table.schema).parquet(path)
-        return [_with_day(rows, table).withColumn("load_id", F.lit(_HISTORY_LOAD_ID))]
+    def _read_history(self, table: Table, replaced_days: Collection[str]) -> DataFrame:
+        rows = _with_day(self.spark.read.schema(table.schema).parquet(self._history_path(table)), table)
+        if replaced_days:
+            rows = rows.where(~F.col(DAY).isin(sorted(map(date.fromisoformat, replaced_days))))
+        return rows.withColumn("load_id", F.lit(""))
 
-    def _read_loads(self, table: Table, load_ids: Collection[str]) -> DataFrame:
-        folder = f"{self.root}/{table.name}"
+    def _read_loads(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = f"{table.schema}, load_id string" + (f", {DAY} date" if table.day_of else "")
-        paths = [f"{folder}/load_id={load_id}" for load_id in load_ids]
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}").parquet(*folders)
 
 
 class Load:
     """The writes of one load; each table can be written once. Get one from ``Store.load``."""
 
-    def __init__(self, store: Store, load_id: str):
+    def __init__(self, store: Store, load_id: str, scratch: Scratch):
         self.store = store
         self.load_id = load_id
+        self.scratch = scratch
         self.changes: dict[str, dict] = {}
 
-    def append(self, table: Table, rows: DataFrame, replacing_days: Collection[date] = ()) -> DataFrame:
-        """Add rows to a table and return them as written. In a table with an upsert key, they must differ in that key.
+    def append(self, table: Table, rows: DataFrame, replacing_days: Collection[date] = ()) -> None:
+        """Add rows to a table. If it has an upsert key, they must differ in that key.
 
         If the table is partitioned by day, the rows take the place of all that it held on ``replacing_days``.
         """
-        rows = rows.select(*table.columns)
+        rows, folder = rows.select(*table.columns), self._folder(table)
         if table.day_of:
             writer = _with_day(rows, table).sortWithinPartitions(DAY, table.day_of).write.partitionBy(DAY)
         else:
             writer = rows.write
         for column in table.searched_by:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-            writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
-        writer.parquet(self._folder(table))
-        days = sorted(map(str, replacing_days)) if table.day_of else []
-        self.changes[table.name] = {"replaces_all": False, "replaces_days": days}
-        return self.written(table)
+        writer.option("parquet.bloom.filter.adaptive.enabled", "true").parquet(folder)
+        self.changes[table.name] = {
+            "days": [name.removeprefix(f"{DAY}=") for name in self.store.files.names(folder, f"{DAY}=")],
+            "replaces_days": sorted(map(str, replacing_days)) if table.day_of else [],
+            "replaces_all": False,
+        }
 
     def append_all(self, rows: Mapping[Table, DataFrame], replacing_days: Collection[date] = ()) -> None:
         """``append`` to several tables at the same time."""
         in_parallel(self.store.spark, *(partial(self.append, *entry, replacing_days) for entry in rows.items()))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write rows in place of the whole table, and return them as written."""
-        written = self.append(table, rows)
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Write rows in place of the whole table."""
+        self.append(table, rows)
         self.changes[table.name]["replaces_all"] = True
-        return written
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this load wrote to a table, read back from their files."""
@@ -193,11 +218,5 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def _with_day(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumn(DAY, utc_date(table.day_of)) if table.day_of else rows
-
-
-def _is_current(replaced_by: dict[str, str]) -> Column:
-    """True unless a later load replaced the row's day. It uses partition columns only, so it skips whole folders."""
-    days = F.lit(list(replaced_by)).cast("array<date>")
-    replacing_load = F.map_from_arrays(days, F.lit(list(replaced_by.values())))[F.col(DAY)]
-    return F.col("load_id") >= F.coalesce(replacing_load, F.lit(_HISTORY_LOAD_ID))
+    """Rows with their day. A history that is already partitioned by it keeps its own column, and so its pruning."""
+    return rows.withColumn(DAY, utc_date(table.day_of)) if table.day_of and DAY not in rows.columns else rows

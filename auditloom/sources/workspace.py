@@ -7,6 +7,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditloom.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,12 +28,38 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and keep them as a table in the shared folder.
+    """Compute rows once and keep them as a table in the shared folder, for a result that is read later.
+
+    This cuts the lineage, and tells the optimizer the size of the rows.
+    """
+    return _through_table(rows, new_folder(rows.sparkSession, purpose))
 
-    This cuts the lineage of iterative jobs, and tells the optimizer the true size of the result.
+
+class Scratch:
+    """Like ``materialize``, for rows that are needed only within a ``with`` block.
+
+    The tables go to a new folder with a random name, and that folder alone is removed when the block ends.
     """
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._files = Files(spark)
+        self._folder = new_folder(spark, purpose)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        system, own_folder = self._files.locate(self._folder)
+        system.delete(own_folder, True)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and return them as read back from a table."""
+        return _through_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _through_table(rows: DataFrame, folder: str) -> DataFrame:
+    # With dictionaries, a table of repeated names could look small enough to broadcast and fill gigabytes once read.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -15,7 +15,7 @@ from auditloom.functions.measures import count_as
 from auditloom.functions.times import hour_start
 from auditloom.ingest.envelopes import normalize, not_yet_stored
 from auditloom.ingest.loader import FLAT, Layout, add_envelopes
-from auditloom.operators.pruning import ranges_covering, within
+from auditloom.operators.pruning import ranges_covering
 from auditloom.session import cached
 from auditloom.sources.store import Load, Store
 from auditloom.sources.tables import COUNTED_EVENTS, HOURLY_ACTIVITY
@@ -39,7 +39,7 @@ def add_hourly_activity(load: Load, envelopes: DataFrame) -> None:
     """Add the events that were not counted before to the calls, writes and errors of their own hour and service."""
     hour, measures = list(HOURLY_ACTIVITY.upsert_key), ("calls", "write_calls", "errors")
     with cached(normalize(envelopes, ["event_source", "read_only", "error_code"])) as events:
-        new = not_yet_stored(events, within(load.store.read(COUNTED_EVENTS), ranges_covering(events)))
+        new = not_yet_stored(events, load.store.read(COUNTED_EVENTS, ranges_covering(events)))
         added = new.groupBy(hour_start("event_time").alias("hour_start"), "event_source").agg(
             count_as("calls"),
             F.count_if(~F.col("read_only")).alias("write_calls"),

@@ -8,10 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from auditloom.operators.graphs import connected_components, find_roots, shortest_paths
+from auditloom.operators.graphs import connected_components, find_roots, nearest_goals, shortest_paths
 from auditloom.operators.intervals import join_band, join_intervals
 from auditloom.operators.pruning import fewer_ranges, ranges_covering, within
-from auditloom.operators.skew import find_hot_keys, join_on
+from auditloom.operators.skew import find_hot_keys, join_on, salted_join
 from auditloom.operators.timelines import Running, along_timelines, step_number
 from auditloom.session import using_settings
 from tests.support import at, frame, ordered, plan_of, values
@@ -80,24 +80,29 @@ def test_a_hot_timeline_is_spread_over_tasks(spark):
 
 def test_hot_keys_are_found_only_where_there_are_some(spark):
     rows = skewed(spark)
-    flagged = rows.where(find_hot_keys(rows, ["key"]))
+    flagged = rows.where(find_hot_keys(rows, ["key"]).includes(["key"]))
     assert flagged.where("key = 0").count() == 30_000
     assert flagged.count() < 31_000
-    assert find_hot_keys(rows, ["id"]) is None
+    assert not find_hot_keys(rows, ["id"])
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+def test_salting_spreads_a_hot_key_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with using_settings(spark, settings):
         rows = skewed(spark)
         sizes = rows.groupBy("key").count()
-        assert largest_task_share(rows.join(sizes, "key")) > 1 / 3
-        assert largest_task_share(join_on(rows, sizes, ["key"])) < 0.2
+        assert largest_task_share(join_on(rows, sizes, ["key"])) > 1 / 3
+        assert largest_task_share(salted_join(rows, sizes, ["key"], salt_by=["id"])) < 0.2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_salting_changes_no_result(spark, how):
+    points = frame(spark, POINTS, random_points(200, seconds=10))
+    other = frame(spark, "key string, n int", [{"key": key, "n": n} for n, key in enumerate(["hot", "hot", None, "a"])])
+    salted = salted_join(points, other, ["key"], how, salt_by=["event_id"])
+    assert "_salt" in plan_of(salted)
+    assert values(salted) == values(join_on(points, other, ["key"], how))
 
 
 def test_join_on_matches_nulls_but_not_empty_text(spark):
@@ -184,6 +189,21 @@ def test_shortest_paths(spark):
     assert values(paths) == sorted(expected)
 
 
+def test_nearest_goals_prefer_fewer_hops_and_then_the_least_goal(spark):
+    edges = ["aY", "bX", "ca", "cb", "dc", "dY", "ed", "de", "XY", "Xz", "ff"]
+    rows = frame(spark, "source string, target string", [dict(zip(("source", "target"), edge)) for edge in edges])
+    found = nearest_goals(rows, frame(spark, "node string", [{"node": goal} for goal in "XYX"]))
+    assert values(found) == [
+        ("X", 0, "X", "X"),
+        ("Y", 0, "Y", "Y"),
+        ("a", 1, "Y", "Y"),
+        ("b", 1, "X", "X"),
+        ("c", 2, "X", "b"),
+        ("d", 1, "Y", "Y"),
+        ("e", 2, "Y", "d"),
+    ]
+
+
 def test_connected_components_of_a_path_a_star_and_a_random_graph(spark):
     chance = random.Random(3)
     edges = [(n, n + 1) for n in range(300)] + [(1_000, n) for n in range(1_001, 1_300)] + [(5_000, 5_000)]

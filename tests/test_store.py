@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from auditloom import Store
-from auditloom.operators.pruning import after, on_days
+from auditloom.operators.pruning import after, on_days, ranges_covering
 from auditloom.sources.store import ConcurrentLoadError, read_table
 from auditloom.sources.tables import Table
-from auditloom.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from auditloom.sources.workspace import CHECKPOINT_SETTING, Scratch, materialize, shared_folder
 from tests.support import at, files_in, frame, values
 
 DAY = 86_400
@@ -75,18 +75,26 @@ def test_the_latest_row_of_a_key_wins(spark, store):
     assert values(store.read(TOTALS)) == [(None, 2), ("a", 1), ("b", 2)]
 
 
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
+@pytest.mark.parametrize(("days", "freed"), [(None, ["20", "21", "21"]), ([date(2026, 4, 21)], ["21", "21"])])
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store, days, freed):
     append(store, NOTES, notes(spark, a=0, b=1))
-    append(store, NOTES, notes(spark, c=1), replacing_days=[date(2026, 4, 21)])
-    old = sorted(map(str, Path(store.root, NOTES.name).iterdir()))
+    append(store, NOTES, notes(spark, c=1))
     assert store.unused_folders(NOTES) == []
 
-    store.compact(NOTES)
+    store.compact(NOTES, days)
     with store.load() as running:
         running.append(NOTES, notes(spark, d=0))
-        assert store.unused_folders(NOTES) == old
-    assert values(store.read(NOTES), "text") == ["a", "c", "d"]
-    assert not any(folder in path for folder in old for path in store.read(NOTES).inputFiles())
+        unused = store.unused_folders(NOTES)
+    assert [folder[-2:] for folder in unused] == freed
+    assert values(store.read(NOTES), "text") == ["a", "b", "c", "d"]
+    assert not any(folder in path for folder in unused for path in store.read(NOTES).inputFiles())
+
+
+def test_a_read_of_some_times_lists_no_other_days(spark, store):
+    append(store, NOTES, notes(spark, a=0, b=1, c=2))
+    narrowed = store.read(NOTES, ranges_covering(notes(spark, wanted=1)))
+    assert values(narrowed, "text") == ["b"]
+    assert len(narrowed.inputFiles()) == 1
 
 
 def test_loads_conflict_only_over_the_same_table(spark, store):
@@ -115,6 +123,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in kept.inputFiles())
 
 
+def test_scratch_tables_go_when_their_block_ends_and_nothing_else_does(spark):
+    materialize(spark.range(1), "bystander")
+    before = files_in(shared_folder(spark))
+    with pytest.raises(KeyboardInterrupt), Scratch(spark, "test") as scratch:
+        assert values(scratch.materialize(spark.range(2))) == [0, 1]
+        raise KeyboardInterrupt
+    assert files_in(shared_folder(spark)) == before
+
+
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     def session_on(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
