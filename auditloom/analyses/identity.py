@@ -21,16 +21,15 @@ PATTERN_ACTORS = {"service_self_auth": "invoked_by", "human_with_mfa": "identity
 
 def identity_type_profile(events: DataFrame) -> DataFrame:
     """The calls, services, operations and principals of each identity type."""
-    distinct = {"services": "event_source", "operations": "event_name", "principals": "principal_id"}
     return (
         named(events)
-        .groupBy("identity_type", *distinct.values())
-        .agg(count_as("calls"), *seen_range())
         .groupBy("identity_type")
         .agg(
-            F.sum("calls").alias("calls"),
-            *(F.count_distinct(column).alias(name) for name, column in distinct.items()),
-            *merged_seen_range(),
+            count_as("calls"),
+            F.count_distinct("event_source").alias("services"),
+            F.count_distinct("event_name").alias("operations"),
+            F.count_distinct("principal_id").alias("principals"),
+            *seen_range(),
         )
         .orderBy(F.desc("calls"), "identity_type")
     )

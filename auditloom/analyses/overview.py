@@ -12,7 +12,7 @@ from auditloom.functions.measures import count_as, merged_seen_range, percent, s
 from auditloom.functions.text import sorted_list
 from auditloom.functions.times import utc_date, utc_hour
 from auditloom.operators.calendars import hourly_calendar
-from auditloom.operators.pruning import on_days
+from auditloom.operators.pruning import latest_days, on_days
 from auditloom.operators.ranking import grand_total, top
 from auditloom.sources.tables import DAY
 
@@ -34,34 +34,21 @@ def coverage_summary(events: DataFrame) -> DataFrame:
 
 def daily_pulse(events: DataFrame, days: int = 14) -> DataFrame:
     """Volume, services, callers, requests, reads and writes on each of the latest days that have events."""
-    is_write = ~F.col("read_only")
-    dated = events.withColumn(DAY, utc_date("event_time"))
-    # Requests are nearly as many as events, while callers and services are few; each is reduced at its own grain.
-    requests = (
-        dated.groupBy(DAY, "request_id")
-        .agg(F.bool_or(is_write).alias("writes"))
-        .groupBy(DAY)
+    is_read = F.col("read_only")
+    per_day = (
+        latest_days(events, days)
+        .groupBy(utc_date("event_time").alias(DAY))
         .agg(
-            F.count("request_id").alias("requests"),
-            F.count_if(F.col("writes") & is_set("request_id")).alias("write_requests"),
-        )
-    )
-    volume = (
-        dated.groupBy(DAY, "event_source", "identity_id")
-        .agg(count_as("calls"), F.count_if(is_write).alias("writes"))
-        .groupBy(DAY)
-        .agg(
-            F.sum("calls").alias("total_events"),
+            count_as("total_events"),
             F.count_distinct("event_source").alias("services"),
             F.count_distinct("identity_id").alias("callers"),
-            F.sum("writes").alias("write_calls"),
+            F.count_distinct("request_id").alias("requests"),
+            F.count_if(is_read).alias("read_calls"),
+            F.count_if(~is_read).alias("write_calls"),
+            F.count_distinct(F.when(~is_read, F.col("request_id"))).alias("write_requests"),
         )
-        .withColumn("read_calls", F.col("total_events") - F.col("write_calls"))
-    )
-    return top(volume.join(requests, DAY), days, DAY).select(
-        DAY, "total_events", "services", "callers", "requests", "read_calls", "write_calls", "write_requests",
-        percent("read_calls", "total_events").alias("read_pct"),
     )
+    return top(per_day, days, DAY).withColumn("read_pct", percent("read_calls", "total_events"))
 
 
 def daily_write_requests(events: DataFrame, days: int = 7) -> DataFrame:
@@ -111,6 +98,7 @@ def daily_volume_anomalies(events: DataFrame, threshold: float = 5.0) -> DataFra
     data, not in the service, and is left out. A service's history is one number per day however busy it is.
     """
     daily = events.groupBy("event_source", utc_date("event_time").alias(DAY)).agg(count_as("calls"))
+    # The count is always positive; using it makes both branches the same plan, so that the log is scanned once.
     active_days = daily.where(F.col("calls") > 0).agg(F.collect_set(DAY)).scalar()
     history = Window.partitionBy("event_source")
     deviation = F.col("calls") - F.col("median_calls")

@@ -87,20 +87,23 @@ def sensitive_without_mfa(events: DataFrame, limit: int = 15) -> DataFrame:
 
 def source_ip_profile(events: DataFrame, limit: int = 15) -> DataFrame:
     """The busiest source addresses, which may be names of services, and who calls from them."""
+    addressed = events.where(is_set("source_ip"))
     per_address = (
-        events.where(is_set("source_ip"))
-        .groupBy("source_ip", "principal_id", "identity_type", "event_source")
+        addressed.groupBy("source_ip", "identity_type", "event_source")
         .agg(count_as("calls"), *seen_range())
         .groupBy("source_ip")
         .agg(
             F.sum("calls").alias("calls"),
             F.size(F.collect_set("event_source")).cast("long").alias("services"),
-            F.count_distinct("principal_id").alias("principals"),
             *merged_seen_range(),
             sorted_list(F.collect_set("identity_type"), ",").alias("identity_types"),
         )
     )
-    return top(per_address, limit, "calls", "source_ip")
+    # Unlike services and types, the principals behind an address are too many to gather in a set.
+    principals = addressed.groupBy("source_ip").agg(F.count_distinct("principal_id").alias("principals"))
+    return top(per_address.join(principals, "source_ip"), limit, "calls", "source_ip").select(
+        "source_ip", "calls", "services", "principals", "first_seen", "last_seen", "identity_types"
+    )
 
 
 def denied_ip_probes(events: DataFrame, threshold: int = 5) -> DataFrame:

@@ -48,3 +48,8 @@ def around_request(events: DataFrame, request_id: str | None, margin_seconds: in
 def newest(events: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` newest events, ties by id."""
     return top(events, limit, "event_time", "event_id")
+
+
+def as_trace(rows: DataFrame, request_id: str | None) -> DataFrame:
+    """The rows of one request in time order, to be read by a person; those of all requests as they come."""
+    return rows if request_id is None else rows.orderBy([name for name in EVENT_KEY[::-1] if name in rows.columns])

@@ -10,7 +10,7 @@ alone, however it entered.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.analyses.selection import around_request, in_requests, in_requests_with, named
+from auditloom.analyses.selection import around_request, as_trace, in_requests, in_requests_with, named
 from auditloom.functions.classifiers import architecture_layer, is_gateway_call, outcome_code
 from auditloom.functions.columns import is_set
 from auditloom.functions.json_fields import with_json
@@ -34,23 +34,22 @@ def span_trace(events: DataFrame, request_id: str | None = None) -> DataFrame:
     )
     origins = calls.groupBy("span_request_id").agg(F.min("event_time").alias("origin"))
     offset = millis_between("origin", "event_time").alias("offset_ms")
-    return salted_join(calls, origins, ["span_request_id"], salt_by=EVENT_KEY).select(
+    return as_trace(salted_join(calls, origins, ["span_request_id"], salt_by=EVENT_KEY), request_id).select(
         "span_request_id", "event_id", "event_time", offset, *details, "source_ip"
     )
 
 
 def span_roles(events: DataFrame, request_id: str | None = None) -> DataFrame:
     """The roles at work in each span, with what they called and when."""
-    return (
-        _span_members(events, request_id, is_set("issuer_arn"))
-        .select("span_request_id", "issuer_name", "issuer_arn", "event_source", "event_name", "event_time")
-        .distinct()
-    )
+    in_role = _span_members(events, request_id, is_set("issuer_arn"))
+    calls = in_role.select("span_request_id", "issuer_name", "issuer_arn", "event_source", "event_name", "event_time")
+    return as_trace(calls.distinct(), request_id)
 
 
 def span_parameters(events: DataFrame, request_id: str | None = None) -> DataFrame:
     """The parameters and response status of every call in each span, by layer of the application."""
-    return with_json(_span_members(events, request_id), "response_elements", http_status="statusCode").select(
+    calls = as_trace(_span_members(events, request_id), request_id)
+    return with_json(calls, "response_elements", http_status="statusCode").select(
         "span_request_id", "event_id", "event_time", "event_source", "event_name", "request_parameters", "http_status",
         architecture_layer().alias("layer"),
     )
@@ -58,7 +57,7 @@ def span_parameters(events: DataFrame, request_id: str | None = None) -> DataFra
 
 def span_errors(events: DataFrame, request_id: str | None = None) -> DataFrame:
     """The failed calls in each span, with the function or table they were about."""
-    failures = _span_members(events, request_id, is_set("error_code"))
+    failures = as_trace(_span_members(events, request_id, is_set("error_code")), request_id)
     return with_json(failures, "request_parameters", **TARGET_PATHS).select(
         "span_request_id", "event_id", "event_time", "event_source", "event_name", "error_code", "error_message",
         *TARGET_PATHS,

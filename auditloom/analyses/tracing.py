@@ -7,7 +7,7 @@ times are put in order of ``event_id``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.analyses.selection import around_request, in_requests, named, newest
+from auditloom.analyses.selection import around_request, as_trace, in_requests, named, newest
 from auditloom.functions import classifiers
 from auditloom.functions.columns import is_set
 from auditloom.functions.json_fields import with_json
@@ -48,7 +48,8 @@ def request_chains(events: DataFrame, limit: int = 10) -> DataFrame:
 def request_timelines(events: DataFrame, request_id: str | None = None) -> DataFrame:
     """Every request, or just one, step by step with caller, role and outcome."""
     steps = in_requests(named(events), request_id)
-    return along_timelines(steps, ["request_id"], ties=["event_id"], step=step_number()).select(
+    numbered = along_timelines(steps, ["request_id"], ties=["event_id"], step=step_number())
+    return as_trace(numbered, request_id).select(
         "event_id", "event_time", "request_id", "step", "event_source", "event_name", "identity_type",
         classifiers.outcome_code().alias("outcome"),
         F.when(F.col("read_only"), "read").otherwise("write").alias("access_kind"),
@@ -66,7 +67,7 @@ def step_latencies(events: DataFrame, request_id: str | None = None) -> DataFram
         previous_time=Running(F.max, F.col("event_time")),
     )
     latency = millis_between("previous_time", "event_time")
-    return steps.select(
+    return as_trace(steps, request_id).select(
         "event_id", "event_time", "request_id", "event_source", "event_name",
         latency.alias("latency_ms"),
         classifiers.latency_class(latency).alias("latency_class"),
@@ -83,7 +84,8 @@ def caller_context(events: DataFrame, request_id: str | None = None, seconds: in
         .select("anchor_request_id", "first.identity_id", F.col("first.event_time").alias("anchor_time"))
     )
     nearby = named(around_request(events, request_id, seconds))
-    return join_band(anchors, nearby, ["identity_id"], "anchor_time", -seconds, seconds).select(
+    context = join_band(anchors, nearby, ["identity_id"], "anchor_time", -seconds, seconds)
+    return as_trace(context, request_id).select(
         "anchor_request_id", "event_id", "event_time",
         seconds_between("anchor_time", "event_time").alias("offset_seconds"),
         "event_name", "event_source",

@@ -110,6 +110,8 @@ def _read_input(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.order_by:
+        result = result.orderBy(*args.order_by, ascending=not args.descending)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -139,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+    output.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result by these columns")
+    output.add_argument("--descending", action="store_true", help="sort from the greatest down")
     output.add_argument("--rows", type=int, default=30, help="how many rows to show")
 
     command(_list)

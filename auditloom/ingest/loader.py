@@ -127,5 +127,5 @@ def events_with_resource_counts(store: Store) -> DataFrame:
 
 def _count_outcomes(checked: DataFrame) -> dict[str, int]:
     seen = {"services_seen": F.col("event_source"), "error_codes_seen": non_empty("error_code")}
-    distinct = (F.size(F.collect_set(F.when(F.isnull("reason"), value))).alias(name) for name, value in seen.items())
+    distinct = (F.count_distinct(F.when(F.isnull("reason"), value)).alias(name) for name, value in seen.items())
     return checked.agg(*status_counts(), *distinct).first().asDict()

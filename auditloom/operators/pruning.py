@@ -29,6 +29,13 @@ def on_days(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     return _narrow(events, (moment >= instant(first_day)) & (moment < end), F.col(DAY).between(first_day, last_day))
 
 
+def latest_days(events: DataFrame, count: int) -> DataFrame:
+    """The events of the latest ``count`` UTC days that have any. A job over the times alone finds those days first."""
+    days = events.select(time_slot("event_time", SECONDS_PER_DAY).alias("day")).distinct()
+    latest = [row.day for row in days.orderBy(F.desc("day")).limit(count).collect()]
+    return within(events, [(latest[-1] * MICROS_PER_DAY, (latest[0] + 1) * MICROS_PER_DAY - 1)] if latest else [])
+
+
 def within(events: DataFrame, ranges: Sequence[Range]) -> DataFrame:
     """The events in any of the ranges."""
     if not ranges:

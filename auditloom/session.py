@@ -1,5 +1,6 @@
 """The Spark session: the settings that the jobs count on, and running jobs side by side."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,22 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
 }
 
+# Settings that can only be made when a session starts. None of them changes a result.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of each expression dominates the time it takes to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than Spark keeps by default, and each batch of a stream would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Compression would add a third to the time it takes to fill a short-lived cache; and small partitions may be merged.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 _configured: WeakSet[SparkSession] = WeakSet()
 
 
@@ -38,19 +55,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session for the jobs. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("auditloom").config(
-        map={
-            "spark.ui.enabled": "false",
-            # Recording the Python call site of each expression dominates the time it takes to build a wide plan.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("auditloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the rows of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,8 +90,7 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory, or on disk, for the length of a block. What a lost executor held is computed again."""
-    # Compression would cost a quarter of the time it takes to fill so short-lived a cache.
-    with using_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with using_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows

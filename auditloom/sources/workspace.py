@@ -1,12 +1,12 @@
 """Work folders on storage that every executor can reach, so that losing one loses no intermediate result."""
 
-import re
 import tempfile
 import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditloom.session import is_single_machine
 from auditloom.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _single_machine_folder()
 

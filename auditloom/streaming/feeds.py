@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from auditloom.session import using_settings
+from auditloom.session import is_single_machine, shuffle_partitions, using_settings
 from auditloom.sources.files import Files
 from auditloom.sources.store import Load, Store
 
@@ -56,14 +56,13 @@ def start_loading(
         with store.load() as load:
             write(load, batch)
 
-    spark = rows.sparkSession
     writer = (
         rows.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with using_settings(spark, {key: spark.conf.get(key, None) or value for key, value in STATE_DEFAULTS.items()}):
+    with using_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
         return writer.start()
 
 
@@ -86,10 +85,18 @@ def replay(
     arrivals = read_arrivals(spark, inbox, rows.schema)
     if files.names(inbox):
         start(arrivals).awaitTermination()
-    for delivery in files.names(waiting):
-        if delivery.startswith("delivery="):
-            files.move(f"{waiting}/{delivery}", f"{inbox}/{delivery}")
-            start(arrivals).awaitTermination()
+    for delivery in files.names(waiting, "delivery="):
+        files.move(f"{waiting}/{delivery}", f"{inbox}/{delivery}")
+        start(arrivals).awaitTermination()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {key: spark.conf.get(key, None) or value for key, value in STATE_DEFAULTS.items()}
+    if is_single_machine(spark):
+        # Each partition of state is a database of its own that every batch commits, so more than cores only cost.
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
+    return settings
 
 
 def _in_deliveries(rows: DataFrame, order_by: str, deliveries: int) -> DataFrame:

@@ -148,6 +148,7 @@ def test_narrowing_to_a_request_gives_its_part_of_the_whole(spark, messy_dir, an
     log = read_events(spark, messy_dir)
     narrowed = analysis(log, request_id="").toArrow()
     assert narrowed.num_rows > 0
+    assert narrowed["event_time"].to_pylist() == sorted(narrowed["event_time"].to_pylist())
     assert_same_rows(narrowed, analysis(log).where(F.col(column) == "").toArrow())
 
 

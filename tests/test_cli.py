@@ -6,7 +6,7 @@ from auditloom import Store
 from auditloom.cli import main
 from auditloom.plans.catalog import all_jobs
 from auditloom.sources import tables
-from tests.support import at, event, events, values
+from tests.support import at, event, events, ordered, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -21,9 +21,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_takes_typed_options_and_writes_its_result(spark, tmp_path):
     log = events(spark, event(-7_200), event(-60), event(-30), event(0, "Other"))
     log.write.parquet(str(tmp_path / "audit_events.parquet"))
-    options = ["as_of=2026-04-20T12:00:00", "operation=getthing", "hours=1.5"]
+    options = ["as_of=2026-04-20T12:00:00", "operation=getthing", "hours=1.5", "--order-by", "event_time"]
     main(["run", "operation_clients", str(tmp_path), *options, "--output", str(tmp_path / "result")])
-    assert values(spark.read.parquet(str(tmp_path / "result")), "event_id") == ["e001", "e002"]
+    assert ordered(spark.read.parquet(str(tmp_path / "result")), "event_id") == ["e001", "e002"]
 
 
 def test_from_page_files_to_sql(spark, tmp_path, capsys):
