@@ -16,7 +16,7 @@ from auditloom.functions.text import contains_any, is_service
 from auditloom.functions.times import millis_between, seconds_between
 from auditloom.operators.intervals import join_band
 from auditloom.operators.ranking import top
-from auditloom.operators.skew import find_hot_keys
+from auditloom.operators.skew import find_hot_keys, salted_join
 from auditloom.operators.timelines import Running, along_timelines, step_number
 from auditloom.sources.tables import EVENT_KEY
 
@@ -155,9 +155,10 @@ def resource_history(events: DataFrame, resources: DataFrame, resource_name: str
     """The events that touched each resource, or just one, numbered in time order."""
     name = F.col("resource_name")
     mentions = resources.where(name.isNotNull() if resource_name is None else name == resource_name)
-    touches = mentions.select(name, *EVENT_KEY).distinct().join(events, list(EVENT_KEY))
-    hot = find_hot_keys(mentions, ["resource_name"])
-    return along_timelines(touches, ["resource_name"], ties=["event_id"], hot=hot, step=step_number()).select(
+    hot_events, hot_names = find_hot_keys(mentions, EVENT_KEY), find_hot_keys(mentions, ["resource_name"])
+    once_each = mentions.select(name, *EVENT_KEY).distinct()
+    touches = salted_join(once_each, events, EVENT_KEY, salt_by=["resource_name"], hot=hot_events)
+    return along_timelines(touches, ["resource_name"], ties=["event_id"], hot=hot_names, step=step_number()).select(
         "resource_name", "event_id", "event_time", "step", "event_name", "event_source", "identity_arn",
         "read_only", "error_code",
     )

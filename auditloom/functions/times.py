@@ -75,11 +75,6 @@ def in_business_hours(moment: ColumnOrName) -> Column:
     return on_business_day(moment) & utc_hour(moment).between(*BUSINESS_HOURS)
 
 
-def plus_seconds(moment: ColumnOrName, seconds: int) -> Column:
-    """A timestamp moved by a number of seconds, which may be negative."""
-    return F.timestamp_micros(F.unix_micros(moment) + seconds * 1_000_000)
-
-
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The signed seconds from ``start`` to ``end``."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.operators.ranking import first_per_key
-from auditloom.operators.skew import join_on
+from auditloom.operators.skew import find_hot_keys, join_on, salted_join
 from auditloom.session import shuffle_partitions
 from auditloom.sources.store import Load, Store
-from auditloom.sources.tables import IDENTITIES, ISSUERS, VALUES, Table
+from auditloom.sources.tables import EVENT_KEY, IDENTITIES, ISSUERS, VALUES, Table
 
 # The fact column that points to each list of values. The list is named after the event attribute that it holds.
 VALUE_POINTERS = {
@@ -97,18 +97,24 @@ def distinct_issuers(store: Store) -> DataFrame:
     return first_per_key(store.read(ISSUERS), ISSUER_KEY, "issuer_id").select(*ISSUER_ATTRIBUTES, "issuer_id")
 
 
-def with_identity_id(events: DataFrame, callers: DataFrame) -> DataFrame:
-    """Add each event's ``identity_id``, given the result of ``assign_identity_ids``."""
+def with_identity_id(events: DataFrame, callers: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add ``identity_id`` to the events made from some deliveries, given the ids assigned to their callers."""
+    hot = find_hot_keys(_with_caller_key(deliveries), _CALLER_KEY)
     ids = callers.select(*_CALLER_KEY, "identity_id")
-    return join_on(_with_caller_key(events), ids, _CALLER_KEY, "left").drop("_origin")
+    return salted_join(_with_caller_key(events), ids, _CALLER_KEY, "left", salt_by=EVENT_KEY, hot=hot).drop("_origin")
 
 
-def as_facts(events: DataFrame, values: DataFrame, callers: DataFrame, issuers: DataFrame) -> DataFrame:
-    """Add to flat events every id that a fact holds, given those of their values, callers and issuers."""
-    facts = join_on(with_identity_id(events, callers), issuers.select(*ISSUER_KEY, "issuer_id"), ISSUER_KEY, "left")
+def with_issuer_id(events: DataFrame, issuers: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add ``issuer_id`` to the events made from some deliveries, given the ids assigned to their issuing roles."""
+    ids = issuers.select(*ISSUER_KEY, "issuer_id")
+    return salted_join(events, ids, ISSUER_KEY, "left", salt_by=EVENT_KEY, hot=find_hot_keys(deliveries, ISSUER_KEY))
+
+
+def with_value_ids(events: DataFrame, values: DataFrame) -> DataFrame:
+    """Add a fact's pointers to the lists of values, given the ids assigned to the events' values."""
     for dimension, pointer in VALUE_POINTERS.items():
-        facts = _with_value_id(facts, values, dimension, pointer)
-    return facts.withColumns({pointer: F.coalesce(pointer, F.lit(NO_VALUE_ID)) for pointer in REQUIRED_POINTERS})
+        events = _with_value_id(events, values, dimension, pointer)
+    return events.withColumns({pointer: F.coalesce(pointer, F.lit(NO_VALUE_ID)) for pointer in REQUIRED_POINTERS})
 
 
 def resolve_facts(facts: DataFrame, values: DataFrame, identities: DataFrame, issuers: DataFrame) -> DataFrame:
@@ -117,9 +123,10 @@ def resolve_facts(facts: DataFrame, values: DataFrame, identities: DataFrame, is
     An id that matches nothing gives nulls and drops no row; ``identity_known`` tells whether the caller was found. No
     side is forced to be broadcast, because callers grow with every temporary key.
     """
-    events = facts.join(identities.withColumn("identity_known", F.lit(True)), "identity_id", "left")
-    events = events.join(issuers, "issuer_id", "left").drop("issuer_id")
-    texts = values.select("value_id", "value_text")
+    events, texts = facts, values.select("value_id", "value_text")
+    callers = identities.withColumn("identity_known", F.lit(True))
+    for pointer, rows in (("identity_id", callers), ("issuer_id", issuers)):
+        events = salted_join(events, rows, [pointer], "left", salt_by=EVENT_KEY, hot=find_hot_keys(facts, [pointer]))
     for name, pointer in {**VALUE_POINTERS, "invoked_by": "invoker_id"}.items():
         events = events.join(texts.toDF(pointer, name), pointer, "left").drop(pointer)
     return events.withColumn("identity_known", F.isnotnull("identity_known"))

@@ -71,7 +71,8 @@ def _flat_rows(load: Load, deliveries: DataFrame, events: DataFrame) -> dict[Tab
         lambda: dimensions.assign_value_ids(load, deliveries, [dimensions.INVOKER]),
         lambda: dimensions.assign_identity_ids(load, deliveries),
     )
-    return {tables.EVENTS: dimensions.with_identity_id(events, callers), **dimensions.unseen_callers(callers, invokers)}
+    linked = dimensions.with_identity_id(events, callers, deliveries)
+    return {tables.EVENTS: linked, **dimensions.unseen_callers(callers, invokers)}
 
 
 def _star_rows(load: Load, deliveries: DataFrame, events: DataFrame) -> dict[Table, DataFrame]:
@@ -81,11 +82,13 @@ def _star_rows(load: Load, deliveries: DataFrame, events: DataFrame) -> dict[Tab
         lambda: dimensions.assign_identity_ids(load, deliveries),
         lambda: dimensions.assign_issuer_ids(load, deliveries),
     )
-    return {
-        tables.FACTS: dimensions.as_facts(events, values, callers, issuers),
-        tables.ISSUERS: dimensions.unseen(issuers),
-        **dimensions.unseen_callers(callers, values),
-    }
+    facts = (
+        events.transform(dimensions.with_identity_id, callers, deliveries)
+        .transform(dimensions.with_issuer_id, issuers, deliveries)
+        .transform(dimensions.with_value_ids, values)
+    )
+    unseen = {tables.ISSUERS: dimensions.unseen(issuers), **dimensions.unseen_callers(callers, values)}
+    return {tables.FACTS: facts, **unseen}
 
 
 FLAT = Layout(tables.EVENTS, tables.RESOURCES, tables.LEDGER, _flat_rows)

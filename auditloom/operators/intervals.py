@@ -1,4 +1,4 @@
-"""Joining events to the time intervals they fall in.
+"""Joining events to the time intervals they fall in. Times are compared in whole seconds.
 
 A join on the key alone would compare every interval of a busy key with all of its events, in one task. Adding a time
 slot to the key spreads the key over many tasks and compares an interval only with the events right around it.
@@ -9,11 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.times import plus_seconds, time_slot
-
 SLOT_SECONDS = 16
-SLOTS_PER_BLOCK = 1_024
-MAX_LISTED_SLOTS = 8
+SLOTS_PER_BLOCK = 256
+MAX_LISTED_SLOTS = 16
 
 
 def join_band(
@@ -23,7 +21,7 @@ def join_band(
 
     The frames share only the ``keys``, and a null key matches nothing. Either frame may be a stream.
     """
-    start, end = plus_seconds(anchor_time, earliest), plus_seconds(anchor_time, latest)
+    start, end = _second(anchor_time) + earliest, _second(anchor_time) + latest
     width = max(latest - earliest, 1)
     return _join_slots(anchors.withColumn("_slot", _each_slot(start, end, width)), events, keys, start, end, width)
 
@@ -35,30 +33,37 @@ def join_intervals(intervals: DataFrame, events: DataFrame, keys: Sequence[str],
     one is listed under each slot that it touches, a long one only under those in which its key has events, so the work
     follows the size of the result rather than the length of time.
     """
-    first, last = time_slot(start, SLOT_SECONDS), time_slot(end, SLOT_SECONDS)
-    is_short = last - first < MAX_LISTED_SLOTS
-    short = intervals.where(is_short).withColumn("_slot", _each_slot(F.col(start), F.col(end), SLOT_SECONDS))
+    first, last = _second(start), _second(end)
+    is_short = last - first < MAX_LISTED_SLOTS * SLOT_SECONDS
+    short = intervals.where(is_short).withColumn("_slot", _each_slot(first, last, SLOT_SECONDS))
 
-    occupied = events.select(*keys, time_slot("event_time", SLOT_SECONDS).alias("_slot")).distinct()
+    occupied = events.select(*keys, _slot(_second("event_time"), SLOT_SECONDS).alias("_slot")).distinct()
     long = (
         intervals.where(~is_short)
-        .withColumn("_block", _each_slot(F.col(start), F.col(end), SLOT_SECONDS * SLOTS_PER_BLOCK))
-        .join(occupied.withColumn("_block", F.floor(F.col("_slot") / SLOTS_PER_BLOCK)), [*keys, "_block"])
-        .where(F.col("_slot").between(first, last))
+        .withColumn("_block", _each_slot(first, last, SLOT_SECONDS * SLOTS_PER_BLOCK))
+        .join(occupied.withColumn("_block", _slot(F.col("_slot"), SLOTS_PER_BLOCK)), [*keys, "_block"])
+        .where(F.col("_slot").between(_slot(first, SLOT_SECONDS), _slot(last, SLOT_SECONDS)))
         .drop("_block")
     )
-    return _join_slots(short.unionByName(long), events, keys, F.col(start), F.col(end), SLOT_SECONDS)
+    return _join_slots(short.unionByName(long), events, keys, first, last, SLOT_SECONDS)
+
+
+def _second(timestamp: str) -> Column:
+    """Epoch seconds by a cast, the one form from which a streaming join can work out what state to let go."""
+    return F.col(timestamp).cast("long")
 
 
-def _each_slot(start: Column, end: Column, seconds: int) -> Column:
-    return F.explode(F.when(start <= end, F.sequence(time_slot(start, seconds), time_slot(end, seconds))))
+def _slot(position: Column, width: int) -> Column:
+    return F.floor(position / width)
+
+
+def _each_slot(first: Column, last: Column, width: int) -> Column:
+    return F.explode(F.when(first <= last, F.sequence(_slot(first, width), _slot(last, width))))
 
 
 def _join_slots(
-    slotted: DataFrame, events: DataFrame, keys: Sequence[str], start: Column, end: Column, seconds: int
+    slotted: DataFrame, events: DataFrame, keys: Sequence[str], first: Column, last: Column, width: int
 ) -> DataFrame:
-    return (
-        slotted.join(events.withColumn("_slot", time_slot("event_time", seconds)), [*keys, "_slot"])
-        .where(F.col("event_time").between(start, end))
-        .drop("_slot")
-    )
+    second = _second("event_time")
+    pairs = slotted.join(events.withColumn("_slot", _slot(second, width)), [*keys, "_slot"])
+    return pairs.where((second >= first) & (second <= last)).drop("_slot")

@@ -53,20 +53,22 @@ class Store:
     """The tables under ``root``.
 
     Args:
-        history: a folder of plain tables, ``<name>.parquet``, that the store starts from. They are read in place and
-            never copied or changed. The store remembers the folder; by default it is ``root`` itself.
+        history: the folder whose tables the store starts from: plain ones, ``<name>.parquet``, or those of a store that
+            no longer changes. They are read in place and never copied. The store remembers the folder; without one it
+            starts from the plain tables in ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
         self.files = Files(spark)
-        self._history = self.files.absolute(str(history)) if history else None
+        history = self.files.absolute(str(history)) if history else None
+        self._history = history if history and history != self.files.absolute(self.root) else None
         self._records: list[dict] = []
 
     def has(self, table: Table) -> bool:
         """Whether the history or any finished load holds the table."""
-        return bool(self._contents(table).latest_load) or self.files.exists(self._history_path(table))
+        return bool(self._contents(table).latest_load) or self._has_history(table)
 
     def read(self, table: Table, ranges: Sequence[Range] | None = None) -> DataFrame:
         """The table as it is now; later loads do not change the returned rows. A table never written is empty.
@@ -78,7 +80,7 @@ class Store:
         days = [day for day in contents.folders if ranges is None or touches_day(ranges, day)]
         folders = [folder for day in days for folder in contents.folders[day]]
         parts = [self._read_loads(table, folders)] if folders else []
-        if contents.has_history and self.files.exists(self._history_path(table)):
+        if contents.has_history and self._has_history(table):
             parts.append(self._read_history(table, contents.replaced_days))
         if not parts:
             blank = [F.lit(None).cast(data_type).alias(name) for name, data_type in table.columns.items()]
@@ -150,11 +152,16 @@ class Store:
                 contents.folders.setdefault(day, []).append(f"{folder}/{DAY}={day}" if day else folder)
         return contents
 
-    def _history_path(self, table: Table) -> str:
-        return f"{self._history or self.root}/{table.name}.parquet"
+    def _has_history(self, table: Table) -> bool:
+        if self._history:
+            return Store(self.spark, self._history).has(table)
+        return self.files.exists(f"{self.root}/{table.name}.parquet")
 
     def _read_history(self, table: Table, replaced_days: Collection[str]) -> DataFrame:
-        rows = _with_day(self.spark.read.schema(table.schema).parquet(self._history_path(table)), table)
+        if self._history:
+            rows = Store(self.spark, self._history).read(table)
+        else:
+            rows = _with_day(self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}.parquet"), table)
         if replaced_days:
             rows = rows.where(~F.col(DAY).isin(sorted(map(date.fromisoformat, replaced_days))))
         return rows.withColumn("load_id", F.lit(""))

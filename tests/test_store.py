@@ -69,6 +69,14 @@ def test_replacing_days_hides_history_and_earlier_loads_but_touches_no_file(spar
     assert before.items() <= files_in(tmp_path).items()
 
 
+def test_a_store_can_start_from_another(spark, store, tmp_path):
+    append(store, NOTES, notes(spark, inherited=0))
+    successor = Store(spark, str(tmp_path / "successor"), history=store.root)
+    append(successor, NOTES, notes(spark, own=0))
+    assert values(Store(spark, successor.root, history=successor.root).read(NOTES), "text") == ["inherited", "own"]
+    assert values(store.read(NOTES), "text") == ["inherited"]
+
+
 def test_the_latest_row_of_a_key_wins(spark, store):
     append(store, TOTALS, totals(spark, ("a", 1), ("b", 9), (None, 1)))
     append(store, TOTALS, totals(spark, ("b", 2), (None, 2)))

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -100,3 +101,27 @@ def test_a_running_monitor_updates_its_table_as_files_arrive(spark, store, tmp_p
     finally:
         query.stop()
     assert states == [[], [(2, "Denied")]]
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (monitors.start_denied_bursts, tables.DENIED_BURSTS),
+        (monitors.start_missing_after_create, tables.MISSING_AFTER_CREATE),
+    ],
+)
+def test_a_limit_on_lateness_frees_old_state_and_loses_nothing_within_it(spark, store, tmp_path, start, table):
+    def incident(seconds):
+        bucket = {"request_parameters": {"bucketName": "b"}}
+        denials = [event(seconds + 599, error_code="AccessDenied", identity_arn="ana")] * 6
+        return [event(seconds, "CreateBucket", **bucket), event(seconds + 1, error_code="NoSuch", **bucket), *denials]
+
+    inbox, freed = str(tmp_path / "inbox"), 0
+    for delivery in (incident(0) + incident(YEAR), incident(YEAR - 3_600)):
+        events(spark, *delivery).write.mode("append").parquet(inbox)
+        arrivals = read_arrivals(spark, inbox, tables.EVENTS.schema)
+        query = start(arrivals, store, max_lateness=timedelta(seconds=3_600 + 599))
+        query.awaitTermination()
+        freed += sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
+    assert store.read(table).count() == 3
+    assert freed >= 2
