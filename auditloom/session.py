@@ -19,6 +19,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, and the one that flattens a payload comes close.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A few callers dominate every audit log: split their join partitions sooner than Spark would.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",

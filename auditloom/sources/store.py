@@ -225,5 +225,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def _with_day(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows with their day. A history that is already partitioned by it keeps its own column, and so its pruning."""
-    return rows.withColumn(DAY, utc_date(table.day_of)) if table.day_of and DAY not in rows.columns else rows
+    """The table's columns and its day. A history that is partitioned by day keeps that column, and so its pruning."""
+    if not table.day_of:
+        return rows.select(*table.columns)
+    return rows.select(*table.columns, DAY if DAY in rows.columns else utc_date(table.day_of).alias(DAY))

@@ -192,4 +192,13 @@ MISSING_AFTER_CREATE = Table(
     upsert_key=("create_event_id", "created_at", "failure_event_id", "failed_at"),
 )
 
-BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+BY_NAME = {
+    table.name: table
+    for table in (
+        LOOKUP_PAGES, ENVELOPES, QUARANTINE, UNREADABLE_PAGES,
+        EVENTS, RESOURCES, LEDGER,
+        FACTS, FACT_RESOURCES, FACT_LEDGER, VALUES, IDENTITIES, ISSUERS,
+        NORMALIZED_EVENTS, NORMALIZED_RESOURCES, FINDINGS,
+        COUNTED_EVENTS, HOURLY_ACTIVITY, DENIED_BURSTS, REQUEST_STATES, MISSING_AFTER_CREATE,
+    )
+}

@@ -13,23 +13,12 @@ from auditloom.analyses import behavior, estimates
 from auditloom.analyses.error_templates import error_message_templates
 from auditloom.analyses.usage import sample_service_calls
 from auditloom.plans import activity, models
+from auditloom.plans.catalog import read_sql
 from tests.support import at, event, events, ordered, run_sql, values
 
-EXACT_CARDINALITIES = """
-    WITH dated AS (SELECT *, timezone('UTC', event_time)::DATE AS day FROM audit_events)
-    SELECT
-        day, count(*), count(DISTINCT identity_id), count(DISTINCT request_id), count(DISTINCT source_ip),
-        (SELECT count(DISTINCT identity_id) FROM dated AS week WHERE week.day BETWEEN dated.day - 6 AND dated.day)
-    FROM dated GROUP BY day ORDER BY day
-"""
-EXACT_AGES = """
-    SELECT issuer_name, list(epoch(event_time) - epoch(session_creation_date))
-    FROM audit_events WHERE issuer_name IS NOT NULL AND session_creation_date IS NOT NULL GROUP BY ALL
-"""
 
-
-def sql_rows(folder: str, statement: str) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in run_sql(folder, statement).columns)))
+def sql_rows(folder: str, name: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(folder, read_sql(name)).columns)))
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +39,8 @@ def large_dir(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("data", ["data_dir", "messy_dir", "large_dir"])
 def test_distinct_counts_are_within_five_percent(spark, request, data):
     folder = request.getfixturevalue(data)
-    estimated, exact = values(models.approx_daily_cardinalities(spark, folder)), sql_rows(folder, EXACT_CARDINALITIES)
+    estimated = values(models.approx_daily_cardinalities(spark, folder))
+    exact = sql_rows(folder, "shared/exact_daily_cardinalities")
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for guess, truth in zip(estimated, exact):
         assert guess[2:] == pytest.approx(truth[2:], rel=0.05)
@@ -59,7 +49,7 @@ def test_distinct_counts_are_within_five_percent(spark, request, data):
 @pytest.mark.parametrize("data", ["data_dir", "messy_dir", "large_dir"])
 def test_quantiles_are_within_one_percent_in_rank(spark, request, data):
     folder = request.getfixturevalue(data)
-    ages_by_role = dict(sql_rows(folder, EXACT_AGES))
+    ages_by_role = dict(sql_rows(folder, "shared/session_ages_by_role"))
     result = values(models.approx_session_age_quantiles(spark, folder))
     assert [row[0] for row in result] == sorted(ages_by_role)
     for role, calls, max_age, *quantiles in result:

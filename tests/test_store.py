@@ -69,6 +69,14 @@ def test_replacing_days_hides_history_and_earlier_loads_but_touches_no_file(spar
     assert before.items() <= files_in(tmp_path).items()
 
 
+def test_a_history_may_be_partitioned_in_its_own_way(spark, tmp_path):
+    rows = notes(spark, old=0).selectExpr("*", "'north' as site", "date '2026-04-20' as event_date")
+    rows.write.partitionBy("site", "event_date").parquet(str(tmp_path / "notes.parquet"))
+    store = Store(spark, str(tmp_path))
+    append(store, NOTES, notes(spark, new=1))
+    assert values(store.read(NOTES)) == [(at(0), "old", date(2026, 4, 20)), (at(DAY), "new", date(2026, 4, 21))]
+
+
 def test_a_store_can_start_from_another(spark, store, tmp_path):
     append(store, NOTES, notes(spark, inherited=0))
     successor = Store(spark, str(tmp_path / "successor"), history=store.root)
