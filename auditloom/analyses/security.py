@@ -171,6 +171,17 @@ def launch_policy_audit(
     )
 
 
+def policy_compliant_calls(events: DataFrame, **policy) -> DataFrame:
+    """The compliant launches of ``launch_policy_audit``, whose options this takes."""
+    return launch_policy_audit(events, **policy).where(F.col("verdict") == "compliant").drop("verdict", "reasons")
+
+
+def policy_violations(events: DataFrame, **policy) -> DataFrame:
+    """The violations of ``launch_policy_audit``, whose options this takes."""
+    violations = launch_policy_audit(events, **policy).where(F.col("verdict") == "violation")
+    return violations.select(*EVENT_KEY, "identity_arn", "source_ip", "instance_type", "hour_of_day", "reasons")
+
+
 def tls_client_profile(events: DataFrame) -> DataFrame:
     """Calls and callers per TLS version and cipher. Events are counted first, so a caller's details are parsed once."""
     connections = with_json(

@@ -9,6 +9,7 @@ from auditloom.operators.pruning import after, within
 from auditloom.operators.ranking import top
 from auditloom.operators.skew import HotKeys, salted_join
 from auditloom.sources.tables import EVENT_KEY
+from auditloom.sources.workspace import materialize
 
 
 def named(events: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def in_requests(events: DataFrame, request_id: str | None = None) -> DataFrame:
 def in_requests_with(events: DataFrame, condition: Column, hot: HotKeys | None = None) -> DataFrame:
     """All events of the requests in which some event meets a condition. ``hot`` is as in ``salted_join``."""
     traced = in_requests(events)
-    chosen = traced.where(condition).select("request_id").distinct()
+    # Once their size is known, few requests are looked up without shuffling the log.
+    chosen = materialize(traced.where(condition).select("request_id").distinct(), "requests")
     return salted_join(traced, chosen, ["request_id"], salt_by=EVENT_KEY, hot=hot)
 
 

@@ -19,6 +19,7 @@ from auditloom.operators.ranking import top
 from auditloom.operators.skew import find_hot_keys, salted_join
 from auditloom.operators.timelines import Running, along_timelines, step_number
 from auditloom.sources.tables import EVENT_KEY
+from auditloom.sources.workspace import materialize
 
 
 def request_chains(events: DataFrame, limit: int = 10) -> DataFrame:
@@ -84,7 +85,7 @@ def caller_context(events: DataFrame, request_id: str | None = None, seconds: in
         .select("anchor_request_id", "first.identity_id", F.col("first.event_time").alias("anchor_time"))
     )
     nearby = named(around_request(events, request_id, seconds))
-    context = join_band(anchors, nearby, ["identity_id"], "anchor_time", -seconds, seconds)
+    context = join_band(materialize(anchors, "anchors"), nearby, ["identity_id"], "anchor_time", -seconds, seconds)
     return as_trace(context, request_id).select(
         "anchor_request_id", "event_id", "event_time",
         seconds_between("anchor_time", "event_time").alias("offset_seconds"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from auditloom.analyses import views
 from auditloom.ingest.daily import load_days
 from auditloom.ingest.loader import FLAT, STAR
-from auditloom.plans.catalog import all_jobs
+from auditloom.plans.catalog import all_jobs, describe
 from auditloom.session import build_session
 from auditloom.sources import pages, tables
 from auditloom.sources.store import Store
@@ -46,6 +46,11 @@ def _list(_args: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    """Say what a job does and which options it takes."""
+    print(describe(args.job))
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a job on a store, or on a folder of tables."""
     _deliver(all_jobs()[args.job](build_session(), args.data_dir, **dict(args.options)), args)
@@ -146,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--rows", type=int, default=30, help="how many rows to show")
 
     command(_list)
+    command(_describe).add_argument("job", choices=all_jobs(), metavar="job")
 
     run = command(_run, output)
     run.add_argument("job", choices=all_jobs(), metavar="job")

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.sources.workspace import materialize
+
 SLOT_SECONDS = 16
 SLOTS_PER_BLOCK = 256
 MAX_LISTED_SLOTS = 16
@@ -45,7 +47,9 @@ def join_intervals(intervals: DataFrame, events: DataFrame, keys: Sequence[str],
         .where(F.col("_slot").between(_slot(first, SLOT_SECONDS), _slot(last, SLOT_SECONDS)))
         .drop("_block")
     )
-    return _join_slots(short.unionByName(long), events, keys, first, last, SLOT_SECONDS)
+    # Once their size is known, few intervals are looked up without shuffling the events.
+    slotted = materialize(short.unionByName(long), "intervals")
+    return _join_slots(slotted, events, keys, first, last, SLOT_SECONDS)
 
 
 def _second(timestamp: str) -> Column:

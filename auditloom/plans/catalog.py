@@ -35,6 +35,21 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def describe(name: str) -> str:
+    """What a job does and which options it takes, together with those of the analysis that it runs."""
+    job = all_jobs()[name]
+    used_modules = filter(inspect.ismodule, inspect.getclosurevars(job).globals.values())
+    functions = [job, *(getattr(module, name) for module in used_modules if hasattr(module, name))]
+    defaults = {
+        option.name: option.default
+        for function in reversed(functions)
+        for option in inspect.signature(function).parameters.values()
+        if option.default is not option.empty
+    }
+    options = ", ".join(f"{option}={default}" for option, default in defaults.items())
+    return "\n\n".join([*map(inspect.getdoc, functions), *([f"Options: {options}"] if options else [])])
+
+
 def cross_check_sql() -> dict[str, str]:
     """By job name, a DuckDB statement over views named after the tables that gives the job's default result."""
     names = sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.name.endswith(".sql"))

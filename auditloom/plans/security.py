@@ -1,7 +1,6 @@
 """Security audits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from auditloom.analyses import security
 from auditloom.plans.inputs import open_store, read_events
@@ -55,14 +54,12 @@ def tls_client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_compliant_calls(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List the machine launches that met the launch policy."""
-    audit = launch_policy_audit(spark, data_dir, **options)
-    return audit.where(F.col("verdict") == "compliant").drop("verdict", "reasons")
+    return security.policy_compliant_calls(read_events(spark, data_dir), **options)
 
 
 def policy_violations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List the machine launches that broke the launch policy, and why."""
-    audit = launch_policy_audit(spark, data_dir, **options)
-    return audit.where(F.col("verdict") == "violation").drop("verdict", "tag_key", "tag_value", "day_name")
+    return security.policy_violations(read_events(spark, data_dir), **options)
 
 
 def security_findings(spark: SparkSession, data_dir: str, store_dir: str | None = None, **options) -> DataFrame:

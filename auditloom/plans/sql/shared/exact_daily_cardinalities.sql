@@ -1,5 +1,5 @@
 -- The true counts that the daily estimates must come close to.
-WITH dated AS (SELECT *, utc::DATE AS event_date FROM {{events}})
+WITH dated AS (SELECT *, timezone('UTC', event_time)::DATE AS event_date FROM audit_events)
 SELECT
     event_date,
     count(*) AS total_events,

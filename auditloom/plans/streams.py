@@ -18,47 +18,55 @@ from auditloom.streaming import ingest, monitors
 from auditloom.streaming.feeds import replay
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = 3) -> DataFrame:
     """Load envelopes as a stream, each event exactly once, and list the stored events."""
-    store = _catch_up(ingest.start_ingest, read_envelopes(spark, data_dir), "fetch_seq", **options)
+    store = open_store(spark, store_dir)
+    _catch_up(ingest.start_ingest, store, read_envelopes(spark, data_dir), "fetch_seq", deliveries)
     stored = events_with_resource_counts(store)
     return stored.select(*EVENT_KEY, "event_name", "event_source", "user_name", "resource_count")
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_hourly_activity(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Keep each service's calls, writes and errors per hour up to date from the raw feed."""
-    store = _catch_up(ingest.start_hourly_activity, read_envelopes(spark, data_dir), "fetch_seq", **options)
+    store = open_store(spark, store_dir)
+    _catch_up(ingest.start_hourly_activity, store, read_envelopes(spark, data_dir), "fetch_seq", deliveries)
     return store.read(tables.HOURLY_ACTIVITY)
 
 
-def stream_denied_bursts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_denied_bursts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Alert on the addresses with more than five denied calls in ten minutes."""
+    store = open_store(spark, store_dir)
     events = read_events(spark, data_dir).select("event_time", "event_name", "error_code", "source_ip", "identity_arn")
-    return _catch_up(monitors.start_denied_bursts, events, "event_time", **options).read(tables.DENIED_BURSTS)
+    _catch_up(monitors.start_denied_bursts, store, events, "event_time", deliveries)
+    return store.read(tables.DENIED_BURSTS)
 
 
-def stream_request_chains(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_request_chains(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Keep the current state of every request that has more than one call."""
+    store = open_store(spark, store_dir)
     events = read_events(spark, data_dir).select(*EVENT_KEY, "request_id", "event_name", "event_source", "error_code")
-    return _catch_up(monitors.start_request_states, events, "event_time", **options).read(tables.REQUEST_STATES)
+    _catch_up(monitors.start_request_states, store, events, "event_time", deliveries)
+    return store.read(tables.REQUEST_STATES)
 
 
-def stream_create_then_not_found(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_create_then_not_found(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Detect, as events arrive, the buckets reported missing within a minute of their creation."""
+    store = open_store(spark, store_dir)
     events = read_events(spark, data_dir).select(*EVENT_KEY, "event_name", "error_code", "request_parameters")
-    store = _catch_up(monitors.start_missing_after_create, events, "event_time", **options)
+    _catch_up(monitors.start_missing_after_create, store, events, "event_time", deliveries)
     return store.read(tables.MISSING_AFTER_CREATE)
 
 
 def _catch_up(
-    start: Callable[..., StreamingQuery],
-    rows: DataFrame,
-    order_by: str,
-    store_dir: str | None = None,
-    deliveries: int = 3,
-    **job_options,
-) -> Store:
-    store = open_store(rows.sparkSession, store_dir)
+    start: Callable[[DataFrame, Store], StreamingQuery], store: Store, rows: DataFrame, order_by: str, deliveries: int
+) -> None:
     folder = f"{store.root}/replays/{start.__name__.removeprefix('start_')}"
-    replay(rows, folder, lambda arrivals: start(arrivals, store, **job_options), order_by, deliveries)
-    return store
+    replay(rows, folder, lambda arrivals: start(arrivals, store), order_by, deliveries)

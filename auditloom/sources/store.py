@@ -17,6 +17,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial, reduce
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ class Store:
                 raise ConcurrentLoadError(f"another load changed the same tables of {self.root} while this one ran")
             record["number"] = len(records) + 1
             with suppress(FileExistsError):
-                self.files.write_new(f"{self.root}/loads", f"{record['number']:08d}.json", json.dumps(record))
+                self.files.write_new(f"{self.root}/loads", _record_name(record["number"]), json.dumps(record))
                 self._records = [*records, record]
                 return
 
@@ -130,9 +131,13 @@ class Store:
         return sorted(set(found).difference(*contents.folders.values()))
 
     def _refresh(self) -> list[dict]:
-        if self.files.exists(f"{self.root}/loads/{len(self._records) + 1:08d}.json"):
-            rows = self.spark.read.schema(_RECORD_SCHEMA).json(f"{self.root}/loads", mode="FAILFAST").collect()
-            self._records = [row.asDict(recursive=True) for row in sorted(rows, key=lambda row: row.number)]
+        """The records of all finished loads. They are numbered without gaps, so only unseen ones need to be read."""
+        known, folder = self._records, f"{self.root}/loads"
+        unseen = takewhile(self.files.exists, (f"{folder}/{_record_name(n)}" for n in count(len(known) + 1)))
+        if first := next(unseen, None):
+            reader = self.spark.read.schema(_RECORD_SCHEMA).option("mode", "FAILFAST")
+            rows = reader.json([first, *unseen] if known else folder).collect()
+            self._records = known + [row.asDict(recursive=True) for row in sorted(rows, key=lambda row: row.number)]
             self._history = self._history or self._records[-1]["history"]
         return self._records
 
@@ -224,6 +229,10 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return store.read(table)
 
 
+def _record_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 def _with_day(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns and its day. A history that is partitioned by day keeps that column, and so its pruning."""
     if not table.day_of:

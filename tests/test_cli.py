@@ -18,6 +18,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_a_description_has_the_options_of_job_and_analysis(capsys):
+    main(["describe", "session_trail"])
+    assert "Options: limit=20, session=AutoScaling, since=2026-04-21" in capsys.readouterr().out
+
+
 def test_a_job_takes_typed_options_and_writes_its_result(spark, tmp_path):
     log = events(spark, event(-7_200), event(-60), event(-30), event(0, "Other"))
     log.write.parquet(str(tmp_path / "audit_events.parquet"))

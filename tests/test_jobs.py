@@ -1,11 +1,16 @@
 """Every job against its independent SQL, on the sample data, on messy data and on no data."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from auditloom.plans.catalog import all_jobs, cross_check_sql, read_sql
 from tests.support import assert_same_rows, run_sql
 
 JOBS, STATEMENTS = all_jobs(), cross_check_sql()
+JOB_LIST = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .+ \| (.+) \|$", JOB_LIST, re.MULTILINE))
 
 # Merges may choose any fresh id, so SQL states their result up to that id. The last item is the stored table.
 MERGES = {
@@ -36,9 +41,14 @@ def test_no_job_goes_unchecked():
     assert set(JOBS) == {*STATEMENTS, *MERGES, *OPEN_ENDED}
 
 
+def test_no_job_goes_undocumented():
+    assert list(DOCUMENTED_COLUMNS) == list(JOBS)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql_on_sample_data(spark, data_dir, name):
     result = JOBS[name](spark, data_dir).toArrow()
+    assert ", ".join(result.column_names) == DOCUMENTED_COLUMNS[name]
     assert result.num_rows > 0
     assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
 
