@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.operators.pruning import after, within
+from auditloom.operators.pruning import after, not_before, within
 from auditloom.operators.ranking import top
 from auditloom.operators.skew import HotKeys, salted_join
 from auditloom.sources.tables import EVENT_KEY
@@ -48,8 +48,12 @@ def around_request(events: DataFrame, request_id: str | None, margin_seconds: in
 
 
 def newest(events: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` newest events, ties by id."""
-    return top(events, limit, "event_time", "event_id")
+    """The ``limit`` newest events, ties by id.
+
+    How far back they reach is found from the times alone, so the other columns are read for the last day or so only.
+    """
+    oldest_kept = top(events.select("event_time"), limit, "event_time").agg(F.min("event_time")).scalar()
+    return top(not_before(events, oldest_kept), limit, "event_time", "event_id")
 
 
 def as_trace(rows: DataFrame, request_id: str | None) -> DataFrame:

@@ -11,6 +11,7 @@ from auditloom.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant
 from auditloom.sources.tables import DAY
 
 MAX_RANGES = 16
+MAX_HOURS = 10_000
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 # A start and an end, both included, in microseconds since the epoch.
@@ -23,6 +24,11 @@ def after(events: DataFrame, moment: datetime) -> DataFrame:
     return _narrow(events, F.col("event_time") > start, F.col(DAY) >= utc_date(start))
 
 
+def not_before(events: DataFrame, start: Column) -> DataFrame:
+    """The events from ``start`` on, which is a constant or a scalar subquery."""
+    return _narrow(events, F.col("event_time") >= start, F.col(DAY) >= utc_date(start))
+
+
 def on_days(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The events of the UTC days from ``first_day`` through ``last_day``."""
     moment, end = F.col("event_time"), instant(last_day + timedelta(days=1))
@@ -61,12 +67,14 @@ def ranges_covering(events: DataFrame) -> list[Range]:
     """A few ranges that hold all times of the events, found by a job that returns one row per hour.
 
     With them, matching a batch against a store costs in proportion to the time that the batch covers and not to the
-    size of the store, even when part of the batch is days late.
+    size of the store, even when part of the batch is days late. A batch with over a year of hours gets one range.
     """
     moment = F.unix_micros("event_time")
-    hours = events.where(F.isnotnull("event_time")).groupBy(time_slot("event_time", SECONDS_PER_HOUR))
-    ranges = sorted((start, end) for _, start, end in hours.agg(F.min(moment), F.max(moment)).collect())
-    return fewer_ranges(ranges, MAX_RANGES)
+    timed, bounds = events.where(F.isnotnull("event_time")), (F.min(moment).alias("start"), F.max(moment).alias("end"))
+    spans = timed.groupBy(time_slot("event_time", SECONDS_PER_HOUR)).agg(*bounds).take(MAX_HOURS + 1)
+    if len(spans) > MAX_HOURS:
+        spans = timed.agg(*bounds).collect()
+    return fewer_ranges(sorted((span.start, span.end) for span in spans), MAX_RANGES)
 
 
 def fewer_ranges(ranges: Sequence[Range], limit: int) -> list[Range]:

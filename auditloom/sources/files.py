@@ -15,6 +15,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._settings = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -32,8 +33,7 @@ class Files:
         system, location = self.locate(folder)
         if not system.exists(location):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in names if name.startswith(prefix))
+        return sorted(status.getPath().getName() for status in system.listStatus(location, self._glob(f"{prefix}*")))
 
     def make_folder(self, path: str) -> None:
         """Make a folder and its parents, unless it is there already."""

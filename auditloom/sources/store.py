@@ -35,9 +35,12 @@ _RECORD_SCHEMA = (
     "tables map<string, struct<days: array<string>, replaces_days: array<string>, replaces_all: boolean>>"
 )
 
+# The one "day" of a table that is not partitioned by day.
+_NO_DAY = ""
+
 
 class ConcurrentLoadError(RuntimeError):
-    """Another load into the same tables finished first. The losing one changed nothing and can be run again."""
+    """Another load into the same place finished first. The losing one changed nothing and can be run again."""
 
 
 @dataclass
@@ -47,7 +50,16 @@ class _Contents:
     folders: dict[str, list[str]] = field(default_factory=dict)
     has_history: bool = True
     replaced_days: set[str] = field(default_factory=set)
-    latest_load: str = ""
+    replaced_folders: list[str] = field(default_factory=list)
+
+    def apply(self, change: dict, folder: str) -> None:
+        """Take in what one more load, which wrote to ``folder``, did to the table."""
+        self.has_history &= not change["replaces_all"]
+        self.replaced_days.update(change["replaces_days"])
+        for day in list(self.folders) if change["replaces_all"] else change["replaces_days"]:
+            self.replaced_folders += self.folders.pop(day, [])
+        for day in change["days"]:
+            self.folders.setdefault(day, []).append(folder if day == _NO_DAY else f"{folder}/{DAY}={day}")
 
 
 class Store:
@@ -64,12 +76,14 @@ class Store:
         self.root = str(root).rstrip("/")
         self.files = Files(spark)
         history = self.files.absolute(str(history)) if history else None
+        if history and not self.files.exists(history):
+            raise FileNotFoundError(f"no history at {history}")
         self._history = history if history and history != self.files.absolute(self.root) else None
         self._records: list[dict] = []
 
     def has(self, table: Table) -> bool:
         """Whether the history or any finished load holds the table."""
-        return bool(self._contents(table).latest_load) or self._has_history(table)
+        return any(table.name in record["tables"] for record in self._refresh()) or self._has_history(table)
 
     def read(self, table: Table, ranges: Sequence[Range] | None = None) -> DataFrame:
         """The table as it is now; later loads do not change the returned rows. A table never written is empty.
@@ -95,22 +109,14 @@ class Store:
     def load(self) -> Iterator["Load"]:
         """Group writes so that they appear together when the block ends, or not at all if it fails.
 
-        Loads into different tables can run side by side. Of two that write the same table, the later to end fails.
+        Loads can run side by side if they write different tables, or different days. Otherwise the later to end fails.
         """
         seen = len(self._refresh())
         with Scratch(self.spark, "load") as scratch:
             load = Load(self, f"{seen + 1:08d}-{uuid.uuid4().hex[:8]}", scratch)
             yield load
-        record = {"load_id": load.load_id, "history": self._history, "tables": load.changes}
-        while load.changes:
-            records = self._refresh()
-            if any(other["tables"].keys() & load.changes.keys() for other in records[seen:]):
-                raise ConcurrentLoadError(f"another load changed the same tables of {self.root} while this one ran")
-            record["number"] = len(records) + 1
-            with suppress(FileExistsError):
-                self.files.write_new(f"{self.root}/loads", _record_name(record["number"]), json.dumps(record))
-                self._records = [*records, record]
-                return
+        if load.changes:
+            self._record(load, seen)
 
     def compact(self, table: Table, days: Collection[date] | None = None) -> None:
         """Rewrite a table, or some of its days, as evenly sized files, so that reads stay fast after many loads."""
@@ -123,38 +129,38 @@ class Store:
                 load.append(table, rows.where(F.col(DAY).isin(list(days))), replacing_days=days)
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders of replaced and abandoned loads, for a retention policy to clear. No running load is among them."""
-        contents, base = self._contents(table), f"{self.root}/{table.name}"
-        found = [f"{base}/{name}" for name in self.files.names(base, "load_id=") if name <= contents.latest_load]
-        if table.day_of:
-            found = [f"{folder}/{name}" for folder in found for name in self.files.names(folder, f"{DAY}=")]
-        return sorted(set(found).difference(*contents.folders.values()))
+        """The folders that later loads have replaced, for a retention policy to clear."""
+        return sorted(self._contents(table).replaced_folders)
+
+    def _record(self, load: "Load", seen: int) -> None:
+        """Add a load's record under the next free number, unless it collides with one after the first ``seen``."""
+        while True:
+            records = self._refresh()
+            if any(_collide(load.changes, other["tables"]) for other in records[seen:]):
+                raise ConcurrentLoadError(f"another load changed the same part of {self.root} while this one ran")
+            number = len(records) + 1
+            record = {"number": number, "load_id": load.load_id, "history": self._history, "tables": load.changes}
+            with suppress(FileExistsError):
+                self.files.write_new(f"{self.root}/loads", _record_name(number), json.dumps(record))
+                self._records = [*records, record]
+                return
 
     def _refresh(self) -> list[dict]:
         """The records of all finished loads. They are numbered without gaps, so only unseen ones need to be read."""
-        known, folder = self._records, f"{self.root}/loads"
-        unseen = takewhile(self.files.exists, (f"{folder}/{_record_name(n)}" for n in count(len(known) + 1)))
+        records, folder = self._records, f"{self.root}/loads"
+        unseen = takewhile(self.files.exists, (f"{folder}/{_record_name(n)}" for n in count(len(records) + 1)))
         if first := next(unseen, None):
             reader = self.spark.read.schema(_RECORD_SCHEMA).option("mode", "FAILFAST")
-            rows = reader.json([first, *unseen] if known else folder).collect()
-            self._records = known + [row.asDict(recursive=True) for row in sorted(rows, key=lambda row: row.number)]
-            self._history = self._history or self._records[-1]["history"]
-        return self._records
+            rows = sorted(reader.json([first, *unseen] if records else folder).collect(), key=lambda row: row.number)
+            self._records = records = records + [row.asDict(recursive=True) for row in rows]
+            self._history = self._history or records[-1]["history"]
+        return records
 
     def _contents(self, table: Table) -> _Contents:
         contents = _Contents()
         for record in self._refresh():
-            if not (change := record["tables"].get(table.name)):
-                continue
-            if change["replaces_all"]:
-                contents = _Contents(has_history=False)
-            for day in change["replaces_days"]:
-                contents.folders.pop(day, None)
-                contents.replaced_days.add(day)
-            contents.latest_load = f"load_id={record['load_id']}"
-            folder = f"{self.root}/{table.name}/{contents.latest_load}"
-            for day in change["days"] if table.day_of else [""]:
-                contents.folders.setdefault(day, []).append(f"{folder}/{DAY}={day}" if day else folder)
+            if change := record["tables"].get(table.name):
+                contents.apply(change, f"{self.root}/{table.name}/load_id={record['load_id']}")
         return contents
 
     def _has_history(self, table: Table) -> bool:
@@ -198,8 +204,9 @@ class Load:
         for column in table.searched_by:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
         writer.option("parquet.bloom.filter.adaptive.enabled", "true").parquet(folder)
+        days = [name.removeprefix(f"{DAY}=") for name in self.store.files.names(folder, f"{DAY}=")]
         self.changes[table.name] = {
-            "days": [name.removeprefix(f"{DAY}=") for name in self.store.files.names(folder, f"{DAY}=")],
+            "days": days if table.day_of else [_NO_DAY],
             "replaces_days": sorted(map(str, replacing_days)) if table.day_of else [],
             "replaces_all": False,
         }
@@ -229,6 +236,15 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return store.read(table)
 
 
+def _collide(mine: Mapping[str, dict], theirs: Mapping[str, dict]) -> bool:
+    """Whether two loads' changes reach the same day of a table, or the same table that has no days."""
+    for one, other in ((mine[name], theirs[name]) for name in mine.keys() & theirs.keys()):
+        shared_days = {*one["days"], *one["replaces_days"]} & {*other["days"], *other["replaces_days"]}
+        if shared_days or one["replaces_all"] or other["replaces_all"]:
+            return True
+    return False
+
+
 def _record_name(number: int) -> str:
     return f"{number:08d}.json"
 

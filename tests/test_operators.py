@@ -163,6 +163,11 @@ def test_a_late_row_does_not_pull_in_the_days_between(spark):
     assert values(near) == [at(-900_000), at(0), at(5), at(10)]
 
 
+def test_times_that_are_scattered_over_years_are_covered_by_one_range(spark):
+    scattered = spark.range(20_001).select(F.timestamp_seconds(F.col("id") * 3_600).alias("event_time"))
+    assert ranges_covering(scattered) == [(0, 20_000 * 3_600 * 10**6)]
+
+
 def test_roots_of_long_chains_trees_and_cycles(spark):
     parents = {number: number - 1 for number in range(70)}
     parents |= {100: None, **dict.fromkeys(range(101, 120), 100)}

@@ -1,13 +1,16 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from auditloom.analyses.selection import newest
 from auditloom.plans import ingestion, streams
 from auditloom.plans.catalog import all_jobs
 from auditloom.session import using_settings
-from tests.support import plan_of
+from auditloom.sources.tables import EVENTS
+from tests.support import event, events, ordered, plan_of
 
 LOADING_MODULES = (ingestion.__name__, streams.__name__)
 REPORTS = {name: job for name, job in all_jobs().items() if job.__module__ not in LOADING_MODULES}
@@ -49,3 +52,14 @@ def test_a_ranked_report_parses_json_for_the_chosen_rows_only(spark, data_dir):
     plan = plan_of(REPORTS["authorization_failures"](spark, data_dir))
     assert plan.rindex("parseJson") < plan.index("TakeOrderedAndProject")
     assert "Exchange" not in plan
+
+
+def test_the_newest_events_are_read_in_full_from_their_own_days_only(spark, store):
+    day = 86_400
+    with store.load() as load:
+        load.append(EVENTS, events(spark, event(0), event(day), event(day), event(2 * day)))
+    # The oldest day keeps its times but gets ids of a wrong type, so that reading them would fail.
+    (path,) = Path(store.root).glob("*/*/event_date=2026-04-20/*.parquet")
+    decoy = spark.read.parquet(str(path)).selectExpr("event_time", "1 as event_id")
+    decoy.write.mode("append").parquet(str(path.parent))
+    assert ordered(newest(store.read(EVENTS), 2), "event_id") == ["e003", "e001"]

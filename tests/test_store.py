@@ -34,6 +34,8 @@ def test_a_table_never_written_is_empty_but_a_wrong_folder_is_an_error(spark, st
     assert store.read(NOTES).isEmpty()
     with pytest.raises(FileNotFoundError):
         read_table(spark, store.root, NOTES)
+    with pytest.raises(FileNotFoundError):
+        Store(spark, store.root, history=f"{store.root}-misspelt")
 
 
 def test_rows_are_partitioned_by_utc_day(spark, store):
@@ -113,16 +115,23 @@ def test_a_read_of_some_times_lists_no_other_days(spark, store):
     assert len(narrowed.inputFiles()) == 1
 
 
-def test_loads_conflict_only_over_the_same_table(spark, store):
+def test_loads_conflict_only_over_the_same_part_of_a_table(spark, store):
     other_writer = Store(spark, store.root)
     with store.load() as load:
         load.append(NOTES, notes(spark, slow=0))
         append(other_writer, TOTALS, totals(spark, ("a", 1)))
+        append(other_writer, NOTES, notes(spark, another_day=1))
     with pytest.raises(ConcurrentLoadError), store.load() as load:
         load.append(NOTES, notes(spark, loser=0))
         append(other_writer, NOTES, notes(spark, winner=0))
-    assert values(store.read(NOTES), "text") == ["slow", "winner"]
-    assert values(store.read(TOTALS)) == [("a", 1)]
+    with pytest.raises(ConcurrentLoadError), store.load() as load:
+        load.append(NOTES, notes(spark), replacing_days=[date(2026, 4, 22)])
+        append(other_writer, NOTES, notes(spark, not_to_be_lost=2))
+    with pytest.raises(ConcurrentLoadError), store.load() as load:
+        load.append(TOTALS, totals(spark, ("b", 1)))
+        append(other_writer, TOTALS, totals(spark, ("a", 2)))
+    assert values(store.read(NOTES), "text") == ["another_day", "not_to_be_lost", "slow", "winner"]
+    assert values(store.read(TOTALS)) == [("a", 2)]
 
 
 def test_time_filters_do_not_open_other_days(spark, store):
