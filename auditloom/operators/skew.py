@@ -18,12 +18,13 @@ SALTS_PER_TASK = 8
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets that hold hot keys, each with the number of parts to split it into. False if there are none.
+    """The hash buckets with over ``row_limit`` rows, and into how many parts to split each. False if there are none.
 
     Keys that share a bucket with a hot one are treated as hot too, which costs a little work and changes no result.
     """
 
     buckets: int
+    row_limit: float
     parts_by_bucket: Mapping[int, int]
 
     def __bool__(self) -> bool:
@@ -51,8 +52,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     buckets = tasks * BUCKETS_PER_TASK
     sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
     fair_share = sum(sizes.values()) / tasks
-    hot = {bucket: size for bucket, size in sorted(sizes.items()) if size > max(fair_share / 2, floor)}
-    return HotKeys(buckets, {bucket: math.ceil(SALTS_PER_TASK * size / fair_share) for bucket, size in hot.items()})
+    row_limit = max(fair_share / 2, floor)
+    hot = sorted((bucket, size) for bucket, size in sizes.items() if size > row_limit)
+    return HotKeys(buckets, row_limit, {bucket: math.ceil(SALTS_PER_TASK * size / fair_share) for bucket, size in hot})
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

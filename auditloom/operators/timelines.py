@@ -1,19 +1,22 @@
 """Running aggregates along the timeline of each key, however long one key's timeline is.
 
 Step numbers, the previous event, the next success and counts up to a moment are all running sums, minimums or maximums.
-A plain window would hand each key to one task. Here a hot key's timeline is cut into short slices that are processed
-side by side, each starting from a seed row that sums up the slices before it.
+A plain window would hand each key to one task. Here a hot key's timeline is cut into slices that are processed side by
+side, each starting from a seed row that sums up the slices before it. A slice is a minute; if even that holds too many
+rows, as in a storm of retries, the timeline is cut by rank instead, which costs two more passes over the hot rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import ColumnOrName
+from auditloom.functions.measures import count_as
 from auditloom.functions.times import time_slot
 from auditloom.operators.skew import HotKeys, find_hot_keys
+from auditloom.sources.workspace import Scratch, materialize
 
 SLICE_SECONDS = 60
 
@@ -50,22 +53,48 @@ def along_timelines(
         hot: the hot keys of ``rows``, if they are known already.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    in_order = F.desc_nulls_first if backwards else F.asc_nulls_first
     timelines = rows.withColumns({name: running.value for name, running in results.items()})
+    order = [F.desc_nulls_first("event_time") if backwards else F.asc_nulls_first("event_time"), *ties]
+    if not hot:
+        return _accumulate(timelines, keys, order, results, include_current)
+
+    minute = time_slot("event_time", SLICE_SECONDS)
+    sliced = timelines.withColumn("_slice", F.when(hot.includes(keys), -minute if backwards else minute))
+    totals = materialize(_slice_totals(sliced, keys, results), "slices")
+    if not totals.where(F.col("_rows") > hot.row_limit).isEmpty():
+        sliced = _slice_by_rank(sliced, [*keys, *order], sum(hot.parts_by_bucket.values()))
+        totals = _slice_totals(sliced, keys, results)
+    seeds = _accumulate(totals.drop("_rows"), keys, ["_slice"], results, include_current=False)
+    # Seeds have no time, which sorts them first in their slice and marks them for removal afterwards.
+    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+    accumulated = _accumulate(seeded, [*keys, "_slice"], order, results, include_current)
+    return accumulated.where(F.isnotnull("event_time")).drop("_slice")
 
-    def accumulate(frame: DataFrame, partition: Sequence[str], order: Sequence[ColumnOrName], last: int) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-        return frame.withColumns({name: running.aggregate(name).over(window) for name, running in results.items()})
 
-    visit_order = [in_order("event_time"), *ties]
+def _accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    results: Mapping[str, Running],
+    include_current: bool,
+) -> DataFrame:
     last_row = Window.currentRow if include_current else -1
-    if not hot:
-        return accumulate(timelines, keys, visit_order, last_row)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    return rows.withColumns({name: running.aggregate(name).over(so_far) for name, running in results.items()})
 
-    is_hot, slice_key = hot.includes(keys), [*keys, "_slice"]
-    sliced = timelines.withColumn("_slice", F.when(is_hot, time_slot("event_time", SLICE_SECONDS)))
+
+def _slice_totals(sliced: DataFrame, keys: Sequence[str], results: Mapping[str, Running]) -> DataFrame:
     totals = [running.aggregate(name).alias(name) for name, running in results.items()]
-    seeds = accumulate(sliced.where(is_hot).groupBy(slice_key).agg(*totals), keys, [in_order("_slice")], -1)
-    # Seeds have no time, which sorts them first in their slice and marks them for removal afterwards.
-    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
-    return accumulate(seeded, slice_key, visit_order, last_row).where(F.isnotnull("event_time")).drop("_slice")
+    return sliced.where(F.isnotnull("_slice")).groupBy(*keys, "_slice").agg(count_as("_rows"), *totals)
+
+
+def _slice_by_rank(sliced: DataFrame, order: Sequence[ColumnOrName], slices: int) -> DataFrame:
+    """Cut the hot keys' rows anew, into runs of about equal length, even where they all have the same time.
+
+    Row numbers and sampled boundaries would both come out differently if computed again, so each is written down.
+    """
+    is_hot = F.isnotnull("_slice")
+    with Scratch(sliced.sparkSession, "burst") as scratch:
+        numbered = scratch.materialize(sliced.where(is_hot).withColumn("_row", F.monotonically_increasing_id()))
+        runs = numbered.repartitionByRange(slices, *order, "_row").withColumn("_slice", F.spark_partition_id())
+        return sliced.where(~is_hot).unionByName(materialize(runs.drop("_row"), "runs"))

@@ -45,11 +45,11 @@ def largest_task_share(rows) -> float:
 
 @pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("include_current", [False, True])
-@pytest.mark.parametrize("sliced", [False, True])
-def test_running_aggregates(spark, request, backwards, include_current, sliced):
+@pytest.mark.parametrize(("sliced", "seconds"), [(False, 200), (True, 400), (True, 2)], ids=["cold", "hot", "burst"])
+def test_running_aggregates(spark, request, backwards, include_current, sliced, seconds):
     if sliced:
         request.getfixturevalue("small_keys_are_hot")
-    points = random_points(400, seconds=200)
+    points = random_points(400, seconds)
     amount = F.col("amount")
     result = along_timelines(
         frame(spark, POINTS, points),
@@ -69,6 +69,7 @@ def test_running_aggregates(spark, request, backwards, include_current, sliced):
         earlier[point["key"]].append(point["amount"])
     assert values(result, "event_id", "total", "least", "greatest") == sorted(expected)
     assert ("_slice" in plan_of(result)) == sliced
+    assert any("-runs-" in path for path in result.inputFiles()) == (seconds == 2)
 
 
 def test_a_hot_timeline_is_spread_over_tasks(spark):
@@ -78,6 +79,13 @@ def test_a_hot_timeline_is_spread_over_tasks(spark):
         assert steps.where("key = 0 and step != id / 3 + 1").isEmpty()
 
 
+def test_a_burst_of_identical_rows_is_spread_over_tasks(spark):
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        steps = along_timelines(skewed(spark).select("key", F.lit(at(0)).alias("event_time")), ["key"], n=step_number())
+        assert largest_task_share(steps) < 0.2
+        assert values(steps.where("key = 0"), "n") == list(range(1, 30_001))
+
+
 def test_hot_keys_are_found_only_where_there_are_some(spark):
     rows = skewed(spark)
     flagged = rows.where(find_hot_keys(rows, ["key"]).includes(["key"]))
