@@ -62,7 +62,7 @@ def caller_profiles(events: DataFrame) -> DataFrame:
     return events.where(is_set("identity_arn")).groupBy("identity_arn").agg(count_as("calls"), *shares)
 
 
-def caller_behavior_clusters(events: DataFrame, clusters: int = 5, restarts: int = 3, seed: int = 0) -> DataFrame:
+def caller_behavior_clusters(events: DataFrame, clusters: int = 5, restarts: int = 5, seed: int = 0) -> DataFrame:
     """Put callers whose profiles are alike in the same group, to tell people, applications and service loops apart.
 
     The groups are the tightest of several k-means fits. They are numbered in the order of their centres, so that the

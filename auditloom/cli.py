@@ -14,6 +14,7 @@ from auditloom.analyses import views
 from auditloom.ingest.daily import load_days
 from auditloom.ingest.loader import FLAT, STAR
 from auditloom.plans.catalog import all_jobs, describe
+from auditloom.plans.inputs import read_events
 from auditloom.session import build_session
 from auditloom.sources import pages, tables
 from auditloom.sources.store import Store
@@ -61,7 +62,8 @@ def _sql(args: argparse.Namespace) -> None:
     store = Store(build_session(), args.data_dir)
     for table in filter(store.has, tables.BY_NAME.values()):
         store.read(table).createOrReplaceTempView(table.name)
-    views.publish(store.read(tables.EVENTS))
+    if store.has(tables.EVENTS) or store.has(tables.FACTS):
+        views.publish(read_events(store.spark, args.data_dir))
     _deliver(store.spark.sql(args.statement), args)
 
 

@@ -64,6 +64,7 @@ def load_days(
     Args:
         max_per_day: for a trial, take only this many of each day's envelopes, the latest. None or 0 takes all.
         force: empty all the days, logged or not, and load them afresh. This picks up events that arrived late.
+            An event of these days whose envelope is filed under another day comes back when that day is forced.
         dry_run: write nothing, and report what the load would do.
         now: the time to log, by default the start of the run. A day that is not over by then, like a capped one, is
             logged as incomplete, and the next run picks it up again.

@@ -3,7 +3,9 @@
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from auditloom.ingest.dimensions import resolve_facts
 from auditloom.sources import tables
 from auditloom.sources.store import Store, read_table
 from auditloom.sources.workspace import new_folder
@@ -17,15 +19,26 @@ SESSION_START = datetime(2026, 4, 21, 16, 30, tzinfo=timezone.utc)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat events in a folder."""
+    """The flat events in a folder or, if it has normalised facts only, those resolved into flat events."""
+    if _has_only_facts(Store(spark, data_dir)):
+        return read_resolved_facts(spark, data_dir).where(F.isnotnull("event_source"))
     return read_table(spark, data_dir, tables.EVENTS)
 
 
 def read_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The resources that the flat events in a folder name."""
+    """The resources that the events of ``read_events`` name."""
+    store = Store(spark, data_dir)
+    if _has_only_facts(store):
+        return store.read(tables.FACT_RESOURCES).unionByName(store.read(tables.RESOURCES))
     return read_table(spark, data_dir, tables.RESOURCES)
 
 
+def read_resolved_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised facts in a folder, with their ids followed."""
+    star = (tables.FACTS, tables.VALUES, tables.IDENTITIES, tables.ISSUERS)
+    return resolve_facts(*(read_table(spark, data_dir, table) for table in star))
+
+
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw envelopes in a folder."""
     return read_table(spark, data_dir, tables.ENVELOPES)
@@ -34,3 +47,7 @@ def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_store(spark: SparkSession, store_dir: str | None, history: str | None = None) -> Store:
     """The store in ``store_dir``, or a new one in the shared work folder."""
     return Store(spark, store_dir or new_folder(spark, "store"), history)
+
+
+def _has_only_facts(store: Store) -> bool:
+    return not store.has(tables.EVENTS) and store.has(tables.FACTS)

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from auditloom.analyses import views
 from auditloom.functions.measures import count_as
-from auditloom.ingest.dimensions import resolve_facts
-from auditloom.plans.inputs import read_events
-from auditloom.sources.store import read_table
-from auditloom.sources.tables import FACTS, IDENTITIES, ISSUERS, VALUES
+from auditloom.plans.inputs import read_events, read_resolved_facts
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +21,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the normalised facts into readable rows, leaving out those that lack a name, region or caller."""
-    events = resolve_facts(*(read_table(spark, data_dir, table) for table in (FACTS, VALUES, IDENTITIES, ISSUERS)))
-    return views.events_enriched(events.where("identity_known"))
+    return views.events_enriched(read_resolved_facts(spark, data_dir).where("identity_known"))
 
 
 def service_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,19 @@ def test_from_page_files_to_sql(spark, tmp_path, capsys):
     assert "Get1" in capsys.readouterr().out
 
 
+def test_jobs_run_on_a_store_of_normalised_facts(spark, tmp_path):
+    payload = json.dumps({"eventTime": at(0).isoformat(), "userIdentity": {"arn": "ana"}})
+    entry = {"EventName": "Get", "EventSource": "s", "EventTime": at(0).isoformat(), "Payload": payload}
+    lines = (json.dumps({**entry, "EventId": name, "Resources": [{"ResourceName": "thing"}]}) for name in "ba")
+    (tmp_path / "events.jsonl").write_text("\n".join(lines))
+    store, result = str(tmp_path / "store"), str(tmp_path / "result")
+
+    main(["load", str(tmp_path / "events.jsonl"), store, "--format=lines", "--layout=star", "--run-date=2026-04-20"])
+    main(["run", "resource_history", store, "--output", result])
+    history = values(spark.read.parquet(result), "step", "event_id", "event_name", "identity_arn")
+    assert history == [(1, "a", "Get", "ana"), (2, "b", "Get", "ana")]
+
+
 def test_a_stream_takes_what_has_arrived_and_ends(spark, tmp_path):
     events(spark, *[event(error_code="AccessDenied")] * 6).write.parquet(str(tmp_path / "inbox"))
     main(["stream", "denied_bursts", str(tmp_path / "inbox"), str(tmp_path / "store")])

@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import date, datetime, timezone
 
 import pytest
@@ -55,6 +57,28 @@ def test_only_one_whole_json_object_is_readable(spark):
     assert ordered(with_json_object(documents, "body", "x", "a string").where("body is not null"), "x") == []
 
 
+def test_randomly_damaged_documents_are_readable_only_if_a_strict_parser_agrees(spark):
+    chance = random.Random(6)
+    whole = json.dumps({"a": "x\\é", "s": {"a": [1, -2.5e3, {"b": None}]}, "t": [True, "}"], "z": {}})
+
+    def damage(text):
+        place = chance.randrange(len(text) + 1)
+        inserted = chance.choice(["", *'{}[]",:\\ 0.e-n\'/\t\x00'])
+        return text[:place] + inserted + text[place + chance.choice([0, 0, 1, 1, 5, len(text)]) :]
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = [damage(chance.choice([whole, damage(whole)])) for _ in range(20_000)]
+    rows = with_json_object(column_of(spark, "string", texts), "body", "x", "a string, s struct<a string>, t variant")
+    rows = with_json(rows, "x", keys=json_keys())
+    verdicts = ordered(rows.select("x", F.isnotnull("body"), F.isnotnull("keys") | F.col("x").rlike(r"\A\{\s*\}\s*\z")))
+    assert [text for text, *readable in verdicts if set(readable) != {is_object(text)}] == []
+
+
 def test_a_field_of_the_wrong_shape_spoils_no_other(spark):
     documents = column_of(spark, "string", ['{"s":"text","a":"kept"}', '{"s":[{"a":"inner"}],"a":"kept"}'])
     rows = with_json_object(documents, "body", "x", "s struct<a string>, a string")
