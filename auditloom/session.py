@@ -1,6 +1,7 @@
 """The Spark session: the settings that the jobs count on, and running jobs side by side."""
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -42,6 +43,7 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_CHANGING_SETTINGS = threading.Lock()
 _configured: WeakSet[SparkSession] = WeakSet()
 
 
@@ -89,11 +91,16 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def call_with_settings(spark: SparkSession, settings: Mapping[str, str], action: Callable[[], Result]) -> Result:
+    """Make one quick call under other settings, one thread at a time, so that none puts back another's values."""
+    with _CHANGING_SETTINGS, using_settings(spark, settings):
+        return action()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory, or on disk, for the length of a block. What a lost executor held is computed again."""
-    with using_settings(rows.sparkSession, _CACHE_SETTINGS):
-        rows.persist()
+    call_with_settings(rows.sparkSession, _CACHE_SETTINGS, rows.persist)
     try:
         yield rows
     finally:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from auditloom.session import is_single_machine, shuffle_partitions, using_settings
+from auditloom.session import call_with_settings, is_single_machine, shuffle_partitions
 from auditloom.sources.files import Files
 from auditloom.sources.store import Load, Store
 
@@ -62,8 +62,7 @@ def start_loading(
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with using_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
-        return writer.start()
+    return call_with_settings(rows.sparkSession, _stream_settings(rows.sparkSession), writer.start)
 
 
 def replay(

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditloom.analyses import behavior, estimates
-from auditloom.analyses.error_templates import error_message_templates
+from auditloom.analyses.error_templates import MASK, error_message_templates
 from auditloom.analyses.usage import sample_service_calls
 from auditloom.plans import activity, models
 from auditloom.plans.catalog import read_sql
+from auditloom.plans.inputs import read_events
 from tests.support import at, event, events, ordered, run_sql, values
 
 
@@ -168,3 +170,19 @@ def test_every_failure_is_counted_under_one_template(spark):
         ("Other", "", 1, ""),
         ("Other", "x" * 50_000, 1, "x" * 50_000),
     ]
+
+
+def test_templates_of_half_the_sample_data_fit_the_other_half(spark, data_dir):
+    log = read_events(spark, data_dir).where("error_message is not null")
+    is_held_out = F.hash("event_id") < 0
+    templates = values(error_message_templates(log.where(~is_held_out)), "template")
+    patterns = [re.compile(re.escape(template).replace(re.escape(MASK), r"\S+")) for template in templates]
+    held_out = [" ".join(message.split()) for message in values(log.where(is_held_out), "error_message")]
+    fitting = [message for message in held_out if any(pattern.fullmatch(message) for pattern in patterns)]
+    assert len(fitting) >= 0.95 * len(held_out)
+    assert len(templates) < len(set(held_out)) / 3
+
+
+def test_the_template_job_counts_every_failure(spark, data_dir):
+    failures = read_events(spark, data_dir).where("error_code is not null or error_message is not null")
+    assert sum(values(models.error_message_templates(spark, data_dir), "occurrences")) == failures.count()
