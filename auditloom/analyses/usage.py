@@ -30,7 +30,7 @@ def top_operations(events: DataFrame, limit: int = 20) -> DataFrame:
     """The most frequent operations, with their share of all calls."""
     operation = ("event_name", "event_source")
     counts = named(events).groupBy(*operation).agg(count_as("calls"), *seen_range())
-    share = percent("calls", grand_total(counts, "calls"), decimals=2).alias("pct")
+    share = percent("calls", events.agg(F.count("event_name")).scalar(), decimals=2).alias("pct")
     return top(counts, limit, "calls", *operation).select(*operation, "calls", share, "first_seen", "last_seen")
 
 

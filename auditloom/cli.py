@@ -19,9 +19,11 @@ from auditloom.session import build_session
 from auditloom.sources import pages, tables
 from auditloom.sources.store import Store
 from auditloom.streaming import ingest, monitors
-from auditloom.streaming.feeds import read_arrivals
+from auditloom.streaming.feeds import arrivals_reader
 
 LAYOUTS = {"flat": FLAT, "star": STAR}
+ENVELOPE_FORMATS = ("envelopes", "lines")
+PAGE_FORMATS = ("pages", "page-files")
 
 # Each streaming job, and the table whose columns its input files have.
 STREAMS = {
@@ -70,9 +72,11 @@ def _sql(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load the days that a store lacks."""
     store = Store(build_session(), args.store, args.history)
+    if args.format in PAGE_FORMATS and not args.dry_run:
+        pages.set_unreadable_aside(_read_pages(store.spark.read, args), store)
     report = load_days(
         store,
-        _read_input(store, args),
+        _read_envelopes(store.spark.read, args),
         args.run_date,
         args.days,
         max_per_day=args.max,
@@ -87,10 +91,14 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    """Run a streaming job on the Parquet files that arrive in a folder."""
+    """Run a streaming job on the files that arrive in a folder."""
     start, source = STREAMS[args.job]
-    store = Store(build_session(), args.store)
-    arrivals = read_arrivals(store.spark, args.inbox, source.schema, args.max_files)
+    store = Store(build_session(), args.store, args.history)
+    reader = arrivals_reader(store.spark, args.max_files)
+    if source is tables.ENVELOPES:
+        arrivals = _read_envelopes(reader, args)
+    else:
+        arrivals = reader.schema(source.schema).parquet(args.input)
     start(arrivals, store, interval=args.interval).awaitTermination()
 
 
@@ -101,19 +109,18 @@ def _compact(args: argparse.Namespace) -> None:
     print(*store.unused_folders(table), sep="\n")
 
 
-def _read_input(store: Store, args: argparse.Namespace) -> DataFrame:
-    spark = store.spark
+def _read_envelopes(reader: pages.Reader, args: argparse.Namespace) -> DataFrame:
     if args.format == "envelopes":
-        return spark.read.schema(tables.ENVELOPES.schema).parquet(args.input)
+        return reader.schema(tables.ENVELOPES.schema).parquet(args.input)
     if args.format == "lines":
-        return pages.read_envelope_lines(spark, args.input, args.payload_key)
+        return pages.read_envelope_lines(reader, args.input, args.payload_key)
+    return pages.page_envelopes(_read_pages(reader, args), args.payload_key)
+
+
+def _read_pages(reader: pages.Reader, args: argparse.Namespace) -> DataFrame:
     if args.format == "page-files":
-        exported = pages.read_page_files(spark, args.input)
-    else:
-        exported = spark.read.schema(tables.LOOKUP_PAGES.schema).parquet(args.input)
-    if not args.dry_run:
-        pages.set_unreadable_aside(exported, store)
-    return pages.page_envelopes(exported, args.payload_key)
+        return pages.read_page_files(reader, args.input)
+    return reader.schema(tables.LOOKUP_PAGES.schema).parquet(args.input)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -164,12 +171,15 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("data_dir")
     sql.add_argument("statement")
 
+    def add_input_and_store(subparser: argparse.ArgumentParser, formats: Sequence[str]) -> None:
+        subparser.add_argument("input")
+        subparser.add_argument("store")
+        subparser.add_argument("--format", choices=formats, default="envelopes", help="how raw input is written")
+        subparser.add_argument("--payload-key", default=pages.PAYLOAD_KEY, help="the payload's key in pages and lines")
+        subparser.add_argument("--history", help="a folder of existing tables that the store starts from")
+
     load = command(_load)
-    load.add_argument("input")
-    load.add_argument("store")
-    load.add_argument("--format", choices=["envelopes", "pages", "page-files", "lines"], default="envelopes")
-    load.add_argument("--payload-key", default=pages.PAYLOAD_KEY, help="the key of the payload in pages and lines")
-    load.add_argument("--history", help="a folder of existing tables that the store starts from")
+    add_input_and_store(load, ENVELOPE_FORMATS + PAGE_FORMATS)
     load.add_argument("--layout", choices=LAYOUTS, default="flat")
     load.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     load.add_argument("--days", type=int, default=1, help="how many days before the run date to load as well")
@@ -179,8 +189,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("inbox")
-    stream.add_argument("store")
+    add_input_and_store(stream, ENVELOPE_FORMATS)
     stream.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
     stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
 

@@ -1,13 +1,17 @@
 """Exports of the event lookup API: pages that list envelopes, or one envelope per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from auditloom.functions.json_fields import json_value, with_json, with_json_object
 from auditloom.functions.times import parse_epoch, parse_instant
 from auditloom.sources.store import Store
 from auditloom.sources.tables import ENVELOPES, LOOKUP_PAGES, UNREADABLE_PAGES, as_schema, typed
 
+# ``spark.read`` for the files that are there now, or ``spark.readStream`` for them as they arrive.
+Reader = DataFrameReader | DataStreamReader
+
 PAYLOAD_KEY = "Payload"
 
 # The keys of an entry that are taken over as text, by the column they fill.
@@ -23,23 +27,23 @@ ENTRY_TEXTS = {
 SEQUENCE_NUMBERS_PER_PAGE = 100_000_000
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_page_files(reader: Reader, folder: str) -> DataFrame:
     """A folder with one page per file, as rows of ``lookup_pages``. A page's id is a hash of its path."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("page_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
     )
 
 
-def read_envelope_lines(spark: SparkSession, folder: str, payload_key: str = PAYLOAD_KEY) -> DataFrame:
+def read_envelope_lines(reader: Reader, folder: str, payload_key: str = PAYLOAD_KEY) -> DataFrame:
     """A folder of JSON-lines files with one entry per line, as envelopes.
 
     Such files have no order of delivery, so ``fetch_seq`` is a hash of the line: among conflicting copies of an event
     the same one wins on every run. A line that is no JSON object becomes the payload of an otherwise empty envelope,
     so that it can be quarantined like any other.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.trim("value") != "")
+    lines = reader.text(folder, recursiveFileLookup=True).where(F.trim("value") != "")
     lines = lines.withColumn("fetched_at", F.col("_metadata.file_modification_time"))
     columns = _envelope_columns(payload_key)
     columns["payload"] = F.when(F.isnull("entry"), F.col("value")).otherwise(columns["payload"])

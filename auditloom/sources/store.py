@@ -251,6 +251,8 @@ def _record_name(number: int) -> str:
 
 def _with_day(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns and its day. A history that is partitioned by day keeps that column, and so its pruning."""
-    if not table.day_of:
-        return rows.select(*table.columns)
-    return rows.select(*table.columns, DAY if DAY in rows.columns else utc_date(table.day_of).alias(DAY))
+    others = set(rows.columns) - set(table.columns)
+    if table.day_of:
+        rows = rows if DAY in others else rows.withColumn(DAY, utc_date(table.day_of))
+        others.discard(DAY)
+    return rows.drop(*others)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from auditloom.session import call_with_settings, is_single_machine, shuffle_partitions
@@ -22,15 +22,16 @@ STATE_DEFAULTS = {
 }
 
 
-def read_arrivals(
-    spark: SparkSession, inbox: str, schema: StructType | str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere under a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+def arrivals_reader(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files that arrive anywhere under a folder, however old they are."""
     # Spark would otherwise ignore a file that is stamped over a week earlier than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
+def read_arrivals(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """A stream of the Parquet files that arrive under a folder."""
+    return arrivals_reader(spark).schema(schema).parquet(inbox)
 
 
 def start_loading(

@@ -37,6 +37,7 @@ def test_from_page_files_to_sql(spark, tmp_path, capsys):
     exported, store = tmp_path / "pages", tmp_path / "store"
     exported.mkdir()
     (exported / "whole.json").write_text(json.dumps({"Events": [entry]}))
+    # A made-up page that was cut off.
     (exported / "cut.json").write_text('{"Events": [')
     load = ["load", str(exported), str(store), "--format", "page-files", "--run-date", "2026-04-20"]
 
@@ -69,6 +70,16 @@ def test_a_stream_takes_what_has_arrived_and_ends(spark, tmp_path):
     assert values(Store(spark, str(tmp_path / "store")).read(tables.DENIED_BURSTS), "failures") == [6]
 
 
+def test_json_lines_can_be_streamed_file_by_file(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    entry = {"EventSource": "s", "Payload": json.dumps({"eventTime": at(0).isoformat()})}
+    for names in ("ab", "bc"):
+        (inbox / f"{names}.jsonl").write_text("\n".join(json.dumps({**entry, "EventId": name}) for name in names))
+    main(["stream", "hourly_activity", str(inbox), store, "--format=lines", "--max-files=1"])
+    assert values(Store(spark, store).read(tables.HOURLY_ACTIVITY), "calls") == [3]
+
+
 def test_a_second_audit_replaces_the_findings_of_the_first(spark, messy_dir, store):
     counts = []
     for threshold in (5, 10**6):

@@ -125,14 +125,14 @@ def test_unreadable_pages_are_set_aside_and_give_no_entries(spark, store):
 
 def test_page_files_may_span_many_lines(spark, tmp_path):
     (tmp_path / "page.json").write_text(json.dumps({"Events": ENTRIES}, indent=2).replace("Payload", "Detail"))
-    found = pages.page_envelopes(pages.read_page_files(spark, str(tmp_path)), payload_key="Detail")
+    found = pages.page_envelopes(pages.read_page_files(spark.read, str(tmp_path)), payload_key="Detail")
     assert values(found, "event_id", "envelope_time", "read_only", "payload") == ENVELOPES_OF_ENTRIES
     assert len(set(values(found, "fetch_seq")) - {None}) == 3
 
 
 def test_json_lines_keep_a_damaged_line_for_quarantine(spark, tmp_path):
     (tmp_path / "part.jsonl").write_text("\n".join([*map(json.dumps, ENTRIES), "", '{"EventId": "cut']))
-    found = pages.read_envelope_lines(spark, str(tmp_path))
+    found = pages.read_envelope_lines(spark.read, str(tmp_path))
     damaged = rejected(check_envelopes(found)).where("reason = 'malformed_payload'")
     assert values(damaged, "payload") == ['{"EventId": "cut']
     intact = found.join(damaged, "fetch_seq", "left_anti")

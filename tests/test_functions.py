@@ -58,6 +58,7 @@ def test_only_one_whole_json_object_is_readable(spark):
 
 
 def test_randomly_damaged_documents_are_readable_only_if_a_strict_parser_agrees(spark):
+    # The document and the damage are made up.
     chance = random.Random(6)
     whole = json.dumps({"a": "x\\é", "s": {"a": [1, -2.5e3, {"b": None}]}, "t": [True, "}"], "z": {}})
 
