@@ -1,11 +1,14 @@
 """Every job against its independent SQL, on the sample data, on messy data and on no data."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from auditloom.operators.skew import MIN_HOT_ROWS_SETTING
 from auditloom.plans.catalog import all_jobs, cross_check_sql, read_sql
+from auditloom.session import using_settings
 from tests.support import assert_same_rows, run_sql
 
 JOBS, STATEMENTS = all_jobs(), cross_check_sql()
@@ -28,13 +31,28 @@ OPEN_ENDED = {
     "error_message_templates",
 }
 
-# Jobs that act on what they find in the data before they return, or that must return rows when there is none.
-SENSITIVE_TO_NO_DATA = sorted(OPEN_ENDED) + [
-    "approx_heavy_callers", "calendar_activity", "coverage_summary", "daily_volume_anomalies", "ingest_stream",
-    "load_pending_days", "load_run_summary", "merge_identities", "preview_load", "publish_views", "reconcile_ledger",
-    "request_timelines", "resource_components", "role_chain_origins", "service_reachability", "span_trace",
-    "store_integrity", "stream_request_chains", "top_operations", "unusual_call_scores",
-]
+
+def run_selected_jobs(request, spark, folder: str) -> dict[str, Future]:
+    """Run, side by side, the job of every selected test that uses the calling fixture."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_messy_data(request, spark, messy_dir):
+    with using_settings(spark, {MIN_HOT_ROWS_SETTING: "0"}):
+        return run_selected_jobs(request, spark, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
 
 
 def test_no_job_goes_unchecked():
@@ -46,24 +64,23 @@ def test_no_job_goes_undocumented():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql_on_sample_data(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir).toArrow()
+def test_job_matches_its_sql_on_sample_data(on_sample_data, data_dir, name):
+    result = on_sample_data[name].result()
     assert ", ".join(result.column_names) == DOCUMENTED_COLUMNS[name]
     assert result.num_rows > 0
     assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.usefixtures("small_keys_are_hot")
-def test_job_matches_its_sql_on_messy_data(spark, messy_dir, name):
-    result = JOBS[name](spark, messy_dir).toArrow()
+def test_job_matches_its_sql_on_messy_data(on_messy_data, messy_dir, name):
+    result = on_messy_data[name].result()
     assert result.num_rows > 0
     assert_same_rows(result, run_sql(messy_dir, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_NO_DATA)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir).toArrow()
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_empty_tables(on_empty_tables, empty_dir, name):
+    result = on_empty_tables[name].result()
     if name in STATEMENTS:
         assert_same_rows(result, run_sql(empty_dir, STATEMENTS[name]))
     else:
