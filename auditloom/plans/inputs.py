@@ -10,7 +10,7 @@ from auditloom.sources import tables
 from auditloom.sources.store import Store, read_table
 from auditloom.sources.workspace import new_folder
 
-# The default reporting period. Jobs never consult the clock, so that a rerun gives the same answer.
+# The default reporting period. Reports never consult the clock, so that a rerun gives the same answer.
 PERIOD_START = date(2026, 4, 1)
 RUN_DATE = date(2026, 4, 30)
 AS_OF = datetime(2026, 4, 24, 15, tzinfo=timezone.utc)
