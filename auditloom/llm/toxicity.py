@@ -1,6 +1,6 @@
 """Toxicity by a support vector machine over sentences, with a subsequence string kernel and Nyström landmarks.
 
-The kernel of two sentences is the sum, over their pairs of words, of a power of the subsequence kernel. It is
+The kernel of two sentences is the sum, over pairs of their distinct words, of a power of the subsequence kernel. It is
 approximated in the span of a few hundred landmark words. A sentence's margin is then a sum over its words, and each
 distinct word of a batch is compared with the landmarks only once.
 
@@ -9,7 +9,7 @@ toxic; which ones is found by training and relabelling in turn (Andrews, Tsochan
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -134,7 +134,7 @@ def _toxicity(model: ToxicityModel) -> Column:
 
 
 def _split_sentences(texts: pa.Array) -> _Sentences:
-    """Sentences of lower-case words without punctuation. One ends with its line, at a stop, or at the length limit."""
+    """Sentences as sets of bare lower-case words. One ends with its line, at a stop, or at the length limit."""
     lines = pc.split_pattern(texts, "\n")
     words, line_offsets = split_words(lines.flatten()), lines.offsets.to_numpy()
     is_stop = pc.match_substring_regex(words.vocabulary, r"\pL\pL.*[.!?]\PL*$").to_numpy(zero_copy_only=False)
@@ -147,7 +147,7 @@ def _split_sentences(texts: pa.Array) -> _Sentences:
 
     parts = -(-words.lengths // MAX_SENTENCE_WORDS)
     starts = np.repeat(words.offsets[:-1], parts) + ranges(0, parts) * MAX_SENTENCE_WORDS
-    words = Words(words.vocabulary, words.tokens, np.append(starts, len(words.tokens)))
+    words = Words(words.vocabulary, words.tokens, np.append(starts, len(words.tokens))).distinct()
     return _Sentences(words, offsets_of(parts)[text_offsets])
 
 
@@ -182,19 +182,17 @@ def _choose_landmarks(sentences: _Sentences, toxic_texts: int) -> tuple[Landmark
     Toxic landmarks are the words that, together with their look-alikes, lean most surely to toxic texts. Clean landmarks
     are the frequent words of clean texts that look most like those, so that the machine can tell them apart.
     """
-    words = sentences.words
-    size, texts = len(words.vocabulary), row_numbers(words.offsets[sentences.text_offsets])
-    mentions = np.sort(texts * size + words.tokens)
-    mentions = mentions[differs_from_previous(mentions)]
-    is_toxic = mentions < toxic_texts * size
-    counts = np.array([np.bincount(mentions[side] % size, minlength=size) for side in (is_toxic, ~is_toxic)])
-
-    candidates = np.argsort(-_leaning(*counts, is_toxic.mean()), kind="stable")[: 4 * TOXIC_LANDMARKS]
+    words = replace(sentences.words, offsets=sentences.words.offsets[sentences.text_offsets]).distinct()
+    sides = np.split(words.tokens, [words.offsets[toxic_texts]])
+    counts = np.array([np.bincount(side, minlength=len(words.vocabulary)) for side in sides])
+    toxic_share = len(sides[0]) / len(words.tokens)
+
+    candidates = np.argsort(-_leaning(*counts, toxic_share), kind="stable")[: 4 * TOXIC_LANDMARKS]
     pooled, done = np.zeros((2, len(candidates))), 0
     for block in _kernels(Landmarks(words.vocabulary.take(candidates)), words.vocabulary):
         pooled += counts[:, done : done + len(block)].astype(np.float32) @ (block * (block > LOOK_ALIKE))
         done += len(block)
-    leaning = np.maximum(_leaning(*pooled, is_toxic.mean()), _leaning(*counts[:, candidates], is_toxic.mean()))
+    leaning = np.maximum(_leaning(*pooled, toxic_share), _leaning(*counts[:, candidates], toxic_share))
     best = np.argsort(-leaning, kind="stable")[:TOXIC_LANDMARKS]
     toxic, suspicion = candidates[best], np.clip(leaning[best] / SURE_LEANING, 0, 2).astype(np.float32) ** 2
 

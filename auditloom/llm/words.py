@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from auditloom.llm.arrays import offsets_of
+from auditloom.llm.arrays import differs_from_previous, offsets_of, row_numbers
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -33,6 +33,12 @@ class Words:
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
+    def distinct(self) -> "Words":
+        """The same texts with each of their words once, in the order of the vocabulary."""
+        mentions = np.sort(row_numbers(self.offsets) << 32 | self.tokens)
+        is_first = differs_from_previous(mentions)
+        return Words(self.vocabulary, mentions[is_first].astype(np.int32), offsets_of(is_first)[self.offsets])
+
     def respelled(self, spellings: pa.Array) -> "Words":
         """The same texts with each entry of the vocabulary written anew. Words that become empty are left out."""
         encoded = pc.if_else(pc.equal(spellings, ""), None, spellings).dictionary_encode()
