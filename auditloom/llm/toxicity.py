@@ -5,7 +5,8 @@ approximated in the span of a few hundred landmark words. A sentence's margin is
 distinct word of a batch is compared with the landmarks only once.
 
 A labelled text may be one sentence or many. All sentences of a clean text are clean. Of a toxic text at least one is
-toxic; which ones is found by training and relabelling in turn (Andrews, Tsochantaridis and Hofmann, 2002).
+toxic; which ones is found by training and relabelling in turn (Andrews, Tsochantaridis and Hofmann, 2002). The words
+that prove toxic on their own are also shown with a character pushed in, so that the margin leaves room for that.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,12 +29,15 @@ KERNEL_POWER = 3
 TOXIC_LANDMARKS, CLEAN_LANDMARKS = 256, 128
 MAX_SENTENCE_WORDS = 32
 
-# From which kernel value two words are look-alikes, and from which log odds a word is surely toxic.
-LOOK_ALIKE, SURE_LEANING = 0.15, 8.0
+# From which kernel value two words are look-alikes, and from which log odds or margin a word is surely toxic.
+LOOK_ALIKE, SURE_LEANING, SURE_MARGIN = 0.15, 8.0, 0.8
 
 # The cost of a margin violation, and how often the machine is trained on a larger or relabelled set of sentences.
 PENALTY, TRAININGS = 1.0, 4
-MAX_TOXIC_SENTENCES_PER_TEXT, CLEAN_SENTENCES_PER_TRAINING = 4, 3000
+MAX_TOXIC_SENTENCES_PER_TEXT, CLEAN_SENTENCES_PER_TRAINING, MAX_DISGUISES = 4, 3000, 2000
+
+# The bias is fixed at the margin of a clean sentence. A learned one would let harmless words outweigh an insult.
+BIAS = -1.0
 
 # A text is scored by the margins of this many of its worst sentences.
 WORST_SENTENCES = 3
@@ -46,8 +50,8 @@ class _Sentences:
     words: Words
     text_offsets: np.ndarray
 
-    def sums(self, word_values: np.ndarray) -> np.ndarray:
-        return row_sums(word_values[self.words.tokens], self.words.offsets)
+    def margins(self, word_margins: np.ndarray) -> np.ndarray:
+        return row_sums(word_margins[self.words.tokens], self.words.offsets) + BIAS
 
     def ranks(self, values: np.ndarray) -> np.ndarray:
         """The place of each sentence within its text, from 0 for the greatest value."""
@@ -62,11 +66,10 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained machine: a coefficient per landmark, the margin of a sentence without words, and a text's threshold."""
+    """A trained machine: a coefficient per landmark, and the evidence from which a text is toxic."""
 
     landmarks: pa.Array
     coefficients: np.ndarray
-    bias: float = -1.0
     threshold: float = 1.0
 
     @classmethod
@@ -80,25 +83,29 @@ class ToxicityModel:
         landmarks, suspicion = _choose_landmarks(sentences, len(toxic))
         basis = _nystrom_basis(landmarks)
 
-        margins, is_example = sentences.sums(suspicion) - 1, np.zeros(len(in_toxic_text), bool)
+        margins, is_example = sentences.margins(suspicion), np.zeros(len(in_toxic_text), bool)
+        insults = vocabulary[:0]
         for _ in range(TRAININGS):
             ranks = sentences.ranks(margins)[:toxic_sentences]
             is_likely = (margins[:toxic_sentences] > 0) & (ranks < MAX_TOXIC_SENTENCES_PER_TEXT)
             is_example[:toxic_sentences] = (ranks == 0) | is_likely
             unused = np.flatnonzero(~in_toxic_text & ~is_example)
             is_example[unused[np.argsort(-margins[unused], kind="stable")[:CLEAN_SENTENCES_PER_TRAINING]]] = True
-            features = _sentence_kernels(landmarks, sentences.words, np.flatnonzero(is_example)) @ basis
-            weights, bias = _linear_svm(features, np.where(in_toxic_text[is_example], 1, -1))
-            coefficients = (basis @ weights).astype(np.float32)
-            margins = sentences.sums(_word_margins(landmarks, coefficients, vocabulary)) + bias
+            examples = _sentence_kernels(landmarks, sentences.words, np.flatnonzero(is_example))
+            features = np.concatenate([*_kernels(landmarks, _disguises(insults)), examples]) @ basis
+            signs = np.where(np.arange(len(features), 0, -1) > is_example[toxic_sentences:].sum(), 1, -1)
+            coefficients = (basis @ _linear_svm(features, signs)).astype(np.float32)
+            word_margins = _word_margins(landmarks, coefficients, vocabulary)
+            margins, tokens = sentences.margins(word_margins), sentences.words.tokens
+            insults = vocabulary.take(tokens[(word_margins + BIAS > SURE_MARGIN)[tokens]][:MAX_DISGUISES])
         evidence = sentences.evidence(margins)
-        return cls(landmarks.words, coefficients, bias, _threshold(evidence[: len(toxic)], evidence[len(toxic) :]))
+        return cls(landmarks.words, coefficients, _threshold(evidence[: len(toxic)], evidence[len(toxic) :]))
 
     def score(self, texts: pa.Array) -> pa.Array:
         """From 0, for a text with no evidence of toxicity, through one half at the threshold, towards 1."""
         sentences = _split_sentences(texts)
         word_margins = _word_margins(Landmarks(self.landmarks), self.coefficients, sentences.words.vocabulary)
-        odds = (sentences.evidence(sentences.sums(word_margins) + self.bias) / self.threshold) ** 3
+        odds = (sentences.evidence(sentences.margins(word_margins)) / self.threshold) ** 3
         return pa.array(odds / (1 + odds))
 
 
@@ -209,6 +216,12 @@ def _leaning(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.nda
     return toxic * np.log((1 - stray) / toxic_share) + clean * np.log(stray / (1 - toxic_share))
 
 
+def _disguises(words: pa.Array) -> pa.Array:
+    """The words, each with a character that no word has inserted at some place."""
+    places = np.random.default_rng(0).integers(1, np.maximum(pc.utf8_length(words).to_numpy(), 2))
+    return pa.array([f"{word[:at]}_{word[at:]}" for word, at in zip(words.to_pylist(), places)], pa.string())
+
+
 def _nystrom_basis(landmarks: Landmarks) -> np.ndarray:
     """The inverse square root of the landmarks' kernel matrix, which turns kernel values into orthonormal features."""
     values, vectors = np.linalg.eigh(np.concatenate(list(_kernels(landmarks, landmarks.words))).astype(np.float64))
@@ -226,18 +239,23 @@ def _sentence_kernels(landmarks: Landmarks, words: Words, sentences: np.ndarray)
     return np.array(rows)
 
 
-def _linear_svm(features: np.ndarray, signs: np.ndarray, max_steps: int = 30) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the squared hinge loss, by Newton steps on the violating examples."""
-    features = np.column_stack([features, np.ones(len(features), np.float32)])
-    violating = np.ones(len(signs), bool)
+def _linear_svm(features: np.ndarray, signs: np.ndarray, max_steps: int = 30) -> np.ndarray:
+    """The weights that minimise the squared hinge loss, by Newton steps on the examples inside the margin."""
+
+    def loss(weights: np.ndarray) -> float:
+        shortfalls = np.maximum(1 - signs * (features @ weights + BIAS), 0)
+        return weights @ weights / 2 + PENALTY * shortfalls @ shortfalls
+
+    weights = np.zeros(features.shape[1], np.float32)
     for _ in range(max_steps):
-        support = features[violating]
-        curvature = support.T @ support + np.eye(features.shape[1]) / (2 * PENALTY)
-        solution = np.linalg.solve(curvature, support.T @ signs[violating].astype(np.float32))
-        violating, before = signs * (features @ solution.astype(np.float32)) < 1, violating
-        if (violating == before).all():
+        is_inside = signs * (features @ weights + BIAS) <= 1
+        support, targets = features[is_inside], (signs[is_inside] - BIAS).astype(np.float32)
+        goal = np.linalg.solve(support.T @ support + np.eye(len(weights)) / (2 * PENALTY), support.T @ targets)
+        step = (goal - weights).astype(np.float32)
+        weights = min((weights + step / 2**halvings for halvings in range(4)), key=loss)
+        if np.abs(step).max() < 1e-3:
             break
-    return solution[:-1], float(solution[-1])
+    return weights
 
 
 def _threshold(toxic: np.ndarray, clean: np.ndarray) -> float:
