@@ -181,7 +181,7 @@ def resource_components(resources: DataFrame) -> DataFrame:
         .where(F.col("hub") != F.col("other"))
     )
     edges = salted_join(mentions, hubs, EVENT_KEY, salt_by=["resource_name"]).select("hub", "resource_name")
-    labels = connected_components(edges.toDF("source", "target")).toDF("resource_name", "label")
+    labels = connected_components(edges.distinct().toDF("source", "target")).toDF("resource_name", "label")
     members = materialize(
         mentions.select("resource_name")
         .distinct()

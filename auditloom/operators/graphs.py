@@ -109,13 +109,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession, "merges") as scratch:
         merges: list[DataFrame] = []
-        while not (edges := scratch.materialize(_both_ways(edges))).isEmpty():
-            hubs = find_hot_keys(edges, ["target"])
-            merges.append(scratch.materialize(_lowest_within_two_hops(edges, hubs, seed=len(merges))))
-            edges = edges.where(F.col("source") < F.col("target"))
+        edges = scratch.materialize(_ascending(edges))
+        while not edges.isEmpty():
+            both_ways = _both_ways(edges)
+            hubs = find_hot_keys(both_ways, ["target"])
+            merges.append(scratch.materialize(_lowest_within_two_hops(both_ways, hubs, seed=len(merges))))
             for end in ENDS:
                 edges = salted_join(edges, merges[-1].toDF(end, f"new_{end}"), [end], salt_by=ENDS, hot=hubs)
-            edges = edges.drop(*ENDS).toDF(*ENDS)
+            edges = scratch.materialize(_ascending(edges.drop(*ENDS).toDF(*ENDS)).distinct())
         labels = reduce(_follow_merge, reversed(merges)) if merges else edges.toDF("node", "label")
         return materialize(labels, "labels")
 
@@ -128,10 +129,14 @@ def _jump(pointers: DataFrame, everyone: DataFrame) -> DataFrame:
     )
 
 
+def _ascending(edges: DataFrame) -> DataFrame:
+    """The edges between two different nodes, each from the lesser to the greater."""
+    return edges.where(F.col("source") != F.col("target")).select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge between two different nodes once in either direction."""
     directions = (F.struct(F.col(one).alias("source"), F.col(two).alias("target")) for one, two in (ENDS, ENDS[::-1]))
-    return edges.where(F.col("source") != F.col("target")).select(F.inline(F.array(*directions))).distinct()
+    return edges.select(F.inline(F.array(*directions)))
 
 
 def _lowest_within_two_hops(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:

@@ -15,6 +15,12 @@ DEFAULT_MIN_HOT_ROWS = 10_000
 BUCKETS_PER_TASK = 16
 SALTS_PER_TASK = 8
 
+# A frame that takes no more room than the least hot key would at this many bytes a row is not searched for one.
+BYTES_PER_HOT_ROW = 400
+
+# An input of this many bytes is read by few tasks, yet is worth sharing out before costly work on its rows.
+NARROW_INPUT_BYTES = range(2**20, 2**26)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -50,6 +56,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     spark = rows.sparkSession
     tasks, floor = shuffle_partitions(spark), int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     buckets = tasks * BUCKETS_PER_TASK
+    if estimated_bytes(rows) < floor * BYTES_PER_HOT_ROW:
+        return HotKeys(buckets, floor, {})
     sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
     fair_share = sum(sizes.values()) / tasks
     row_limit = max(fair_share / 2, floor)
@@ -57,6 +65,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(buckets, row_limit, {bucket: math.ceil(SALTS_PER_TASK * size / fair_share) for bucket, size in hot})
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which it takes from its files. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark already knows a frame to be small enough to send to every task of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def on_all_cores(rows: DataFrame, by: str) -> DataFrame:
+    """Share out an input that would keep only a few cores busy. A large one is left as it is."""
+    if rows.isStreaming or estimated_bytes(rows) not in NARROW_INPUT_BYTES:
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 64), by)
+
+
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, with nulls matching each other. Spark broadcasts a side if it finds it small enough."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -71,19 +96,20 @@ def salted_join(
     how: str = "inner",
     *,
     salt_by: Sequence[str],
-    hot: HotKeys | None = None,
+    hot: HotKeys | DataFrame | None = None,
 ) -> DataFrame:
     """``join_on`` for an inner or left join in which a few keys may hold many of the ``rows``.
 
     A hot key's rows are dealt out to several tasks, each of which gets a copy of that key's rows in ``other``. The
-    copies add at most about half to the size of ``other``.
+    copies add at most about half to the size of ``other``. If that is broadcast, no key can be hot and none is sought.
 
     Args:
         salt_by: columns that tell the rows of one key apart. A hash of them, unlike a random number, sends a row to the
             same task when a lost stage is computed again.
-        hot: the hot keys of ``rows``, if they are known already.
+        hot: the hot keys of ``rows``, if they are known already, or a cheaper frame to find them in.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not isinstance(hot, HotKeys):
+        hot = None if is_broadcast(other) else find_hot_keys(rows if hot is None else hot, keys)
     if not hot:
         return join_on(rows, other, keys, how)
     if rows.select(*keys).dtypes != other.select(*keys).dtypes:

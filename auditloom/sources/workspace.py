@@ -30,9 +30,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and keep them as a table in the shared folder, for a result that is read later.
 
-    This cuts the lineage, and tells the optimizer the size of the rows.
+    This cuts the lineage, and tells the optimizer the size of the rows. The table is removed when Spark exits.
     """
-    return _through_table(rows, new_folder(rows.sparkSession, purpose))
+    folder = new_folder(rows.sparkSession, purpose)
+    table = _through_table(rows, folder)
+    system, own_folder = Files(rows.sparkSession).locate(folder)
+    system.deleteOnExit(own_folder)
+    return table
 
 
 class Scratch:

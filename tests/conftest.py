@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from auditloom import Store, build_session
-from auditloom.operators.skew import MIN_HOT_ROWS_SETTING
 from auditloom.session import using_settings
 from tests.messy_data import write_tables
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,5 +63,5 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def small_keys_are_hot(spark):
     """Let a key count as hot however few rows it has, so that small inputs take the path of large ones."""
-    with using_settings(spark, {MIN_HOT_ROWS_SETTING: "0"}):
+    with using_settings(spark, AS_IF_LARGE):
         yield

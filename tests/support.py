@@ -5,6 +5,7 @@ Every id, key, token and address that the tests build is made up.
 
 import json
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -14,11 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from auditloom.operators.skew import MIN_HOT_ROWS_SETTING
 from auditloom.sources import tables
 
 # A Monday, in business hours.
 T0 = datetime(2026, 4, 20, 12, tzinfo=timezone.utc)
 
+# Under these, no table is known to be small beforehand and any key can be hot, as with large inputs.
+AS_IF_LARGE = {
+    MIN_HOT_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+}
+
 # Columns that hold a JSON value whose formatting is free.
 JSON_COLUMNS = {
     "request_parameters", "response_elements", "additional_event_data", "service_event_details", "tls_details",
@@ -93,6 +102,35 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plan of every query that an action starts, its intermediate tables included."""
+
+    def executions() -> dict[int, object]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        history = spark._jsparkSession.sharedState().statusStore()
+        latest = history.executionsList(max(history.executionsCount() - 200, 0), 200)
+        return {run.executionId(): run for run in map(latest.apply, range(latest.size()))}
+
+    before = max(executions(), default=-1)
+    action()
+    return [run.physicalPlanDescription() for number, run in executions().items() if number > before]
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the stages that an action starts read from files."""
+    context = spark.sparkContext
+    group = f"counted-{id(action)}-{datetime.now()}"
+    context.setJobGroup(group, "counting rows")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(history.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def files_in(folder: Path | str) -> dict[Path, int]:
     """Every file under a folder, with the time it was last changed."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -6,10 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from auditloom.operators.skew import MIN_HOT_ROWS_SETTING
 from auditloom.plans.catalog import all_jobs, cross_check_sql, read_sql
 from auditloom.session import using_settings
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 
 JOBS, STATEMENTS = all_jobs(), cross_check_sql()
 JOB_LIST = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
@@ -46,7 +45,7 @@ def on_sample_data(request, spark, data_dir):
 
 @pytest.fixture(scope="module")
 def on_messy_data(request, spark, messy_dir):
-    with using_settings(spark, {MIN_HOT_ROWS_SETTING: "0"}):
+    with using_settings(spark, AS_IF_LARGE):
         return run_selected_jobs(request, spark, messy_dir)
 
 
