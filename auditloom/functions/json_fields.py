@@ -2,9 +2,11 @@
 
 Spark's parsers stop after the first value and so accept a document with junk behind it. Each document is therefore
 parsed as the first item of a list whose second item is a marker: only a whole document leaves the marker in place.
+The marker is random, so no document can bring one of its own.
 """
 
 import re
+import secrets
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.columns import ColumnOrName, any_of, as_column, evaluate_once
 
-_END_MARKER = "_end_of_document"
+_END_MARKER = f"_end_{secrets.token_hex(12)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 

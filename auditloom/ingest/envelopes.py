@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import evaluate_once, first_match, is_true
+from auditloom.functions.extreme_json import read_if_extreme
 from auditloom.functions.json_fields import with_json_object
 from auditloom.functions.measures import count_as
 from auditloom.functions.text import non_empty
 from auditloom.functions.times import parse_instant
 from auditloom.operators.ranking import first_per_key
+from auditloom.operators.skew import on_all_cores
 from auditloom.sources.tables import ENVELOPES, EVENT_KEY, NORMALIZED_EVENTS, as_schema, typed
 
 PROCESSED, SKIPPED, FAILED = "processed", "skipped", "failed"
@@ -81,11 +83,12 @@ class _Attribute(NamedTuple):
     payload_key: str | None = None
 
 
-def check_envelopes(envelopes: DataFrame, attributes: Iterable[str] = ()) -> DataFrame:
+def check_envelopes(envelopes: DataFrame, attributes: Iterable[str] = (), needs_day: bool = False) -> DataFrame:
     """Validate and flatten every envelope. A bad one is marked, and never stops the job.
 
     Args:
         attributes: which of ``EVENT_ATTRIBUTES`` and ``resources`` to return. Only their part of the payload is read.
+        needs_day: whether to reject an envelope whose only fault is that it has no ``envelope_time``.
 
     Returns:
         One row per envelope: ``fetch_seq``, ``envelope_time``, ``event_id``, ``event_time``, the attributes and
@@ -96,7 +99,9 @@ def check_envelopes(envelopes: DataFrame, attributes: Iterable[str] = ()) -> Dat
     wanted = {name: known[name] for name in attributes}
     keys = {"eventTime", *(attribute.payload_key for attribute in wanted.values())}
     schema = as_schema({key: data_type for key, data_type in PAYLOAD_SCHEMA.items() if key in keys})
-    parsed = with_json_object(envelopes, "body", F.coalesce(non_empty("payload"), F.lit("{}")), schema)
+    extreme = read_if_extreme(F.col("payload"), keys & set(PAYLOAD_DOCUMENTS.values()))
+    envelopes = on_all_cores(envelopes, "fetch_seq").withColumn("extreme", extreme)
+    parsed = with_json_object(envelopes, "body", F.coalesce("extreme.tamed", non_empty("payload"), F.lit("{}")), schema)
 
     problems = {
         "malformed_payload": F.isnull("body"),
@@ -104,6 +109,7 @@ def check_envelopes(envelopes: DataFrame, attributes: Iterable[str] = ()) -> Dat
         "missing_event_time": F.isnull(non_empty("body.eventTime")),
         "missing_event_source": F.isnull(non_empty("event_source")),
         "bad_event_time": F.isnull("event_time"),
+        "missing_envelope_time": F.isnull("envelope_time") & F.lit(needs_day),
     }
     reason = F.col("reason")
     return (
@@ -180,7 +186,8 @@ def _attributes() -> dict[str, _Attribute]:
         "mfa_authenticated": _is_json(session["mfaAuthenticated"], '"true"'),
         "session_creation_date": parse_instant(session["creationDate"]),
     }
-    documents = {name: _as_document(body[key]) for name, key in PAYLOAD_DOCUMENTS.items()}
+    sources = F.col("extreme.sources")
+    documents = {name: F.coalesce(sources[key], _as_document(body[key])) for name, key in PAYLOAD_DOCUMENTS.items()}
     documents["request_parameters"] = F.coalesce(documents["request_parameters"], F.lit("{}"))
     all_instances = body["requestParameters"].try_cast("struct<includeAllInstances variant>")["includeAllInstances"]
     return {

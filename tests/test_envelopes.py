@@ -1,6 +1,8 @@
 import json
 from datetime import datetime, timezone
 
+import pytest
+
 from auditloom.ingest.envelopes import check_envelopes, normalize, not_yet_stored, rejected, resource_rows
 from auditloom.session import using_settings
 from auditloom.sources import pages
@@ -81,6 +83,34 @@ def test_json_columns_keep_their_values(spark):
     ]
 
 
+def test_values_beyond_the_parsers_limits_are_kept_as_they_came(spark):
+    extremes = ["1" * 43, "1e400", "-1.00000000000000000001E-5", "9" * 2_000, "[" * 1_100 + '"]"' + "]" * 1_100]
+    documents = [f'{{"includeAllInstances": true, "n": {value}}}' for value in extremes]
+    documents.append(f'{{"includeAllInstances": true, "{"k" * 60_000}": 1}}')
+    members = f'"eventTime": "{at(0).isoformat()}", "tlsDetails": null, "userIdentity": {{"arn": "aña"}}'
+    payloads = [f'{{"requestParameters": {document}, {members}}}' for document in documents]
+    raw = envelopes(spark, *(envelope(n, str(n), payload=payload) for n, payload in enumerate(payloads)))
+    stored = values(normalize(raw), "event_id", "request_parameters", "include_all_instances", "tls_details", "identity_arn")
+    assert stored == [(str(n), document, True, None, "aña") for n, document in enumerate(documents)]
+
+
+@pytest.mark.parametrize(
+    "ending",
+    [
+        '},{"_end_of_document":true}]} junk',
+        ', "n": 1e400} junk',
+        ', "n": 1e400, "m": NaN}',
+        ', "n": ' + "[" * 1_100 + "1 2" + "]" * 1_100 + "}",
+        ', "n": ' + "[" * 1_100 + "]" * 1_099 + "}",
+    ],
+    ids=["forged end", "junk behind", "not a number", "fault deep down", "unbalanced"],
+)
+def test_crafted_payloads_are_malformed(spark, ending):
+    # These payloads are made up to get past the parser.
+    crafted = envelope(1, "a", payload='{"eventTime":"2026-04-20T12:00:00Z"' + ending)
+    assert values(check_envelopes(envelopes(spark, crafted)), "reason") == ["malformed_payload"]
+
+
 def test_resources_of_the_envelope_come_before_those_of_the_payload(spark):
     listed = [{"resource_type": "", "resource_name": "same"}, None]
     embedded = [{"ResourceType": "", "type": "t", "ResourceName": "same", "ARN": "x", "accountId": "007"}, {"ARN": "y"}]
