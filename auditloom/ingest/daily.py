@@ -24,7 +24,7 @@ from auditloom.ingest.envelopes import (
     not_yet_stored,
     status_counts,
 )
-from auditloom.ingest.loader import FLAT, Layout, LoadCounters, add_envelopes
+from auditloom.ingest.loader import FLAT, STAR, Layout, LoadCounters, add_envelopes
 from auditloom.operators.calendars import day_range, listed_days
 from auditloom.operators.pruning import on_days, ranges_covering, within
 from auditloom.operators.ranking import first_per_key
@@ -55,17 +55,20 @@ def load_days(
     force: bool = False,
     dry_run: bool = False,
     layout: Layout = FLAT,
+    days_at_once: int = 10,
     now: datetime | None = None,
 ) -> LoadReport:
     """Load ``run_date`` and the ``days_back`` days before it, skipping the days that the ledger holds.
 
-    Events, resources and ledger rows appear together or not at all, so a run that stopped is simply started again.
+    Days are loaded in groups, oldest first, and logged after their data. A run that stopped keeps the groups that it
+    finished and is simply started again. Envelopes without a readable time belong to no day, and go to quarantine.
 
     Args:
         max_per_day: for a trial, take only this many of each day's envelopes, the latest. None or 0 takes all.
         force: empty all the days, logged or not, and load them afresh. This picks up events that arrived late.
             An event of these days whose envelope is filed under another day comes back when that day is forced.
         dry_run: write nothing, and report what the load would do.
+        days_at_once: the size of a group. Of an event that is filed under two groups' days, the earlier's copy wins.
         now: the time to log, by default the start of the run. A day that is not over by then, like a capped one, is
             logged as incomplete, and the next run picks it up again.
     """
@@ -73,38 +76,49 @@ def load_days(
     days = days_ending(run_date, days_back)
     done = set() if force else _completed_among(store.read(layout.ledger), days)
     pending, skipped = [day for day in days if day not in done], sorted(done)
-    replaced = days if force else []
-    fetched = fetch_days(envelopes, pending, max_per_day)
     if dry_run:
-        kept = store.read(layout.events).where(~F.col(DAY).isin(replaced))
-        return LoadReport(pending, skipped, preview=preview_days(fetched, kept, pending))
-    if not pending:
-        log.info("Nothing to load: the ledger holds all %d days", len(days))
-        return LoadReport(pending, skipped)
-
-    with store.load() as load:
-        counters = add_envelopes(load, fetched, layout, replaced)
-        load.append(layout.ledger, _ledger_entries(store.spark, pending, now, capped=bool(max_per_day)))
+        kept = store.read(layout.events).where(~F.col(DAY).isin(days if force else []))
+        preview = preview_days(fetch_days(envelopes, pending, max_per_day), kept, pending)
+        return LoadReport(pending, skipped, preview=preview)
+    groups = [pending[first : first + days_at_once] for first in range(0, len(pending), days_at_once)]
+    fetches = [fetch_days(envelopes, group, max_per_day, with_undated=group is groups[0]) for group in groups]
+    _warn_of_hidden_facts(store, layout)
+    if force:
+        _empty_days(store, layout, days, now)
+
+    counters = LoadCounters()
+    for group, fetched in zip(groups, fetches):
+        with store.load() as load:
+            counters += add_envelopes(load, fetched, layout, needs_day=True)
+            load.append(layout.ledger, _ledger_entries(store.spark, group, now, whole=not max_per_day))
     log.info("Loaded %d days and skipped %d: %s", len(pending), len(skipped), counters)
+    if not counters.processed and counters.skipped + counters.failed + counters.undated:
+        log.warning("Every envelope was rejected. Check the format and the payload's key, then load again by force")
     return LoadReport(pending, skipped, counters)
 
 
-def fetch_days(envelopes: DataFrame, days: Sequence[date], max_per_day: int | None = None) -> DataFrame:
-    """The envelopes filed under the days. A cap applies before validation, so bad and repeated rows use up places."""
+def fetch_days(
+    envelopes: DataFrame, days: Sequence[date], max_per_day: int | None = None, with_undated: bool = False
+) -> DataFrame:
+    """The envelopes filed under the days and, if asked for, all that are filed under none.
+
+    A cap applies before validation, so bad and repeated rows use up places.
+    """
     if max_per_day and max_per_day < 0:
         raise ValueError(f"max_per_day must not be negative, got {max_per_day}")
     if not days:
         return envelopes.limit(0)
     filed_at, day = F.col("envelope_time"), utc_date("envelope_time")
     in_range = (filed_at >= instant(min(days))) & (filed_at < instant(max(days) + timedelta(days=1)))
-    fetched = envelopes.where(in_range & day.isin(list(days)))
+    is_fetched, is_extra = in_range & day.isin(list(days)), filed_at.isNull() & F.lit(with_undated)
     if not max_per_day:
-        return fetched
+        return envelopes.where(is_fetched | is_extra)
+    fetched = envelopes.where(is_fetched)
     # A day is too large for one task to rank, so its shares are cut down first.
     share = F.pmod(F.xxhash64("fetch_seq"), F.lit(shuffle_partitions(envelopes.sparkSession)))
     for group in ([day, share], [day]):
         fetched = first_per_key(fetched, group, F.desc("envelope_time"), "fetch_seq", count=max_per_day)
-    return fetched
+    return fetched.unionByName(envelopes.where(is_extra))
 
 
 def preview_days(fetched: DataFrame, stored_events: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -159,6 +173,20 @@ def reconcile(
     )
 
 
+def _warn_of_hidden_facts(store: Store, layout: Layout) -> None:
+    has_flat = store.has(FLAT.events)
+    if has_flat if layout is STAR else not has_flat and store.has(STAR.events):
+        log.warning("Reports read only the flat events of a store with both layouts; run migrate_normalized_store on it")
+
+
+def _empty_days(store: Store, layout: Layout, days: Sequence[date], now: datetime) -> None:
+    """The ledger goes first, so that any later run, forced or not, fills the days again."""
+    with store.load() as load:
+        load.append(layout.ledger, _ledger_entries(store.spark, days, now, whole=False))
+        for table in (layout.events, layout.resources):
+            load.empty(table, days)
+
+
 def _completed(ledger: DataFrame) -> DataFrame:
     """Ledger rows of finished days. A ledger without the ``complete`` flag lists only such days."""
     return ledger.where(F.coalesce("complete", F.lit(True)))
@@ -169,7 +197,7 @@ def _completed_among(ledger: DataFrame, days: Sequence[date]) -> set[date]:
     return {entry.ingested_date for entry in entries.select("ingested_date").collect()}
 
 
-def _ledger_entries(spark: SparkSession, days: Sequence[date], now: datetime, capped: bool) -> DataFrame:
+def _ledger_entries(spark: SparkSession, days: Sequence[date], now: datetime, whole: bool) -> DataFrame:
     is_over = F.col("ingested_date") < utc_date(instant(now))
     entries = listed_days(spark, days, "ingested_date")
-    return entries.withColumns({"execution_time": instant(now), "complete": is_over & F.lit(not capped)})
+    return entries.withColumns({"execution_time": instant(now), "complete": is_over & F.lit(whole)})

@@ -6,11 +6,11 @@ the first sighting of a caller or role fixes its attributes, and merging the sam
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.operators.ranking import first_per_key
-from auditloom.operators.skew import find_hot_keys, join_on, salted_join
+from auditloom.operators.skew import is_broadcast, join_on, salted_join
 from auditloom.session import shuffle_partitions
 from auditloom.sources.store import Load, Store
 from auditloom.sources.tables import EVENT_KEY, IDENTITIES, ISSUERS, VALUES, Table
@@ -36,6 +36,9 @@ NO_VALUE_ID = -(2**63)
 # those rows, so that such a pointer does not come to mean an unrelated new row.
 FRESH_IDS_ABOVE = 2**50
 
+# Spark's increasing ids hold a row's position within its task in this many bits, and the task above them.
+_POSITION_BITS = 33
+
 VALUE_KEY = ("dimension", "value_text")
 ISSUER_KEY = ("issuer_principal_id", "issuer_arn")
 ISSUER_ATTRIBUTES = (*ISSUER_KEY, "issuer_type", "issuer_name", "issuer_account")
@@ -54,22 +57,24 @@ def assign_value_ids(
         F.struct(F.lit(dimension).alias("dimension"), F.col(VALUE_ATTRIBUTES[dimension]).alias("value_text"))
         for dimension in dimensions
     ]
-    offered = deliveries.select(F.inline(F.array(*offers))).where(F.isnotnull("value_text")).distinct()
-    return _assign_ids(load, offered, load.store.read(VALUES), VALUE_KEY, "value_id")
+    offered = deliveries.select(F.inline(F.array(*offers))).where(F.isnotnull("value_text"))
+    return _assign_ids(load, offered, load.store.read(VALUES), VALUE_KEY, VALUES)
 
 
 def assign_identity_ids(load: Load, deliveries: DataFrame) -> DataFrame:
     """Each caller of the deliveries as first seen among them, with its ``identity_id`` and ``is_new``."""
     sightings = _with_caller_key(deliveries.select("fetch_seq", *CALLER_ATTRIBUTES))
-    offered = first_per_key(sightings, _CALLER_KEY, "fetch_seq")
-    return _assign_ids(load, offered, _stored_callers(load.store), _CALLER_KEY, "identity_id")
+    # Knowing the batch's true size lets Spark look a small one up without shuffling the stored callers.
+    offered = load.scratch.materialize(first_per_key(sightings, _CALLER_KEY, "fetch_seq"))
+    stored = join_on(load.store.look_up(IDENTITIES, offered), offered, _CREDENTIALS, "left_semi")
+    return _assign_ids(load, offered, _as_callers(stored, load.store), _CALLER_KEY, IDENTITIES)
 
 
 def assign_issuer_ids(load: Load, deliveries: DataFrame) -> DataFrame:
     """Each issuing role of the deliveries as first seen among them, with its ``issuer_id`` and ``is_new``."""
     sessions = deliveries.select("fetch_seq", *ISSUER_ATTRIBUTES).where(F.coalesce(*ISSUER_KEY).isNotNull())
     offered = first_per_key(sessions, ISSUER_KEY, "fetch_seq")
-    return _assign_ids(load, offered, load.store.read(ISSUERS), ISSUER_KEY, "issuer_id")
+    return _assign_ids(load, offered, load.store.read(ISSUERS), ISSUER_KEY, ISSUERS)
 
 
 def unseen(assigned: DataFrame) -> DataFrame:
@@ -79,7 +84,8 @@ def unseen(assigned: DataFrame) -> DataFrame:
 
 def unseen_callers(callers: DataFrame, values: DataFrame) -> dict[Table, DataFrame]:
     """The rows to append for new callers. They point to their invokers, so new values go with them."""
-    return {VALUES: unseen(values), IDENTITIES: _with_value_id(unseen(callers), values, INVOKER, "invoker_id")}
+    new_callers = unseen(callers)
+    return {VALUES: unseen(values), IDENTITIES: _with_value_id(new_callers, values, INVOKER, "invoker_id", new_callers)}
 
 
 def distinct_values(store: Store) -> DataFrame:
@@ -89,7 +95,8 @@ def distinct_values(store: Store) -> DataFrame:
 
 def distinct_callers(store: Store) -> DataFrame:
     """Each stored caller once, as its row with the lowest id has it."""
-    return first_per_key(_stored_callers(store), _CALLER_KEY, "identity_id").select(*CALLER_ATTRIBUTES, "identity_id")
+    callers = _as_callers(store.read(IDENTITIES), store)
+    return first_per_key(callers, _CALLER_KEY, "identity_id").select(*CALLER_ATTRIBUTES, "identity_id")
 
 
 def distinct_issuers(store: Store) -> DataFrame:
@@ -99,21 +106,20 @@ def distinct_issuers(store: Store) -> DataFrame:
 
 def with_identity_id(events: DataFrame, callers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add ``identity_id`` to the events made from some deliveries, given the ids assigned to their callers."""
-    hot = find_hot_keys(_with_caller_key(deliveries), _CALLER_KEY)
-    ids = callers.select(*_CALLER_KEY, "identity_id")
+    ids, hot = callers.select(*_CALLER_KEY, "identity_id"), _with_caller_key(deliveries)
     return salted_join(_with_caller_key(events), ids, _CALLER_KEY, "left", salt_by=EVENT_KEY, hot=hot).drop("_origin")
 
 
 def with_issuer_id(events: DataFrame, issuers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add ``issuer_id`` to the events made from some deliveries, given the ids assigned to their issuing roles."""
     ids = issuers.select(*ISSUER_KEY, "issuer_id")
-    return salted_join(events, ids, ISSUER_KEY, "left", salt_by=EVENT_KEY, hot=find_hot_keys(deliveries, ISSUER_KEY))
+    return salted_join(events, ids, ISSUER_KEY, "left", salt_by=EVENT_KEY, hot=deliveries)
 
 
-def with_value_ids(events: DataFrame, values: DataFrame) -> DataFrame:
-    """Add a fact's pointers to the lists of values, given the ids assigned to the events' values."""
+def with_value_ids(events: DataFrame, values: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add a fact's pointers to the events made from some deliveries, given the ids assigned to their values."""
     for dimension, pointer in VALUE_POINTERS.items():
-        events = _with_value_id(events, values, dimension, pointer)
+        events = _with_value_id(events, values, dimension, pointer, deliveries)
     return events.withColumns({pointer: F.coalesce(pointer, F.lit(NO_VALUE_ID)) for pointer in REQUIRED_POINTERS})
 
 
@@ -123,33 +129,35 @@ def resolve_facts(facts: DataFrame, values: DataFrame, identities: DataFrame, is
     An id that matches nothing gives nulls and drops no row; ``identity_known`` tells whether the caller was found. No
     side is forced to be broadcast, because callers grow with every temporary key.
     """
-    events, texts = facts, values.select("value_id", "value_text")
-    callers = identities.withColumn("identity_known", F.lit(True))
+    events, callers = _with_texts(facts, values, **VALUE_POINTERS), identities.withColumn("identity_known", F.lit(True))
     for pointer, rows in (("identity_id", callers), ("issuer_id", issuers)):
-        events = salted_join(events, rows, [pointer], "left", salt_by=EVENT_KEY, hot=find_hot_keys(facts, [pointer]))
-    for name, pointer in {**VALUE_POINTERS, "invoked_by": "invoker_id"}.items():
-        events = events.join(texts.toDF(pointer, name), pointer, "left").drop(pointer)
+        events = salted_join(events, rows, [pointer], "left", salt_by=EVENT_KEY, hot=facts)
+    events = _with_texts(events, values, invoked_by="invoker_id")
     return events.withColumn("identity_known", F.isnotnull("identity_known"))
 
 
-def _assign_ids(load: Load, offered: DataFrame, stored: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """Give each offered row, one per key, the lowest stored id of its key or else a fresh one, and ``is_new``.
+def _assign_ids(load: Load, offered: DataFrame, stored: DataFrame, keys: Sequence[str], table: Table) -> DataFrame:
+    """Give each offered key, whose rows must be alike, its lowest stored id or else a fresh one, and ``is_new``.
 
-    Fresh ids lie above all stored ones. Rows are spread over lanes that count in interleaved steps, so the ids are
-    certain to be unique without a single task numbering them all.
+    Fresh ids lie above all stored ones. Tasks count in interleaved steps, so the ids are certain to be unique without a
+    single task numbering them all. They are written down at once, as a task that ran again might deal them otherwise.
     """
-    # Knowing the batch's true size lets Spark look a small one up without shuffling the stored table.
-    offered = load.scratch.materialize(offered)
-    known = join_on(stored, offered.select(*keys), keys).groupBy(*keys).agg(F.min(id_column).alias("_stored_id"))
-    highest = F.greatest(stored.agg(F.max(id_column)).scalar(), F.lit(FRESH_IDS_ABOVE))
-    lanes = 4 * shuffle_partitions(offered.sparkSession)
-    position = F.row_number().over(Window.partitionBy("_lane").orderBy(F.desc("is_new"), *keys)).cast("long") - 1
+    id_column = next(iter(table.columns))
+    others = [name for name in offered.columns if name not in keys]
+    row_id, tasks = F.col("_row"), shuffle_partitions(offered.sparkSession)
+    task, position = F.shiftright(row_id, _POSITION_BITS), row_id.bitwiseAND(2**_POSITION_BITS - 1)
+    fresh_id = load.store.highest(table, id_column, FRESH_IDS_ABOVE) + 1 + position * tasks + task
     rows = (
-        join_on(offered, known, keys, "left")
-        .withColumns({"is_new": F.isnull("_stored_id"), "_lane": F.pmod(F.xxhash64(*keys), F.lit(lanes))})
-        .withColumn("_offset", position * lanes + F.col("_lane") + 1)
-        .withColumn(id_column, F.coalesce("_stored_id", highest + F.col("_offset")))
-        .drop("_stored_id", "_lane", "_offset")
+        offered.unionByName(stored.select(*keys, id_column), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.min(id_column).alias(id_column),
+            F.bool_or(F.isnull(id_column)).alias("is_offered"),
+            *(F.max(name).alias(name) for name in others),
+        )
+        .where("is_offered")
+        .withColumn("_row", F.monotonically_increasing_id())
+        .select(*offered.columns, F.isnull(id_column).alias("is_new"), F.coalesce(id_column, fresh_id).alias(id_column))
     )
     return load.scratch.materialize(rows)
 
@@ -159,12 +167,24 @@ def _with_caller_key(callers: DataFrame) -> DataFrame:
     return callers.withColumn("_origin", F.when(F.coalesce(*_CREDENTIALS).isNull(), F.to_json(F.array(*_ORIGIN))))
 
 
-def _stored_callers(store: Store) -> DataFrame:
-    invokers = store.read(VALUES).select("value_id", "value_text").toDF("invoker_id", "invoked_by")
-    return _with_caller_key(store.read(IDENTITIES).join(invokers, "invoker_id", "left"))
+def _as_callers(identities: DataFrame, store: Store) -> DataFrame:
+    return _with_caller_key(_with_texts(identities, store.read(VALUES), invoked_by="invoker_id"))
+
+
+def _with_texts(rows: DataFrame, values: DataFrame, **pointers: str) -> DataFrame:
+    """Replace pointers by the texts they point to. Most rows share a few values, so a list too large to send is salted."""
+    resolved, texts = rows, values.select("value_id", "value_text")
+    is_small = is_broadcast(texts)
+    for name, pointer in pointers.items():
+        named = texts.toDF(pointer, name)
+        if is_small:
+            resolved = resolved.join(named, pointer, "left")
+        else:
+            resolved = salted_join(resolved, named, [pointer], "left", salt_by=rows.columns[:1], hot=rows)
+    return resolved.drop(*pointers.values())
 
 
-def _with_value_id(rows: DataFrame, values: DataFrame, dimension: str, pointer: str) -> DataFrame:
+def _with_value_id(rows: DataFrame, values: DataFrame, dimension: str, pointer: str, like_rows: DataFrame) -> DataFrame:
     attribute = VALUE_ATTRIBUTES[dimension]
     ids = values.where(F.col("dimension") == dimension).select("value_text", "value_id").toDF(attribute, pointer)
-    return rows.join(ids, attribute, "left")
+    return salted_join(rows, ids, [attribute], "left", salt_by=["fetch_seq"], hot=like_rows)

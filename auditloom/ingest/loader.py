@@ -1,9 +1,8 @@
 """Adding a batch of envelopes to the store. Daily loads and streams both end up here."""
 
 import time
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,38 +20,57 @@ from auditloom.ingest.envelopes import (
     resource_rows,
     status_counts,
 )
-from auditloom.operators.pruning import ranges_covering
-from auditloom.session import cached, in_parallel
+from auditloom.operators.pruning import Range, summarize_hours
+from auditloom.session import in_parallel
 from auditloom.sources import tables
 from auditloom.sources.store import Load, Store
-from auditloom.sources.tables import DAY, EVENT_KEY, Table
+from auditloom.sources.tables import EVENT_KEY, Table
+
+# Gives new events their pointers to the dimensions.
+Linker = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Layout:
     """One way to store events.
 
-    ``new_rows`` takes a load, its batch's valid deliveries and its new events, and returns the rows to append to the
-    events table and to the dimensions that it points to.
+    ``add_dimensions`` takes a load and its valid deliveries, appends what the dimensions lack, and returns the function
+    that points events to them.
     """
 
     events: Table
     resources: Table
     ledger: Table
-    new_rows: Callable[[Load, DataFrame, DataFrame], dict[Table, DataFrame]]
+    add_dimensions: Callable[[Load, DataFrame], Linker]
 
 
 @dataclass(frozen=True)
 class LoadCounters:
-    """What a load saw. Every delivery counts, so repeats and events stored before are ``processed`` too."""
+    """What a load saw. Every delivery counts, so repeats and events stored before are ``processed`` too.
+
+    ``undated`` counts the envelopes that a load of days quarantined because they belong to none.
+    """
 
     processed: int = 0
     skipped: int = 0
     failed: int = 0
-    services_seen: int = 0
-    error_codes_seen: int = 0
+    undated: int = 0
+    services: frozenset[str] = frozenset()
+    error_codes: frozenset[str] = frozenset()
     elapsed_seconds: float = 0.0
 
+    def __add__(self, other: "LoadCounters") -> "LoadCounters":
+        pairs = zip(vars(self).values(), vars(other).values())
+        return LoadCounters(*(one | two if isinstance(one, frozenset) else one + two for one, two in pairs))
+
+    @property
+    def services_seen(self) -> int:
+        return len(self.services)
+
+    @property
+    def error_codes_seen(self) -> int:
+        return len(self.error_codes)
+
     @property
     def events_per_second(self) -> float:
         return self.processed / self.elapsed_seconds if self.elapsed_seconds else 0.0
@@ -62,59 +80,82 @@ class LoadCounters:
             f"{self.processed:,} processed, {self.skipped:,} skipped and {self.failed:,} failed "
             f"in {self.elapsed_seconds:.1f} s ({self.events_per_second:,.0f} events/s); "
             f"{self.services_seen} services and {self.error_codes_seen} error codes seen"
-        )
+        ) + (f"; {self.undated:,} without a readable time quarantined" if self.undated else "")
 
 
-def _flat_rows(load: Load, deliveries: DataFrame, events: DataFrame) -> dict[Table, DataFrame]:
+def _add_callers(load: Load, deliveries: DataFrame) -> Linker:
     invokers, callers = in_parallel(
         load.store.spark,
         lambda: dimensions.assign_value_ids(load, deliveries, [dimensions.INVOKER]),
         lambda: dimensions.assign_identity_ids(load, deliveries),
     )
-    linked = dimensions.with_identity_id(events, callers, deliveries)
-    return {tables.EVENTS: linked, **dimensions.unseen_callers(callers, invokers)}
 
+    def link(events: DataFrame) -> DataFrame:
+        return dimensions.with_identity_id(events, callers, deliveries)
+
+    load.append_in_turn(dimensions.unseen_callers(callers, invokers))
+    return link
 
-def _star_rows(load: Load, deliveries: DataFrame, events: DataFrame) -> dict[Table, DataFrame]:
+
+def _add_all_dimensions(load: Load, deliveries: DataFrame) -> Linker:
     values, callers, issuers = in_parallel(
         load.store.spark,
         lambda: dimensions.assign_value_ids(load, deliveries),
         lambda: dimensions.assign_identity_ids(load, deliveries),
         lambda: dimensions.assign_issuer_ids(load, deliveries),
     )
-    facts = (
-        events.transform(dimensions.with_identity_id, callers, deliveries)
-        .transform(dimensions.with_issuer_id, issuers, deliveries)
-        .transform(dimensions.with_value_ids, values)
-    )
-    unseen = {tables.ISSUERS: dimensions.unseen(issuers), **dimensions.unseen_callers(callers, values)}
-    return {tables.FACTS: facts, **unseen}
 
+    def link(events: DataFrame) -> DataFrame:
+        return (
+            events.transform(dimensions.with_identity_id, callers, deliveries)
+            .transform(dimensions.with_issuer_id, issuers, deliveries)
+            .transform(dimensions.with_value_ids, values, deliveries)
+        )
+
+    load.append_in_turn({tables.ISSUERS: dimensions.unseen(issuers), **dimensions.unseen_callers(callers, values)})
+    return link
 
-FLAT = Layout(tables.EVENTS, tables.RESOURCES, tables.LEDGER, _flat_rows)
-STAR = Layout(tables.FACTS, tables.FACT_RESOURCES, tables.FACT_LEDGER, _star_rows)
 
+FLAT = Layout(tables.EVENTS, tables.RESOURCES, tables.LEDGER, _add_callers)
+STAR = Layout(tables.FACTS, tables.FACT_RESOURCES, tables.FACT_LEDGER, _add_all_dimensions)
 
-def add_envelopes(
-    load: Load, envelopes: DataFrame, layout: Layout = FLAT, replacing_days: Collection[date] = ()
-) -> LoadCounters:
+
+def add_envelopes(load: Load, envelopes: DataFrame, layout: Layout = FLAT, needs_day: bool = False) -> LoadCounters:
     """Write the envelopes' new events with their resources, and quarantine the invalid envelopes.
 
-    An event that the store holds is never written again, so adding the same envelopes twice changes nothing. The
-    exception is ``replacing_days``: what the store held on them is given up, whether or not anything replaces it.
+    An event that the store holds is never written again, and is written only after all that belongs to it. So adding the
+    same envelopes twice changes nothing, and adding them again after a stop completes the work.
+
+    Payloads are parsed once, into a staging table, and events are deduplicated once. Of the stored events, only those
+    around the times of the batch are read.
 
-    Payloads are parsed once, and of the stored events only those around the times of the batch are read.
+    Args:
+        needs_day: quarantine the envelopes without an ``envelope_time`` too, and count them apart.
     """
-    started = time.monotonic()
-    with cached(check_envelopes(envelopes, [*EVENT_ATTRIBUTES, "resources"])) as checked:
-        counts = _count_outcomes(checked)
-        deliveries = accepted(checked)
-        stored = load.store.read(layout.events, ranges_covering(deliveries))
-        events = not_yet_stored(first_deliveries(deliveries), stored.where(~F.col(DAY).isin(list(replacing_days))))
-        rows = layout.new_rows(load, deliveries, events)
-        rows |= {layout.resources: resource_rows(events), tables.QUARANTINE: rejected(checked)}
-        load.append_all(rows, replacing_days)
-    return LoadCounters(**counts, elapsed_seconds=time.monotonic() - started)
+    started, store = time.monotonic(), load.store
+    checked = load.scratch.materialize(check_envelopes(envelopes, [*EVENT_ATTRIBUTES, "resources"], needs_day))
+    deliveries = accepted(checked)
+
+    def add_resources_of_new_events() -> tuple[LoadCounters, DataFrame]:
+        counters, ranges = _count_outcomes(checked, needs_day)
+        events = not_yet_stored(first_deliveries(deliveries), store.read(layout.events, ranges))
+        events = load.scratch.materialize(events)
+        load.append(layout.resources, missing_resources(resource_rows(events), store.read(layout.resources, ranges)))
+        return counters, events
+
+    (counters, events), link, _ = in_parallel(
+        store.spark,
+        add_resources_of_new_events,
+        lambda: layout.add_dimensions(load, deliveries),
+        lambda: load.append(tables.QUARANTINE, rejected(checked)),
+    )
+    load.append(layout.events, link(events))
+    return replace(counters, elapsed_seconds=time.monotonic() - started)
+
+
+def missing_resources(resources: DataFrame, stored: DataFrame) -> DataFrame:
+    """The resources of new events, less any that a load wrote before it stopped."""
+    return resources.join(stored, [*EVENT_KEY, "resource_index"], "left_anti")
 
 
 def store_totals(events: DataFrame) -> DataFrame:
@@ -128,7 +169,11 @@ def events_with_resource_counts(store: Store) -> DataFrame:
     return store.read(tables.EVENTS).join(counts, list(EVENT_KEY), "left").fillna(0, ["resource_count"])
 
 
-def _count_outcomes(checked: DataFrame) -> dict[str, int]:
-    seen = {"services_seen": F.col("event_source"), "error_codes_seen": non_empty("error_code")}
-    distinct = (F.count_distinct(F.when(F.isnull("reason"), value)).alias(name) for name, value in seen.items())
-    return checked.agg(*status_counts(), *distinct).first().asDict()
+def _count_outcomes(checked: DataFrame, needs_day: bool) -> tuple[LoadCounters, list[Range]]:
+    """The counters of some checked envelopes, and ranges that hold the times of the valid ones, from one aggregate."""
+    is_valid, is_undated = F.isnull("reason"), F.isnull("envelope_time") & F.lit(needs_day)
+    counted = {"status": F.when(~is_undated, F.col("status")), "event_time": F.when(is_valid, F.col("event_time"))}
+    seen = (F.collect_set(F.when(is_valid, value)) for value in (F.col("event_source"), non_empty("error_code")))
+    ranges, hours = summarize_hours(checked.withColumns(counted), *status_counts(), F.count_if(is_undated), *seen)
+    counters = (LoadCounters(*counts, frozenset(services), frozenset(codes)) for *counts, services, codes in hours)
+    return sum(counters, LoadCounters()), ranges

@@ -36,8 +36,9 @@ def on_days(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 
 def latest_days(events: DataFrame, count: int) -> DataFrame:
-    """The events of the latest ``count`` UTC days that have any. A job over the times alone finds those days first."""
-    days = events.select(time_slot("event_time", SECONDS_PER_DAY).alias("day")).distinct()
+    """The events of the latest ``count`` UTC days that have any. Where days are folders, no column is read to find them."""
+    day = F.unix_date(DAY) if DAY in events.columns else time_slot("event_time", SECONDS_PER_DAY)
+    days = events.select(day.alias("day")).distinct()
     latest = [row.day for row in days.orderBy(F.desc("day")).limit(count).collect()]
     return within(events, [(latest[-1] * MICROS_PER_DAY, (latest[0] + 1) * MICROS_PER_DAY - 1)] if latest else [])
 
@@ -69,12 +70,25 @@ def ranges_covering(events: DataFrame) -> list[Range]:
     With them, matching a batch against a store costs in proportion to the time that the batch covers and not to the
     size of the store, even when part of the batch is days late. A batch with over a year of hours gets one range.
     """
+    return summarize_hours(events)[0]
+
+
+def summarize_hours(events: DataFrame, *aggregates: Column) -> tuple[list[Range], list[tuple]]:
+    """``ranges_covering``, and from the same job some aggregates over each of the parts that it cuts the events into."""
     moment = F.unix_micros("event_time")
-    timed, bounds = events.where(F.isnotnull("event_time")), (F.min(moment).alias("start"), F.max(moment).alias("end"))
-    spans = timed.groupBy(time_slot("event_time", SECONDS_PER_HOUR)).agg(*bounds).take(MAX_HOURS + 1)
-    if len(spans) > MAX_HOURS:
-        spans = timed.agg(*bounds).collect()
-    return fewer_ranges(sorted((span.start, span.end) for span in spans), MAX_RANGES)
+    measures = (F.min(moment), F.max(moment), *aggregates)
+    per_hour = events.groupBy(time_slot("event_time", SECONDS_PER_HOUR).alias("hour")).agg(*measures).drop("hour")
+    parts = per_hour.take(MAX_HOURS + 1)
+    if len(parts) > MAX_HOURS:
+        parts = events.agg(*measures).collect()
+    spans = sorted((start, end) for start, end, *_ in parts if start is not None)
+    return fewer_ranges(spans, MAX_RANGES), [part[2:] for part in parts]
+
+
+def whole_hours(ranges: Sequence[Range]) -> list[Range]:
+    """The ranges widened to begin and end with an hour."""
+    hour = SECONDS_PER_HOUR * 1_000_000
+    return [(start // hour * hour, (end // hour + 1) * hour - 1) for start, end in ranges]
 
 
 def fewer_ranges(ranges: Sequence[Range], limit: int) -> list[Range]:

@@ -32,7 +32,7 @@ def stream_hourly_activity(
     """Keep each service's calls, writes and errors per hour up to date from the raw feed."""
     store = open_store(spark, store_dir)
     _catch_up(ingest.start_hourly_activity, store, read_envelopes(spark, data_dir), "fetch_seq", deliveries)
-    return store.read(tables.HOURLY_ACTIVITY)
+    return store.read(tables.HOURLY_ACTIVITY).drop(tables.DAY)
 
 
 def stream_denied_bursts(

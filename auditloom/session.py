@@ -37,11 +37,8 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Compression would add a third to the time it takes to fill a short-lived cache; and small partitions may be merged.
-_CACHE_SETTINGS = {
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+# Small partitions of a cache may be merged.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _CHANGING_SETTINGS = threading.Lock()
 _configured: WeakSet[SparkSession] = WeakSet()

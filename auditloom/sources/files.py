@@ -1,14 +1,10 @@
 """The few folder operations that DataFrames lack, on whichever file system a path names."""
 
-import threading
-import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# HDFS refuses to rename onto an existing file, but other file systems do not; this keeps one process's threads apart.
-_RENAMING = threading.Lock()
-
 
 class Files:
     """A session's view of its Hadoop-compatible file systems."""
@@ -43,21 +39,24 @@ class Files:
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that must be free."""
         system, location = self.locate(target)
-        with _RENAMING:
-            if not system.exists(location) and system.rename(self._path(source), location):
-                return
-        raise FileExistsError(target) if system.exists(location) else OSError(f"could not move {source} to {target}")
+        if system.exists(location):
+            raise FileExistsError(target)
+        if not system.rename(self._path(source), location):
+            raise OSError(f"could not move {source} to {target}")
 
-    def write_new(self, folder: str, name: str, text: str) -> None:
-        """Write a small file under a name that must be free. Readers see all of it or nothing."""
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        system, location = self.locate(draft)
-        stream = system.create(location, False)
-        try:
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file under a name that must be free."""
+        system, location = self.locate(path)
+        with closing(system.create(location, False)) as stream:
             stream.write(bytearray(text, "utf-8"))
-        finally:
-            stream.close()
-        self.move(draft, f"{folder}/{name}")
+
+    def read_text(self, path: str) -> str | None:
+        """The contents of a small file; None if there is none."""
+        system, location = self.locate(path)
+        if not system.exists(location):
+            return None
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system and path objects for a path."""

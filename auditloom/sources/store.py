@@ -1,28 +1,26 @@
-"""A folder of Parquet tables that loads only ever add to.
+"""A folder of plain Parquet tables, partitioned by UTC day, that loads append to::
 
-Audit data is evidence, so no file of a table is changed or removed once it is written. Every load writes its rows under
-a ``load_id`` partition of its own and then adds one record to the ``loads`` control table::
+    <root>/audit_events/event_date=2026-04-29/part-....parquet
 
-    <root>/audit_events/load_id=00000007-5f1c09aa/event_date=2026-04-29/part-....parquet
-    <root>/loads/00000007.json
+Audit data is evidence, so no file is changed or removed once it is written. Every row carries the ``load_id`` of the
+load that wrote it, which is that load's start in microseconds. Where a table is upserted, a key's row with the greatest
+``load_id`` holds. Where days were emptied to be loaded again, ``<table>_emptied`` says before which load.
 
-Readers select the partitions of recorded loads. A load that stops half-way is never seen, and one that finishes
-appears in all of its tables at once. A record can also say that the load replaces some days, or all, of a table.
+A table has one writer at a time, and there is no transaction across tables: a load is safe to repeat because it adds
+only what is missing, and writes its ledger last.
 """
 
-import json
-import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
+import time
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
-from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.times import utc_date
+from auditloom.operators.calendars import listed_days
 from auditloom.operators.pruning import Range, touches_day, within
 from auditloom.operators.ranking import first_per_key
 from auditloom.session import configure, in_parallel
@@ -30,36 +28,10 @@ from auditloom.sources.files import Files
 from auditloom.sources.tables import DAY, Table
 from auditloom.sources.workspace import Scratch
 
-_RECORD_SCHEMA = (
-    "number bigint, load_id string, history string, "
-    "tables map<string, struct<days: array<string>, replaces_days: array<string>, replaces_all: boolean>>"
-)
+LOAD_ID, KEY_HASH = "load_id", "key_hash"
 
-# The one "day" of a table that is not partitioned by day.
-_NO_DAY = ""
-
-
-class ConcurrentLoadError(RuntimeError):
-    """Another load into the same place finished first. The losing one changed nothing and can be run again."""
-
-
-@dataclass
-class _Contents:
-    """What a table consists of: the folders of loads, by day if it has days, and what is left of its history."""
-
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    has_history: bool = True
-    replaced_days: set[str] = field(default_factory=set)
-    replaced_folders: list[str] = field(default_factory=list)
-
-    def apply(self, change: dict, folder: str) -> None:
-        """Take in what one more load, which wrote to ``folder``, did to the table."""
-        self.has_history &= not change["replaces_all"]
-        self.replaced_days.update(change["replaces_days"])
-        for day in list(self.folders) if change["replaces_all"] else change["replaces_days"]:
-            self.replaced_folders += self.folders.pop(day, [])
-        for day in change["days"]:
-            self.folders.setdefault(day, []).append(folder if day == _NO_DAY else f"{folder}/{DAY}={day}")
+# Up to this many keys are looked up through Bloom filters; more would leave few row groups to skip.
+MAX_LOOKED_UP_KEYS = 2_000
 
 
 class Store:
@@ -75,15 +47,21 @@ class Store:
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
         self.files = Files(spark)
+        self._history_file = f"{self.root}/history.txt"
         history = self.files.absolute(str(history)) if history else None
         if history and not self.files.exists(history):
             raise FileNotFoundError(f"no history at {history}")
-        self._history = history if history and history != self.files.absolute(self.root) else None
-        self._records: list[dict] = []
+        is_given = history and history != self.files.absolute(self.root)
+        self._history = history if is_given else self.files.read_text(self._history_file)
+        self._highest_seen: dict[tuple[str, str], int] = {}
+
+    def folder(self, table: Table) -> str:
+        """Where the rows that loads add to a table are."""
+        return f"{self.root}/{table.name}"
 
     def has(self, table: Table) -> bool:
-        """Whether the history or any finished load holds the table."""
-        return any(table.name in record["tables"] for record in self._refresh()) or self._has_history(table)
+        """Whether the history holds the table, or a load has written it."""
+        return self.files.exists(self.folder(table)) or self._has_history(table)
 
     def read(self, table: Table, ranges: Sequence[Range] | None = None) -> DataFrame:
         """The table as it is now; later loads do not change the returned rows. A table never written is empty.
@@ -91,141 +69,147 @@ class Store:
         A table that is partitioned by day has the extra column ``event_date``, and filters on it skip whole folders.
         Given ``ranges`` of time, only their rows are returned, and other days' folders are not even listed.
         """
-        contents = self._contents(table)
-        days = [day for day in contents.folders if ranges is None or touches_day(ranges, day)]
-        folders = [folder for day in days for folder in contents.folders[day]]
-        parts = [self._read_loads(table, folders)] if folders else []
-        if contents.has_history and self._has_history(table):
-            parts.append(self._read_history(table, contents.replaced_days))
-        if not parts:
-            blank = [F.lit(None).cast(data_type).alias(name) for name, data_type in table.columns.items()]
-            return _with_day(self.spark.range(1).select(blank).limit(0), table)
-        rows = reduce(DataFrame.unionByName, parts)
-        if table.upsert_key and max(len(folders), len(parts)) > 1:
-            rows = first_per_key(rows, table.upsert_key, F.desc("load_id"))
-        return (rows if ranges is None else within(rows, ranges)).drop("load_id")
+        rows = self._current(table, self.appended(table, ranges))
+        return rows if ranges is None else within(rows, ranges)
+
+    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """At least the rows that agree with a ``wanted`` one in the table's ``looked_up_by`` columns."""
+        appended = self.appended(table)
+        if appended is not None:
+            hashes = [row[0] for row in wanted.select(_key_hash(table)).take(MAX_LOOKED_UP_KEYS + 1)]
+            if len(hashes) <= MAX_LOOKED_UP_KEYS:
+                appended = appended.where(f"{KEY_HASH} in ({', '.join(map(str, hashes)) or 'null'})")
+        return self._current(table, appended)
+
+    def highest(self, table: Table, column: str, floor: int) -> int:
+        """The greatest value of an integer column, or ``floor``. Files that an earlier call covered are skipped."""
+        floor = max(floor, self._highest_seen.get((table.name, column), floor))
+        above = self.read(table).select(column).where(F.col(column) > floor).orderBy(F.desc(column)).first()
+        self._highest_seen[table.name, column] = highest = above[0] if above else floor
+        return highest
+
+    def appended(self, table: Table, ranges: Sequence[Range] | None = None) -> DataFrame | None:
+        """All that loads wrote to a table, or to its days that touch ``ranges``, with ``load_id``. None if nothing."""
+        folder = self.folder(table)
+        if ranges is None:
+            paths = [folder] if self.files.exists(folder) else []
+        else:
+            days = self.files.names(folder, f"{DAY}=")
+            paths = [f"{folder}/{day}" for day in days if touches_day(ranges, day.removeprefix(f"{DAY}="))]
+        extras = [f"{LOAD_ID} bigint", *[f"{KEY_HASH} bigint"] * bool(table.looked_up_by)]
+        schema = ", ".join([table.schema, *extras, *[f"{DAY} date"] * bool(table.day_of)])
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths) if paths else None
 
     @contextmanager
     def load(self) -> Iterator["Load"]:
-        """Group writes so that they appear together when the block ends, or not at all if it fails.
-
-        Loads can run side by side if they write different tables, or different days. Otherwise the later to end fails.
-        """
-        seen = len(self._refresh())
+        """Give the writes in a block one ``load_id``, and a scratch folder for what they have in common."""
+        if self._history and not self.files.exists(self._history_file):
+            self.files.write_text(self._history_file, self._history)
         with Scratch(self.spark, "load") as scratch:
-            load = Load(self, f"{seen + 1:08d}-{uuid.uuid4().hex[:8]}", scratch)
-            yield load
-        if load.changes:
-            self._record(load, seen)
-
-    def compact(self, table: Table, days: Collection[date] | None = None) -> None:
-        """Rewrite a table, or some of its days, as evenly sized files, so that reads stay fast after many loads."""
-        with self.load() as load:
-            rows = self.read(table)
-            rows = rows.repartitionByRange(table.day_of) if table.day_of else rows.hint("rebalance")
-            if days is None:
-                load.replace(table, rows)
-            else:
-                load.append(table, rows.where(F.col(DAY).isin(list(days))), replacing_days=days)
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """The folders that later loads have replaced, for a retention policy to clear."""
-        return sorted(self._contents(table).replaced_folders)
-
-    def _record(self, load: "Load", seen: int) -> None:
-        """Add a load's record under the next free number, unless it collides with one after the first ``seen``."""
-        while True:
-            records = self._refresh()
-            if any(_collide(load.changes, other["tables"]) for other in records[seen:]):
-                raise ConcurrentLoadError(f"another load changed the same part of {self.root} while this one ran")
-            number = len(records) + 1
-            record = {"number": number, "load_id": load.load_id, "history": self._history, "tables": load.changes}
-            with suppress(FileExistsError):
-                self.files.write_new(f"{self.root}/loads", _record_name(number), json.dumps(record))
-                self._records = [*records, record]
-                return
-
-    def _refresh(self) -> list[dict]:
-        """The records of all finished loads. They are numbered without gaps, so only unseen ones need to be read."""
-        records, folder = self._records, f"{self.root}/loads"
-        unseen = takewhile(self.files.exists, (f"{folder}/{_record_name(n)}" for n in count(len(records) + 1)))
-        if first := next(unseen, None):
-            reader = self.spark.read.schema(_RECORD_SCHEMA).option("mode", "FAILFAST")
-            rows = sorted(reader.json([first, *unseen] if records else folder).collect(), key=lambda row: row.number)
-            self._records = records = records + [row.asDict(recursive=True) for row in rows]
-            self._history = self._history or records[-1]["history"]
-        return records
-
-    def _contents(self, table: Table) -> _Contents:
-        contents = _Contents()
-        for record in self._refresh():
-            if change := record["tables"].get(table.name):
-                contents.apply(change, f"{self.root}/{table.name}/load_id={record['load_id']}")
-        return contents
+            yield Load(self, time.time_ns() // 1_000, scratch)
+
+    def copy_to(self, root: str, tables: Sequence[Table]) -> "Store":
+        """A new store with the current rows of some tables in few, large files, and without a history."""
+        if self.files.exists(root):
+            raise FileExistsError(root)
+        copy = Store(self.spark, root)
+        with copy.load() as load:
+            for table in filter(self.has, tables):
+                rows = self.read(table)
+                load.append(table, rows if table.day_of else rows.hint("rebalance"))
+        return copy
+
+    def _current(self, table: Table, appended: DataFrame | None) -> DataFrame:
+        parts = [] if appended is None else [appended.drop(KEY_HASH)]
+        if self._has_history(table):
+            parts.append(self._read_history(table).withColumn(LOAD_ID, F.lit(0).cast("long")))
+        if not parts:
+            blank = [F.lit(None).cast(data_type).alias(name) for name, data_type in table.columns.items()]
+            return _with_day(self.spark.range(1).select(blank).limit(0), table)
+        rows = self._without_emptied(table, reduce(DataFrame.unionByName, parts))
+        if table.upsert_key and appended is not None:
+            rows = first_per_key(rows, [*table.upsert_key, *[DAY] * bool(table.day_of)], F.desc(LOAD_ID))
+        return rows.drop(LOAD_ID)
+
+    def _without_emptied(self, table: Table, rows: DataFrame) -> DataFrame:
+        folder = f"{self.folder(table)}_emptied"
+        if not self.files.exists(folder):
+            return rows
+        entries = self.spark.read.schema(f"{DAY} date, {LOAD_ID} bigint").parquet(folder)
+        first_loads = dict(entries.groupBy(DAY).max(LOAD_ID).collect())
+        rows = rows.where(F.col(LOAD_ID) >= first_loads.pop(None, 0))
+        if not first_loads:
+            return rows
+        first_load = F.map_from_arrays(F.lit(list(first_loads)), F.lit(list(first_loads.values())))[F.col(DAY)]
+        return rows.where(F.col(LOAD_ID) >= F.coalesce(first_load, F.lit(0)))
 
     def _has_history(self, table: Table) -> bool:
         if self._history:
             return Store(self.spark, self._history).has(table)
         return self.files.exists(f"{self.root}/{table.name}.parquet")
 
-    def _read_history(self, table: Table, replaced_days: Collection[str]) -> DataFrame:
+    def _read_history(self, table: Table) -> DataFrame:
         if self._history:
-            rows = Store(self.spark, self._history).read(table)
-        else:
-            rows = _with_day(self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}.parquet"), table)
-        if replaced_days:
-            rows = rows.where(~F.col(DAY).isin(sorted(map(date.fromisoformat, replaced_days))))
-        return rows.withColumn("load_id", F.lit(""))
-
-    def _read_loads(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = f"{table.schema}, load_id string" + (f", {DAY} date" if table.day_of else "")
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+            return Store(self.spark, self._history).read(table)
+        return _with_day(self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}.parquet"), table)
 
 
 class Load:
-    """The writes of one load; each table can be written once. Get one from ``Store.load``."""
+    """The writes of one load. Get one from ``Store.load``."""
 
-    def __init__(self, store: Store, load_id: str, scratch: Scratch):
+    def __init__(self, store: Store, load_id: int, scratch: Scratch):
         self.store = store
         self.load_id = load_id
         self.scratch = scratch
-        self.changes: dict[str, dict] = {}
 
-    def append(self, table: Table, rows: DataFrame, replacing_days: Collection[date] = ()) -> None:
+    def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. If it has an upsert key, they must differ in that key.
 
-        If the table is partitioned by day, the rows take the place of all that it held on ``replacing_days``.
+        In a table with days, each file gets a range of time of its own, so files are few and can be skipped by time.
         """
-        rows, folder = rows.select(*table.columns), self._folder(table)
+        rows = rows.select(*table.columns, F.lit(self.load_id).alias(LOAD_ID))
+        if table.looked_up_by:
+            rows = rows.withColumn(KEY_HASH, _key_hash(table))
         if table.day_of:
-            writer = _with_day(rows, table).sortWithinPartitions(DAY, table.day_of).write.partitionBy(DAY)
+            in_order = dict.fromkeys([table.day_of, next(iter(table.columns))])
+            rows = rows.repartitionByRange(*in_order).withColumn(DAY, utc_date(table.day_of))
+            writer = rows.sortWithinPartitions(DAY, table.day_of).write.partitionBy(DAY)
         else:
             writer = rows.write
-        for column in table.searched_by:
+        for column in (*table.searched_by, KEY_HASH):
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        writer.option("parquet.bloom.filter.adaptive.enabled", "true").parquet(folder)
-        days = [name.removeprefix(f"{DAY}=") for name in self.store.files.names(folder, f"{DAY}=")]
-        self.changes[table.name] = {
-            "days": days if table.day_of else [_NO_DAY],
-            "replaces_days": sorted(map(str, replacing_days)) if table.day_of else [],
-            "replaces_all": False,
-        }
-
-    def append_all(self, rows: Mapping[Table, DataFrame], replacing_days: Collection[date] = ()) -> None:
+        self._add_files(writer.option("parquet.bloom.filter.adaptive.enabled", "true"), self.store.folder(table))
+
+    def append_all(self, rows: Mapping[Table, DataFrame]) -> None:
         """``append`` to several tables at the same time."""
-        in_parallel(self.store.spark, *(partial(self.append, *entry, replacing_days) for entry in rows.items()))
+        in_parallel(self.store.spark, *(partial(self.append, *entry) for entry in rows.items()))
+
+    def append_in_turn(self, rows: Mapping[Table, DataFrame]) -> None:
+        """``append`` to one table after the other, so that a stop leaves no row whose target is missing."""
+        for entry in rows.items():
+            self.append(*entry)
+
+    def empty(self, table: Table, days: Sequence[date] | None = None) -> None:
+        """Give up what the history and earlier loads hold of a table, or of some of its days. The files stay."""
+        spark = self.store.spark
+        if self.store.has(table):
+            entries = spark.sql(f"select date(null) as {DAY}") if days is None else listed_days(spark, days, DAY)
+            entries = entries.withColumn(LOAD_ID, F.lit(self.load_id)).coalesce(1)
+            self._add_files(entries.write, f"{self.store.folder(table)}_emptied")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Write rows in place of the whole table."""
+        self.empty(table)
         self.append(table, rows)
-        self.changes[table.name]["replaces_all"] = True
 
     def written(self, table: Table) -> DataFrame:
-        """The rows that this load wrote to a table, read back from their files."""
-        return self.store.spark.read.schema(table.schema).parquet(self._folder(table)).select(*table.columns)
+        """The rows that this load has written to a table, read back from their files."""
+        return self.store.appended(table).where(F.col(LOAD_ID) == self.load_id).select(*table.columns)
 
-    def _folder(self, table: Table) -> str:
-        return f"{self.store.root}/{table.name}/load_id={self.load_id}"
+    def _add_files(self, writer: DataFrameWriter, folder: str) -> None:
+        # Under the usual attempt number, Hadoop would also publish the finished tasks of a write that was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", self.load_id % 2**31)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").mode("append").parquet(folder)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -236,17 +220,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return store.read(table)
 
 
-def _collide(mine: Mapping[str, dict], theirs: Mapping[str, dict]) -> bool:
-    """Whether two loads' changes reach the same day of a table, or the same table that has no days."""
-    for one, other in ((mine[name], theirs[name]) for name in mine.keys() & theirs.keys()):
-        shared_days = {*one["days"], *one["replaces_days"]} & {*other["days"], *other["replaces_days"]}
-        if shared_days or one["replaces_all"] or other["replaces_all"]:
-            return True
-    return False
-
-
-def _record_name(number: int) -> str:
-    return f"{number:08d}.json"
+def _key_hash(table: Table) -> Column:
+    return F.xxhash64(*table.looked_up_by)
 
 
 def _with_day(rows: DataFrame, table: Table) -> DataFrame:

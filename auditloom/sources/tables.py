@@ -16,6 +16,7 @@ class Table:
         day_of: the timestamp whose UTC day, ``event_date``, partitions the table and orders its files.
         upsert_key: if given, a row replaces the rows of earlier loads that have the same key.
         searched_by: columns with too many values for statistics to help, which get Parquet Bloom filters.
+        looked_up_by: a key of several columns, whose hash is stored with a Bloom filter.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Table:
     day_of: str | None = None
     upsert_key: tuple[str, ...] = ()
     searched_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -70,13 +72,14 @@ ENVELOPES = Table(
     },
 )
 
+# Two exports can use the same numbers, so what is set aside is told apart by its contents as well.
 QUARANTINE = Table(
     "quarantine",
     {**ENVELOPES.columns, **typed("string", "status", "reason"), "copies": "bigint"},
-    upsert_key=("fetch_seq",),
+    upsert_key=tuple(name for name in ENVELOPES.columns if name != "fetched_at"),
 )
 
-UNREADABLE_PAGES = Table("unreadable_pages", LOOKUP_PAGES.columns, upsert_key=("page_id",))
+UNREADABLE_PAGES = Table("unreadable_pages", LOOKUP_PAGES.columns, upsert_key=("page_id", "body"))
 
 # The flat store: every event carries its own attributes, so analyses need no joins.
 
@@ -124,6 +127,7 @@ FACTS = Table(
 
 FACT_RESOURCES = replace(RESOURCES, name="fact_resources")
 FACT_LEDGER = replace(LEDGER, name="fact_ingestion_log")
+REJECTED_FACTS = Table("rejected_facts", FACTS.columns, upsert_key=EVENT_KEY)
 
 VALUES = Table("dimension_values", {"value_id": "bigint", "dimension": "string", "value_text": "string"})
 
@@ -135,6 +139,7 @@ IDENTITIES = Table(
         "access_key_id": "string",
         "invoker_id": "bigint",
     },
+    looked_up_by=("principal_id", "identity_arn", "access_key_id"),
 )
 
 ISSUERS = Table(
@@ -159,11 +164,16 @@ FINDINGS = Table(
     },
 )
 
-COUNTED_EVENTS = Table("hourly_activity_events", _KEY, day_of="event_time")
+COUNTED_EVENTS = Table(
+    "hourly_activity_events",
+    {**_KEY, "event_source": "string", "read_only": "boolean", "error_code": "string"},
+    day_of="event_time",
+)
 
 HOURLY_ACTIVITY = Table(
     "hourly_activity",
     {"hour_start": "timestamp", "event_source": "string", **typed("bigint", "calls", "write_calls", "errors")},
+    day_of="hour_start",
     upsert_key=("hour_start", "event_source"),
 )
 
@@ -197,7 +207,7 @@ BY_NAME = {
     for table in (
         LOOKUP_PAGES, ENVELOPES, QUARANTINE, UNREADABLE_PAGES,
         EVENTS, RESOURCES, LEDGER,
-        FACTS, FACT_RESOURCES, FACT_LEDGER, VALUES, IDENTITIES, ISSUERS,
+        FACTS, FACT_RESOURCES, FACT_LEDGER, REJECTED_FACTS, VALUES, IDENTITIES, ISSUERS,
         NORMALIZED_EVENTS, NORMALIZED_RESOURCES, FINDINGS,
         COUNTED_EVENTS, HOURLY_ACTIVITY, DENIED_BURSTS, REQUEST_STATES, MISSING_AFTER_CREATE,
     )

@@ -15,8 +15,7 @@ from auditloom.functions.measures import count_as
 from auditloom.functions.times import hour_start
 from auditloom.ingest.envelopes import normalize, not_yet_stored
 from auditloom.ingest.loader import FLAT, Layout, add_envelopes
-from auditloom.operators.pruning import ranges_covering
-from auditloom.session import cached
+from auditloom.operators.pruning import ranges_covering, whole_hours
 from auditloom.sources.store import Load, Store
 from auditloom.sources.tables import COUNTED_EVENTS, HOURLY_ACTIVITY
 from auditloom.streaming.feeds import start_loading
@@ -36,17 +35,21 @@ def start_hourly_activity(envelopes: DataFrame, store: Store, *, interval: str |
 
 
 def add_hourly_activity(load: Load, envelopes: DataFrame) -> None:
-    """Add the events that were not counted before to the calls, writes and errors of their own hour and service."""
-    hour, measures = list(HOURLY_ACTIVITY.upsert_key), ("calls", "write_calls", "errors")
-    with cached(normalize(envelopes, ["event_source", "read_only", "error_code"])) as events:
-        new = not_yet_stored(events, load.store.read(COUNTED_EVENTS, ranges_covering(events)))
-        added = new.groupBy(hour_start("event_time").alias("hour_start"), "event_source").agg(
+    """Remember the events that are new, and count the calls, writes and errors of the batch's hours and services anew.
+
+    Counting again, rather than adding on, is what makes a batch that stopped half-way safe to repeat.
+    """
+    store, hour = load.store, [hour_start("event_time").alias("hour_start"), "event_source"]
+    events = load.scratch.materialize(normalize(envelopes, ["event_source", "read_only", "error_code"]))
+    ranges = ranges_covering(events)
+    load.append(COUNTED_EVENTS, not_yet_stored(events, store.read(COUNTED_EVENTS, ranges)))
+    totals = (
+        store.read(COUNTED_EVENTS, whole_hours(ranges))
+        .groupBy(hour)
+        .agg(
             count_as("calls"),
             F.count_if(~F.col("read_only")).alias("write_calls"),
             F.count("error_code").alias("errors"),
         )
-        before = load.store.read(HOURLY_ACTIVITY).select(*hour, F.struct(*measures).alias("before"))
-        totals = added.join(before, hour, "left").withColumns(
-            {name: F.col(name) + F.coalesce(F.col("before")[name], F.lit(0)) for name in measures}
-        )
-        load.append_all({COUNTED_EVENTS: new, HOURLY_ACTIVITY: totals})
+    )
+    load.append(HOURLY_ACTIVITY, totals.join(events.select(hour).distinct(), list(HOURLY_ACTIVITY.upsert_key)))

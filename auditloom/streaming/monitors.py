@@ -3,12 +3,9 @@
 Each keeps its working state in Spark's state store and upserts the rows that a batch changed, so the cost of a batch
 follows its own size and repeating one is harmless.
 
-By default no event is too late to count, so the state only grows. A feed whose delay has a known bound can give it as
-``max_lateness``: older state is then let go, and events that come later still may be missed.
+No event is too late to count, so the state, which is kept on disk, only grows.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,9 +21,7 @@ from auditloom.sources.tables import DENIED_BURSTS, MISSING_AFTER_CREATE, REQUES
 from auditloom.streaming.feeds import start_loading
 
 
-def denied_bursts(
-    events: DataFrame, minutes: int = 10, threshold: int = 5, max_lateness: timedelta | None = None
-) -> DataFrame:
+def denied_bursts(events: DataFrame, minutes: int = 10, threshold: int = 5) -> DataFrame:
     """The addresses with more than ``threshold`` denied calls in a window of the clock. Works on batches and streams.
 
     A stream cannot count distinct values, so a caller's first denial in a window is sent in again as a row of its own.
@@ -34,8 +29,6 @@ def denied_bursts(
     """
     window_start = F.timestamp_seconds(time_slot("event_time", minutes * 60) * (minutes * 60))
     denied = named(events).where(is_access_denied()).withColumn("window_start", window_start)
-    if max_lateness is not None:
-        denied = denied.withWatermark("window_start", _as_interval(max_lateness + timedelta(minutes=minutes)))
     window = ["source_ip", "window_start"]
     callers = denied.where(is_set("identity_arn")).select(*window, "identity_arn").dropDuplicates()
     return (
@@ -74,16 +67,9 @@ def start_request_states(events: DataFrame, store: Store, *, interval: str | Non
 
 
 def start_missing_after_create(
-    events: DataFrame,
-    store: Store,
-    *,
-    interval: str | None = None,
-    seconds: int = 60,
-    max_lateness: timedelta | None = None,
+    events: DataFrame, store: Store, *, interval: str | None = None, seconds: int = 60
 ) -> StreamingQuery:
     """Record each bucket reported missing soon after its creation, whichever of the two events arrives first."""
-    if max_lateness is not None:
-        events = events.withWatermark("event_time", _as_interval(max_lateness))
     return _start_upserting(create_then_not_found(events, seconds), store, MISSING_AFTER_CREATE, "append", interval)
 
 
@@ -91,8 +77,3 @@ def _start_upserting(rows: DataFrame, store: Store, table: Table, mode: str, int
     return start_loading(
         rows, store, table.name, lambda load, batch: load.append(table, batch), output_mode=mode, interval=interval
     )
-
-
-def _as_interval(delay: timedelta) -> str:
-    """Spark counts a row right at the watermark as late, so a second is added to the longest delay that is allowed."""
-    return f"{int(delay.total_seconds()) + 1} seconds"

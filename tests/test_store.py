@@ -2,14 +2,16 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from auditloom import Store
 from auditloom.operators.pruning import after, on_days, ranges_covering
-from auditloom.sources.store import ConcurrentLoadError, read_table
+from auditloom.session import using_settings
+from auditloom.sources.store import read_table
 from auditloom.sources.tables import Table
 from auditloom.sources.workspace import CHECKPOINT_SETTING, Scratch, materialize, shared_folder
-from tests.support import at, files_in, frame, values
+from tests.support import at, files_in, frame, rows_read_by, values
 
 DAY = 86_400
 NOTES = Table("notes", {"event_time": "timestamp", "text": "string"}, day_of="event_time")
@@ -24,9 +26,11 @@ def totals(spark, *pairs):
     return frame(spark, TOTALS.schema, [{"key": key, "total": total} for key, total in pairs])
 
 
-def append(store, table, rows, **options):
+def append(store, table, rows, replacing_days=None):
     with store.load() as load:
-        load.append(table, rows, **options)
+        if replacing_days:
+            load.empty(table, replacing_days)
+        load.append(table, rows)
 
 
 def test_a_table_never_written_is_empty_but_a_wrong_folder_is_an_error(spark, store):
@@ -45,15 +49,29 @@ def test_rows_are_partitioned_by_utc_day(spark, store):
     assert folders == {"event_date=2026-04-20", "event_date=2026-04-21"}
 
 
-def test_a_load_appears_whole_or_not_at_all(spark, store):
-    with pytest.raises(KeyboardInterrupt), store.load() as load:
-        load.append(NOTES, notes(spark, lost=0))
-        raise KeyboardInterrupt
-    with store.load() as load:
-        load.append_all({NOTES: notes(spark, kept=0), TOTALS: totals(spark, ("a", 1))})
-        assert not Store(spark, store.root).has(NOTES)
-    assert values(read_table(spark, store.root, NOTES), "text") == ["kept"]
-    assert values(read_table(spark, store.root, TOTALS)) == [("a", 1)]
+def test_plain_spark_reads_a_table(spark, store):
+    append(store, NOTES, notes(spark, a=0, b=1))
+    append(store, NOTES, notes(spark, c=1))
+    assert values(spark.read.parquet(f"{store.root}/notes").drop("load_id")) == values(store.read(NOTES))
+
+
+def test_the_finished_tasks_of_a_killed_write_are_never_published(spark, store):
+    left_behind = f"{store.root}/notes/_temporary/0/task_202604200000_0001_m_000000/event_date=2026-04-20"
+    notes(spark, lost=0).write.parquet(left_behind)
+    assert store.read(NOTES).isEmpty()
+    append(store, NOTES, notes(spark, kept=0))
+    assert values(store.read(NOTES), "text") == ["kept"]
+
+
+def test_the_files_of_a_load_cover_separate_times(spark, store):
+    scattered = frame(spark, NOTES.schema, [{"event_time": at(second * 97)} for second in range(2_000)]).repartition(8)
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        append(store, NOTES, scattered)
+    times = (pq.read_table(path)["event_time"].to_pylist() for path in Path(store.root).glob("notes/*/*.parquet"))
+    by_file = sorted(times)
+    days, tasks = 3, 8
+    assert tasks <= len(by_file) < tasks + days
+    assert [time for file in by_file for time in file] == [at(second * 97) for second in range(2_000)]
 
 
 def test_replacing_days_hides_history_and_earlier_loads_but_touches_no_file(spark, tmp_path):
@@ -93,19 +111,20 @@ def test_the_latest_row_of_a_key_wins(spark, store):
     assert values(store.read(TOTALS)) == [(None, 2), ("a", 1), ("b", 2)]
 
 
-@pytest.mark.parametrize(("days", "freed"), [(None, ["20", "21", "21"]), ([date(2026, 4, 21)], ["21", "21"])])
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store, days, freed):
-    append(store, NOTES, notes(spark, a=0, b=1))
-    append(store, NOTES, notes(spark, c=1))
-    assert store.unused_folders(NOTES) == []
+def test_a_copy_holds_the_current_rows_and_nothing_else(spark, store, tmp_path):
+    append(store, NOTES, notes(spark, a=0, replaced=1))
+    append(store, NOTES, notes(spark, b=0, c=1), replacing_days=[date(2026, 4, 21)])
+    for total in (1, 2):
+        append(store, TOTALS, totals(spark, ("a", total)))
+    before = files_in(store.root)
 
-    store.compact(NOTES, days)
-    with store.load() as running:
-        running.append(NOTES, notes(spark, d=0))
-        unused = store.unused_folders(NOTES)
-    assert [folder[-2:] for folder in unused] == freed
-    assert values(store.read(NOTES), "text") == ["a", "b", "c", "d"]
-    assert not any(folder in path for folder in unused for path in store.read(NOTES).inputFiles())
+    copy = store.copy_to(str(tmp_path / "copy"), [NOTES, TOTALS])
+    assert values(spark.read.parquet(copy.folder(NOTES)), "text") == ["a", "b", "c"]
+    assert values(spark.read.parquet(copy.folder(TOTALS)), "total") == [2]
+    assert len(copy.read(NOTES).inputFiles()) == 2
+    assert files_in(store.root) == before
+    with pytest.raises(FileExistsError):
+        store.copy_to(copy.root, [NOTES])
 
 
 def test_a_read_of_some_times_lists_no_other_days(spark, store):
@@ -115,28 +134,20 @@ def test_a_read_of_some_times_lists_no_other_days(spark, store):
     assert len(narrowed.inputFiles()) == 1
 
 
-def test_loads_conflict_only_over_the_same_part_of_a_table(spark, store):
-    other_writer = Store(spark, store.root)
-    with store.load() as load:
-        load.append(NOTES, notes(spark, slow=0))
-        append(other_writer, TOTALS, totals(spark, ("a", 1)))
-        append(other_writer, NOTES, notes(spark, another_day=1))
-    with pytest.raises(ConcurrentLoadError), store.load() as load:
-        load.append(NOTES, notes(spark, loser=0))
-        append(other_writer, NOTES, notes(spark, winner=0))
-    with pytest.raises(ConcurrentLoadError), store.load() as load:
-        load.append(NOTES, notes(spark), replacing_days=[date(2026, 4, 22)])
-        append(other_writer, NOTES, notes(spark, not_to_be_lost=2))
-    with pytest.raises(ConcurrentLoadError), store.load() as load:
-        load.append(TOTALS, totals(spark, ("b", 1)))
-        append(other_writer, TOTALS, totals(spark, ("a", 2)))
-    assert values(store.read(NOTES), "text") == ["another_day", "not_to_be_lost", "slow", "winner"]
-    assert values(store.read(TOTALS)) == [("a", 2)]
+def test_a_few_keys_are_looked_up_without_reading_the_other_files(spark, store):
+    numbered = Table("numbered", {"total": "int", "key": "string"}, looked_up_by=("key",))
+    for first in (0, 1_000, 2_000):
+        append(store, numbered, totals(spark, *((f"k{n}", n) for n in range(first, first + 1_000))).coalesce(1))
+    found = store.look_up(numbered, totals(spark, ("k1500", 0), ("unknown", 0)))
+    assert values(found, "total") == [1_500]
+    assert rows_read_by(spark, found.collect) <= 1_000
+    assert store.highest(numbered, "total", 0) == 2_999
+    assert rows_read_by(spark, lambda: store.highest(numbered, "total", 0)) == 0
 
 
 def test_time_filters_do_not_open_other_days(spark, store):
     append(store, NOTES, notes(spark, early=0, late=2))
-    for path in Path(store.root).glob("notes/*/event_date=2026-04-20/*.parquet"):
+    for path in Path(store.root).glob("notes/event_date=2026-04-20/*.parquet"):
         path.write_text("damaged on purpose, so that reading it would fail")
     assert values(after(store.read(NOTES), at(DAY)), "text") == ["late"]
     assert values(on_days(store.read(NOTES), date(2026, 4, 22), date(2026, 4, 22)), "text") == ["late"]

@@ -1,35 +1,38 @@
-from datetime import timedelta
-from pathlib import Path
+from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from auditloom import Store
-from auditloom.ingest.loader import events_with_resource_counts
+from auditloom.ingest.loader import add_envelopes, events_with_resource_counts
 from auditloom.plans import streams
 from auditloom.plans.catalog import read_sql
 from auditloom.plans.inputs import read_events
 from auditloom.sources import tables
-from auditloom.sources.files import Files
 from auditloom.streaming import ingest, monitors
 from auditloom.streaming.feeds import read_arrivals, replay
-from tests.support import assert_same_rows, at, envelope, envelopes, event, events, run_sql, values
+from tests.support import assert_same_rows, at, envelope, envelopes, event, events, rows_read_by, run_sql, values
 
-YEAR = 365 * 86_400
+DAY = 86_400
+YEAR = 365 * DAY
 
 
 @pytest.fixture
-def stop_after_second_load(monkeypatch):
+def stop_after_second_load(monkeypatch) -> list[int]:
     """Make a stream fail once at the worst moment: its second batch is stored, but not yet checkpointed."""
-    write_new = Files.write_new
-
-    def write_then_fail(files, folder, name, text):
-        write_new(files, folder, name, text)
-        if name == "00000002.json":
+    open_load, finished = Store.load, []
+
+    @contextmanager
+    def load_then_fail(store):
+        with open_load(store) as load:
+            yield load
+        finished.append(load.load_id)
+        if len(finished) == 2:
             raise OSError("lost the connection")
 
-    monkeypatch.setattr(Files, "write_new", write_then_fail)
+    monkeypatch.setattr(Store, "load", load_then_fail)
+    return finished
 
 
 @pytest.mark.parametrize(
@@ -37,14 +40,13 @@ def stop_after_second_load(monkeypatch):
     [streams.ingest_stream, streams.stream_hourly_activity, streams.stream_request_chains],
     ids=lambda job: job.__name__,
 )
-@pytest.mark.usefixtures("stop_after_second_load")
-def test_a_stream_resumes_without_loss_or_duplicates(spark, messy_dir, tmp_path, job):
+def test_a_stream_resumes_without_loss_or_duplicates(spark, messy_dir, tmp_path, job, stop_after_second_load):
     with pytest.raises(StreamingQueryException):
         job(spark, messy_dir, store_dir=str(tmp_path))
     result = job(spark, messy_dir, store_dir=str(tmp_path))
     assert_same_rows(result.toArrow(), run_sql(messy_dir, read_sql(job.__name__)))
     three_batches_and_one_repeat = 4
-    assert len(list(Path(tmp_path, "loads").glob("*.json"))) == three_batches_and_one_repeat
+    assert len(stop_after_second_load) == three_batches_and_one_repeat
 
 
 @pytest.mark.parametrize(
@@ -103,6 +105,21 @@ def test_a_running_monitor_updates_its_table_as_files_arrive(spark, store, tmp_p
     assert states == [[], [(2, "Denied")]]
 
 
+@pytest.mark.parametrize("write", [add_envelopes, ingest.add_hourly_activity], ids=lambda write: write.__name__)
+def test_a_batch_reads_no_more_as_old_days_pile_up(spark, store, write):
+    def deliver(days: range, per_day: int):
+        numbers = [(day * DAY + second) for day in days for second in range(per_day)]
+        batch = envelopes(spark, *(envelope(n, str(n), n, access_key_id=f"key-{n}") for n in numbers))
+        with store.load() as load:
+            write(load, batch)
+
+    deliver(range(1), 10)
+    early = rows_read_by(spark, lambda: deliver(range(1, 2), 10))
+    deliver(range(2, 22), 100)
+    deliver(range(22, 23), 10)
+    assert 0 < rows_read_by(spark, lambda: deliver(range(23, 24), 10)) <= early + 20
+
+
 @pytest.mark.parametrize(
     ("start", "table"),
     [
@@ -110,18 +127,15 @@ def test_a_running_monitor_updates_its_table_as_files_arrive(spark, store, tmp_p
         (monitors.start_missing_after_create, tables.MISSING_AFTER_CREATE),
     ],
 )
-def test_a_limit_on_lateness_frees_old_state_and_loses_nothing_within_it(spark, store, tmp_path, start, table):
+def test_a_year_late_event_completes_an_incident(spark, store, tmp_path, start, table):
     def incident(seconds):
         bucket = {"request_parameters": {"bucketName": "b"}}
         denials = [event(seconds + 599, error_code="AccessDenied", identity_arn="ana")] * 6
-        return [event(seconds, "CreateBucket", **bucket), event(seconds + 1, error_code="NoSuch", **bucket), *denials]
+        return [event(seconds + 1, error_code="NoSuch", **bucket), *denials, event(seconds, "CreateBucket", **bucket)]
 
-    inbox, freed = str(tmp_path / "inbox"), 0
-    for delivery in (incident(0) + incident(YEAR), incident(YEAR - 3_600)):
+    inbox, found = str(tmp_path / "inbox"), []
+    for delivery in (incident(0)[:4] + incident(YEAR), incident(0)[4:]):
         events(spark, *delivery).write.mode("append").parquet(inbox)
-        arrivals = read_arrivals(spark, inbox, tables.EVENTS.schema)
-        query = start(arrivals, store, max_lateness=timedelta(seconds=3_600 + 599))
-        query.awaitTermination()
-        freed += sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
-    assert store.read(table).count() == 3
-    assert freed >= 2
+        start(read_arrivals(spark, inbox, tables.EVENTS.schema), store).awaitTermination()
+        found.append(store.read(table).count())
+    assert found == [1, 2]
