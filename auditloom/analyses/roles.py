@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.analyses.selection import named, newest
-from auditloom.functions.classifiers import is_authorization_error, is_permission_change, is_role_assumption
-from auditloom.functions.columns import is_set, is_true
+from auditloom.functions.classifiers import can_grant_access, is_refusal, is_role_assumption
+from auditloom.functions.columns import first_match, is_set, is_true
 from auditloom.functions.json_fields import json_string, may_hold, with_json
 from auditloom.functions.measures import count_as, merged_seen_range, seen_range
 from auditloom.functions.text import equals_any, sorted_list
@@ -90,16 +90,18 @@ def credential_lineage(events: DataFrame) -> DataFrame:
     and used many times never produces their pairs. A service is counted once, at its last call.
     """
     assumptions = with_json(granted_assumptions(events), "request_parameters", role_arn=json_string("roleArn"))
-    uses = events.where(is_set("access_key_id")).withColumnRenamed("access_key_id", "issued_key")
-    calls = uses.select(
-        "issued_key", "event_time", F.lit(1).alias("calls"), is_set("error_code").cast("int").alias("errors")
+    assumptions = assumptions.select("issued_key", "event_time", "event_id", "identity_arn", "role_arn")
+    assumptions = materialize(assumptions, "assumptions")
+    keyed = events.where(is_set("access_key_id")).withColumnRenamed("access_key_id", "issued_key")
+    uses = materialize(
+        salted_join(keyed, assumptions.select("issued_key").distinct(), ["issued_key"], salt_by=["event_id"])
+        .groupBy("issued_key", "event_source", "event_time")
+        .agg(count_as("calls"), F.count("error_code").alias("errors")),
+        "key-uses",
     )
     last_calls = uses.groupBy("issued_key", "event_source").agg(F.max("event_time").alias("event_time"))
-    marks = (
-        assumptions.select("issued_key", "event_time", "event_id", "identity_arn", "role_arn")
-        .unionByName(calls, allowMissingColumns=True)
-        .unionByName(last_calls.withColumn("services", F.lit(1)), allowMissingColumns=True)
-    )
+    moments = assumptions.unionByName(uses, allowMissingColumns=True)
+    marks = moments.unionByName(last_calls.withColumn("services", F.lit(1)), allowMissingColumns=True)
     counts = ("calls", "services", "errors")
     is_assumption, called_at = is_set("event_id"), F.when(is_set("calls"), F.col("event_time"))
     timeline = along_timelines(
@@ -107,7 +109,7 @@ def credential_lineage(events: DataFrame) -> DataFrame:
         ["issued_key"],
         ties=[is_assumption],
         backwards=True,
-        hot=find_hot_keys(uses, ["issued_key"]),
+        hot=find_hot_keys(moments, ["issued_key"]),
         **{name: Running(F.sum, F.coalesce(name, F.lit(0))) for name in counts},
         first_call=Running(F.min, called_at),
         last_call=Running(F.max, called_at),
@@ -139,30 +141,34 @@ def role_chain_origins(events: DataFrame) -> DataFrame:
 
 
 def role_permission_usage(events: DataFrame) -> DataFrame:
-    """Per role and service, the operations that were allowed and denied: the draft of a least-privilege policy."""
-    is_denied = is_true(is_authorization_error())
-    allowed, denied = (F.collect_set(F.when(F.col("is_denied") == flag, F.col("event_name"))) for flag in (False, True))
+    """Per role and service, the operations that succeeded, were denied or failed otherwise.
+
+    The first list is the draft of a least-privilege policy. A failure such as an expired token or throttling says nothing
+    about permissions, so it never makes an operation allowed. An operation can be in several lists.
+    """
+    outcome = first_match({"allowed": F.isnull("error_code"), "denied": is_refusal()}, "failed")
+    lists = (
+        sorted_list(F.collect_set(F.when(outcome == name, F.col("event_name"))), ",").alias(f"{name}_operations")
+        for name in ("allowed", "denied", "failed")
+    )
     return (
         events.where(is_set("issuer_arn", "event_name"))
-        .groupBy(F.col("issuer_arn").alias("role_arn"), "event_source", "event_name", is_denied.alias("is_denied"))
+        .groupBy(F.col("issuer_arn").alias("role_arn"), "event_source", "event_name", "error_code")
         .agg(count_as("calls"), *seen_range())
         .groupBy("role_arn", "event_source")
-        .agg(
-            F.sum("calls").alias("calls"),
-            sorted_list(allowed, ",").alias("allowed_operations"),
-            sorted_list(denied, ",").alias("denied_operations"),
-            *merged_seen_range(),
-        )
+        .agg(F.sum("calls").alias("calls"), *lists, *merged_seen_range())
     )
 
 
 def role_escalation_paths(events: DataFrame) -> DataFrame:
-    """Each role from which a chain of assumptions leads to a role that changes permissions, and the shortest way there.
+    """Each role that is privileged, or from which a chain of assumptions leads to one, and the shortest way there.
 
-    Every step was seen to succeed, though not necessarily in one chain, so this shows what a role's holder could do.
+    A role is privileged if it was seen to change policies or hand out credentials in the identity service. It is then
+    listed with 0 ``hops`` and no next role. Every step was seen to succeed, though not necessarily in one chain, so this
+    shows what a role's holder could do.
     """
     in_role = events.where(F.isnull("error_code") & is_set("issuer_arn")).withColumnRenamed("issuer_arn", "source")
     assumptions = with_json(in_role.where(is_role_assumption()), "request_parameters", target=json_string("roleArn"))
-    privileged = in_role.where(is_permission_change()).select(F.col("source").alias("node"))
-    paths = nearest_goals(assumptions, privileged).where(F.col("hops") > 0)
+    privileged = in_role.where(can_grant_access()).select(F.col("source").alias("node"))
+    paths = nearest_goals(assumptions, privileged).withColumn("next", F.when(F.col("hops") > 0, F.col("next")))
     return paths.withColumnsRenamed({"node": "role_arn", "goal": "privileged_role_arn", "next": "next_role_arn"})

@@ -39,6 +39,15 @@ AUTHORIZATION_ERRORS = ("AccessDenied", "Unauthorized", "Forbidden")
 PERMISSION_VERBS = ("Create", "Delete", "Put", "Attach", "Detach")
 PERMISSION_OBJECTS = ("Role", "Policy", "User", "Group", "AccessKey")
 
+# The operations of the identity service that widen somebody's permissions or hand out their credentials.
+GRANTING_OPERATIONS = (
+    "AddUserToGroup", "AttachGroupPolicy", "AttachRolePolicy", "AttachUserPolicy", "CreateAccessKey",
+    "CreateLoginProfile", "CreatePolicyVersion", "DeleteGroupPolicy", "DeleteRolePermissionsBoundary",
+    "DeleteRolePolicy", "DeleteUserPermissionsBoundary", "DeleteUserPolicy", "DetachGroupPolicy", "DetachRolePolicy",
+    "DetachUserPolicy", "PutGroupPolicy", "PutRolePermissionsBoundary", "PutRolePolicy", "PutUserPermissionsBoundary",
+    "PutUserPolicy", "SetDefaultPolicyVersion", "UpdateAssumeRolePolicy", "UpdateLoginProfile",
+)
+
 UNKNOWN_CLIENT_LABEL_LENGTH = 50
 
 
@@ -62,6 +71,11 @@ def is_permission_change() -> Column:
     return contains_any("event_name", *PERMISSION_VERBS) & contains_any("event_name", *PERMISSION_OBJECTS)
 
 
+def can_grant_access() -> Column:
+    """True for the calls by which a caller can give itself more access. Removing a policy can lift a denial."""
+    return is_service("event_source", "iam") & equals_any("event_name", *GRANTING_OPERATIONS)
+
+
 def is_gateway_call() -> Column:
     """True where a request enters an application through the API gateway."""
     return is_service("event_source", "apigateway") & contains_any("event_name", "Invoke", "Execute")
@@ -72,6 +86,11 @@ def is_authorization_error() -> Column:
     return starts_with_any("error_code", *AUTHORIZATION_ERRORS)
 
 
+def is_refusal() -> Column:
+    """Like ``is_authorization_error``, but also behind a prefix, as in ``Client.UnauthorizedOperation``."""
+    return starts_with_any(F.regexp_replace("error_code", r"(?s)^.*[.:#]", ""), *AUTHORIZATION_ERRORS)
+
+
 def is_access_denied() -> Column:
     """True for the plain denials that probing leaves behind."""
     return starts_with_any("error_code", "AccessDenied")

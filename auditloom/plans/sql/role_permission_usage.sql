@@ -1,8 +1,12 @@
 WITH uses AS (
     SELECT
         *,
-        regexp_matches(err, '^(accessdenied|unauthorized|forbidden)') IS TRUE AS denied,
-        row_number() OVER (PARTITION BY issuer_arn, event_source, event_name, denied) = 1 AS listed
+        CASE
+            WHEN error_code IS NULL THEN 'allowed'
+            WHEN regexp_matches(err, '(^|[.:#])(accessdenied|unauthorized|forbidden)[^.:#]*$') THEN 'denied'
+            ELSE 'failed'
+        END AS outcome,
+        row_number() OVER (PARTITION BY issuer_arn, event_source, event_name, outcome) = 1 AS listed
     FROM {{events}}
     WHERE issuer_arn IS NOT NULL AND event_name IS NOT NULL
 )
@@ -10,8 +14,9 @@ SELECT
     issuer_arn AS role_arn,
     event_source,
     count(*) AS calls,
-    string_agg(event_name, ',' ORDER BY op, event_name) FILTER (listed AND NOT denied) AS allowed_operations,
-    string_agg(event_name, ',' ORDER BY op, event_name) FILTER (listed AND denied) AS denied_operations,
+    string_agg(event_name, ',' ORDER BY op, event_name) FILTER (listed AND outcome = 'allowed') AS allowed_operations,
+    string_agg(event_name, ',' ORDER BY op, event_name) FILTER (listed AND outcome = 'denied') AS denied_operations,
+    string_agg(event_name, ',' ORDER BY op, event_name) FILTER (listed AND outcome = 'failed') AS failed_operations,
     min(event_time) AS first_seen,
     max(event_time) AS last_seen
 FROM uses
