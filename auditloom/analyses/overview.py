@@ -34,20 +34,30 @@ def coverage_summary(events: DataFrame) -> DataFrame:
 
 def daily_pulse(events: DataFrame, days: int = 14) -> DataFrame:
     """Volume, services, callers, requests, reads and writes on each of the latest days that have events."""
-    is_read = F.col("read_only")
-    per_day = (
-        latest_days(events, days)
-        .groupBy(utc_date("event_time").alias(DAY))
+    is_read, latest = F.col("read_only"), latest_days(events, days).withColumn(DAY, utc_date("event_time"))
+    counts = ("total_events", "read_calls", "write_calls")
+    calls = (
+        latest.groupBy(DAY, "identity_id", "event_source")
+        .agg(*(F.count_if(is_counted).alias(name) for name, is_counted in zip(counts, (F.lit(True), is_read, ~is_read))))
+        .groupBy(DAY)
         .agg(
-            count_as("total_events"),
-            F.count_distinct("event_source").alias("services"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.size(F.collect_set("event_source")).cast("long").alias("services"),
             F.count_distinct("identity_id").alias("callers"),
-            F.count_distinct("request_id").alias("requests"),
-            F.count_if(is_read).alias("read_calls"),
-            F.count_if(~is_read).alias("write_calls"),
-            F.count_distinct(F.when(~is_read, F.col("request_id"))).alias("write_requests"),
         )
     )
+    requests = (
+        latest.groupBy(DAY, "request_id")
+        .agg(F.bool_or(~is_read).alias("writes"))
+        .groupBy(DAY)
+        .agg(
+            F.count("request_id").alias("requests"),
+            F.count_if(F.col("writes") & is_set("request_id")).alias("write_requests"),
+        )
+    )
+    per_day = calls.join(requests, DAY).select(
+        DAY, "total_events", "services", "callers", "requests", "read_calls", "write_calls", "write_requests"
+    )
     return top(per_day, days, DAY).withColumn("read_pct", percent("read_calls", "total_events"))
 
 

@@ -26,15 +26,18 @@ TARGET_PATHS = {"function_name": "functionName", "table_name": "tableName"}
 def span_trace(events: DataFrame, request_id: str | None = None) -> DataFrame:
     """Every call in each span, with its offset from the span's first call and the function, table and key it named."""
     details = ("event_source", "event_name", "identity_type", "issuer_name", "outcome", *TARGET_PATHS, "item_key")
-    calls = materialize(
-        with_json(_span_members(events, request_id), "request_parameters", **TARGET_PATHS, item_key="Key")
-        .withColumn("outcome", outcome_code())
-        .select("span_request_id", "event_id", "event_time", *details, "source_ip"),
-        "span-calls",
-    )
-    origins = calls.groupBy("span_request_id").agg(F.min("event_time").alias("origin"))
-    offset = millis_between("origin", "event_time").alias("offset_ms")
-    return as_trace(salted_join(calls, origins, ["span_request_id"], salt_by=EVENT_KEY), request_id).select(
+    spans, candidates = _spans(events, request_id), _candidates(events, request_id)
+    calls, origin = _members(spans, candidates), F.col("span_start")
+    # A span's first call is its request's first event, unless that has no name and so is not listed.
+    late_starters = spans.where(~F.col("first_named").eqNullSafe(origin))
+    if not late_starters.isEmpty():
+        openings = late_starters.withColumn("span_end", F.coalesce("first_named", "span_end"))
+        origins = _members(openings, candidates).groupBy("span_request_id").agg(F.min("event_time").alias("origin"))
+        calls = salted_join(calls, materialize(origins, "origins"), ["span_request_id"], "left", salt_by=EVENT_KEY)
+        origin = F.coalesce("origin", origin)
+    calls = with_json(as_trace(calls, request_id), "request_parameters", **TARGET_PATHS, item_key="Key")
+    offset = millis_between(origin, "event_time").alias("offset_ms")
+    return calls.withColumn("outcome", outcome_code()).select(
         "span_request_id", "event_id", "event_time", offset, *details, "source_ip"
     )
 
@@ -66,16 +69,35 @@ def span_errors(events: DataFrame, request_id: str | None = None) -> DataFrame:
 
 def _span_members(events: DataFrame, request_id: str | None, condition: Column | None = None) -> DataFrame:
     """One row per span, ``span_request_id``, and named event in it that meets the condition."""
-    # An event is seen by its account; one without an account only by its own request.
-    scope = F.coalesce(F.concat(F.lit("account "), "recipient_account_id"), F.concat(F.lit("request "), "request_id"))
+    candidates = _candidates(events, request_id)
+    return _members(_spans(events, request_id), candidates if condition is None else candidates.where(condition))
+
+
+def _members(spans: DataFrame, candidates: DataFrame) -> DataFrame:
+    return join_intervals(spans, candidates, ["scope"], "span_start", "span_end")
+
+
+def _spans(events: DataFrame, request_id: str | None) -> DataFrame:
+    """One row per request and scope that it touched, with the times of its first, last and first named event."""
     own = in_requests_with(events, is_gateway_call()) if request_id is None else in_requests(events, request_id)
-    request = Window.partitionBy("span_request_id")
+    moment, request = F.col("event_time"), Window.partitionBy("span_request_id")
+    times = {
+        "span_start": (F.min, moment),
+        "span_end": (F.max, moment),
+        "first_named": (F.min, F.when(is_set("event_name"), moment)),
+    }
     spans = (
-        own.groupBy(F.col("request_id").alias("span_request_id"), scope.alias("scope"))
-        .agg(F.min("event_time").alias("span_start"), F.max("event_time").alias("span_end"))
-        .withColumns({"span_start": F.min("span_start").over(request), "span_end": F.max("span_end").over(request)})
+        own.groupBy(F.col("request_id").alias("span_request_id"), _scope().alias("scope"))
+        .agg(*(extreme(value).alias(name) for name, (extreme, value) in times.items()))
+        .withColumns({name: extreme(name).over(request) for name, (extreme, _) in times.items()})
     )
-    candidates = named(around_request(events, request_id)).withColumn("scope", scope)
-    if condition is not None:
-        candidates = candidates.where(condition)
-    return join_intervals(spans, candidates, ["scope"], "span_start", "span_end")
+    return materialize(spans, "spans")
+
+
+def _candidates(events: DataFrame, request_id: str | None) -> DataFrame:
+    return named(around_request(events, request_id)).withColumn("scope", _scope())
+
+
+def _scope() -> Column:
+    """An event is seen by its account; one without an account only by its own request."""
+    return F.coalesce(F.concat(F.lit("account "), "recipient_account_id"), F.concat(F.lit("request "), "request_id"))

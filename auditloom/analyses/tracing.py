@@ -7,7 +7,7 @@ times are put in order of ``event_id``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.analyses.selection import around_request, as_trace, in_requests, named, newest
+from auditloom.analyses.selection import around_request, as_trace, in_requests, in_requests_with, named, newest
 from auditloom.functions import classifiers
 from auditloom.functions.columns import is_set
 from auditloom.functions.json_fields import with_json
@@ -77,11 +77,10 @@ def step_latencies(events: DataFrame, request_id: str | None = None) -> DataFram
 
 def caller_context(events: DataFrame, request_id: str | None = None, seconds: int = 5) -> DataFrame:
     """What the caller did just before and after a request began: for every failed request, or for any one named."""
+    own = in_requests_with(events, is_set("error_code")) if request_id is None else in_requests(events, request_id)
     anchors = (
-        in_requests(events, request_id)
-        .groupBy(F.col("request_id").alias("anchor_request_id"))
-        .agg(F.min(in_event_order("identity_id")).alias("first"), F.count("error_code").alias("errors"))
-        .where((F.col("errors") > 0) | F.lit(request_id is not None))
+        own.groupBy(F.col("request_id").alias("anchor_request_id"))
+        .agg(F.min(in_event_order("identity_id")).alias("first"))
         .select("anchor_request_id", "first.identity_id", F.col("first.event_time").alias("anchor_time"))
     )
     nearby = named(around_request(events, request_id, seconds))
@@ -127,22 +126,31 @@ def failed_request_diagnosis(events: DataFrame) -> DataFrame:
     """
     details = ("event_name", "event_source", "error_code", "identity_arn", "issuer_name")
     traced = in_requests(events)
-    failures = (
+    failures = materialize(
         traced.where(is_set("error_code"))
         .groupBy("request_id")
         .agg(F.min(in_event_order("identity_id", *details)).alias("first"), count_as("errors"))
-        .select("request_id", "first.*", "errors")
+        .select("request_id", "first.*", "errors"),
+        "failures",
+    )
+    last_failures = failures.groupBy("identity_id").agg(F.max("event_time").alias("last_failure"))
+    succeeded = events.where(F.isnull("error_code")).select("identity_id", *EVENT_KEY)
+    hot = find_hot_keys(events, ["identity_id"])
+    successes = (
+        salted_join(succeeded, last_failures, ["identity_id"], salt_by=EVENT_KEY, hot=hot)
+        .where(F.col("event_time") < F.col("last_failure"))
+        .groupBy("identity_id", "event_time")
+        .agg(count_as("successes"))
     )
-    successes = events.where(F.isnull("error_code")).select("identity_id", "event_time")
-    is_success = F.isnull("request_id")
     timeline = along_timelines(
         failures.unionByName(successes, allowMissingColumns=True),
         ["identity_id"],
-        ties=[is_success],
-        hot=find_hot_keys(events, ["identity_id"]),
-        prior_successes=Running(F.sum, is_success.cast("long")),
+        ties=[is_set("successes")],
+        hot=hot,
+        prior_successes=Running(F.sum, F.coalesce("successes", F.lit(0))),
     )
-    sizes = traced.groupBy("request_id").agg(count_as("calls"))
+    of_failed = salted_join(traced, failures.select("request_id"), ["request_id"], salt_by=EVENT_KEY)
+    sizes = of_failed.groupBy("request_id").agg(count_as("calls"))
     return timeline.join(sizes, "request_id").select(
         "request_id",
         F.col("event_time").alias("failed_at"),

@@ -1,7 +1,8 @@
 """Joining events to the time intervals they fall in. Times are compared in whole seconds.
 
 A join on the key alone would compare every interval of a busy key with all of its events, in one task. Adding a time
-slot to the key spreads the key over many tasks and compares an interval only with the events right around it.
+slot to the key spreads the key over many tasks and compares an interval only with the events right around it. A burst
+within one slot is salted.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import is_set
+from auditloom.operators.skew import salted_join
 from auditloom.sources.workspace import materialize
 
 SLOT_SECONDS = 16
 SLOTS_PER_BLOCK = 256
 MAX_LISTED_SLOTS = 16
 
+# A stream cannot look for hot keys beforehand, so every key is split this many ways.
+STREAM_SALTS = 8
+
 
 def join_band(
     anchors: DataFrame, events: DataFrame, keys: Sequence[str], anchor_time: str, earliest: int, latest: int
@@ -34,27 +40,28 @@ def join_intervals(intervals: DataFrame, events: DataFrame, keys: Sequence[str],
     The frames share only the ``keys``, and a null key matches nothing. Intervals may last seconds or months: a short
     one is listed under each slot that it touches, a long one only under those in which its key has events, so the work
     follows the size of the result rather than the length of time.
+
+    Give the intervals as a table: once their size is known, few of them are looked up without shuffling the events.
     """
     first, last = _second(start), _second(end)
     is_short = last - first < MAX_LISTED_SLOTS * SLOT_SECONDS
-    short = intervals.where(is_short).withColumn("_slot", _each_slot(first, last, SLOT_SECONDS))
-
-    occupied = events.select(*keys, _slot(_second("event_time"), SLOT_SECONDS).alias("_slot")).distinct()
-    long = (
-        intervals.where(~is_short)
-        .withColumn("_block", _each_slot(first, last, SLOT_SECONDS * SLOTS_PER_BLOCK))
-        .join(occupied.withColumn("_block", _slot(F.col("_slot"), SLOTS_PER_BLOCK)), [*keys, "_block"])
-        .where(F.col("_slot").between(_slot(first, SLOT_SECONDS), _slot(last, SLOT_SECONDS)))
-        .drop("_block")
-    )
-    # Once their size is known, few intervals are looked up without shuffling the events.
-    slotted = materialize(short.unionByName(long), "intervals")
+    slotted = intervals.where(is_short).withColumn("_slot", _each_slot(first, last, SLOT_SECONDS))
+    long = intervals.where(~is_short).withColumn("_block", _each_slot(first, last, SLOT_SECONDS * SLOTS_PER_BLOCK))
+    if not long.isEmpty():
+        occupied = (
+            events.select(*keys, _slot(_second("event_time"), SLOT_SECONDS).alias("_slot"))
+            .withColumn("_block", _slot(F.col("_slot"), SLOTS_PER_BLOCK))
+            .distinct()
+            .join(long, [*keys, "_block"], "left_semi")
+        )
+        is_inside = F.col("_slot").between(_slot(first, SLOT_SECONDS), _slot(last, SLOT_SECONDS))
+        long = long.join(occupied, [*keys, "_block"]).where(is_inside).drop("_block")
+        slotted = materialize(slotted.unionByName(long), "intervals")
     return _join_slots(slotted, events, keys, first, last, SLOT_SECONDS)
 
 
 def _second(timestamp: str) -> Column:
-    """Epoch seconds by a cast, the one form from which a streaming join can work out what state to let go."""
-    return F.col(timestamp).cast("long")
+    return F.unix_seconds(timestamp)
 
 
 def _slot(position: Column, width: int) -> Column:
@@ -69,5 +76,17 @@ def _join_slots(
     slotted: DataFrame, events: DataFrame, keys: Sequence[str], first: Column, last: Column, width: int
 ) -> DataFrame:
     second = _second("event_time")
-    pairs = slotted.join(events.withColumn("_slot", _slot(second, width)), [*keys, "_slot"])
+    slotted, on = slotted.where(is_set(*keys)), [*keys, "_slot"]
+    events, identifiers = events.withColumn("_slot", _slot(second, width)), _identifiers(events)
+    if slotted.isStreaming or events.isStreaming:
+        dealt = events.withColumn("_salt", F.pmod(F.hash(*identifiers), F.lit(STREAM_SALTS)))
+        copied = slotted.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+        pairs = copied.join(dealt, [*on, "_salt"]).drop("_salt")
+    else:
+        pairs = salted_join(events, slotted, on, salt_by=identifiers)
     return pairs.where((second >= first) & (second <= last)).drop("_slot")
+
+
+def _identifiers(events: DataFrame) -> list[str]:
+    """The columns that tell events of one second apart."""
+    return ["event_id"] if "event_id" in events.columns else events.columns
