@@ -9,11 +9,12 @@ from auditloom.functions.columns import is_set
 from auditloom.functions.measures import count_as, sum_if
 from auditloom.ingest.dimensions import VALUE_POINTERS
 from auditloom.sources.store import Store
-from auditloom.sources.tables import EVENT_KEY, EVENTS, FACTS, IDENTITIES, ISSUERS, RESOURCES, VALUES
+from auditloom.sources.tables import EVENT_KEY, EVENTS, FACT_RESOURCES, FACTS, IDENTITIES, ISSUERS, RESOURCES, VALUES
 
 # Each table and its columns that point somewhere, with the table and key that they point to.
 LINKS = (
     (RESOURCES, EVENT_KEY, EVENTS, EVENT_KEY),
+    (FACT_RESOURCES, EVENT_KEY, FACTS, EVENT_KEY),
     (EVENTS, ("identity_id",), IDENTITIES, ("identity_id",)),
     (FACTS, ("identity_id",), IDENTITIES, ("identity_id",)),
     (FACTS, ("issuer_id",), ISSUERS, ("issuer_id",)),
@@ -27,6 +28,8 @@ def check_links(store: Store) -> DataFrame:
 
     Rows are counted per key before the lookup, so a key that most of them share is looked up once.
     """
+    if not any(store.has(table) for table, *_ in LINKS):
+        raise FileNotFoundError(f"no tables to check in {store.root}")
     checks = []
     for table, columns, target, key in LINKS:
         found = store.read(target).select(*key, F.lit(True)).toDF(*columns, "found")

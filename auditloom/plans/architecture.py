@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditloom.analyses import architecture
+from auditloom.analyses import architecture, inventory
 from auditloom.plans.inputs import read_events, read_resources
 
 
@@ -54,3 +54,8 @@ def iac_deployments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def resource_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the resources that are used together, directly or through others."""
     return architecture.resource_components(read_resources(spark, data_dir))
+
+
+def resource_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when each resource existed, who created and deleted it, and whether it is still there."""
+    return inventory.resource_inventory(read_events(spark, data_dir), read_resources(spark, data_dir))

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.times import utc_date
-from auditloom.ingest import daily, dimensions, envelopes, integrity, loader
+from auditloom.ingest import daily, dimensions, envelopes, integrity, loader, migration
 from auditloom.operators.calendars import listed_days
 from auditloom.plans.inputs import AS_OF, PERIOD_START, RUN_DATE, open_store, read_envelopes, read_events
-from auditloom.session import cached
 from auditloom.sources import pages, tables
 from auditloom.sources.store import read_table
 from auditloom.sources.tables import DAY, EVENT_KEY
@@ -162,6 +161,13 @@ def load_star_schema(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
+def migrate_normalized_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Bring the normalised facts into the flat store, and account per day for every fact and what is now stored."""
+    store = open_store(spark, store_dir, data_dir)
+    statuses = migration.migrate_facts(store)
+    return statuses.join(migration.daily_contents(store.read(tables.EVENTS)), DAY, "full").fillna(0)
+
+
 def merge_value_dimensions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give an id to every operation, service, region, agent, error code, type, category and invoker."""
     store = open_store(spark, store_dir, data_dir)
@@ -176,9 +182,10 @@ def merge_identities(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Add the envelopes' unseen callers to the identity table, and list every caller once."""
     store = open_store(spark, store_dir, data_dir)
     before = store.read(tables.IDENTITIES)
-    with cached(_deliveries(spark, data_dir, *dimensions.CALLER_ATTRIBUTES)) as deliveries, store.load() as load:
+    with store.load() as load:
+        deliveries = load.scratch.materialize(_deliveries(spark, data_dir, *dimensions.CALLER_ATTRIBUTES))
         invokers = dimensions.assign_value_ids(load, deliveries, [dimensions.INVOKER])
-        load.append_all(dimensions.unseen_callers(dimensions.assign_identity_ids(load, deliveries), invokers))
+        load.append_in_turn(dimensions.unseen_callers(dimensions.assign_identity_ids(load, deliveries), invokers))
     return _with_stored_id(dimensions.distinct_callers(store), before, "identity_id")
 
 

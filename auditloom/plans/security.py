@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditloom.analyses import security
+from auditloom.analyses import key_theft, security
 from auditloom.plans.inputs import open_store, read_events
 from auditloom.sources.tables import FINDINGS
 
@@ -62,6 +62,11 @@ def policy_violations(spark: SparkSession, data_dir: str, **options) -> DataFram
     return security.policy_violations(read_events(spark, data_dir), **options)
 
 
+def stolen_key_signals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Find access keys used away from their usual address, and whether that address used them at the same time."""
+    return key_theft.stolen_key_signals(read_events(spark, data_dir), **options)
+
+
 def security_findings(spark: SparkSession, data_dir: str, store_dir: str | None = None, **options) -> DataFrame:
     """Run the audits over the whole log and write every finding to one table, in place of the last run's."""
     with open_store(spark, store_dir).load() as load:

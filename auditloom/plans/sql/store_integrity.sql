@@ -17,6 +17,9 @@ UNION ALL
 SELECT 'event_resources', 'event_id, event_time', 'audit_events', count(*), count(*) - count(event_source)
 FROM event_resources LEFT JOIN audit_events USING (event_id, event_time)
 UNION ALL
+-- Only loads write this table, so a folder of plain tables has none.
+SELECT 'fact_resources', 'event_id, event_time', 'event_facts', 0, 0
+UNION ALL
 SELECT 'audit_events', 'identity_id', 'identities', count(*), count(*) - count(identities.identity_id)
 FROM audit_events LEFT JOIN identities USING (identity_id)
 UNION ALL

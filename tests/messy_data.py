@@ -143,7 +143,9 @@ def _event(chance: random.Random) -> dict:
 def _resource(chance: random.Random, event: dict) -> dict:
     name = _sometimes(chance, _hot(chance, [f"res-{number}" for number in range(300)]))
     late = timedelta(seconds=chance.random() < 0.05)
-    return {"event_id": event["event_id"], "event_time": event["event_time"] + late, "resource_name": name}
+    key = {"event_id": event["event_id"], "event_time": event["event_time"] + late}
+    kind = "Bucket" if event["event_source"].startswith("s3.") else "function"
+    return {**key, "resource_type": f"Cloud::{kind}", "resource_name": name}
 
 
 def _envelope(chance: random.Random, fetch_seq: int, events: list[dict]) -> dict:

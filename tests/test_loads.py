@@ -1,4 +1,6 @@
+from contextlib import contextmanager
 from datetime import date
+from itertools import count
 
 import pytest
 
@@ -6,6 +8,7 @@ from auditloom import Store
 from auditloom.analyses.views import events_enriched
 from auditloom.ingest.daily import fetch_days, load_days, reconcile
 from auditloom.ingest.dimensions import distinct_callers, resolve_facts
+from auditloom.ingest.envelopes import check_envelopes, rejected
 from auditloom.ingest.integrity import check_links
 from auditloom.ingest.loader import STAR, add_envelopes, events_with_resource_counts
 from auditloom.plans import activity, ingestion
@@ -50,20 +53,85 @@ def test_a_day_is_loaded_once_unless_it_is_forced(spark, store):
     assert logged == [(MONDAY, LATER), (TUESDAY, at(11 * DAY)), (WEDNESDAY, at(11 * DAY))]
 
 
-def test_a_load_that_stops_before_its_ledger_is_simply_run_again(spark, store, monkeypatch):
-    raw, append = envelopes(spark, envelope(1, "a", resources=ONE_RESOURCE)), Load.append
+@contextmanager
+def stopping(monkeypatch, table, after_writes: int = 0):
+    """Expect the block to fail when it comes to write a table, once it has done so a number of times."""
+    append, writes = Load.append, count()
 
-    def fail_at_ledger(load, table, *arguments):
-        if table is LEDGER:
+    def append_or_fail(load, target, rows):
+        if target is table and next(writes) == after_writes:
             raise OSError("lost the connection")
-        return append(load, table, *arguments)
+        return append(load, target, rows)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Load, "append", fail_at_ledger)
+        patch.setattr(Load, "append", append_or_fail)
+        yield
+
+
+@pytest.mark.parametrize("table", [tables.VALUES, RESOURCES, EVENTS, LEDGER], ids=lambda table: table.name)
+def test_a_load_that_stops_at_any_table_is_simply_run_again(spark, store, monkeypatch, table):
+    by_service = {"userIdentity": {"invokedBy": "one.cloud.example"}}
+    raw = envelopes(spark, envelope(1, "a", body=by_service, resources=ONE_RESOURCE), envelope(2, None))
+    with stopping(monkeypatch, table):
         load_days(store, raw, MONDAY, 0)
-    assert stored(store) == []
+    assert stored(store) == ([("a", 1)] if table is LEDGER else [])
+    assert store.read(LEDGER).isEmpty()
     load_days(Store(spark, store.root), raw, MONDAY, 0)
     assert stored(store) == [("a", 1)]
+    assert [store.read(one).count() for one in (QUARANTINE, tables.IDENTITIES, tables.VALUES, LEDGER)] == [1, 1, 1, 1]
+    assert values(distinct_callers(store), "invoked_by") == ["one.cloud.example"]
+
+
+def test_a_stopped_backfill_keeps_its_finished_days(spark, store, monkeypatch):
+    raw = envelopes(spark, *(envelope(day, str(day), day * DAY) for day in range(4)))
+    with stopping(monkeypatch, EVENTS, after_writes=1):
+        load_days(store, raw, THURSDAY, 3, days_at_once=2)
+    assert stored(store) == [("0", 0), ("1", 0)]
+    report = load_days(store, raw, THURSDAY, 3, days_at_once=1)
+    assert (report.skipped_days, report.counters.processed, report.counters.services_seen) == ([MONDAY, TUESDAY], 2, 1)
+    assert len(stored(store)) == 4
+
+
+def test_any_later_load_completes_a_forced_one_that_stopped(spark, store, monkeypatch):
+    raw = envelopes(spark, envelope(1, "a", resources=ONE_RESOURCE))
+    load_days(store, raw, MONDAY, 0)
+    with stopping(monkeypatch, EVENTS):
+        load_days(store, raw, MONDAY, 0, force=True)
+    assert load_days(store, raw, MONDAY, 0).pending_days == [MONDAY]
+    assert stored(store) == [("a", 1)]
+
+
+def test_different_rejects_with_one_number_both_stay(spark, store):
+    for payload in ("<first export>", "<second export>", "<second export>"):
+        with store.load() as load:
+            load.append(QUARANTINE, rejected(check_envelopes(envelopes(spark, envelope(1, "a", payload=payload)))))
+    assert values(store.read(QUARANTINE), "payload", "copies") == [("<first export>", 1), ("<second export>", 1)]
+
+
+def test_migration_accounts_for_every_fact_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    def fact(event_id, source_id):
+        return {"event_id": event_id, "event_time": at(0), "source_id": source_id, "identity_id": 7, "region_id": 99}
+
+    history = {
+        tables.FACTS: [fact("known", 99), fact("orphan", 99), fact("new", 1)],
+        tables.FACT_RESOURCES: [{"event_id": key, "event_time": at(0), "resource_index": 0} for key in ("known", "new")],
+        tables.VALUES: [{"value_id": 1, "dimension": "region", "value_text": "old.cloud.example"}],
+        EVENTS: [event(event_id="known"), event(DAY, event_id="flat only")],
+    }
+    for table, rows in history.items():
+        frame(spark, table.schema, rows).write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    store = Store(spark, str(tmp_path))
+
+    def migrate():
+        return values(ingestion.migrate_normalized_store(spark, store.root, store_dir=store.root))
+
+    with stopping(monkeypatch, EVENTS):
+        migrate()
+    assert migrate() == [(MONDAY, 1, 1, 1, 2, 0, 2, 1, 0, 0), (TUESDAY, 0, 0, 0, 1, 0, 1, 1, 0, 0)]
+    assert migrate()[0][:5] == (MONDAY, 2, 1, 0, 2)
+    assert stored(store) == [("flat only", 0), ("known", 0), ("new", 1)]
+    assert values(store.read(EVENTS).where("event_id = 'new'"), "identity_id", "region") == [(7, None)]
+    assert values(store.read(tables.REJECTED_FACTS), "event_id") == ["orphan"]
 
 
 def test_capped_and_unfinished_days_are_picked_up_again(spark, store):
@@ -159,3 +227,19 @@ def test_a_loaded_store_serves_the_reports_and_keeps_known_callers(spark, data_d
     complete_keys = Store(spark, str(tmp_path)).read(EVENTS).dropna(subset=["principal_id", "identity_arn"])
     callers = complete_keys.select("principal_id", "identity_arn", "access_key_id", "identity_id").distinct()
     assert callers.count() == callers.drop("identity_id").distinct().count()
+
+
+def test_links_to_nothing_are_counted_and_a_wrong_folder_is_an_error(spark, store):
+    with pytest.raises(FileNotFoundError):
+        ingestion.store_integrity(spark, store.root)
+    mentions = [{"event_id": "e000", "event_time": at(seconds)} for seconds in (0, 0, 1)]
+    with store.load() as load:
+        load.append(EVENTS, events(spark, event(), event(service="other")))
+        load.append_all(dict.fromkeys((RESOURCES, tables.FACT_RESOURCES), frame(spark, RESOURCES.schema, mentions)))
+    links = check_links(store).where("linking_rows > 0")
+    assert values(links, "table_name", "linking_rows", "dangling_rows") == [
+        ("audit_events", 2, 2),
+        ("event_resources", 3, 1),
+        ("fact_resources", 3, 3),
+    ]
+    assert values(ingestion.store_totals(spark, store.root)) == [(2, 2)]

@@ -10,10 +10,15 @@ from auditloom.plans import ingestion, streams
 from auditloom.plans.catalog import all_jobs
 from auditloom.session import using_settings
 from auditloom.sources.tables import EVENTS
-from tests.support import event, events, ordered, plan_of
+from tests.support import event, events, ordered, plan_of, plans_run_by
 
 LOADING_MODULES = (ingestion.__name__, streams.__name__)
 REPORTS = {name: job for name, job in all_jobs().items() if job.__module__ not in LOADING_MODULES}
+MULTI_STEP_JOBS = (
+    "load_pending_days", "load_star_schema", "migrate_normalized_store", "span_trace", "caller_context",
+    "failed_request_diagnosis", "credential_lineage", "stolen_key_signals", "resource_inventory",
+    "stream_create_then_not_found",
+)
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +35,23 @@ def test_no_python_no_cross_join_no_forced_broadcast_and_no_global_window(spark,
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", MULTI_STEP_JOBS)
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_no_step_of_a_job_on_hot_data_pairs_everything_or_forces_a_broadcast(spark, messy_dir, name):
+    plans = plans_run_by(spark, lambda: all_jobs()[name](spark, messy_dir).toArrow())
+    assert len(plans) > 1
+    for plan in plans:
+        assert not re.search("BatchEvalPython|InPandas|CartesianProduct|Broadcast|InMemory", plan)
+        assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC)", plan)
+    assert any("_salt" in plan or "_slice" in plan for plan in plans)
+
+
+def test_a_load_parses_and_deduplicates_once(spark, messy_dir):
+    plans = plans_run_by(spark, lambda: ingestion.load_run_summary(spark, messy_dir))
+    assert sum("from_json" in plan for plan in plans) == 1
+    assert sum(bool(re.search(r"windowspecdefinition\(event_id", plan)) for plan in plans) == 1
+
+
 def test_a_report_reads_only_its_columns(spark, data_dir):
     plan = plan_of(REPORTS["service_profile"](spark, data_dir))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<event_name:string,event_source:string>"]
@@ -59,7 +81,7 @@ def test_the_newest_events_are_read_in_full_from_their_own_days_only(spark, stor
     with store.load() as load:
         load.append(EVENTS, events(spark, event(0), event(day), event(day), event(2 * day)))
     # The oldest day keeps its times but gets ids of a wrong type, so that reading them would fail.
-    (path,) = Path(store.root).glob("*/*/event_date=2026-04-20/*.parquet")
+    (path,) = Path(store.root).glob("*/event_date=2026-04-20/*.parquet")
     decoy = spark.read.parquet(str(path)).selectExpr("event_time", "1 as event_id")
     decoy.write.mode("append").parquet(str(path.parent))
     assert ordered(newest(store.read(EVENTS), 2), "event_id") == ["e003", "e001"]
