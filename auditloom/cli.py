@@ -7,14 +7,15 @@ import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime, timezone
+from types import UnionType
 
 from pyspark.sql import DataFrame
 
 from auditloom.analyses import views
 from auditloom.ingest.daily import load_days
-from auditloom.ingest.loader import FLAT, STAR
-from auditloom.plans.catalog import all_jobs, describe
-from auditloom.plans.inputs import read_events
+from auditloom.ingest.loader import FLAT, STAR, store_totals
+from auditloom.plans.catalog import all_jobs, describe, options_of
+from auditloom.plans.inputs import period_ending, read_events
 from auditloom.session import build_session
 from auditloom.sources import pages, tables
 from auditloom.sources.store import Store
@@ -25,6 +26,9 @@ LAYOUTS = {"flat": FLAT, "star": STAR}
 ENVELOPE_FORMATS = ("envelopes", "lines")
 PAGE_FORMATS = ("pages", "page-files")
 
+# How the value of an option is read, by the type that the job declares for it.
+OPTION_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 # Each streaming job, and the table whose columns its input files have.
 STREAMS = {
     "ingest": (ingest.start_ingest, tables.ENVELOPES),
@@ -55,8 +59,11 @@ def _describe(args: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    """Run a job on a store, or on a folder of tables."""
-    _deliver(all_jobs()[args.job](build_session(), args.data_dir, **dict(args.options)), args)
+    """Run a job on a store, or on a folder of tables. Periods end now unless options say otherwise."""
+    declared = options_of(args.job)
+    options = {name: value for name, value in period_ending(datetime.now(timezone.utc)).items() if name in declared}
+    options |= {name: _typed(text, declared.get(name)) for name, text in args.options}
+    _deliver(all_jobs()[args.job](build_session(), args.data_dir, **options), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -88,6 +95,9 @@ def _load(args: argparse.Namespace) -> None:
         report.preview.orderBy("fetch_date").show(args.days + 1)
     else:
         print(f"{len(report.pending_days)} days loaded, {len(report.skipped_days)} skipped: {report.counters}")
+        if Store(store.spark, args.store).has(LAYOUTS[args.layout].events):
+            events, services = store_totals(read_events(store.spark, args.store)).first()
+            print(f"The store holds {events:,} events of {services} services")
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -103,10 +113,8 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Merge a table's loads into one, and list the folders that are no longer read."""
-    store, table = Store(build_session(), args.store), tables.BY_NAME[args.table]
-    store.compact(table, args.days or None)
-    print(*store.unused_folders(table), sep="\n")
+    """Copy a store's current rows to a new store, in few and large files."""
+    Store(build_session(), args.store).copy_to(args.new_store, list(tables.BY_NAME.values()))
 
 
 def _read_envelopes(reader: pages.Reader, args: argparse.Namespace) -> DataFrame:
@@ -132,17 +140,27 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _option(text: str) -> tuple[str, object]:
-    """``name=value``, where the value is read as JSON, else as an ISO date or time, else as plain text."""
+def _option(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected name=value, got {text}")
-    for parse in (json.loads, date.fromisoformat, datetime.fromisoformat):
-        with suppress(ValueError):
-            return name, parse(value)
     return name, value
 
 
+def _typed(text: str, option: inspect.Parameter | None) -> object:
+    """A value as the type that its option declares. Lists, flags and undeclared options are JSON, or else text."""
+    declared = option.annotation if option else None
+    if isinstance(declared, UnionType):
+        if text == "null":
+            return None
+        declared = declared.__args__[0]
+    if declared in OPTION_PARSERS:
+        return OPTION_PARSERS[declared](text)
+    with suppress(ValueError):
+        return json.loads(text)
+    return text
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="auditloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -195,6 +213,5 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = command(_compact)
     compact.add_argument("store")
-    compact.add_argument("table", choices=tables.BY_NAME, metavar="table")
-    compact.add_argument("days", nargs="*", type=date.fromisoformat, help="the days to rewrite; by default all")
+    compact.add_argument("new_store", help="a folder that does not exist yet")
     return parser

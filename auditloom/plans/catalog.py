@@ -37,17 +37,24 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def describe(name: str) -> str:
     """What a job does and which options it takes, together with those of the analysis that it runs."""
-    job = all_jobs()[name]
-    used_modules = filter(inspect.ismodule, inspect.getclosurevars(job).globals.values())
-    functions = [job, *(getattr(module, name) for module in used_modules if hasattr(module, name))]
-    defaults = {
-        option.name: option.default
-        for function in reversed(functions)
+    listed = ", ".join(f"{option.name}={option.default}" for option in options_of(name).values())
+    return "\n\n".join([*map(inspect.getdoc, _job_and_analysis(name)), *([f"Options: {listed}"] if listed else [])])
+
+
+def options_of(name: str) -> dict[str, inspect.Parameter]:
+    """The options of a job and of the analysis that it runs, with their types and defaults."""
+    return {
+        option.name: option
+        for function in reversed(_job_and_analysis(name))
         for option in inspect.signature(function).parameters.values()
         if option.default is not option.empty
     }
-    options = ", ".join(f"{option}={default}" for option, default in defaults.items())
-    return "\n\n".join([*map(inspect.getdoc, functions), *([f"Options: {options}"] if options else [])])
+
+
+def _job_and_analysis(name: str) -> list[Callable]:
+    job = all_jobs()[name]
+    used_modules = filter(inspect.ismodule, inspect.getclosurevars(job).globals.values())
+    return [job, *(getattr(module, name) for module in used_modules if hasattr(module, name))]
 
 
 def cross_check_sql() -> dict[str, str]:

@@ -1,6 +1,6 @@
 """What the jobs read and write, and the period they report on unless told otherwise."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,18 @@ BASELINE_END = datetime(2026, 4, 21, tzinfo=timezone.utc)
 SESSION_START = datetime(2026, 4, 21, 16, 30, tzinfo=timezone.utc)
 
 
+def period_ending(now: datetime) -> dict[str, date | datetime]:
+    """The options that move the default reporting period to the present."""
+    return {
+        "as_of": now,
+        "run_date": now.date(),
+        "first_day": now.date().replace(day=1),
+        "last_day": now.date(),
+        "since": now - timedelta(days=1),
+        "trained_before": now - (AS_OF - BASELINE_END),
+    }
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat events in a folder or, if it has normalised facts only, those resolved into flat events."""
     if _has_only_facts(Store(spark, data_dir)):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from auditloom.analyses import views
 from auditloom.functions.measures import count_as
 from auditloom.plans.inputs import read_events, read_resolved_facts
+from auditloom.sources.store import Store
+from auditloom.sources.tables import FACTS
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +22,12 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the normalised facts into readable rows, leaving out those that lack a name, region or caller."""
+    """Resolve the normalised facts into readable rows, leaving out those that lack a name, region or caller.
+
+    A store without facts gives the same view of its flat events.
+    """
+    if not Store(spark, data_dir).has(FACTS):
+        return views.events_enriched(read_events(spark, data_dir))
     return views.events_enriched(read_resolved_facts(spark, data_dir).where("identity_known"))
 
 

@@ -1,4 +1,5 @@
 import json
+from datetime import datetime, timezone
 
 import pytest
 
@@ -31,6 +32,32 @@ def test_a_job_takes_typed_options_and_writes_its_result(spark, tmp_path):
     assert ordered(spark.read.parquet(str(tmp_path / "result")), "event_id") == ["e001", "e002"]
 
 
+def test_periods_end_now_and_an_id_of_digits_stays_text(spark, tmp_path, capsys):
+    just_now = (datetime.now(timezone.utc) - at(60)).total_seconds()
+    log = events(spark, event(just_now - 86_400, request_id="other"), event(just_now, request_id="12345"))
+    log.write.parquet(str(tmp_path / "audit_events.parquet"))
+    for job, option in (("operation_clients", "operation=GetThing"), ("request_timelines", "request_id=12345")):
+        main(["run", job, str(tmp_path), option])
+        shown = capsys.readouterr().out
+        assert "e001" in shown and "e000" not in shown
+
+
+def test_lines_without_a_readable_time_reach_quarantine(spark, tmp_path, capsys, caplog):
+    entry = {"EventId": "a", "EventSource": "s", "Payload": json.dumps({"eventTime": at(0).isoformat()})}
+    # The cut-off line and the junk time are made up.
+    lines = [json.dumps({**entry, "EventTime": time}) for time in (at(0).isoformat(), "junk")] + ['{"EventId": "cut']
+    (tmp_path / "events.jsonl").write_text("\n".join(lines))
+    store = Store(spark, str(tmp_path / "store"))
+    load = ["load", str(tmp_path / "events.jsonl"), store.root, "--format=lines", "--run-date=2026-04-20"]
+
+    main(load)
+    assert "2 without a readable time quarantined" in capsys.readouterr().out
+    assert values(store.read(tables.QUARANTINE), "reason") == ["malformed_payload", "missing_envelope_time"]
+    assert "WARNING" not in caplog.text
+    main([*load, "--layout=star", "--payload-key=Misspelt"])
+    assert "Every envelope was rejected" in caplog.text and "both layouts" in caplog.text
+
+
 def test_from_page_files_to_sql(spark, tmp_path, capsys):
     payload = json.dumps({"eventTime": at(0).isoformat(), "awsRegion": "north-1"})
     entry = {"EventId": "a", "EventName": "Get", "EventSource": "s", "EventTime": at(0).timestamp(), "Payload": payload}
@@ -44,9 +71,14 @@ def test_from_page_files_to_sql(spark, tmp_path, capsys):
     main([*load, "--dry-run"])
     assert "2026-04-19" in capsys.readouterr().out and not store.exists()
     main(load)
-    assert capsys.readouterr().out.startswith("2 days loaded, 0 skipped: 1 processed")
-    main(["compact", str(store), "audit_events"])
-    assert "load_id=00000002" in capsys.readouterr().out
+    counters, totals = capsys.readouterr().out.splitlines()
+    assert counters.startswith("2 days loaded, 0 skipped: 1 processed")
+    assert totals == "The store holds 1 events of 1 services"
+    for view in ("events_enriched", "service_interactions", "human_activity", "credential_analysis"):
+        main(["run", view, str(store)])
+    main(["run", "service_classification", str(store)])
+    assert "north-1" in capsys.readouterr().out
+    main(["compact", str(store), str(store := tmp_path / "compacted")])
     main(["sql", str(store), "SELECT event_name || (SELECT count(*) FROM unreadable_pages) FROM events_enriched"])
     assert "Get1" in capsys.readouterr().out
 
