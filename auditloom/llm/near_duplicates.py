@@ -1,9 +1,9 @@
 """Near-duplicate documents: similarity sketches, banding, exact verification and connected components.
 
-Documents with equal shingle sets become one *node*. Nodes that agree in a band of their sketches share a bucket, and
-each is compared with one member of it, never with all. If all of those comparisons succeed, the bucket is connected and
-nothing more can be learned from it. The members of the other buckets go to ``prefix_filter``, which finds every link
-that is still missing among them. No bucket is capped, and every link is confirmed on the full sets of shingles.
+Documents with equal shingle sets become one *node*, named by their smallest id. Nodes that agree in a band of their
+sketches share a bucket, and each is compared with one member of it, never with all. That settles a bucket of two. In a
+larger one, two members can be like each other but not like that one; ``prefix_filter`` finds every such link that is
+still missing. No bucket is capped, and every link is confirmed on the full sets of shingles.
 """
 
 from collections.abc import Iterator
@@ -22,11 +22,9 @@ from auditloom.llm.sieve import possibly_among, without
 from auditloom.llm.sketches import band_keys, shingle_hashes, shingles, similarity_sketches
 from auditloom.llm.staging import staging
 from auditloom.operators.graphs import connected_components
-from auditloom.operators.skew import find_hot_keys, join_on, salted_join
+from auditloom.operators.skew import join_on, salted_join
 from auditloom.sources.workspace import Scratch, materialize
 
-# With a hash of the text, an id that is null or repeated still leads back to the right row.
-_ROW_KEY = ["doc_id", "text_hash"]
 _PAIR = ["source", "target"]
 
 
@@ -34,8 +32,8 @@ _PAIR = ["source", "target"]
 class Similarity:
     """Two documents are linked if at least ``min_percent`` of their distinct word shingles are in both.
 
-    A pair of similarity ``j`` shares no band with probability about ``(1 - j ** band_size) ** bands``: with the defaults,
-    5 in a million at the threshold and 5 in 100 million at 80 percent.
+    A pair of similarity ``j`` shares no band with probability about ``(1 - j ** band_size) ** bands``: with the
+    defaults, 5 in a million at the threshold and 5 in 100 million at 80 percent.
     """
 
     shingle_words: int = 5
@@ -52,44 +50,27 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Group the documents that chains of links connect.
 
     A-Z count as lower case. A text with fewer words than a shingle has one shingle, and one without words, or a null,
-    has none and is linked with nothing. Texts of any length are read whole. Repeated rows get the same result. A null
-    id is kept only in a group without any other id. Other columns are ignored, and no rows give no rows.
+    has none and is linked with nothing; neither is a row with a null id. Texts of any length are read whole. Repeated
+    rows get the same result, and different texts under one id can join their groups through it. Other columns are
+    ignored, and no rows give no rows.
 
     Returns:
         Per input row: ``doc_id``, ``n_shingles``, the smallest id of its group as ``component_id``, and whether it is
         that document and so is ``kept``.
     """
-    return _group(docs, similarity).drop("text_hash")
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``find_near_duplicates`` marks as kept, with all their columns."""
-    dropped = _group(docs, similarity).where("not kept").select(_ROW_KEY)
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    return without(rows, dropped, _ROW_KEY).select("row.*")
-
-
-def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = per_text(partial(_sketch, similarity), "size long, digest binary, bands array<long>", 2 * MEGABYTE)
+    can_link = (F.col("size") > 0) & F.isnotnull("doc_id")
     with staging(docs.sparkSession, "near-duplicates") as scratch:
-        rows = scratch.materialize(docs.select(*_ROW_KEY, sketch.alias("sketch")).select(*_ROW_KEY, "sketch.*"))
-        nodes = scratch.materialize(
-            rows.where(F.col("size") > 0)
-            .groupBy("digest")
-            .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY, "bands")).alias("first"))
-            .select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
-        )
-        labels = _components(docs, nodes, similarity, scratch)
-        linked = scratch.materialize(nodes.join(labels, "node").select("digest", "doc_id", "label"))
-        smallest = linked.groupBy("label").agg(F.min("doc_id").alias("smallest_linked"))
-        smallest = salted_join(linked.drop("doc_id"), smallest, ["label"], salt_by=["digest"])
-        groups = nodes.join(smallest, "digest", "left").select(
-            "digest", F.coalesce("smallest_linked", "doc_id").alias("smallest")
-        )
-        component = F.coalesce("smallest", "doc_id")
-        result = salted_join(rows.drop("bands"), groups, ["digest"], "left", salt_by=_ROW_KEY).select(
-            *_ROW_KEY,
+        rows = scratch.materialize(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
+        equal_sets = rows.where(can_link).groupBy("digest")
+        nodes = scratch.materialize(equal_sets.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+        labels = _components(docs.select(F.col("doc_id").alias("node"), "text"), nodes, similarity, scratch)
+        smallest = labels.groupBy("label").agg(F.min("node").alias("smallest"))
+        groups = nodes.join(salted_join(labels, smallest, ["label"], salt_by=["node"]), "node", "left")
+        component = F.when(can_link, F.coalesce("smallest", "node")).otherwise(F.col("doc_id"))
+        result = salted_join(rows.drop("bands"), groups, ["digest"], "left", salt_by=["doc_id"]).select(
+            "doc_id",
             F.col("size").alias("n_shingles"),
             component.alias("component_id"),
             component.eqNullSafe(F.col("doc_id")).alias("kept"),
@@ -97,49 +78,40 @@ def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return materialize(result, "near-duplicates")
 
 
-def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows, with all their columns, whose id ``find_near_duplicates`` never marks as not kept."""
+    dropped = find_near_duplicates(docs, similarity).where("not kept")
+    return without(docs, dropped.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "doc_id")
+
+
+def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """A ``label`` for each ``node`` that is linked with another."""
-    members = scratch.materialize(_bucket_members(nodes, scratch))
-    wanted = scratch.materialize(nodes.join(members.select("node"), "node", "left_semi").select("node", *_ROW_KEY))
-    texts = join_on(possibly_among(docs, wanted, "doc_id").dropDuplicates(_ROW_KEY), wanted, _ROW_KEY)
-    texts = scratch.materialize(texts.select("node", F.make_valid_utf8("text").alias("text")))
-
-    def verify(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        pairs = pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF(*_PAIR)
-        pairs = pairs.where(F.col("source") != F.col("target")).distinct()
-        pairs = scratch.materialize(pairs if known is None else pairs.join(known, _PAIR, "left_anti"))
-        if pairs.isEmpty():
-            return pairs.withColumn("linked", F.lit(False))
-        return scratch.materialize(_compare(pairs, texts, similarity))
-
-    compared = verify(members.select("node", "pivot"))
-    failed = compared.where("not linked").select(F.col("source").alias("node"), F.col("target").alias("pivot"))
-    open_buckets = members.where(F.col("members") > 2).join(failed, ["node", "pivot"], "left_semi").select("band")
-    open_buckets = scratch.materialize(open_buckets.distinct())
-    if open_buckets.isEmpty():
-        return connected_components(compared.where("linked").select(_PAIR))
-
-    unsettled = possibly_among(texts, possibly_among(members, open_buckets, "band"), "node")
-    postings = rare_shingles(unsettled, similarity.shingle_words, similarity.min_percent, scratch)
-    compared = compared.unionByName(verify(pairs_with_centres(postings), compared))
-    labels = connected_components(compared.where("linked").select(_PAIR))
-    bridges = verify(pairs_across_components(postings, labels, scratch), compared).where("linked").select(_PAIR)
+    members = scratch.materialize(_bucket_members(nodes))
+    texts = scratch.materialize(possibly_among(texts, members, "node"))
+    in_crowds = possibly_among(texts, members.where("is_crowded"), "node")
+    postings = rare_shingles(in_crowds, similarity.shingle_words, similarity.min_percent, scratch)
+
+    candidates = members.select("node", "partner").unionByName(pairs_with_centres(postings))
+    labels = connected_components(_links_among(candidates, texts, similarity))
+    bridges = scratch.materialize(_links_among(pairs_across_components(postings, labels, scratch), texts, similarity))
     return labels if bridges.isEmpty() else connected_components(bridges.unionByName(labels.toDF(*_PAIR)))
 
 
-def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``node`` in each ``band`` bucket with several ``members``, and the bucket's least node as its ``pivot``."""
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` in each bucket of several, the bucket's least node as ``partner``, and if it has more than two."""
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.count("*").alias("members"), F.min("node").alias("pivot"))
-    buckets = scratch.materialize(buckets.where(F.col("members") > 1))
-    entries = scratch.materialize(possibly_among(entries, buckets, "band"))
-    return salted_join(entries, buckets, ["band"], salt_by=["node"])
+    buckets = entries.groupBy("band").agg(F.count("*").alias("members"), F.min("node").alias("partner"))
+    members = salted_join(entries, buckets.where(F.col("members") > 1), ["band"], salt_by=["node"])
+    return members.select("node", "partner", (F.col("members") > 2).alias("is_crowded"))
+
 
+def _links_among(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of nodes that are similar, judged on the shingles themselves rather than on hashes.
 
-def _compare(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs with whether they are ``linked``, judged on the shingles themselves rather than on hashes."""
+    Both joins have plain shuffles below them, so adaptive execution splits a node that is in many pairs.
+    """
 
-    def are_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles_of = lru_cache(4)(partial(shingles, width=similarity.shingle_words))
         for batch in batches:
             verdicts = []
@@ -147,13 +119,13 @@ def _compare(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
                 one, other = shingles_of(source.as_py()), shingles_of(target.as_py())
                 shared = len(one & other)
                 verdicts.append(100 * shared >= similarity.min_percent * (len(one) + len(other) - shared))
-            yield batch.select(_PAIR).append_column("linked", pa.array(verdicts, pa.bool_()))
+            yield batch.select(_PAIR).filter(pa.array(verdicts, pa.bool_()))
 
-    with_texts = pairs
+    pairs = pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF(*_PAIR)
+    pairs = pairs.where(F.col("source") != F.col("target")).distinct()
     for end in _PAIR:
-        named = texts.select(F.col("node").alias(end), F.col("text").cast("binary").alias(f"{end}_text"))
-        with_texts = salted_join(with_texts, named, [end], salt_by=_PAIR, hot=find_hot_keys(pairs, [end]))
-    return with_texts.mapInArrow(are_linked, "source long, target long, linked boolean")
+        pairs = join_on(pairs, texts.select("node", F.col("text").cast("binary")).toDF(end, f"{end}_text"), [end])
+    return pairs.mapInArrow(keep_similar, "source long, target long")
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:

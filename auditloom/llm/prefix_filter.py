@@ -16,7 +16,7 @@ from auditloom.llm.arrays import ranges, row_numbers
 from auditloom.llm.batches import MEGABYTE
 from auditloom.llm.blocks import Contents, Inbox, for_each_block, make_blocks, total_by_key
 from auditloom.llm.sketches import shingle_hashes
-from auditloom.operators.skew import find_hot_keys, salted_join
+from auditloom.operators.skew import salted_join
 from auditloom.sources.workspace import Scratch
 
 
@@ -68,7 +68,7 @@ def pairs_across_components(postings: DataFrame, labels: DataFrame, scratch: Scr
         )
         .where(F.col("components") > 1)
     )
-    hopeful = salted_join(labelled, lists, ["shingle"], salt_by=["node"], hot=find_hot_keys(postings, ["shingle"]))
+    hopeful = salted_join(labelled, lists, ["shingle"], salt_by=["node"], hot=postings)
     hopeful = scratch.materialize(hopeful.where(_may_link()).drop("other", "components"))
     outsiders = hopeful.where(F.col("label") != F.col("largest"))
     outsiders = outsiders.select("shingle", F.struct("node", "label", "size", "reach").alias("other"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditloom.llm.arrays import GOLDEN, differs_from_previous, mix, offsets_of, ranges, row_sums, run_offsets
+from auditloom.llm.arrays import GOLDEN, differs_from_previous, mix, ranges, row_sums, run_offsets
 from auditloom.llm.batches import MEGABYTE, even_slices, list_array, struct_array
 from auditloom.llm.blocks import Inbox, for_each_block, make_blocks, rows_from_bytes, rows_to_bytes, total_by_key
 from auditloom.llm.sieve import possibly_among, without
@@ -35,7 +35,7 @@ BLOCK_BYTES = 4 * MEGABYTE
 # An automaton for this much text takes about 80 MB. A block with more passages compiles several in turn.
 AUTOMATON_BYTES = 2 * MEGABYTE
 
-# The automaton searches a node's edges one by one, so a word's number is spelled with a few letters of a small alphabet.
+# The automaton searches a node's edges one by one, so a word is spelled with a few letters of a small alphabet.
 _LETTERS_PER_WORD = 3
 
 _ADDED = "n_words long, n_removed long, removed_spans array<struct<start: long, stop: long>>"
@@ -46,16 +46,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
     """Remove each word that lies in ``window`` consecutive words which also start somewhere else.
 
     Every occurrence goes, the first too, whether the other is in the same document or not. Windows are judged on the
-    input. A repeated row is a second occurrence of its text. A text that loses nothing comes back as it was, be it null,
-    empty or of any length; otherwise the kept words keep the white space after them, except at the end. Ids play no
-    part and may be null. No rows give no rows.
+    input. A repeated row is a second occurrence of its text. A text that loses nothing comes back as it was, be it
+    null, empty or of any length; otherwise the kept words keep the white space after them, except at the end. Ids play
+    no part and may be null. No rows give no rows.
 
     Args:
         block_bytes: how much text is handled at a time. It changes no result.
 
-    Returns:
-        The input with what is left of ``text`` and, in place of any columns of these names: ``n_words`` of the original,
-        ``n_removed``, and ``removed_spans`` as ``start`` and ``stop`` in words from 0.
+    Returns: The input with what is left of ``text`` and, in place of any columns of these names: ``n_words`` of the
+    original, ``n_removed``, and ``removed_spans`` as ``start`` and ``stop`` in words from 0.
     """
     added = StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names)
@@ -121,7 +120,7 @@ def _confirm(nominees: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     windows = parts.mapInArrow(partial(_take_apart, window), "address long, passage binary, found long")
     windows = scratch.materialize(windows.groupBy("address", "passage").agg(F.sum("found").alias("found")))
     recurring = windows.groupBy("passage").agg(F.sum("found").alias("found")).where(F.col("found") > 1)
-    whole = without(nominees, doubtful, ["passage"]).drop("expected")
+    whole = without(nominees, doubtful, "passage").drop("expected")
     return whole.unionByName(windows.join(recurring, "passage", "left_semi"))
 
 

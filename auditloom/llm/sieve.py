@@ -4,13 +4,9 @@ The keys are hashed into a bitmap of fixed size, which is the only thing broadca
 of keys it fills up and lets every row through to the exact join behind it: slower, but never wrong.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.operators.skew import join_on
-
 BITMAP_WORDS = 2**20
 
 
@@ -24,10 +20,10 @@ def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return _sift(rows, wanted, key, "left_anti")
 
 
-def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exactly the rows whose ``keys`` do not occur in ``unwanted``. Nulls match each other."""
-    cleared = join_on(possibly_among(rows, unwanted, keys[0]), unwanted, keys, "left_anti")
-    return surely_not_among(rows, unwanted, keys[0]).unionByName(cleared)
+def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose ``key`` is null or does not occur in ``unwanted``."""
+    cleared = possibly_among(rows, unwanted, key).join(unwanted, key, "left_anti")
+    return surely_not_among(rows, unwanted, key).unionByName(cleared)
 
 
 def _sift(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from auditloom.llm.batches import MEGABYTE
-from auditloom.operators.skew import MIN_HOT_ROWS_SETTING
 from auditloom.session import using_settings
 from auditloom.sources.workspace import Scratch
 
@@ -15,11 +14,10 @@ SETTINGS = {
     # Every step ends in a table, so its shuffle files are of no use afterwards.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    # A row can hold megabytes: keep batches and row groups small, and count a key as hot sooner.
+    # A row can hold megabytes: keep batches and row groups small.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(15 * MEGABYTE),
     "parquet.block.size": str(16 * MEGABYTE),
     "parquet.page.size.row.check.min": "1",
-    MIN_HOT_ROWS_SETTING: "200",
 }
 
 
