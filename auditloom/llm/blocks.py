@@ -86,7 +86,7 @@ def make_blocks(rows: DataFrame, build: Callable[[pa.RecordBatch], Contents], ma
 def for_each_block(
     handle: Callable[[Inbox], pa.Table], schema: StructType | str, blocks: DataFrame, **mail: DataFrame
 ) -> DataFrame:
-    """The rows that ``handle`` makes of each block and the parcels addressed to it. Without mail, nothing is shuffled."""
+    """The rows that ``handle`` makes of each block and the parcels addressed to it. Only mail causes a shuffle."""
     if mail:
         return _deliver(handle, schema, {"block": blocks, **mail})
 
@@ -223,7 +223,7 @@ def _as_table(parcels: Iterable[dict]) -> pa.Table:
 
 
 def _pack(contents: Contents) -> bytes:
-    """Compress bytes and arrays of non-negative integers. Arrays go byte plane by byte plane, which packs far better."""
+    """Compress bytes and arrays of non-negative integers. Arrays go byte plane by byte plane, which packs better."""
     parts = dict(contents)
     for name, values in contents.items():
         if isinstance(values, np.ndarray):

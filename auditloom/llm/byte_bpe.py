@@ -141,7 +141,8 @@ def _serialize_model(tokens: Sequence[bytes]) -> bytes:
     """A BPE model whose ids are the ranks. The unknown piece that the format demands comes last and is never used."""
     pieces = [{_PIECE_TEXT: _to_piece(token).encode(), _PIECE_SCORE: -float(rank)} for rank, token in enumerate(tokens)]
     pieces.append({_PIECE_TEXT: b"<unk>", _PIECE_TYPE: _UNKNOWN_PIECE})
-    identity = {_NORMALIZER_NAME: b"identity", _ADD_DUMMY_PREFIX: 0, _REMOVE_EXTRA_WHITESPACES: 0, _ESCAPE_WHITESPACES: 0}
+    switched_off = dict.fromkeys((_ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES), 0)
+    identity = {_NORMALIZER_NAME: b"identity", **switched_off}
     settings = {_MODEL_TRAINER: _message({_TRAINER_MODEL_TYPE: _BPE}), _MODEL_NORMALIZER: _message(identity)}
     return b"".join(_message({_MODEL_PIECE: _message(piece)}) for piece in pieces) + _message(settings)
 

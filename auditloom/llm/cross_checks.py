@@ -76,7 +76,8 @@ GROUP BY doc_id, n_shingles
 # The columns of the language model's scores that do not depend on its sampling.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
-    SELECT doc_id, held_out, unnest(list_append({_LOWER_CASE_WORDS}, '')) AS token FROM documents JOIN folds USING (doc_id)
+    SELECT doc_id, held_out, unnest(list_append({_LOWER_CASE_WORDS}, '')) AS token
+    FROM documents JOIN folds USING (doc_id)
 ), counts AS (
     SELECT token, count(*) AS occurrences FROM tokens WHERE NOT held_out GROUP BY token
 ), totals AS (

@@ -1,8 +1,10 @@
 """Bounded, repeatable samples of labelled texts, on which classifiers are fitted."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.llm.staging import staging
@@ -25,8 +27,7 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, max_texts: int, max_byte
     if not chosen:
         return {}
     shares = len({label for _, label in chosen})
-    wanted = spark.range(1).select(F.posexplode(F.split(F.lit(",".join(str(key) for key, _ in chosen)), ",")))
-    wanted = wanted.select(F.col("pos").alias("draw"), F.col("col").cast("long").alias("doc_id"))
+    wanted = _integers(spark, draw=range(len(chosen)), doc_id=[key for key, _ in chosen])
     texts = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").where(F.col("text") != "")
     with staging(spark, "sample") as scratch:
         texts = scratch.materialize(texts.groupBy("draw").agg(F.make_valid_utf8(F.min("text")).alias("text")))
@@ -37,13 +38,17 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, max_texts: int, max_byte
                 room[label] -= size
                 seen.add((label, digest))
                 fitting.append(draw)
-        rows = texts.where(f"draw in ({', '.join(map(str, fitting))})").collect() if fitting else []
+        rows = texts.join(F.broadcast(_integers(spark, draw=fitting)), "draw").collect()
     sample = defaultdict(list)
     for draw, text in sorted(rows):
         sample[chosen[draw][1]].append(text)
     return dict(sorted(sample.items()))
 
 
+def _integers(spark: SparkSession, **columns: Sequence[int]) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()}))
+
+
 def _draw_ids(labels: DataFrame, max_texts: int) -> list[tuple[int, object]]:
     """The ids with the lowest lots of each label. Only a little more than that many leave the executors."""
     sizes = dict(labels.groupBy("label").count().collect())

@@ -2,7 +2,8 @@
 
 Two words are alike if they share subsequences of characters, which need not be contiguous: each skipped character only
 multiplies an occurrence's weight by ``DECAY``. So a word stays close to itself when characters are pushed into it. As
-is usual, occurrences with so many gaps that they weigh little are pruned, which keeps the work linear in a word's length.
+is usual, occurrences with so many gaps that they weigh little are pruned, which keeps the work linear in a word's
+length.
 """
 
 from collections.abc import Iterator

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The blocks from CJK radicals to the unified ideographs, which include kana: scripts that are written without spaces.
-_UNSPACED = r"⺀-鿿"
+_UNSPACED = r"\x{2E80}-\x{9FFF}"
 WORDS = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
@@ -21,6 +21,8 @@ CHARACTERS = r"(?s)."
 _RANK_MULTIPLIER = 1_540_483_477
 _RANK_MASK = 2**32 - 1
 
+_MARKED = "array<struct<hash: long, side: int, position: int>>"
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -93,7 +95,7 @@ def fingerprint(anchors: Column) -> Column:
 
 
 def likeness(anchors: Column, other: Column) -> Column:
-    """The share of two texts' distinct anchors that both have, which estimates that of their k-mers. 1 if none has any."""
+    """The share of two texts' distinct anchors that both have, an estimate for their k-mers. 1 if neither has any."""
     hashes = anchors["hash"], other["hash"]
     return F.coalesce(F.try_divide(F.size(F.array_intersect(*hashes)), F.size(F.array_union(*hashes))), F.lit(1.0))
 
@@ -105,7 +107,7 @@ def matching_positions(anchors: Column, other: Column) -> Column:
     """
 
     def marked(side: Column, number: int) -> Column:
-        return F.transform(side, lambda one: F.struct(one["hash"].alias("hash"), F.lit(number).alias("side"), one.alias("at")))
+        return F.transform(side, lambda one: F.struct(one["hash"], F.lit(number), one["position"])).cast(_MARKED)
 
     def pairs(merged: Column) -> Column:
         def is_pair(index: Column) -> Column:
@@ -114,7 +116,7 @@ def matching_positions(anchors: Column, other: Column) -> Column:
             return (first["hash"] == second["hash"]) & (first["side"] < second["side"]) & is_alone
 
         def positions(index: Column) -> Column:
-            first, second = (entry["at"]["position"] for entry in _window(merged, index, 2))
+            first, second = (entry["position"] for entry in _window(merged, index, 2))
             return F.struct(first.alias("position"), second.alias("other_position"))
 
         return F.sort_array(F.transform(F.filter(_starts(merged, 2), is_pair), positions))

@@ -125,8 +125,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The input with each whole text's ``toxicity`` from 0 to 1, in place of any column of that name.
 
-    A null or empty text scores 0. Only the worst sentences count, so a long text cannot hide them. Rows are independent:
-    null ids and repeated rows pass through, and no rows give no rows.
+    A null or empty text scores 0. Only the worst sentences count, so a long text cannot hide them. Rows are
+    independent: null ids and repeated rows pass through, and no rows give no rows.
     """
     return docs.withColumn("toxicity", _toxicity(model))
 
@@ -186,8 +186,8 @@ def _word_margins(landmarks: Landmarks, coefficients: np.ndarray, words: pa.Arra
 def _choose_landmarks(sentences: _Sentences, toxic_texts: int) -> tuple[Landmarks, np.ndarray]:
     """Landmarks, and a first guess at each word's share in a toxic margin.
 
-    Toxic landmarks are the words that, together with their look-alikes, lean most surely to toxic texts. Clean landmarks
-    are the frequent words of clean texts that look most like those, so that the machine can tell them apart.
+    Toxic landmarks are the words that, together with their look-alikes, lean most surely to toxic texts. Clean
+    landmarks are the frequent words of clean texts that look most like those, so that the machine can tell them apart.
     """
     words = replace(sentences.words, offsets=sentences.words.offsets[sentences.text_offsets]).distinct()
     sides = np.split(words.tokens, [words.offsets[toxic_texts]])
@@ -259,7 +259,7 @@ def _linear_svm(features: np.ndarray, signs: np.ndarray, max_steps: int = 30) ->
 
 
 def _threshold(toxic: np.ndarray, clean: np.ndarray) -> float:
-    """The least evidence, but no less than that of one sentence on the boundary, at which the fewest texts are misjudged."""
+    """The least evidence, from that of one sentence on the boundary up, at which the fewest texts are misjudged."""
     options = np.arange(1, 2 * WORST_SENTENCES, 0.05)
     errors = np.searchsorted(np.sort(toxic), options) - np.searchsorted(np.sort(clean), options)
     return float(options[np.argmin(errors)])
