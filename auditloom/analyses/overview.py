@@ -35,10 +35,10 @@ def coverage_summary(events: DataFrame) -> DataFrame:
 def daily_pulse(events: DataFrame, days: int = 14) -> DataFrame:
     """Volume, services, callers, requests, reads and writes on each of the latest days that have events."""
     is_read, latest = F.col("read_only"), latest_days(events, days).withColumn(DAY, utc_date("event_time"))
-    counts = ("total_events", "read_calls", "write_calls")
+    counts = {"total_events": F.lit(True), "read_calls": is_read, "write_calls": ~is_read}
     calls = (
         latest.groupBy(DAY, "identity_id", "event_source")
-        .agg(*(F.count_if(is_counted).alias(name) for name, is_counted in zip(counts, (F.lit(True), is_read, ~is_read))))
+        .agg(*(F.count_if(is_counted).alias(name) for name, is_counted in counts.items()))
         .groupBy(DAY)
         .agg(
             *(F.sum(name).alias(name) for name in counts),

@@ -143,8 +143,8 @@ def role_chain_origins(events: DataFrame) -> DataFrame:
 def role_permission_usage(events: DataFrame) -> DataFrame:
     """Per role and service, the operations that succeeded, were denied or failed otherwise.
 
-    The first list is the draft of a least-privilege policy. A failure such as an expired token or throttling says nothing
-    about permissions, so it never makes an operation allowed. An operation can be in several lists.
+    The first list is the draft of a least-privilege policy. A failure such as an expired token or throttling says
+    nothing about permissions, so it never makes an operation allowed. An operation can be in several lists.
     """
     outcome = first_match({"allowed": F.isnull("error_code"), "denied": is_refusal()}, "failed")
     lists = (
@@ -164,8 +164,8 @@ def role_escalation_paths(events: DataFrame) -> DataFrame:
     """Each role that is privileged, or from which a chain of assumptions leads to one, and the shortest way there.
 
     A role is privileged if it was seen to change policies or hand out credentials in the identity service. It is then
-    listed with 0 ``hops`` and no next role. Every step was seen to succeed, though not necessarily in one chain, so this
-    shows what a role's holder could do.
+    listed with 0 ``hops`` and no next role. Every step was seen to succeed, though not necessarily in one chain, so
+    this shows what a role's holder could do.
     """
     in_role = events.where(F.isnull("error_code") & is_set("issuer_arn")).withColumnRenamed("issuer_arn", "source")
     assumptions = with_json(in_role.where(is_role_assumption()), "request_parameters", target=json_string("roleArn"))

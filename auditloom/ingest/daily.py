@@ -176,7 +176,7 @@ def reconcile(
 def _warn_of_hidden_facts(store: Store, layout: Layout) -> None:
     has_flat = store.has(FLAT.events)
     if has_flat if layout is STAR else not has_flat and store.has(STAR.events):
-        log.warning("Reports read only the flat events of a store with both layouts; run migrate_normalized_store on it")
+        log.warning("Reports read only the flat events of a store with both layouts; run migrate_normalized_store")
 
 
 def _empty_days(store: Store, layout: Layout, days: Sequence[date], now: datetime) -> None:

@@ -172,7 +172,7 @@ def _as_callers(identities: DataFrame, store: Store) -> DataFrame:
 
 
 def _with_texts(rows: DataFrame, values: DataFrame, **pointers: str) -> DataFrame:
-    """Replace pointers by the texts they point to. Most rows share a few values, so a list too large to send is salted."""
+    """Replace pointers by their texts. Most rows share a few values, so a list too large to send is salted."""
     resolved, texts = rows, values.select("value_id", "value_text")
     is_small = is_broadcast(texts)
     for name, pointer in pointers.items():

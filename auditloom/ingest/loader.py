@@ -123,8 +123,8 @@ STAR = Layout(tables.FACTS, tables.FACT_RESOURCES, tables.FACT_LEDGER, _add_all_
 def add_envelopes(load: Load, envelopes: DataFrame, layout: Layout = FLAT, needs_day: bool = False) -> LoadCounters:
     """Write the envelopes' new events with their resources, and quarantine the invalid envelopes.
 
-    An event that the store holds is never written again, and is written only after all that belongs to it. So adding the
-    same envelopes twice changes nothing, and adding them again after a stop completes the work.
+    An event that the store holds is never written again, and is written only after all that belongs to it. So adding
+    the same envelopes twice changes nothing, and adding them again after a stop completes the work.
 
     Payloads are parsed once, into a staging table, and events are deduplicated once. Of the stored events, only those
     around the times of the batch are read.

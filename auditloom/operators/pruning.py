@@ -36,7 +36,7 @@ def on_days(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 
 def latest_days(events: DataFrame, count: int) -> DataFrame:
-    """The events of the latest ``count`` UTC days that have any. Where days are folders, no column is read to find them."""
+    """The events of the latest ``count`` UTC days that have any. Days that are folders are found by their names."""
     day = F.unix_date(DAY) if DAY in events.columns else time_slot("event_time", SECONDS_PER_DAY)
     days = events.select(day.alias("day")).distinct()
     latest = [row.day for row in days.orderBy(F.desc("day")).limit(count).collect()]
@@ -74,7 +74,7 @@ def ranges_covering(events: DataFrame) -> list[Range]:
 
 
 def summarize_hours(events: DataFrame, *aggregates: Column) -> tuple[list[Range], list[tuple]]:
-    """``ranges_covering``, and from the same job some aggregates over each of the parts that it cuts the events into."""
+    """``ranges_covering``, and from the same job some aggregates over each part that it cuts the events into."""
     moment = F.unix_micros("event_time")
     measures = (F.min(moment), F.max(moment), *aggregates)
     per_hour = events.groupBy(time_slot("event_time", SECONDS_PER_HOUR).alias("hour")).agg(*measures).drop("hour")

@@ -90,7 +90,8 @@ def test_values_beyond_the_parsers_limits_are_kept_as_they_came(spark):
     members = f'"eventTime": "{at(0).isoformat()}", "tlsDetails": null, "userIdentity": {{"arn": "aña"}}'
     payloads = [f'{{"requestParameters": {document}, {members}}}' for document in documents]
     raw = envelopes(spark, *(envelope(n, str(n), payload=payload) for n, payload in enumerate(payloads)))
-    stored = values(normalize(raw), "event_id", "request_parameters", "include_all_instances", "tls_details", "identity_arn")
+    columns = ("event_id", "request_parameters", "include_all_instances", "tls_details", "identity_arn")
+    stored = values(normalize(raw), *columns)
     assert stored == [(str(n), document, True, None, "aña") for n, document in enumerate(documents)]
 
 

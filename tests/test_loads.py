@@ -114,7 +114,9 @@ def test_migration_accounts_for_every_fact_and_can_be_repeated(spark, tmp_path,
 
     history = {
         tables.FACTS: [fact("known", 99), fact("orphan", 99), fact("new", 1)],
-        tables.FACT_RESOURCES: [{"event_id": key, "event_time": at(0), "resource_index": 0} for key in ("known", "new")],
+        tables.FACT_RESOURCES: [
+            {"event_id": key, "event_time": at(0), "resource_index": 0} for key in ("known", "new")
+        ],
         tables.VALUES: [{"value_id": 1, "dimension": "region", "value_text": "old.cloud.example"}],
         EVENTS: [event(event_id="known"), event(DAY, event_id="flat only")],
     }

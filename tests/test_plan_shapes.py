@@ -41,7 +41,7 @@ def test_no_step_of_a_job_on_hot_data_pairs_everything_or_forces_a_broadcast(spa
     plans = plans_run_by(spark, lambda: all_jobs()[name](spark, messy_dir).toArrow())
     assert len(plans) > 1
     for plan in plans:
-        assert not re.search("BatchEvalPython|InPandas|CartesianProduct|Broadcast|InMemory", plan)
+        assert not re.search("BatchEvalPython|InPandas|CartesianProduct|Broadcast|InMemoryRelation", plan)
         assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC)", plan)
     assert any("_salt" in plan or "_slice" in plan for plan in plans)
 

@@ -57,7 +57,8 @@ def test_paths_end_at_roles_that_can_grant_access(spark):
 
 def test_a_role_is_unused_until_it_is_assumed_or_acted_in(spark):
     passed = [event(0, "PassRole", request_parameters={"roleArn": role}) for role in ("idle", "active")]
-    log = events(spark, *passed, event(issuer_arn="active"), assumes(None, "taken"), assumes(None, "idle", error_code="E"))
+    attempts = [assumes(None, "taken"), assumes(None, "idle", error_code="AccessDenied")]
+    log = events(spark, *passed, *attempts, event(issuer_arn="active"))
     assert values(roles.unused_roles(log), "role_arn", "reference_count") == [("idle", 2)]
 
 
