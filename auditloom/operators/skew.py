@@ -15,8 +15,8 @@ DEFAULT_MIN_HOT_ROWS = 10_000
 BUCKETS_PER_TASK = 16
 SALTS_PER_TASK = 8
 
-# A frame that takes no more room than the least hot key would at this many bytes a row is not searched for one.
-BYTES_PER_HOT_ROW = 400
+# A frame that is too small to hold a hot key, at this many bytes a row, is not searched for one.
+MIN_BYTES_PER_ROW = 8
 
 # An input of this many bytes is read by few tasks, yet is worth sharing out before costly work on its rows.
 NARROW_INPUT_BYTES = range(2**20, 2**26)
@@ -56,7 +56,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     spark = rows.sparkSession
     tasks, floor = shuffle_partitions(spark), int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     buckets = tasks * BUCKETS_PER_TASK
-    if estimated_bytes(rows) < floor * BYTES_PER_HOT_ROW:
+    if estimated_bytes(rows) < floor * MIN_BYTES_PER_ROW:
         return HotKeys(buckets, floor, {})
     sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
     fair_share = sum(sizes.values()) / tasks
