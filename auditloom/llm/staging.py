@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from auditloom.llm.batches import MEGABYTE
+from auditloom.operators.skew import MIN_HOT_ROWS_SETTING
 from auditloom.session import using_settings
 from auditloom.sources.workspace import Scratch
 
@@ -18,6 +19,8 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(15 * MEGABYTE),
     "parquet.block.size": str(16 * MEGABYTE),
     "parquet.page.size.row.check.min": "1",
+    # The rows that are joined on a shared key are a few numbers each, so one task takes many without strain.
+    MIN_HOT_ROWS_SETTING: "500000",
 }
 
 
