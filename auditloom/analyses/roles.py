@@ -87,32 +87,37 @@ def credential_lineage(events: DataFrame) -> DataFrame:
     """Each role assumption with a summary of the calls made from then on with the key it issued.
 
     Assumptions and calls share one timeline per key, which is summed from the end, so a key that was issued many times
-    and used many times never produces their pairs. A service is counted once, at its last call.
+    and used many times never produces their pairs. All calls after a key's last issue are summed beforehand, as if
+    made at that moment. A service is counted once, at its last call.
     """
     assumptions = with_json(granted_assumptions(events), "request_parameters", role_arn=json_string("roleArn"))
     assumptions = assumptions.select("issued_key", "event_time", "event_id", "identity_arn", "role_arn")
     assumptions = materialize(assumptions, "assumptions")
     keyed = events.where(is_set("access_key_id")).withColumnRenamed("access_key_id", "issued_key")
+    issues, moment = assumptions.groupBy("issued_key").agg(*seen_range()), F.col("event_time")
     uses = materialize(
-        salted_join(keyed, assumptions.select("issued_key").distinct(), ["issued_key"], salt_by=["event_id"])
-        .groupBy("issued_key", "event_source", "event_time")
-        .agg(count_as("calls"), F.count("error_code").alias("errors")),
+        salted_join(keyed, issues, ["issued_key"], salt_by=["event_id"])
+        .where(moment >= F.col("first_seen"))
+        .groupBy("issued_key", "event_source", F.least(moment, "last_seen").alias("event_time"))
+        .agg(count_as("calls"), F.count("error_code").alias("errors"), *seen_range()),
         "key-uses",
     )
-    last_calls = uses.groupBy("issued_key", "event_source").agg(F.max("event_time").alias("event_time"))
-    moments = assumptions.unionByName(uses, allowMissingColumns=True)
-    marks = moments.unionByName(last_calls.withColumn("services", F.lit(1)), allowMissingColumns=True)
-    counts = ("calls", "services", "errors")
-    is_assumption, called_at = is_set("event_id"), F.when(is_set("calls"), F.col("event_time"))
+    last_calls = uses.groupBy("issued_key", "event_source").agg(F.max(moment).alias("event_time"))
+    counts, is_assumption = ("calls", "services", "errors"), is_set("event_id")
+    marks = (
+        uses.unionByName(last_calls.withColumn("services", F.lit(1)), allowMissingColumns=True)
+        .groupBy("issued_key", moment)
+        .agg(*(F.sum(name).alias(name) for name in counts), *merged_seen_range())
+    )
     timeline = along_timelines(
-        marks,
+        assumptions.unionByName(marks, allowMissingColumns=True),
         ["issued_key"],
         ties=[is_assumption],
         backwards=True,
-        hot=find_hot_keys(moments, ["issued_key"]),
+        hot=find_hot_keys(assumptions.unionByName(uses, allowMissingColumns=True), ["issued_key"]),
         **{name: Running(F.sum, F.coalesce(name, F.lit(0))) for name in counts},
-        first_call=Running(F.min, called_at),
-        last_call=Running(F.max, called_at),
+        first_call=Running(F.min, F.col("first_seen")),
+        last_call=Running(F.max, F.col("last_seen")),
     )
     return timeline.where(is_assumption).select(
         "event_id", "event_time", "identity_arn", "role_arn", "issued_key", *counts, "first_call", "last_call"

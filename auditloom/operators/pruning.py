@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.columns import any_of
 from auditloom.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant, time_slot, utc_date
 from auditloom.sources.tables import DAY
 
@@ -47,12 +46,11 @@ def within(events: DataFrame, ranges: Sequence[Range]) -> DataFrame:
     """The events in any of the ranges."""
     if not ranges:
         return events.limit(0)
-    bounds = [(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))) for start, end in ranges]
-    return _narrow(
-        events,
-        any_of(F.col("event_time").between(start, end) for start, end in bounds),
-        any_of(F.col(DAY).between(utc_date(start), utc_date(end)) for start, end in bounds),
-    )
+    # Written as text, a condition takes one call to the JVM rather than hundreds.
+    times = (f"event_time between timestamp_micros({start}) and timestamp_micros({end})" for start, end in ranges)
+    numbers = dict.fromkeys((start // MICROS_PER_DAY, end // MICROS_PER_DAY) for start, end in ranges)
+    days = (f"{DAY} between date_from_unix_date({first}) and date_from_unix_date({last})" for first, last in numbers)
+    return _narrow(events, F.expr(" or ".join(times)), F.expr(" or ".join(days)))
 
 
 def touches_day(ranges: Sequence[Range], day: str) -> bool:
