@@ -43,7 +43,7 @@ class Inbox:
 
     def __init__(self, parcels: pa.Table | pa.RecordBatch):
         self.address: int = parcels["address"][0].as_py()
-        self._payloads = parcels["payload"]
+        self._payloads, self._tallies = parcels["payload"], parcels["tally"]
         self._index = sorted(zip(parcels["kind"].to_pylist(), parcels["sender"].to_pylist(), count()))
 
     def block(self) -> Contents:
@@ -62,6 +62,10 @@ class Inbox:
         """The contents of the parcels of one kind, in the order of their senders."""
         return (_unpack(self._payloads[row].as_buffer()) for name, _, row in self._index if name == kind)
 
+    def tally(self) -> list[int] | None:
+        """The sum of the tallies that ride on these parcels, if there are any."""
+        return [sum(parts) for parts in zip(*self._tallies.drop_null().to_pylist())] or None
+
     def totals(self, kind: str) -> tuple[np.ndarray, np.ndarray]:
         """What ``total_by_key`` answered, in the order of the keys asked: their totals, and which are owned here."""
         answers = list(self.open(kind)) or [{"totals": np.zeros(0, np.int64), "owned": np.zeros(0, bool)}]
@@ -140,7 +144,9 @@ def total_by_key(
         return _as_table(answers)
 
     def pass_back(inbox: Inbox) -> pa.Table:
-        return _as_table(_Merged(inbox).answers(*inbox.totals("answers")))
+        answers = _Merged(inbox).answers(*inbox.totals("answers"))
+        answers[0]["tally"] = inbox.tally()
+        return _as_table(answers)
 
     questions = [for_each_block(start, PARCEL, blocks, **mail)]
     for level in range(1, routes.levels):
@@ -210,8 +216,9 @@ def _deliver(handle: Callable[[Inbox], pa.Table], schema: StructType | str, mail
     def handle_group(parcels: pa.Table) -> pa.Table:
         return handle(Inbox(parcels))
 
-    named = (rows.select("address", "sender", "payload", F.lit(kind).alias("kind")) for kind, rows in mail.items())
-    return reduce(DataFrame.unionByName, named).groupBy("address").applyInArrow(handle_group, schema)
+    named = (rows.withColumn("kind", F.lit(kind)) for kind, rows in mail.items())
+    parcels = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+    return parcels.groupBy("address").applyInArrow(handle_group, schema)
 
 
 def _parcel(address: int, sender: int, contents: Contents) -> dict:
