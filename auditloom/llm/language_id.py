@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from auditloom.llm.arrays import differs_from_previous, row_numbers, row_sums, run_offsets
 from auditloom.llm.batches import MEGABYTE, even_slices, list_array, per_text, struct_array
 from auditloom.llm.chain_crf import ChainPosterior
-from auditloom.llm.sampling import sample_by_label
+from auditloom.llm.sampling import learn_from_sample
 from auditloom.llm.words import Words, code_points, split_words
 
 UNDETERMINED = "und"
@@ -159,7 +159,8 @@ def train_language_tagger(docs: DataFrame, max_texts: int = 4000, max_bytes: int
     The languages share both bounds equally. Documents with a null id or without text are not learned from.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
-    return LanguageTagger.fit(sample_by_label(docs, labels, max_texts, max_bytes))
+    fields = learn_from_sample(lambda sample: vars(LanguageTagger.fit(sample)), docs, labels, max_texts, max_bytes)
+    return LanguageTagger(**fields)
 
 
 def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Bounded, repeatable samples of labelled texts, on which classifiers are fitted."""
+"""Fitting classifiers on bounded, repeatable samples of labelled texts."""
 
+import pickle
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,24 @@ from pyspark.sql import functions as F
 
 from auditloom.llm.staging import staging
 
+Learned = TypeVar("Learned")
+
 _LOTS = 2**40
 
 
-def sample_by_label(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> dict[object, list[str]]:
-    """For each label, whole texts drawn at random by a hash of ``doc_id``.
+def learn_from_sample(
+    learn: Callable[[dict[object, list[str]]], Learned],
+    docs: DataFrame,
+    labels: DataFrame,
+    max_texts: int,
+    max_bytes: int,
+) -> Learned:
+    """What ``learn`` makes of some whole texts of each label, which are drawn at random by a hash of ``doc_id``.
+
+    It runs as one task, so the process that coordinates the job holds neither the texts nor the work on them.
 
     Args:
+        learn: takes the texts by label, and returns plain values and arrays.
         labels: ``doc_id`` and a ``label`` that has few distinct values. Rows with a null in either are not drawn.
         max_texts: the most texts to return, shared equally by the labels.
         max_bytes: the same for their size. A text that would exceed its label's share is passed over.
@@ -25,10 +38,17 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, max_texts: int, max_byte
     spark = docs.sparkSession
     chosen = _draw_ids(labels.select(F.col("doc_id").cast("long"), "label").dropna(), max_texts)
     if not chosen:
-        return {}
+        return learn({})
     shares = len({label for _, label in chosen})
     wanted = _integers(spark, draw=range(len(chosen)), doc_id=[key for key, _ in chosen])
     texts = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id").where(F.col("text") != "")
+
+    def learn_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = defaultdict(list)
+        for draw, text in sorted(row for batch in batches for row in zip(*batch.to_pydict().values())):
+            sample[chosen[draw][1]].append(text)
+        yield pa.record_batch({"learned": [pickle.dumps(learn(dict(sample)))]})
+
     with staging(spark, "sample") as scratch:
         texts = scratch.materialize(texts.groupBy("draw").agg(F.make_valid_utf8(F.min("text")).alias("text")))
         room, seen, fitting = defaultdict(lambda: max_bytes // shares), set(), []
@@ -38,11 +58,10 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, max_texts: int, max_byte
                 room[label] -= size
                 seen.add((label, digest))
                 fitting.append(draw)
-        rows = texts.join(F.broadcast(_integers(spark, draw=fitting)), "draw").collect()
-    sample = defaultdict(list)
-    for draw, text in sorted(rows):
-        sample[chosen[draw][1]].append(text)
-    return dict(sorted(sample.items()))
+        if not fitting:
+            return learn({})
+        texts = texts.join(F.broadcast(_integers(spark, draw=fitting)), "draw").coalesce(1)
+        return pickle.loads(texts.mapInArrow(learn_in_task, "learned binary").collect()[0].learned)
 
 
 def _integers(spark: SparkSession, **columns: Sequence[int]) -> DataFrame:

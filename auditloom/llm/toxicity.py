@@ -12,6 +12,7 @@ that prove toxic on their own are also shown with a character pushed in, so that
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm.arrays import differs_from_previous, offsets_of, ranges, row_numbers, row_sums, run_offsets
-from auditloom.llm.batches import MEGABYTE, list_array, per_text
-from auditloom.llm.sampling import sample_by_label
+from auditloom.llm.batches import MEGABYTE, even_slices, list_array, per_text
+from auditloom.llm.sampling import learn_from_sample
 from auditloom.llm.string_kernel import Landmarks
-from auditloom.llm.words import Words, split_words
+from auditloom.llm.words import Words, join_words, split_words
 
 KERNEL_POWER = 3
 TOXIC_LANDMARKS, CLEAN_LANDMARKS = 256, 128
@@ -92,8 +93,8 @@ class ToxicityModel:
             unused = np.flatnonzero(~in_toxic_text & ~is_example)
             is_example[unused[np.argsort(-margins[unused], kind="stable")[:CLEAN_SENTENCES_PER_TRAINING]]] = True
             examples = _sentence_kernels(landmarks, sentences.words, np.flatnonzero(is_example))
-            features = np.concatenate([*_kernels(landmarks, _disguises(insults)), examples]) @ basis
-            signs = np.where(np.arange(len(features), 0, -1) > is_example[toxic_sentences:].sum(), 1, -1)
+            features = [block @ basis for block in chain(_kernels(landmarks, _disguises(insults)), examples)]
+            signs = np.where(np.arange(sum(map(len, features)), 0, -1) > is_example[toxic_sentences:].sum(), 1, -1)
             coefficients = (basis @ _linear_svm(features, signs)).astype(np.float32)
             word_margins = _word_margins(landmarks, coefficients, vocabulary)
             margins, tokens = sentences.margins(word_margins), sentences.words.tokens
@@ -118,8 +119,11 @@ def train_toxicity_model(
         labels: ``doc_id`` and ``toxic``, as 0 or 1. Nulls are ignored, and a document with both labels is toxic.
     """
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
-    sample = sample_by_label(docs, labels, max_texts, max_bytes)
-    return ToxicityModel.fit(sample.get(True, []), sample.get(False, []))
+
+    def learn(sample: dict[bool, list[str]]) -> dict:
+        return vars(ToxicityModel.fit(sample.get(True, []), sample.get(False, [])))
+
+    return ToxicityModel(**learn_from_sample(learn, docs, labels, max_texts, max_bytes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -142,6 +146,12 @@ def _toxicity(model: ToxicityModel) -> Column:
 
 def _split_sentences(texts: pa.Array) -> _Sentences:
     """Sentences as sets of bare lower-case words. One ends with its line, at a stop, or at the length limit."""
+    parts = [_split_some(texts[part]) for part in even_slices(texts, MEGABYTE) or [slice(0, 0)]]
+    counts = np.concatenate([np.diff(part.text_offsets) for part in parts])
+    return _Sentences(join_words([part.words for part in parts]), offsets_of(counts))
+
+
+def _split_some(texts: pa.Array) -> _Sentences:
     lines = pc.split_pattern(texts, "\n")
     words, line_offsets = split_words(lines.flatten()), lines.offsets.to_numpy()
     is_stop = pc.match_substring_regex(words.vocabulary, r"\pL\pL.*[.!?]\PL*$").to_numpy(zero_copy_only=False)
@@ -229,29 +239,32 @@ def _nystrom_basis(landmarks: Landmarks) -> np.ndarray:
     return (vectors[:, usable] / np.sqrt(values[usable])).astype(np.float32)
 
 
-def _sentence_kernels(landmarks: Landmarks, words: Words, sentences: np.ndarray) -> np.ndarray:
-    rows = []
+def _sentence_kernels(landmarks: Landmarks, words: Words, sentences: np.ndarray) -> Iterator[np.ndarray]:
     for part in np.array_split(sentences, len(sentences) // 500 + 1):
         lengths = words.offsets[part + 1] - words.offsets[part]
         distinct, tokens = np.unique(words.tokens[ranges(words.offsets[part], lengths)], return_inverse=True)
         kernels = np.concatenate(list(_kernels(landmarks, words.vocabulary.take(distinct))))
-        rows += [kernels[sentence].sum(axis=0) for sentence in np.split(tokens, offsets_of(lengths)[1:-1])]
-    return np.array(rows)
+        yield np.array([kernels[sentence].sum(axis=0) for sentence in np.split(tokens, offsets_of(lengths)[1:-1])])
+
 
+def _linear_svm(features: Sequence[np.ndarray], signs: np.ndarray, max_steps: int = 30) -> np.ndarray:
+    """The weights that minimise the squared hinge loss of blocks of examples, by Newton steps."""
 
-def _linear_svm(features: np.ndarray, signs: np.ndarray, max_steps: int = 30) -> np.ndarray:
-    """The weights that minimise the squared hinge loss, by Newton steps on the examples inside the margin."""
+    def shortfalls(weights: np.ndarray) -> np.ndarray:
+        return 1 - signs * (np.concatenate([block @ weights for block in features]) + BIAS)
 
     def loss(weights: np.ndarray) -> float:
-        shortfalls = np.maximum(1 - signs * (features @ weights + BIAS), 0)
-        return weights @ weights / 2 + PENALTY * shortfalls @ shortfalls
+        return weights @ weights / 2 + PENALTY * np.square(np.maximum(shortfalls(weights), 0)).sum()
 
-    weights = np.zeros(features.shape[1], np.float32)
+    weights, cuts = np.zeros(features[0].shape[1], np.float32), offsets_of(list(map(len, features)))[1:-1]
+    targets = np.split((signs - BIAS).astype(np.float32), cuts)
     for _ in range(max_steps):
-        is_inside = signs * (features @ weights + BIAS) <= 1
-        support, targets = features[is_inside], (signs[is_inside] - BIAS).astype(np.float32)
-        goal = np.linalg.solve(support.T @ support + np.eye(len(weights)) / (2 * PENALTY), support.T @ targets)
-        step = (goal - weights).astype(np.float32)
+        curvature, pull = np.eye(len(weights)) / (2 * PENALTY), np.zeros(len(weights))
+        for block, target, is_inside in zip(features, targets, np.split(shortfalls(weights) >= 0, cuts)):
+            support = block[is_inside]
+            curvature += support.T @ support
+            pull += support.T @ target[is_inside]
+        step = (np.linalg.solve(curvature, pull) - weights).astype(np.float32)
         weights = min((weights + step / 2**halvings for halvings in range(4)), key=loss)
         if np.abs(step).max() < 1e-3:
             break

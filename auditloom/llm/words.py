@@ -1,5 +1,6 @@
 """The words of a batch of texts as arrays, so that work on spellings is done once per distinct word."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +55,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(spellings, np.arange(len(spellings), dtype=np.int32), pieces.offsets.to_numpy()).respelled(spellings)
 
 
+def join_words(parts: Sequence[Words]) -> Words:
+    """The texts of several batches, at least one, with a common vocabulary."""
+    encoded = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    numbers = np.split(encoded.indices.to_numpy(), offsets_of([len(part.vocabulary) for part in parts])[1:-1])
+    tokens = np.concatenate([own[part.tokens] for own, part in zip(numbers, parts)])
+    return Words(encoded.dictionary, tokens, offsets_of(np.concatenate([part.lengths for part in parts])))
+
+
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of some words laid end to end, and the offsets of the words."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()

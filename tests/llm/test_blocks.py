@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from auditloom.llm import blocks, sieve
 from auditloom.llm.batches import even_slices
 from auditloom.llm.language_model import PitmanYor, score_documents
-from auditloom.llm.sampling import sample_by_label
+from auditloom.llm.sampling import learn_from_sample
 from auditloom.llm.words import split_words
 from tests.llm.support import documents, random_words
 from tests.support import values
@@ -51,6 +52,7 @@ def test_the_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, words):
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     docs = documents(spark, [f"text {number:05d}" for number in range(3_000)] + ["x" * 5_000])
     labels = docs.selectExpr("doc_id", "if(doc_id % 100 = 0, 'rare', 'common') as label")
+    sample_by_label = partial(learn_from_sample, dict)
     sample = sample_by_label(docs, labels, max_texts=100, max_bytes=8_000)
     assert Counter(label for label in sample for _ in sample[label]) == {"common": 50, "rare": 30}
     assert sample_by_label(docs.repartition(3), labels.repartition(2), 100, 8_000) == sample
