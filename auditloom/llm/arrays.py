@@ -47,6 +47,19 @@ def differs_from_previous(values: np.ndarray) -> np.ndarray:
     return begins
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with the inverse. Sorting hashes with their positions in the low bits is faster than argsort."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        correction = np.argsort(ascending, kind="stable")
+        order, ascending = order[correction], ascending[correction]
+    is_first, numbers = differs_from_previous(ascending), np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ascending[is_first], numbers
+
+
 def run_offsets(begins: np.ndarray) -> np.ndarray:
     """The offsets of the rows that start wherever ``begins`` is true."""
     return np.append(np.flatnonzero(begins), len(begins))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditloom.llm.arrays import mix, row_sums
+from auditloom.llm.arrays import distinct_hashes, mix, row_sums
 from auditloom.llm.batches import MEGABYTE
 from auditloom.llm.blocks import (
     Contents,
@@ -36,7 +36,7 @@ from auditloom.llm.blocks import (
 from auditloom.llm.seating import draw_tables, gammas
 from auditloom.llm.staging import staging
 from auditloom.llm.words import split_words
-from auditloom.sources.workspace import materialize
+from auditloom.sources.workspace import Scratch, materialize
 
 BLOCK_BYTES = 8 * MEGABYTE
 
@@ -134,25 +134,35 @@ def score_documents(
     with staging(docs.sparkSession, "language-model") as scratch:
         blocks = scratch.materialize(make_blocks(rows, _tokenize, block_bytes))
         pair_counts = scratch.materialize(total_by_key(_count_pairs, blocks))
-        menus = scratch.materialize(derive_blocks(_menu, blocks, pair_counts=pair_counts))
+        menus = derive_blocks(_menu, blocks, pair_counts=pair_counts)
+        parents, seatings, train_tokens = _run_sweeps(menus, prior, scratch)
+        schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_SCORES)])
+        score = partial(_score, parents[prior.burn_in :], train_tokens)
+        return materialize(for_each_block(score, schema, blocks, pair_counts=pair_counts, **seatings), "scores")
 
-        parents, seatings, train_tokens = [], [], 0
+
+def _run_sweeps(
+    menus: DataFrame, prior: PitmanYor, scratch: Scratch
+) -> tuple[list[_Parent], dict[str, DataFrame], int]:
+    """The parent after each sweep, by name the words' totals that scoring needs, and the number of tokens learned."""
+    parents, seatings, train_tokens = [], {}, 0
+    with Scratch(menus.sparkSession, "sweeps") as short_lived:
+        menus, seating = short_lived.materialize(menus), None
         for sweep in range(prior.burn_in + prior.samples + 1):
             if sweep == 0:
                 parent = _Parent(prior, sweep, prior.parent_discount)
                 seating = total_by_key(partial(_seat_initially, prior), menus, parent.tally)
             else:
                 parent = _Parent(prior, sweep, parents[-1].next_rate())
-                seating = total_by_key(partial(_reseat, parents[-1]), menus, parent.tally, seating=seatings[-1])
-            seatings.append(scratch.materialize(seating))
-            *totals, tokens = sum_tallies(seatings[-1], 4)
+                seating = total_by_key(partial(_reseat, parents[-1]), menus, parent.tally, seating=seating)
+            if 0 < sweep < prior.burn_in:
+                seating = short_lived.materialize(seating)
+            else:
+                seating = seatings[f"seating_{sweep}"] = scratch.materialize(seating)
+            *totals, tokens = sum_tallies(seating, 4)
             parents.append(_Parent(prior, sweep, parent.rate, *totals))
             train_tokens += tokens
-
-        needed = {f"seating_{sweep}": seatings[sweep] for sweep in {0, *range(prior.burn_in, len(seatings))}}
-        schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_SCORES)])
-        score = partial(_score, parents[prior.burn_in :], train_tokens)
-        return materialize(for_each_block(score, schema, blocks, pair_counts=pair_counts, **needed), "scores")
+    return parents, seatings, train_tokens
 
 
 def _tokenize(rows: pa.RecordBatch) -> Contents:
@@ -172,27 +182,27 @@ def _pair_keys(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> n
     return mix(mix(words)[contexts] + words[dishes])
 
 
-def _distinct_pairs(block: Contents) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The context and dish of a block's distinct pairs in order of key, and the pair that each token completes."""
+def _distinct_pairs(block: Contents) -> tuple[np.ndarray, ...]:
+    """The key, context and dish of a block's distinct pairs in order, and the pair that each token completes."""
     dishes = block["tokens"]
     contexts = np.roll(dishes, 1)
-    keys, pair_numbers = np.unique(_pair_keys(block["words"], contexts, dishes), return_inverse=True)
+    keys, pair_numbers = distinct_hashes(_pair_keys(block["words"], contexts, dishes))
     examples = np.empty(len(keys), np.int32)
     examples[pair_numbers] = np.arange(len(dishes), dtype=np.int32)
-    return contexts[examples], dishes[examples], pair_numbers
+    return keys, contexts[examples], dishes[examples], pair_numbers
 
 
 def _count_pairs(inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
     block = inbox.block()
-    contexts, dishes, pair_numbers = _distinct_pairs(block)
+    keys, _, _, pair_numbers = _distinct_pairs(block)
     learned = pair_numbers[np.repeat(block["learn"], np.diff(block["offsets"]))]
-    return _pair_keys(block["words"], contexts, dishes), np.bincount(learned, minlength=len(dishes))
+    return keys, np.bincount(learned, minlength=len(keys))
 
 
 def _menu(inbox: Inbox) -> Contents:
     """The pairs whose seating a block reports. A lone customer always has one table, so those are summed up once."""
     block = inbox.block()
-    contexts, dishes, _ = _distinct_pairs(block)
+    _, contexts, dishes, _ = _distinct_pairs(block)
     customers, owned = inbox.totals("pair_counts")
     lone, shared = owned & (customers == 1), owned & (customers > 1)
     return {
@@ -221,10 +231,11 @@ def _seat_initially(prior: PitmanYor, inbox: Inbox) -> tuple[np.ndarray, np.ndar
 
 def _reseat(parent: _Parent, inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
     menu = inbox.block()
-    return menu["words"], _report(menu, _next_tables(parent, inbox.totals("seating")[0], menu))
+    keys = _pair_keys(menu["words"], menu["contexts"], menu["dishes"])
+    return menu["words"], _report(menu, _next_tables(parent, inbox.totals("seating")[0], menu, keys))
 
 
-def _next_tables(parent: _Parent, totals: np.ndarray, menu: Contents) -> np.ndarray:
+def _next_tables(parent: _Parent, totals: np.ndarray, menu: Contents, pair_keys: np.ndarray) -> np.ndarray:
     """One Gibbs step: the tables of some pairs, given the totals of their words after the parent's sweep."""
     prior, words, contexts, dishes = parent.prior, menu["words"], menu["contexts"], menu["dishes"]
     restaurant_mass, dish_probability = np.zeros((2, len(words)))
@@ -234,15 +245,14 @@ def _next_tables(parent: _Parent, totals: np.ndarray, menu: Contents) -> np.ndar
     used = np.flatnonzero(np.bincount(dishes))
     dish_probability[used] = parent.probabilities(words[used], totals[used, _SERVING_TABLES], sampled=True)
     rates = prior.discount * restaurant_mass[contexts] * dish_probability[dishes]
-    keys = prior.keys(_pair_keys(words, contexts, dishes), parent.sweep, _PAIR_TABLES)
-    return draw_tables(menu["customers"], rates, prior.discount, keys)
+    return draw_tables(menu["customers"], rates, prior.discount, prior.keys(pair_keys, parent.sweep, _PAIR_TABLES))
 
 
 def _score(parents: Sequence[_Parent], train_tokens: int, inbox: Inbox) -> pa.Table:
     """Average the predictions of all but the first of ``parents``; the keyed draws give each pair's tables again."""
     prior, block = parents[0].prior, inbox.block()
     words, tokens, offsets = block["words"], block["tokens"], block["offsets"]
-    contexts, dishes, pair_numbers = _distinct_pairs(block)
+    keys, contexts, dishes, pair_numbers = _distinct_pairs(block)
     customers = inbox.totals("pair_counts")[0]
     occurrences = inbox.totals("seating_0")[0][:, _OCCURRENCES]
     shared = np.flatnonzero(customers > 1)
@@ -251,7 +261,7 @@ def _score(parents: Sequence[_Parent], train_tokens: int, inbox: Inbox) -> pa.Ta
     tables, mass = np.minimum(customers, 1), np.zeros(len(customers))
     totals = inbox.totals(f"seating_{parents[0].sweep}")[0]
     for before, parent in zip(parents, parents[1:]):
-        tables[shared] = _next_tables(before, totals, menu)
+        tables[shared] = _next_tables(before, totals, menu, keys[shared])
         totals = inbox.totals(f"seating_{parent.sweep}")[0]
         backoff = prior.strength + prior.discount * totals[:, _OWN_TABLES]
         mass += customers - prior.discount * tables

@@ -45,11 +45,14 @@ def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, keys:
     """
     tables = np.minimum(customers, 1)
     log_stirling = _log_stirling_numbers(MAX_EXACT_CUSTOMERS, discount).astype(np.float32)
-    for most in 2 ** np.arange(1, MAX_EXACT_CUSTOMERS.bit_length()):
-        dishes = np.flatnonzero((customers > most // 2) & (customers <= most))
+    size_class = np.frexp(np.clip(customers - 1, 0, MAX_EXACT_CUSTOMERS).astype(np.float32))[1].astype(np.int8)
+    for power in range(1, MAX_EXACT_CUSTOMERS.bit_length()):
+        dishes, most = np.flatnonzero(size_class == power), 2**power
         weights = log_stirling.T[1 : most + 1].take(customers[dishes], axis=1)
         weights += np.arange(most, dtype=np.float32)[:, None] * np.log(rates[dishes]).astype(np.float32)
-        cumulative = np.exp(weights - weights.max(axis=0))
+        weights -= weights.max(axis=0)
+        # The floor is far below the least uniform draw, and spares the exponential its slow path for underflows.
+        cumulative = np.exp(np.maximum(weights, -60, out=weights), out=weights)
         for row in range(1, most):
             cumulative[row] += cumulative[row - 1]
         tables[dishes] += (cumulative < (uniforms(keys[dishes]) * cumulative[-1]).astype(np.float32)).sum(axis=0)
@@ -63,7 +66,8 @@ def _log_stirling_numbers(most: int, discount: float) -> np.ndarray:
     numbers = np.zeros((most + 1, most + 1))
     numbers[0, 0] = 1
     for seated in range(most):
-        numbers[seated + 1, 1:] = numbers[seated, :-1] + (seated - discount * np.arange(1, most + 1)) * numbers[seated, 1:]
+        joining = seated - discount * np.arange(1, most + 1)
+        numbers[seated + 1, 1:] = numbers[seated, :-1] + joining * numbers[seated, 1:]
     return np.log(numbers, out=np.full_like(numbers, -np.inf), where=numbers > 0)
 
 
@@ -72,11 +76,12 @@ def _approximate_tables(customers: np.ndarray, rates: np.ndarray, discount: floa
 
     It is tilted until it seats that many on average; the conditional law of the count is then close to normal.
     """
-    tilt = np.zeros(len(customers))
+    others, rough_rates, tilt = np.array([customers - 1, rates, np.zeros(len(rates))], np.float32)
     for _ in range(_NEWTON_STEPS):
-        damped = rates * (1 + tilt) ** -discount
+        damped = rough_rates * (1 + tilt) ** -discount
         slope = 1 - discount + damped * (1 + (1 - discount) * tilt) / (1 + tilt)
-        tilt += (customers - 1 - (1 - discount + damped) * tilt) / slope
+        tilt += (others - (1 - discount + damped) * tilt) / slope
+    tilt = tilt.astype(np.float64)
     damped = rates * (1 + tilt) ** -discount
     mean, covariance = (rates - damped) / discount, damped * tilt
     seated_variance = (1 - discount) * tilt * (1 + tilt) + covariance * (1 + (1 - discount) * tilt)
